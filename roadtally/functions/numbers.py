@@ -26,6 +26,7 @@ def vehicle_count(column: str) -> Column:
     )
 
 
-def finite_number(cell: Column) -> Column:
-    """A text cell as a finite double."""
-    return F.when(cell.rlike(_DECIMAL) & (F.abs(cell.try_cast("double")) < float("inf")), cell.try_cast("double"))
+def finite_number(column: str) -> Column:
+    """The text ``column`` as a finite double."""
+    value = f"try_cast({column} AS DOUBLE)"
+    return F.expr(f"if({column} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf'), {value}, NULL)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
@@ -42,6 +43,8 @@ GIS_PROPERTIES = (
 # Names of older station files that mixed open and purchased coordinates without saying so.
 MIXED_LICENCE_FILES = ("stations.geojson", "stations.parquet", "stations_restricted.parquet")
 
+HOURLY_FRAMES = "traffic_1h.json.gz"
+
 NO_PAIRS_NOTICE = "No police station is located; load the purchased coordinates to compare the networks."
 
 JAPAN_TIME = timezone(timedelta(hours=9))
@@ -106,15 +109,20 @@ def export_station_layer(lake: Lake, master: DataFrame) -> None:
     write_feature_collections(station_layer(master), path, F.when(is_located(), F.col("feature")))
 
 
-def _export_frames(lake: Lake, values: DataFrame, name: Column) -> None:
+def _export_frames(lake: Lake, values: DataFrame, name: Column) -> list[str]:
     member = F.concat(F.lit('"'), step_code("ts"), F.lit('":{'))
     item = F.concat(json_value("station_uid"), F.lit(":"), "volume")
-    write_json_objects(with_month(values), ["ts", "station_uid"], lake.viewer_file(name), member, item)
+    return write_json_objects(with_month(values), ["ts", "station_uid"], lake.viewer_file(name), member, item)
+
 
+def export_hourly_frames(lake: Lake, values: DataFrame, months: Sequence[str] = ()) -> None:
+    """Write each month's hourly values as gzip JSON from step to station to volume.
 
-def export_hourly_frames(lake: Lake, values: DataFrame) -> None:
-    """Write each month's hourly values as gzip JSON from step to station to volume."""
-    _export_frames(lake, values, F.lit("traffic_1h.json.gz"))
+    The viewer always loads this file, so each of ``months`` gets one even if it has no values.
+    """
+    written = _export_frames(lake, values, F.lit(HOURLY_FRAMES))
+    for path in {f"{lake.viewer}/{month}/{HOURLY_FRAMES}" for month in months} - set(written):
+        storage.write_bytes(path, gzip.compress(b"{}"))
 
 
 def export_five_minute_frames(lake: Lake, values: DataFrame) -> None:

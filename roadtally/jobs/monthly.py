@@ -157,7 +157,7 @@ def export_viewer(run: Run) -> None:
     run_together(
         lake.spark,
         lambda: export.export_five_minute_frames(lake, materialize(viewer.five_minute_values(police))),
-        partial(export.export_hourly_frames, lake, viewer.hourly_values(hourly)),
+        partial(export.export_hourly_frames, lake, viewer.hourly_values(hourly), lake.master_months(run.month)),
         partial(export.export_station_layer, lake, master),
         partial(export.export_viewer_index, lake, index, run.settings.attribution),
     )

@@ -89,7 +89,7 @@ def estimate_nights(hourly: DataFrame) -> DataFrame:
     model = f"CAST(map({models}) AS MAP<INT, ARRAY<DOUBLE>>)[2 * hour_of_day + int(on_weekday)]"
     log_share = " + ".join(f"model[{i}] * x[{i}]" for i in range(_N_FEATURES))
     share = f"if(model IS NULL, {ratio!r}D, exp(least({log_share}, {math.log(_MAX_SHARE)}D)))"
-    return nights.withColumn("model", F.expr(model)).select(
+    return nights.where(~is_training).withColumn("model", F.expr(model)).select(
         "station_uid",
         "source",
         *named(ts_hour="CAST(day AS TIMESTAMP_NTZ) + make_dt_interval(0, hour_of_day)"),

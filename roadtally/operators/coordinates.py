@@ -15,14 +15,14 @@ from roadtally.operators.ranking import first_per_key
 
 def coordinate_rows(raw: DataFrame) -> DataFrame:
     """Type the text lines of coordinate files. Keys lose their padding; unreadable numbers become null."""
-    code, number = (F.coalesce(stripped(name), F.lit("")) for name in ("joho_gen_code", "station_no"))
-    return raw.select(
+    cells = {name: F.coalesce(stripped(name), F.lit("")) for name in ("joho_gen_code", "station_no", "lon", "lat")}
+    return raw.withColumns(cells).select(
         "file_path",
         "line_no",
-        police_uid(code, number).alias("station_uid"),
-        finite_number(stripped("lon")).alias("lon"),
-        finite_number(stripped("lat")).alias("lat"),
-        code.alias("joho_gen_code"),
+        police_uid("joho_gen_code", "station_no").alias("station_uid"),
+        finite_number("lon").alias("lon"),
+        finite_number("lat").alias("lat"),
+        "joho_gen_code",
     )
 
 

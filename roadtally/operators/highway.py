@@ -121,7 +121,7 @@ def region_extract(rows: DataFrame, regions: DataFrame, road_type: str = NATIONA
     boxes = regions.select("region_key", *(F.get("mlit_bbox", i).alias(name) for i, name in enumerate(corners)))
     wanted = rows.where((F.col("road_type") == road_type) & F.expr(f"right(time_code, 4) <= '{DAY_END}'"))
     placed = wanted.withColumns(
-        {"lon": finite_number(F.col("lon")), "lat": finite_number(F.col("lat")), "obs_date": F.expr("date(ts)")}
+        {"lon": finite_number("lon"), "lat": finite_number("lat"), "obs_date": F.expr("date(ts)")}
     )
     return join_boxes(placed, boxes)
 

@@ -76,8 +76,8 @@ def highway_stations(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             pref_code="nullif(pref_code, '')",
             road_class="nullif(road_type, '')",
         ),
-        finite_number(F.col("lon")).alias("lon"),
-        finite_number(F.col("lat")).alias("lat"),
+        finite_number("lon").alias("lon"),
+        finite_number("lat").alias("lat"),
     ).agg(*named(n_records="count(*)", source="'mlit'", location_source=f"'{FROM_API}'"))
     preference = [F.desc("n_records"), *(F.asc_nulls_last(name) for name in HIGHWAY_DESCRIPTION)]
     return first_per_key(variants, [*by, "station_uid"], preference).select(*HIGHWAY_STATIONS, *by)

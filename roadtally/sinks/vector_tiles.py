@@ -22,7 +22,7 @@ LAYER = "stations"
 
 _ENCODED = "licence string, zoom int, x int, y int, n_stations bigint, n_features bigint, tile_id bigint, data binary"
 _SEGMENT = "licence string, spool string, max_zoom int, tile_ids array<bigint>, lengths array<bigint>"
-_HEADER = struct.Struct("<7sB11Q6B4iB2i")
+_HEADER = "<7sB11Q6B4iB2i"
 _GZIP, _VECTOR_TILE = 2, 1
 
 # The root directory must fit in the first 16 kB, which this many entries do.
@@ -102,10 +102,11 @@ def _index(ids: list[int], lengths: list[int], max_zoom: int, metadata: dict) ->
     root = _directory(ids[::per_leaf], [len(leaf) for leaf in leaves], 0, 0)
     sections = [root, gzip.compress(json.dumps(metadata).encode(), mtime=0), b"".join(leaves)]
     sizes = [*map(len, sections), offsets[-1]]
-    places = [number for place in zip(accumulate(sizes, initial=_HEADER.size), sizes) for number in place]
+    places = [n for place in zip(accumulate(sizes, initial=struct.calcsize(_HEADER)), sizes) for n in place]
     world = (-180 * 10**7, -85 * 10**7, 180 * 10**7, 85 * 10**7)
     formats = (True, _GZIP, _GZIP, _VECTOR_TILE, 0, max_zoom)
-    return _HEADER.pack(b"PMTiles", 3, *places, *[len(ids)] * 3, *formats, *world, 0, 0, 0) + b"".join(sections)
+    header = struct.pack(_HEADER, b"PMTiles", 3, *places, *[len(ids)] * 3, *formats, *world, 0, 0, 0)
+    return header + b"".join(sections)
 
 
 def write_tile_archives(tiles: DataFrame, folder: str, attribution: Sequence[str] = ()) -> DataFrame:

@@ -29,7 +29,7 @@ def scan_coordinate_files(spark: SparkSession, folder: str) -> DataFrame:
     folder = storage.qualify(spark, folder)
     relative = f"substr(path, {len(folder) + 2})"
     file_path = f"coalesce(try_url_decode(replace({relative}, '+', '%2B')), {relative})"
-    return scan_files(spark, folder, "*.csv").select(*named(file_path=file_path, file_bytes="content"))
+    return scan_files(spark, folder, "*{.,%2E}csv").select(*named(file_path=file_path, file_bytes="content"))
 
 
 def _decode(contents: pa.Array) -> pa.Array:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -43,12 +44,21 @@ def rows_of(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted(map(_frozen, table), key=_sort_key)
 
 
+def _unmatched(left: pa.Table, right: pa.Table) -> pa.Table:
+    with duckdb.connect() as database:
+        database.register("l", left.rename_columns([f"c{index}" for index in range(left.num_columns)]))
+        database.register("r", right.rename_columns([f"c{index}" for index in range(right.num_columns)]))
+        return database.sql("FROM l EXCEPT ALL FROM r").to_arrow_table()
+
+
 def assert_rows(actual, expected) -> None:
     """Assert the same rows in any order, allowing floats their rounding error."""
-    actual, expected = rows_of(actual), rows_of(expected)
-    different = next(((got, want) for got, want in zip(actual, expected) if got != want and not _equal(got, want)), None)
-    assert different is None, f"got {different[0]}, expected {different[1]}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        # Identical rows are paired off in bulk, which leaves few for the slow comparison below.
+        actual, expected = _unmatched(actual, expected), _unmatched(expected, actual)
+    for got, wanted in zip_longest(rows_of(actual), rows_of(expected)):
+        assert got == wanted or _equal(got, wanted), f"got {got}, expected {wanted}"
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
