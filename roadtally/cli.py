@@ -25,7 +25,8 @@ from roadtally.streaming import queries as streams
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``plans`` and the streams that takes a session and a data folder, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in (*modules, streams)

@@ -84,7 +84,7 @@ class Feeds:
     @cached_property
     def police_hourly(self) -> DataFrame:
         """The hourly totals of the police stations."""
-        return hourly.hourly_totals(counts.police_counts(self.police_rows))
+        return hourly.police_hourly(self.police_rows)
 
     @cached_property
     def highway_hourly(self) -> DataFrame:
@@ -100,9 +100,9 @@ class Feeds:
     def hourly_of(self, wanted: DataFrame) -> DataFrame:
         """``hourly`` for the ``station_uid`` values in ``wanted``; other police rows are not even parsed."""
         raw = self.table("police_raw").withColumn("station_uid", police_uid("joho_gen_code", "station_no"))
-        police = counts.police_counts(counts.police_rows(raw.join(wanted, "station_uid", "left_semi")))
+        police = counts.police_rows(raw.join(wanted, "station_uid", "left_semi"))
         highway = self.highway_rows.join(wanted, "station_uid", "left_semi")
-        return hourly.hourly_totals(police).unionByName(hourly.highway_hourly(highway))
+        return hourly.police_hourly(police).unionByName(hourly.highway_hourly(highway))
 
     @cached_property
     def coordinates(self) -> DataFrame | None:

@@ -18,12 +18,12 @@ from roadtally.functions.geo import is_located
 from roadtally.functions.stations import is_open, point_feature
 from roadtally.functions.times import day_code, step_code
 from roadtally.lake import Lake
+from roadtally.operators import viewer
 from roadtally.operators.counts import union_present, with_month
 from roadtally.operators.report import SOURCE_FIGURES, Verification
 from roadtally.operators.stations import located
 from roadtally.operators.tiles import station_tiles
-from roadtally.operators.viewer import station_layer
-from roadtally.runtime import run_together
+from roadtally.runtime import materialize, run_together
 from roadtally.sinks.documents import json_entry, json_value, write_feature_collections, write_json_objects
 from roadtally.sinks.files import write_files
 from roadtally.sinks.geoparquet import write_geoparquet
@@ -106,28 +106,32 @@ def export_vector_tiles(lake: Lake, master: DataFrame, month: str, attribution:
 def export_station_layer(lake: Lake, master: DataFrame) -> None:
     """Write the slim GeoJSON that the viewer loads at start."""
     path = lake.viewer_file(F.lit("stations.geojson"))
-    write_feature_collections(station_layer(master), path, F.when(is_located(), F.col("feature")))
+    write_feature_collections(viewer.station_layer(master), path, F.when(is_located(), F.col("feature")))
 
 
-def _export_frames(lake: Lake, values: DataFrame, name: Column) -> list[str]:
+def _export_frames(lake: Lake, parts: DataFrame, name: Column) -> list[str]:
     member = F.concat(F.lit('"'), step_code("ts"), F.lit('":{'))
-    item = F.concat(json_value("station_uid"), F.lit(":"), "volume")
-    return write_json_objects(with_month(values), ["ts", "station_uid"], lake.viewer_file(name), member, item)
+    entries = F.expr("btrim(to_json(map_from_entries(entries)), '{}')")
+    return write_json_objects(with_month(parts), ["ts", "part"], lake.viewer_file(name), member, entries)
 
 
-def export_hourly_frames(lake: Lake, values: DataFrame, months: Sequence[str] = ()) -> None:
-    """Write each month's hourly values as gzip JSON from step to station to volume.
+def export_hourly_frames(lake: Lake, hourly: DataFrame, months: Sequence[str] = ()) -> DataFrame:
+    """Write each month's complete hours as gzip JSON from step to station to volume; return the frame parts.
 
-    The viewer always loads this file, so each of ``months`` gets one even if it has no values.
+    The viewer always loads this file, so each of ``months`` gets one even if it has no complete hour.
     """
-    written = _export_frames(lake, values, F.lit(HOURLY_FRAMES))
+    parts = materialize(viewer.frame_parts(viewer.hourly_values(hourly)))
+    written = _export_frames(lake, parts, F.lit(HOURLY_FRAMES))
     for path in {f"{lake.viewer}/{month}/{HOURLY_FRAMES}" for month in months} - set(written):
         storage.write_bytes(path, gzip.compress(b"{}"))
+    return parts
 
 
-def export_five_minute_frames(lake: Lake, values: DataFrame) -> None:
-    """Write each day's five-minute values as gzip JSON from step to station to volume."""
-    _export_frames(lake, values, F.concat(F.lit("traffic_5m/"), day_code("ts"), F.lit(".json.gz")))
+def export_five_minute_frames(lake: Lake, police_rows: DataFrame) -> DataFrame:
+    """Write each day's police slots as gzip JSON from step to station to volume; return the frame parts."""
+    parts = materialize(viewer.frame_parts(viewer.five_minute_values(police_rows)))
+    _export_frames(lake, parts, F.concat(F.lit("traffic_5m/"), day_code("ts"), F.lit(".json.gz")))
+    return parts
 
 
 def export_viewer_index(lake: Lake, index: DataFrame, attribution: Sequence[str]) -> None:
@@ -163,7 +167,8 @@ def export_report(lake: Lake, checks: Verification, region_keys: Sequence[str])
     month, stations, sources, low_days, zero_stations, pairs, notice = range(len(members))
 
     def section(rows: DataFrame, number: Column | int, item: Column | None, *order: Column) -> DataFrame:
-        return rows.select("year_month", F.lit(number).alias("section"), F.lit(item).cast("string").alias("item"), *order)
+        columns = (F.lit(number).alias("section"), F.lit(item).cast("string").alias("item"))
+        return rows.select("year_month", *columns, *order)
 
     months = checks.networks.groupBy("year_month").agg(*named(can_pair="any(source = 'police' AND n_located > 0)"))
     lists = F.expr(f"explode(array({sources}, {low_days}, {zero_stations}, if(can_pair, {pairs}, {notice})))")

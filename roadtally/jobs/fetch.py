@@ -29,7 +29,8 @@ WFS_PARAMETERS = {
 
 
 def _raise_failures(fetched: DataFrame) -> None:
-    n_failed, example = fetched.where("body IS NULL").agg(F.count("*"), F.min(F.concat_ws(": ", "url", "error"))).first()
+    failed = fetched.where("body IS NULL")
+    n_failed, example = failed.agg(F.count("*"), F.min(F.concat_ws(": ", "url", "error"))).first()
     if n_failed:
         raise MissingInput(f"{n_failed} downloads failed and will be tried again by the next run, such as {example}")
 

@@ -19,8 +19,10 @@ from roadtally.lake import Lake
 from roadtally.operators import validation
 from roadtally.operators.counts import (
     highway_counts,
+    highway_month,
     highway_rows,
     police_counts,
+    police_month,
     police_rows,
     stack_highway_feeds,
     with_month,
@@ -32,15 +34,20 @@ from roadtally.sources import archives, coordinate_files, responses
 from roadtally.storage import Partition
 
 
-def _chosen(rows: DataFrame, month: str | None, region_keys: Sequence[str] | None = None) -> DataFrame:
+def _chosen(rows: DataFrame, month: str | None = None, region_keys: Sequence[str] | None = None) -> DataFrame:
     if month is not None:
         rows = rows.where(F.col("year_month") == month)
     return rows if region_keys is None else rows.where(F.col("region_key").isin(*region_keys))
 
 
-def quarantine_raw(lake: Lake, feed: str, raw: DataFrame) -> None:
-    """Set aside, unchanged, the rows of a raw table that have no station or time, by month of arrival."""
+def quarantine_raw(lake: Lake, feed: str, raw: DataFrame, since_month: str | None = None) -> None:
+    """Set aside, unchanged, the rows of a raw table that have no station or time, by month of arrival.
+
+    Such rows belong to no month of observation, so a run for one month takes all that arrived since it began.
+    """
     rules = validation.RULES[feed]
+    if since_month is not None:
+        raw = raw.where(f"{rules.arrival_column} >= TIMESTAMP_NTZ'{since_month[:4]}-{since_month[4:]}-01'")
     unusable = validation.unusable_rows(raw, rules).withColumns(
         {"feed": F.lit(feed), "arrival_month": month_code(rules.arrival_column)}
     )
@@ -60,22 +67,28 @@ def load_police(
     region_keys: Sequence[str] | None = None,
 ) -> list[Partition]:
     """Parse raw police rows into counts and stations per region and month of observation."""
-    rows = lake.police.unfinished(_chosen(with_month(police_rows(raw)), month, region_keys))
-    counts, stations = parsed_police_counts(rows), police_stations(rows, regions, lake.police.unit)
+    if month and region_keys and {(region, month) for region in region_keys} <= lake.police.finished():
+        return []
+    chosen = _chosen(police_month(raw, month) if month else raw, region_keys=region_keys)
+    rows = lake.police.unfinished(with_month(police_rows(chosen)))
     built, _ = run_together(
-        lake.spark, partial(lake.police.store, counts, stations), partial(quarantine_raw, lake, "police_raw", raw)
+        lake.spark,
+        partial(lake.police.store, parsed_police_counts(rows), police_stations(rows, regions, lake.police.unit)),
+        partial(quarantine_raw, lake, "police_raw", raw, month),
     )
     return built
 
 
 def load_highway(lake: Lake, feeds: Mapping[str, DataFrame], month: str | None = None) -> list[Partition]:
     """Parse the raw hourly tables, given by device kind, into counts and stations per month."""
-    rows = lake.highway.unfinished(_chosen(with_month(highway_rows(stack_highway_feeds(feeds))), month))
-    counts = highway_counts(rows, "year_month")
+    if (month,) in lake.highway.finished():
+        return []
+    stacked = stack_highway_feeds(feeds)
+    rows = lake.highway.unfinished(with_month(highway_rows(highway_month(stacked, month) if month else stacked)))
     built, *_ = run_together(
         lake.spark,
-        partial(lake.highway.store, counts, highway_stations(rows, lake.highway.unit)),
-        *(partial(quarantine_raw, lake, f"{kind}_raw", raw) for kind, raw in feeds.items()),
+        partial(lake.highway.store, highway_counts(rows, "year_month"), highway_stations(rows, lake.highway.unit)),
+        *(partial(quarantine_raw, lake, f"{kind}_raw", raw, month) for kind, raw in feeds.items()),
     )
     return built
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,9 +12,9 @@ from roadtally.jobs.publish import store_master
 from roadtally.lake import Lake
 from roadtally.operators.coordinates import latest_positions, locate, orphans
 from roadtally.operators.counts import highway_counts, police_counts, with_month
-from roadtally.operators.highway import ARCHIVE_KEY, latest_counts, merge_counts
+from roadtally.operators.highway import ARCHIVE_KEY, latest_counts, newer_counts
 from roadtally.operators.slots import current_slots
-from roadtally.runtime import materialize, run_together
+from roadtally.runtime import broadcast_if_small, materialize, run_together
 from roadtally.schemas import COUNTS
 from roadtally.sinks.tables import Table, in_partitions
 from roadtally.sinks.versioned import VersionedTable
@@ -34,14 +33,22 @@ def store_highway_counts(lake: Lake, rows: DataFrame) -> None:
     regional_counts(lake).replace(counts.select("*", *named(delivered_at="fetched_at", region_key="''")))
 
 
+def _regional_police_counts(rows: DataFrame) -> DataFrame:
+    counts = with_month(police_counts(rows, "region_key", "published_at"))
+    return counts.withColumnRenamed("published_at", "delivered_at")
+
+
+def store_police_counts(lake: Lake, rows: DataFrame) -> None:
+    """Put police rows into ``regional_counts``, in place of the region-months they fall in."""
+    regional_counts(lake).replace(_regional_police_counts(rows))
+
+
 def reload_reissued(lake: Lake, rows: DataFrame) -> list[Partition]:
     """Replace in ``regional_counts`` each police region-month for which ``rows`` have a newer publication.
 
     ``rows`` must hold all rows of such a region-month. Returns the partitions written; no other is touched.
     """
-    table = regional_counts(lake)
-    counts = with_month(police_counts(rows, "region_key", "published_at"))
-    counts = counts.withColumnRenamed("published_at", "delivered_at")
+    table, counts = regional_counts(lake), _regional_police_counts(rows)
 
     def newest(side: DataFrame, name: str) -> DataFrame:
         return side.where("source = 'police'").groupBy(*table.partition_by).agg(F.max("delivered_at").alias(name))
@@ -69,7 +76,7 @@ def merge_publication(lake: Lake, rows: DataFrame) -> None:
     def resolve(candidates: DataFrame) -> DataFrame:
         return with_month(current_slots(candidates))
 
-    slot_table(lake).merge(resolve(rows), resolve)
+    slot_table(lake).merge(resolve(rows), ("station_uid", "ts"), resolve)
 
 
 def merge_publications(lake: Lake, rows: DataFrame, publications: DataFrame, max_merges: int = 12) -> None:
@@ -78,12 +85,12 @@ def merge_publications(lake: Lake, rows: DataFrame, publications: DataFrame, max
     Each merge rewrites the months it touches, so a long backlog is caught up in ``max_merges`` merges of
     several publications each. The result is the same.
     """
-    times = publications.select("published_at").distinct().select(F.col("published_at").cast("string"))
-    backlog = sorted(time for (time,) in times.collect())
-    size = max(1, math.ceil(len(backlog) / max_merges))
-    for start in range(0, len(backlog), size):
-        first, last = backlog[start], backlog[start : start + size][-1]
-        merge_publication(lake, rows.where(f"published_at BETWEEN TIMESTAMP_NTZ'{first}' AND TIMESTAMP_NTZ'{last}'"))
+    shares = [(merge + 1) / max_merges for merge in range(max_merges)]
+    ends = F.array_distinct(F.percentile_approx("published_at", shares)).cast("array<string>")
+    for end in publications.select("published_at").distinct().agg(ends).first()[0] or ():
+        is_due = F.expr(f"published_at <= TIMESTAMP_NTZ'{end}'")
+        merge_publication(lake, rows.where(is_due))
+        rows = rows.where(~is_due)
 
 
 def highway_archive(lake: Lake) -> VersionedTable:
@@ -102,14 +109,15 @@ def seed_highway_archive(lake: Lake, counts: DataFrame) -> None:
 def upsert_highway_archive(lake: Lake, counts: DataFrame) -> DataFrame:
     """Merge newly fetched ``counts`` into ``highway_archive`` and return it with the ``action`` of each row."""
     archive = highway_archive(lake)
+    key = list(ARCHIVE_KEY)
     changes = materialize(with_month(latest_counts(counts)))
-    touched = archive.partitions_of(changes)
-    untouched = archive.read(partition for partition in archive.partitions() if partition not in touched)
-    merged = materialize(with_month(merge_counts(archive.read(touched), changes)))
-    altered = archive.partitions_of(merged.where("action != 'kept'"))
-    if altered:
-        archive.replace(merged.where(in_partitions(archive.partition_by, altered)))
-    return merged.unionByName(untouched.withColumn("action", F.lit("kept"))).drop("year_month")
+    changed_keys = broadcast_if_small(changes.select(key))
+    rivals = archive.read(archive.partitions_of(changes)).join(changed_keys, key, "left_semi")
+    winners = materialize(newer_counts(rivals, changes))
+    archive.merge(winners, key, lambda both: with_month(latest_counts(both)))
+    actions = broadcast_if_small(winners.select(*key, "action"))
+    stored = archive.read().drop("year_month")
+    return stored.join(actions, key, "left").select(*stored.columns, *named(action="coalesce(action, 'kept')"))
 
 
 def apply_delivery(lake: Lake, delivery: DataFrame, month: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from roadtally.lake import ALL_MONTHS, Lake
 from roadtally.operators import report, viewer
 from roadtally.operators.coordinates import latest_positions
 from roadtally.operators.counts import union_present
-from roadtally.operators.hourly import hourly_totals
+from roadtally.operators.hourly import hourly_totals, police_hourly
 from roadtally.operators.stations import station_master
 from roadtally.runtime import materialize, run_together
 from roadtally.schemas import COUNTS
@@ -125,12 +125,13 @@ def unify(run: Run) -> None:
     """Publish each month's counts and hourly totals. All parsed regions go in, so none displaces another."""
     _require_parsed(run)
     lake = run.lake
-    police, highway = (feed.read(feed.counts, run.month).select(*COUNTS, *_MONTH) for feed in (lake.police, lake.highway))
-    counts = police.unionByName(highway)
+    police = lake.police.read(lake.police.counts, run.month).select(*COUNTS, *_MONTH)
+    highway = lake.highway.read(lake.highway.counts, run.month).select(*COUNTS, *_MONTH)
+    hourly = police_hourly(police, _MONTH).unionByName(hourly_totals(highway, _MONTH))
     run_together(
         lake.spark,
-        partial(lake.counts.replace, counts),
-        partial(publish.publish_hourly, lake, hourly_totals(counts, _MONTH), run.month),
+        partial(lake.counts.replace, police.unionByName(highway)),
+        partial(publish.publish_hourly, lake, hourly, run.month),
     )
 
 
@@ -156,8 +157,8 @@ def export_viewer(run: Run) -> None:
     index = viewer.monthly_index(hourly, viewer.five_minute_histogram(police))
     run_together(
         lake.spark,
-        lambda: export.export_five_minute_frames(lake, materialize(viewer.five_minute_values(police))),
-        partial(export.export_hourly_frames, lake, viewer.hourly_values(hourly), lake.master_months(run.month)),
+        partial(export.export_five_minute_frames, lake, police),
+        partial(export.export_hourly_frames, lake, hourly, lake.master_months(run.month)),
         partial(export.export_station_layer, lake, master),
         partial(export.export_viewer_index, lake, index, run.settings.attribution),
     )

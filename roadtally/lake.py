@@ -76,7 +76,9 @@ class ParsedFeed:
     def store_stations(self, stations: DataFrame) -> list[Partition]:
         """Write the stations of some units and return those units."""
         stations = materialize(stations)
-        self.stations.replace(stations)
+        # Many small files: ranges let all cores write them, and still split a unit that is large.
+        cores = stations.sparkSession.sparkContext.defaultParallelism
+        self.stations.replace(stations.repartitionByRange(cores, *self.unit, "station_uid"))
         return sorted(tuple(unit) for unit in stations.select(*self.unit).distinct().fillna("").collect())
 
     def finish(self, units: Sequence[Partition]) -> None:

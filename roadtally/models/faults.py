@@ -40,7 +40,7 @@ def with_features(hours: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame) -> Column:
     """The fault probability of a row ``with_features``; 0 if ``training`` lacks either label."""
-    examples = materialize(training.select(F.array(*FEATURES).alias("x"), F.col("faulty").cast("double").alias("label")))
+    examples = materialize(training.select(F.array(*FEATURES).alias("x"), *named(label="double(faulty)")))
     if examples.select("label").distinct().count() < 2:
         return F.lit(0.0)
     learner = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
 from roadtally.operators.hourly import ok_hours
-from roadtally.runtime import BROADCAST_MAX_ROWS, cached, materialize
+from roadtally.runtime import cached, is_small, materialize
 
 _HOUR = ["group", "ts_hour"]
 _SWEEPS_PER_CHECKPOINT = 3
@@ -37,7 +37,7 @@ def _sweep(observations: DataFrame, hour_factors: DataFrame, step: float) -> Dat
 def _hour_factors(observations: DataFrame, tolerance: float) -> DataFrame:
     state = materialize(observations.groupBy(_HOUR).agg(F.avg("observed").alias("next_factor")))
     # There is one factor per prefecture and hour, however many stations; years of them may still be too many.
-    shipped = F.broadcast if state.count() <= BROADCAST_MAX_ROWS else lambda factors: factors
+    shipped = F.broadcast if is_small(state) else lambda factors: factors
     step, previous_error, overshoot = 1.0, math.inf, _OVERSHOOT
     with cached(observations.repartition("station_uid").sortWithinPartitions("station_uid")) as by_station:
         while previous_error > tolerance:

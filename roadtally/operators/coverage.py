@@ -51,6 +51,16 @@ def missing_days(daily: DataFrame, keys: Sequence[str], ratio: float = LOW_COVER
     )
 
 
+def publication_delays(rows: DataFrame) -> DataFrame:
+    """How long after its end each publication of a police region-month came, and how complete it made it."""
+    unit = Window.partitionBy("region_key", "year_month")
+    published = rows.groupBy("region_key", month_code("ts").alias("year_month"), "published_at").agg(
+        *named(delay_days="datediff(published_at, last_day(max(ts)))", n_rows="count(*)")
+    )
+    so_far = F.sum("n_rows").over(unit.orderBy("published_at"))
+    return published.withColumn("complete_pct", 100.0 * so_far / F.sum("n_rows").over(unit))
+
+
 def station_churn(rows: DataFrame) -> DataFrame:
     """Active police stations per region and month, with those new and gone since the month before."""
     active = materialize(rows.select("region_key", "station_uid", month_code("ts").alias("year_month")).distinct())

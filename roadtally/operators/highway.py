@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
-from roadtally.functions.numbers import finite_number
+from roadtally.functions.numbers import finite_number, vehicle_count
 from roadtally.functions.quality import highway_quality
 from roadtally.functions.times import month_code
 from roadtally.operators.ranking import first_per_key
-from roadtally.operators.spatial import join_boxes
+from roadtally.operators.spatial import join_boxes, pair_distance
 from roadtally.schemas import CLASS_CELLS, DIRECTIONS, FLAGS, VEHICLE_CLASSES
 
 # The road type of national roads, and the first and last time of day that a daily request asks for.
@@ -45,6 +45,32 @@ def vehicle_mix(rows: DataFrame) -> DataFrame:
     )
 
 
+def total_disagreements(rows: DataFrame) -> DataFrame:
+    """How often, and by how much, the feed's own sum of a direction differs from that of its three classes."""
+    totals = {f"{way}_total": vehicle_count(f"{way}_total").cast("bigint") for way in DIRECTIONS}
+    differences = ", ".join(f"'{way}', {way}_total - {way}_small - {way}_large - {way}_unknown" for way in DIRECTIONS)
+    return (
+        rows.withColumns(totals)
+        .selectExpr("station_uid", "source", f"stack(2, {differences}) AS (direction, difference)")
+        .where("difference IS NOT NULL")
+        .groupBy("station_uid", "source", "direction")
+        .agg(*named(n_compared="count(*)", n_differing="count_if(difference != 0)", net_difference="sum(difference)"))
+    )
+
+
+def station_moves(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The positions that highway stations have reported besides their listed one, with period and distance."""
+    reported = rows.groupBy(
+        "station_uid", finite_number("lon").alias("other_lon"), finite_number("lat").alias("other_lat")
+    ).agg(*named(n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
+    return (
+        reported.join(stations.select("station_uid", "lon", "lat"), "station_uid")
+        .select(*reported.columns, pair_distance().alias("dist_m"))
+        .where("dist_m > 0")
+        .withColumnsRenamed({"other_lon": "lon", "other_lat": "lat"})
+    )
+
+
 def flag_frequencies(rows: DataFrame) -> DataFrame:
     """How often each device flag is raised, absent or oddly spelt, per source and month."""
     own_flags = " ".join(
@@ -128,26 +154,19 @@ def region_extract(rows: DataFrame, regions: DataFrame, road_type: str = NATIONA
 
 def latest_counts(counts: DataFrame) -> DataFrame:
     """One count per ``ARCHIVE_KEY``: the last fetched, then the largest."""
+    # Sorting is quickest when the first key tells most rows apart, which the time does and the source does not.
+    key = sorted(ARCHIVE_KEY, key=lambda name: name != "ts")
     preference = [F.desc("fetched_at"), F.desc_nulls_last("volume"), "quality"]
-    return first_per_key(counts.select(*ARCHIVE_KEY, "volume", "quality", "fetched_at"), ARCHIVE_KEY, preference)
-
+    return first_per_key(counts.select(*ARCHIVE_KEY, "volume", "quality", "fetched_at"), key, preference)
 
-def merge_counts(archive: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge two sets of ``latest_counts``. A change counts only if it is newer; ``action`` tells the outcome."""
-
-    def side(counts: DataFrame, name: str) -> DataFrame:
-        return counts.select(*ARCHIVE_KEY, F.struct("volume", "quality", "fetched_at").alias(name))
 
+def newer_counts(archive: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``changes`` that ``archive`` lacks or has from an earlier fetch, with the ``action`` each amounts to."""
+    stored = archive.select(*ARCHIVE_KEY, F.struct("volume", "quality", "fetched_at").alias("old"))
     action = """CASE
         WHEN old IS NULL THEN 'inserted'
-        WHEN (new.fetched_at > old.fetched_at) IS NOT TRUE THEN 'kept'
-        WHEN new.volume <=> old.volume AND new.quality = old.quality THEN 'confirmed'
+        WHEN volume <=> old.volume AND quality = old.quality THEN 'confirmed'
         ELSE 'updated'
     END"""
-    return (
-        side(archive, "old")
-        .join(side(changes, "new"), list(ARCHIVE_KEY), "full")
-        .withColumn("action", F.expr(action))
-        .withColumn("current", F.expr("if(action = 'kept', old, new)"))
-        .select(*ARCHIVE_KEY, "current.*", "action")
-    )
+    newer = changes.join(stored, list(ARCHIVE_KEY), "left").where("old IS NULL OR fetched_at > old.fetched_at")
+    return newer.withColumn("action", F.expr(action)).drop("old")

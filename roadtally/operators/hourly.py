@@ -20,7 +20,8 @@ from roadtally.schemas import DIRECTIONS, HOURLY, VEHICLE_CLASSES
 SLOTS_PER_HOUR = 12
 
 # A station-hour that both highway feeds report is filed under the first of them in this order.
-SOURCES = ("mlit_cctv", "mlit_tracan", "police")
+HIGHWAY_SOURCES = ("mlit_cctv", "mlit_tracan")
+SOURCES = (*HIGHWAY_SOURCES, "police")
 
 
 def count_shares(counts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -42,20 +43,23 @@ def wide_shares(rows: DataFrame, *keep: Column | str) -> DataFrame:
     )
 
 
-def add_up(shares: DataFrame, by: Sequence[str] = (), flags: Sequence[str] = ()) -> DataFrame:
+def add_up(
+    shares: DataFrame, by: Sequence[str] = (), flags: Sequence[str] = (), sources: Sequence[str] = SOURCES
+) -> DataFrame:
     """Sum shares per station and hour and grade their completeness; ``flags`` are true if any share's is.
 
-    The result keeps ``n_cells`` and is itself a share, so stored totals can be added to later ones.
+    The result keeps ``n_cells`` and is itself a share, so stored totals can be added to later ones. Naming
+    only the ``sources`` that can occur lets Spark skip the work when a filter asks for another.
     """
     # Aggregating the source as a number keeps this a hash aggregation; a text minimum would force a sort.
-    source_no = " ".join(f"WHEN '{source}' THEN {number}" for number, source in enumerate(SOURCES, 1))
-    source_names = ", ".join(f"'{source}'" for source in SOURCES)
+    to_number = " ".join(f"WHEN '{source}' THEN {number}" for number, source in enumerate(sources))
+    to_name = " ".join(f"WHEN {number} THEN '{source}'" for number, source in enumerate(sources))
     totals = shares.groupBy(*by, "station_uid", "ts_hour").agg(
         *named(
             volume_1h="sum(volume_1h)",
             n_obs="sum(n_obs)",
             n_cells="sum(n_cells)",
-            source=f"elt(min(CASE source {source_no} END), {source_names})",
+            source=f"CASE min(CASE source {to_number} END) {to_name} END",
             **{flag: f"bool_or({flag})" for flag in flags},
         )
     )
@@ -68,9 +72,19 @@ def hourly_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return add_up(count_shares(counts, *by), by).drop("n_cells")
 
 
+def police_hourly(rows: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:
+    """``hourly_totals`` of police rows alone, followed by any further aggregates in ``measures``."""
+    return (
+        rows.groupBy(*by, "station_uid", hour_start("ts").alias("ts_hour"))
+        .agg(*named(volume_1h="sum(volume)", n_obs="count(volume)", **measures))
+        .withColumns({"quality": completeness("n_obs", SLOTS_PER_HOUR), "source": F.lit("police")})
+        .select(*HOURLY, *by, *measures)
+    )
+
+
 def highway_hourly(rows: DataFrame) -> DataFrame:
     """``hourly_totals`` straight from wide highway rows."""
-    return add_up(wide_shares(rows)).drop("n_cells")
+    return add_up(wide_shares(rows), sources=HIGHWAY_SOURCES).drop("n_cells")
 
 
 def highway_hourly_with_flags(rows: DataFrame) -> DataFrame:
@@ -83,7 +97,7 @@ def highway_hourly_with_flags(rows: DataFrame) -> DataFrame:
         faulty="arrays_overlap(qualities, array('sensor_ng', 'power_outage'))",
     )
     shares = wide_shares(rows.withColumn("qualities", qualities), *flags)
-    return add_up(shares, flags=("flagged", "faulty")).drop("n_cells")
+    return add_up(shares, flags=("flagged", "faulty"), sources=HIGHWAY_SOURCES).drop("n_cells")
 
 
 def ok_hours(hourly: DataFrame) -> DataFrame:

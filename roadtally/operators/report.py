@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
+from roadtally.operators.counts import with_month
 from roadtally.operators.coverage import low_coverage_days
 from roadtally.operators.faults import station_health, zero_share
-from roadtally.operators.hourly import source_summary
+from roadtally.operators.hourly import police_hourly, source_summary
 from roadtally.operators.pairs import near_pairs, pair_correlation
 from roadtally.operators.stations import inventory
+from roadtally.runtime import materialize
+from roadtally.schemas import HOURLY
 
 _MONTH = ("year_month",)
 _MONTH_SOURCE = ["year_month", "source"]
@@ -51,6 +54,17 @@ def station_days(counts: DataFrame) -> DataFrame:
     )
 
 
+def hours_and_days(police_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hourly totals and the ``station_days`` of police rows, both with ``year_month``, from one pass."""
+    hours = materialize(police_hourly(police_rows, n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
+    hours = with_month(hours, "ts_hour")
+    days = hours.groupBy(*_MONTH_SOURCE, "station_uid", *named(obs_date="date(ts_hour)")).agg(
+        *named(n_records="sum(n_rows)", n_not_ok="sum(n_rows - n_obs)"),
+        *named(first_ts="min(first_ts)", last_ts="max(last_ts)"),
+    )
+    return hours.select(*HOURLY, *_MONTH), days
+
+
 def verify(days: DataFrame, hourly: DataFrame, stations: DataFrame) -> Verification:
     """Check each ``year_month`` on its own, from its ``station_days``, hourly totals and stations."""
     records = days.groupBy(_MONTH_SOURCE).agg(

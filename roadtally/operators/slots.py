@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
@@ -18,17 +18,54 @@ SLOT_MINUTES = 5
 # An hour observed for at least this long is scaled up to sixty minutes; a shorter one is missing.
 MIN_OBSERVED_MINUTES = 45
 
-_ON_GRID = f"minute(ts) % {SLOT_MINUTES} = 0"
+# Stands for a delivered null while volumes are compared: it is below every 32-bit count.
+_NULL_VOLUME = f"{-(2**32)}L"
 
 # The presence of this many consecutive slots is kept in the bits of one 64-bit number.
 _SLOTS_PER_MASK = 60
 
 
-def _resolve(rows: DataFrame, *measures: Column) -> DataFrame:
-    """One row per slot. The latest publication wins, even with a null; within it, the largest volume."""
-    # The time comes first because this aggregation sorts by its keys, and ids share a long prefix.
-    slots = rows.groupBy("ts", "station_uid").agg(F.max(F.struct("published_at", "volume")).alias("winner"), *measures)
-    return slots.select("*", "winner.*").drop("winner")
+def _slot_grid(rows: DataFrame) -> DataFrame:
+    """Police slots, twelve to a row: per station, hour and ``phase``, the minutes by which they miss the grid.
+
+    The arrays give each slot's winning volume, when it was last and first published (null if never) and
+    whether its rows disagree. The latest publication wins, even with a null; within it, the largest volume.
+    Side by side, slots are resolved by plain maxima without sorting, and a twelfth as many rows are shuffled.
+    """
+
+    def per_slot(template: str) -> str:
+        return f"array({', '.join(template.format(slot) for slot in range(SLOTS_PER_HOUR))})"
+
+    first = "first_published_at" if "first_published_at" in rows.columns else "published_at"
+    extremes = {
+        f"{end}_{slot}": f"{end}(value) FILTER (WHERE slot = {slot})"
+        for end in ("min", "max")
+        for slot in range(SLOTS_PER_HOUR)
+    }
+    publications = (
+        rows.select("*", *named(slot=f"minute(ts) DIV {SLOT_MINUTES}", value=f"coalesce(volume, {_NULL_VOLUME})"))
+        .groupBy(
+            "station_uid",
+            hour_start("ts").alias("ts_hour"),
+            *named(phase=f"minute(ts) % {SLOT_MINUTES}", last="published_at", first=first),
+        )
+        .agg(*named(n_rows="count(*)", n_values="count(volume)", delivered="sum(volume)", **extremes))
+    )
+    has_slot = "FILTER (WHERE max_{0} IS NOT NULL)"
+    return publications.groupBy("station_uid", "ts_hour", "phase").agg(
+        *named(
+            volumes=per_slot(f"try_cast(max_by(max_{{0}}, last) {has_slot} AS INT)"),
+            last_published=per_slot(f"max(last) {has_slot}"),
+            first_published=per_slot(f"min(first) {has_slot}"),
+            conflicts=per_slot("min(min_{0}) < max(max_{0})"),
+            **{total: f"sum({total})" for total in ("n_rows", "n_values", "delivered")},
+        )
+    )
+
+
+def _sum_of(template: str) -> str:
+    """SQL that adds ``template`` over the slots of a row of ``_slot_grid``, counting nulls as 0."""
+    return " + ".join(f"coalesce(bigint({template.format(slot)}), 0)" for slot in range(SLOTS_PER_HOUR))
 
 
 def current_slots(rows: DataFrame) -> DataFrame:
@@ -36,9 +73,13 @@ def current_slots(rows: DataFrame) -> DataFrame:
 
     ``rows`` may include earlier results, which makes merging repeatable and independent of order.
     """
-    first = "first_published_at" if "first_published_at" in rows.columns else "published_at"
-    return _resolve(rows, F.min(first).alias("first_published_at")).select(
-        "station_uid", "ts", "volume", police_quality().alias("quality"), "published_at", "first_published_at"
+    slots = _slot_grid(rows).select("*", F.posexplode("last_published").alias("slot", "published_at"))
+    return slots.where("published_at IS NOT NULL").select(
+        "station_uid",
+        *named(ts=f"ts_hour + make_dt_interval(0, 0, {SLOT_MINUTES} * slot + phase)", volume="volumes[slot]"),
+        police_quality("volumes[slot]").alias("quality"),
+        "published_at",
+        *named(first_published_at="first_published[slot]"),
     )
 
 
@@ -76,9 +117,11 @@ def reconcile(five_minute: DataFrame, hourly: DataFrame) -> DataFrame:
 def expand_partial_hours(rows: DataFrame, min_minutes: int = MIN_OBSERVED_MINUTES) -> DataFrame:
     """Scale incomplete police hours up to sixty minutes; ``gap_flag`` is 0 whole, 1 scaled, 2 too short."""
     observed = (
-        _resolve(rows.where(_ON_GRID))
-        .groupBy("station_uid", hour_start("ts").alias("ts_hour"))
-        .agg(*named(observed_minutes=f"CAST({SLOT_MINUTES} * count(volume) AS INT)", observed_volume="sum(volume)"))
+        _slot_grid(rows)
+        .where("phase = 0")
+        .withColumn("observed_minutes", F.expr(f"{SLOT_MINUTES} * int({_sum_of('volumes[{}] IS NOT NULL')})"))
+        .withColumn("observed_volume", F.expr(f"if(observed_minutes > 0, {_sum_of('volumes[{}]')}, NULL)"))
+        .select("station_uid", "ts_hour", "observed_minutes", "observed_volume")
     )
     enough = f"observed_minutes >= {min_minutes}"
     return observed.select(
@@ -92,40 +135,66 @@ def expand_partial_hours(rows: DataFrame, min_minutes: int = MIN_OBSERVED_MINUTE
 
 def repeated_slot_audit(rows: DataFrame) -> DataFrame:
     """The police hours in which a slot came more than once, totalled as delivered and as corrected."""
-    slots = _resolve(
-        rows,
-        *named(
-            n_rows="count(*)",
-            n_values="count(volume)",
-            delivered="sum(volume)",
-            conflict="count(volume) > 0 AND (count(volume) < count(*) OR min(volume) < max(volume))",
-        ),
-    )
-    hours = slots.groupBy("station_uid", hour_start("ts").alias("ts_hour")).agg(
-        *named(n_rows="sum(n_rows)", n_times="count(*)", n_conflicts="count_if(conflict)", volume_1h="sum(delivered)"),
-        completeness("sum(n_values)", SLOTS_PER_HOUR).alias("quality"),
-        F.sum("volume").alias("clean_volume"),
-        completeness("count(volume)", SLOTS_PER_HOUR).alias("clean_quality"),
+    hours = (
+        _slot_grid(rows)
+        .groupBy("station_uid", "ts_hour")
+        .agg(
+            *named(
+                n_rows="sum(n_rows)",
+                n_times=f"sum({_sum_of('last_published[{}] IS NOT NULL')})",
+                n_conflicts=f"sum({_sum_of('conflicts[{}]')})",
+                volume_1h="sum(delivered)",
+            ),
+            completeness("sum(n_values)", SLOTS_PER_HOUR).alias("quality"),
+            *named(clean_volume=f"sum({_sum_of('volumes[{}]')}) FILTER (WHERE array_max(volumes) IS NOT NULL)"),
+            completeness(f"sum({_sum_of('volumes[{}] IS NOT NULL')})", SLOTS_PER_HOUR).alias("clean_quality"),
+        )
     )
     return hours.where("n_rows > n_times")
 
 
 def daily_peak_hour(rows: DataFrame) -> DataFrame:
     """Each police station's busiest twelve consecutive slots of every day."""
-    slots = _resolve(rows.where(_ON_GRID)).where("volume IS NOT NULL").withColumn("obs_date", F.expr("date(ts)"))
-    day = Window.partitionBy("station_uid", "obs_date").orderBy("ts")
-    ahead = day.rowsBetween(0, SLOTS_PER_HOUR - 1)
-    windows = slots.select(
-        "station_uid",
-        "obs_date",
-        F.col("ts").alias("peak_start"),
-        F.sum("volume").over(ahead).alias("peak_volume"),
-        F.max("volume").over(ahead).alias("max_slot_volume"),
-        F.lead("ts", SLOTS_PER_HOUR - 1).over(day).alias("last_slot"),
-    ).where(f"last_slot = peak_start + INTERVAL {60 - SLOT_MINUTES} MINUTES")
-    peaks = first_per_key(windows.drop("last_slot"), ["station_uid", "obs_date"], [F.desc("peak_volume"), "peak_start"])
+    day = Window.partitionBy("station_uid", "obs_date").orderBy("ts_hour")
+    next_hour = F.when(F.lead("ts_hour").over(day) == F.expr("ts_hour + INTERVAL 1 HOUR"), F.lead("volumes").over(day))
+    # A sum is null as soon as one of its slots is, so no window bridges a gap or midnight.
+    window = [f"get(volumes, offset + {slot})" for slot in range(SLOTS_PER_HOUR)]
+    windows = (
+        _slot_grid(rows)
+        .where("phase = 0")
+        .withColumn("obs_date", F.expr("date(ts_hour)"))
+        .withColumn("volumes", F.concat("volumes", F.coalesce(next_hour, F.array())))
+        .withColumn("offset", F.expr(f"explode(sequence(0, {SLOTS_PER_HOUR - 1}))"))
+        .select(
+            "station_uid",
+            "obs_date",
+            *named(
+                peak_start=f"ts_hour + make_dt_interval(0, 0, {SLOT_MINUTES} * offset)",
+                peak_volume=f"0L + {' + '.join(window)}",
+                max_slot_volume=f"greatest({', '.join(window)})",
+            ),
+        )
+    )
+    peaks = first_per_key(windows, ["station_uid", "obs_date"], [F.desc_nulls_last("peak_volume"), "peak_start"])
     factor = f"if(max_slot_volume > 0, peak_volume / ({SLOTS_PER_HOUR}L * max_slot_volume), NULL)"
-    return peaks.withColumn("peak_factor", F.expr(factor))
+    return peaks.where("peak_volume IS NOT NULL").withColumn("peak_factor", F.expr(factor))
+
+
+def stuck_readings(rows: DataFrame, min_hours: int = 2) -> DataFrame:
+    """Stretches of whole hours in which every slot of a police station repeats one volume other than zero."""
+    frozen = (
+        _slot_grid(rows)
+        .where(f"phase = 0 AND volumes[0] != 0 AND volumes = array_repeat(volumes[0], {SLOTS_PER_HOUR})")
+        .select("station_uid", "ts_hour", *named(volume="volumes[0]"))
+    )
+    place = F.row_number().over(Window.partitionBy("station_uid", "volume").orderBy("ts_hour"))
+    return (
+        frozen.withColumn("stretch", epoch_minute("ts_hour") - 60 * place)
+        .groupBy("station_uid", "volume", "stretch")
+        .agg(*named(first_hour="min(ts_hour)", last_hour="max(ts_hour)", n_hours="count(*)"))
+        .where(F.col("n_hours") >= min_hours)
+        .select("station_uid", "first_hour", "last_hour", "n_hours", "volume")
+    )
 
 
 def slot_gaps(rows: DataFrame) -> DataFrame:

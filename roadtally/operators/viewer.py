@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import named
+from roadtally.functions.columns import named, once
 from roadtally.functions.stations import display_source, point_feature
 from roadtally.functions.times import day_code, month_label, step_code
 from roadtally.operators.faults import zero_stations
@@ -50,9 +50,9 @@ def station_layer(stations: DataFrame) -> DataFrame:
     )
 
 
-def hourly_values(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def hourly_values(hourly: DataFrame) -> DataFrame:
     """``ts``, ``station_uid`` and ``volume`` of everything that the hourly map draws."""
-    return ok_hours(hourly).select(*named(ts="ts_hour"), "station_uid", *named(volume="volume_1h"), *by)
+    return ok_hours(hourly).selectExpr("ts_hour AS ts", "station_uid", "volume_1h AS volume")
 
 
 def five_minute_values(police_rows: DataFrame) -> DataFrame:
@@ -61,16 +61,20 @@ def five_minute_values(police_rows: DataFrame) -> DataFrame:
     return slots.select("ts", "station_uid", F.col("volume").cast("bigint"))
 
 
-def frames(values: DataFrame) -> DataFrame:
-    """One row per time, listing its stations in order. A frame holds each station at most once."""
-    frame = F.sort_array(F.collect_list(F.struct("station_uid", "volume")))
-    return (
-        values.groupBy("ts")
-        .agg(F.count("*").alias("n_stations"), frame.alias("frame"))
-        .withColumn("step", step_code("ts"))
+def frame_parts(values: DataFrame) -> DataFrame:
+    """Pack the values of each time into one ``part`` per core, so that no task holds a whole frame."""
+    n_parts = values.sparkSession.sparkContext.defaultParallelism
+    return values.groupBy("ts", *named(part=f"pmod(xxhash64(station_uid), {n_parts})")).agg(
+        *named(entries="sort_array(collect_list(struct(station_uid, volume)))")
     )
 
 
+def frames(parts: DataFrame) -> DataFrame:
+    """Join ``frame_parts`` into one row per ``step``, whose ``frame`` lists each station once, in order."""
+    joined = named(n_stations="sum(size(entries))", frame="sort_array(flatten(collect_list(entries)))")
+    return parts.groupBy("ts").agg(*joined).withColumn("step", step_code("ts"))
+
+
 def _scale_max(default: int) -> Column:
     return F.expr(f"coalesce(CAST(nullif(p{SCALE_PERCENTILE}, 0) AS BIGINT), {default})")
 
@@ -213,11 +217,13 @@ def sparklines(stations: DataFrame, hourly: DataFrame) -> DataFrame:
         .join(steps, "ts_hour")
         .withColumn("block_no", F.explode(F.expr(blocks_served)))
         .groupBy("station_uid", *named(start=f"CAST(block_no * {block} AS INT)"))
-        .agg(*named(known="map_from_entries(collect_list(struct(step_no, volume_1h)))"))
+        .agg(*named(entries="collect_list(struct(step_no, volume_1h))"))
+        .withColumn("known", once(F.map_from_entries("entries")))
         .withColumn("last_step", steps.agg(F.max("step_no")).scalar())
         .where("start <= last_step")
     )
     dense = f"transform(sequence(start - {lead}, least(start + {block + width}, last_step)), at -> known[at])"
+    second_largest = "get(sort_array(series, false), 1)"
     return (
         blocks.select("station_uid", "start", *named(dense=dense))
         .withColumn("step_no", F.expr(f"explode(sequence(start, start + {block - 1}))"))
@@ -230,6 +236,6 @@ def sparklines(stations: DataFrame, hourly: DataFrame) -> DataFrame:
                 series=f"slice(dense, greatest(step_no, {lead}) - start + 1, {width})",
             ),
         )
-        .where("size(array_compact(series)) >= 2")
+        .where(f"{second_largest} IS NOT NULL")
         .withColumn("scale_max", F.expr("greatest(array_max(series), 1L)"))
     )

@@ -12,19 +12,23 @@ from roadtally.feeds import Feeds
 from roadtally.jobs import export, load
 from roadtally.lake import Lake
 from roadtally.operators import coverage, faults, highway, report, slots, stations, validation
-from roadtally.operators.counts import highway_rows, union_present, with_month
+from roadtally.operators.counts import highway_counts, highway_rows, union_present, with_month
 from roadtally.operators.hourly import highway_hourly_with_flags
-from roadtally.runtime import materialize, materialize_together, run_together
+from roadtally.runtime import materialize, run_together
 
 
 def verify_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each month's verification report, and return its figures per source."""
     feeds, by_month = Feeds(spark, data_dir), ["year_month"]
-    days, hourly, highway_stations = materialize_together(
-        report.station_days(with_month(feeds.counts)),
-        with_month(feeds.hourly, "ts_hour"),
-        stations.highway_stations(with_month(feeds.highway_rows), by_month),
+    wide = with_month(feeds.highway_rows)
+    (police_hours, police_days), highway_hours, highway_days, highway_stations = run_together(
+        spark,
+        partial(report.hours_and_days, feeds.police_rows),
+        partial(materialize, with_month(feeds.highway_hourly, "ts_hour")),
+        partial(materialize, report.station_days(highway_counts(wide, *by_month))),
+        partial(materialize, stations.highway_stations(wide, by_month)),
     )
+    days, hourly = materialize(police_days.unionByName(highway_days)), police_hours.unionByName(highway_hours)
     police = stations.unlocated_police(days.where("source = 'police'").select("station_uid", *by_month).distinct())
     master = stations.station_master(police, highway_stations, feeds.purchased_positions, by_month)
     checks = report.verify(days, hourly, materialize(master))
@@ -56,6 +60,11 @@ def region_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_days(daily, ["region_key"])
 
 
+def publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when the rows of each police region-month came out, to judge how long to wait before loading."""
+    return coverage.publication_delays(Feeds(spark, data_dir).police_rows)
+
+
 def coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate stations and incomplete hours by prefecture, month and source, with all subtotals."""
     feeds = Feeds(spark, data_dir)
@@ -93,6 +102,11 @@ def zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.zero_runs(Feeds(spark, data_dir).police_hourly)
 
 
+def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find police detectors that repeat one non-zero value for hours, which passes every completeness check."""
+    return slots.stuck_readings(Feeds(spark, data_dir).police_rows)
+
+
 def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag complete hours that lie far from the station's usual volume."""
     return faults.anomalies(Feeds(spark, data_dir).hourly)
@@ -114,6 +128,11 @@ def reconcile_hourly_with_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.reconcile(slots.highway_five_minute(highway_rows(feeds.table("mlit_5m_raw"))), feeds.highway_hourly)
 
 
+def feed_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the highway feed's own direction totals against the class counts from which ours are built."""
+    return highway.total_disagreements(Feeds(spark, data_dir).highway_rows)
+
+
 def flag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each device flag of the highway feeds is raised, per month."""
     return highway.flag_frequencies(Feeds(spark, data_dir).highway_rows)

@@ -1,4 +1,6 @@
-WITH flags AS (SELECT station_uid, ts AS ts_hour, bool_or(quality <> 'ok') AS flagged FROM ingest_mlit_counts GROUP BY ALL)
+WITH flags AS (
+    SELECT station_uid, ts AS ts_hour, bool_or(quality <> 'ok') AS flagged FROM ingest_mlit_counts GROUP BY ALL
+)
 SELECT source, hour(ts_hour)::INTEGER AS hour_of_day, count(*) AS station_hours,
     count(*) FILTER (quality = 'ok') AS ok_hours, count(*) FILTER (quality = 'partial') AS partial_hours,
     count(*) FILTER (quality = 'missing') AS missing_hours, 100 * ok_hours / station_hours AS ok_pct,

@@ -9,7 +9,8 @@ WITH records AS (
     FROM unify_hourly GROUP BY ALL
 ), health AS (
     SELECT year_month, source, count(*) AS n_working, count_if(peak = 0) AS n_dead
-    FROM (SELECT year_month, station_uid, min(source) AS source, max(volume_1h) AS peak FROM complete_hours GROUP BY ALL)
+    FROM (SELECT year_month, station_uid, min(source) AS source, max(volume_1h) AS peak
+        FROM complete_hours GROUP BY ALL)
     GROUP BY ALL
 ), thin AS (
     SELECT year_month, source, count(*) AS n_thin

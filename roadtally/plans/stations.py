@@ -20,7 +20,8 @@ def _located_police(feeds: Feeds) -> DataFrame:
 def coordinate_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per source code how many police stations got a coordinate, and how many rows found none."""
     feeds = Feeds(spark, data_dir)
-    return coordinates.match_rate(_purchased(feeds), feeds.police_rows.select("station_uid", "joho_gen_code").distinct())
+    reporting = feeds.police_rows.select("station_uid", "joho_gen_code").distinct()
+    return coordinates.match_rate(_purchased(feeds), reporting)
 
 
 def orphan_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,12 @@ def coordinate_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates.plausibility(_located_police(feeds), feeds.table("region_config"))
 
 
+def highway_station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the positions that highway stations reported besides the master's, which can spoil their pairs."""
+    feeds = Feeds(spark, data_dir)
+    return highway.station_moves(feeds.highway_rows, feeds.highway_stations)
+
+
 def station_variant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every description under which a police station has reported, with its period and its rank."""
     return stations.variant_history(Feeds(spark, data_dir).police_rows)

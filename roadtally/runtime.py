@@ -23,6 +23,10 @@ SQL_DEFAULTS = {
     # Counts compress to about two bytes a row, so Spark's smallest split of 4 MB would leave most cores
     # idle on a single region or month.
     "spark.sql.files.openCostInBytes": str(128 * 1024),
+    # For the same reason file sizes understate the data, and Spark would broadcast millions of rows.
+    "spark.sql.sources.fileCompressionFactor": "20",
+    # A task meets few months and sources, so it can keep a file open for each rather than sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
@@ -65,7 +69,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, with the given columns."""
-    return spark.range(0).where("false").selectExpr(*(f"CAST(NULL AS {kind}) `{name}`" for name, kind in schema.items()))
+    columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
+    return spark.range(0).where("false").selectExpr(*columns)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -74,10 +79,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a narrow join side and broadcast it if its counted size allows; else it is shuffled."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def is_small(rows: DataFrame) -> bool:
+    """Whether narrow ``rows`` may be broadcast. They are counted, so they should be stored or materialised."""
+    return rows.count() <= BROADCAST_MAX_ROWS
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A join side that is broadcast if it ``is_small``, and shuffled otherwise."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 @contextmanager

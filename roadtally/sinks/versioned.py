@@ -13,15 +13,17 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtally import storage
 from roadtally.errors import ConcurrentWrite
-from roadtally.runtime import empty_frame
+from roadtally.runtime import empty_frame, is_small
 from roadtally.schemas import Schema, ddl, text
 from roadtally.storage import Partition
 
 # For each partition, the ids of the writes that hold its rows.
 Contents = dict[Partition, list[str]]
+Reducer = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -73,16 +75,23 @@ class VersionedTable:
         added = self._write(rows)
         self._commit(base, {key: base.contents.get(key, []) + writes for key, writes in added.items()}, batch_id)
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
-        """Merge ``rows``, which hold each key once. ``reduce`` makes one row of a stored and a new one.
+    def merge(self, rows: DataFrame, key: Sequence[str], reduce: Reducer, batch_id: int | None = None) -> None:
+        """Merge ``rows``, which hold each non-null ``key`` once. ``reduce`` turns a stored and a new row into one.
 
-        Only the partitions that both sides have are read and written again.
+        Only the partitions that both sides have are written again. If the new rows are few enough to
+        broadcast their keys, the stored rows that they do not touch are copied without a shuffle.
         """
         base = self._latest()
         changes = self._write(rows)
         shared = [partition for partition in changes if partition in base.contents]
         if shared:
-            changes |= self._write(reduce(self._scan(base.contents, shared).unionByName(self._scan(changes, shared))))
+            stored, new = self._scan(base.contents, shared), self._scan(changes, shared)
+            if is_small(new):
+                keys = F.broadcast(new.select(*key))
+                touched, others = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
+                changes |= self._write(others.unionByName(reduce(touched.unionByName(new)).select(*self.schema)))
+            else:
+                changes |= self._write(reduce(stored.unionByName(new)))
         self._commit(base, changes, batch_id)
 
     def unused_folders(self) -> list[str]:

@@ -159,7 +159,8 @@ def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_pylist(pending, schema)
 
     blocks = archives.select(*_ORIGIN, "zip_bytes").mapInArrow(inflate, _BLOCK_COLUMNS)
-    return blocks.repartition("archive_id", "first_line_no")
+    # Small archives of one region and month stay together, a bounded number at a time, so as to share files.
+    return blocks.repartition(*FOLDERS, "first_line_no", F.expr("archive_id DIV 256"))
 
 
 def statuses(blocks: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH directions AS (
     SELECT station_uid, ts, unnest(['up', 'down']) AS direction, unnest([
-        [up_missing, up_power, up_loop, up_ultrasonic], [down_missing, down_power, down_loop, down_ultrasonic]]) AS flags
+        [up_missing, up_power, up_loop, up_ultrasonic],
+        [down_missing, down_power, down_loop, down_ultrasonic]]) AS flags
     FROM usable_highway_rows
 ), faulty AS (
     SELECT *, ts - lag(ts) OVER (PARTITION BY station_uid, direction ORDER BY ts) > INTERVAL 60 MINUTES AS is_start

@@ -44,6 +44,8 @@ from roadtally.streaming import tables
 SILENT_AFTER = "INTERVAL 60 MINUTES"
 STUCK_AFTER = "INTERVAL 6 HOURS"
 
+_STATION_HOUR = ("station_uid", "ts_hour")
+
 
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     # The checkpoint lies inside the table, so batch numbers and rows are kept or dropped together.
@@ -76,7 +78,7 @@ def roll_up_hours(lake: Lake, police: DataFrame, interval: str | None = None) ->
     table = tables.police_hours(lake)
 
     def apply(shares: DataFrame, batch_id: int) -> None:
-        table.merge(_daily_totals(shares), _daily_totals, batch_id)
+        table.merge(_daily_totals(shares), _STATION_HOUR, _daily_totals, batch_id)
 
     return _feed(table, count_shares(police_counts(police_rows(police))), apply, interval)
 
@@ -104,10 +106,10 @@ def land_counts(
     """
     counts = police_counts(police_rows(police)).unionByName(highway_counts(highway_rows(stack_highway_feeds(highway))))
     feeds = {"police_raw": police, **{f"{kind}_raw": raw for kind, raw in highway.items()}}
-    unusable = union_present(
-        (validation.unusable_rows(raw, validation.RULES[name]).withColumn("feed", F.lit(name)) for name, raw in feeds.items()),
-        "raw feed",
-    )
+    unusable = [
+        validation.unusable_rows(raw, validation.RULES[name]).withColumn("feed", F.lit(name))
+        for name, raw in feeds.items()
+    ]
 
     def append(rows: DataFrame, folder: str, *partition_by: str) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").partitionBy(*partition_by).options(path=folder, compression="zstd")
@@ -116,17 +118,18 @@ def land_counts(
     table = tables.landed_counts(lake)
     return [
         append(with_month(counts), table.path, *table.partition_by),
-        append(unusable, f"{lake.root}/quarantine/streamed_rows", "feed"),
+        append(union_present(unusable, "raw feed"), f"{lake.root}/quarantine/streamed_rows", "feed"),
     ]
 
 
 def archive_responses(lake: Lake, payloads: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the hourly total of the newest API record per source, station and time."""
     table, set_aside = tables.highway_hours(lake), tables.empty_responses(lake)
+    key = ("ts", "station_uid", "source")
 
     def newest(totals: DataFrame) -> DataFrame:
         newest_first = [F.desc(name) for name in ("fetched_at", "response_id", "line_no")]
-        return first_per_key(totals, ["source", "station_uid", "ts"], newest_first)
+        return first_per_key(totals, key, newest_first)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         totals = with_section_total(responses.payload_rows(batch)).withColumns(
@@ -135,7 +138,7 @@ def archive_responses(lake: Lake, payloads: DataFrame, interval: str | None = No
         totals = materialize(_with_day(totals, "ts").select(*table.schema))
         if not set_aside.has_batch(batch_id):
             set_aside.append(batch.join(totals.select("response_id").distinct(), "response_id", "left_anti"), batch_id)
-        table.merge(newest(totals), newest, batch_id)
+        table.merge(newest(totals), key, newest, batch_id)
 
     return _feed(table, payloads, apply, interval)
 
@@ -201,7 +204,8 @@ def align_pair_hours(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not totals.has_batch(batch_id):
-            totals.merge(_daily_totals(batch.join(wanted, "station_uid", "left_semi")), _daily_totals, batch_id)
+            arrived = _daily_totals(batch.join(wanted, "station_uid", "left_semi"))
+            totals.merge(arrived, _STATION_HOUR, _daily_totals, batch_id)
         # A late row can spoil a complete hour, so the changed days are paired afresh rather than added to.
         days = totals.last_changed()
         aligned.replace(_with_day(paired_hours(pairs, totals.read(days)), "ts_hour"), batch_id, clearing=days)

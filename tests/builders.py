@@ -70,7 +70,8 @@ def highway_row(time_code: str | None = "202601050800", volume: int = 10, code:
 
 
 def coordinate_row(no: str, lon: str, lat: str, line_no: int = 3, file_path: str = "order_1/north.csv") -> dict:
-    return {"file_path": file_path, "line_no": line_no, "joho_gen_code": "9001", "station_no": no, "lon": lon, "lat": lat}
+    key = {"joho_gen_code": "9001", "station_no": no}
+    return {"file_path": file_path, "line_no": line_no, **key, "lon": lon, "lat": lat}
 
 
 def region(key: str, pref_code: str = "01") -> dict:
@@ -121,7 +122,8 @@ def write_odd_copy(data_dir: str, folder: Path) -> str:
         if name.endswith("_raw"):
             order = np.concatenate([np.arange(len(table)), random.choice(len(table), len(table) // 200)])
             table = table.take(random.permutation(order))
-            for column in sorted({column for column, kind in declared.items() if kind == "string"} - {"region_key", "kind"}):
+            texts = {column for column, kind in declared.items() if kind == "string"}
+            for column in sorted(texts - {"region_key", "kind"}):
                 draw = random.random(len(table))
                 cells = pc.if_else(draw < 0.0004, None, pc.if_else(draw > 0.9998, "", table[column]))
                 table = table.set_column(table.column_names.index(column), column, cells)

@@ -18,6 +18,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run many short jobs, for which the optimising compiler costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",

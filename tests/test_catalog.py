@@ -33,7 +33,8 @@ def test_the_first_exact_link_of_the_newest_catalogue_is_planned(spark):
     newest = listing(f"/2/old_{NORTH}", f"/2/{NORTH}", f"/3/{NORTH}", f"/2/{SOUTH.upper()}")
     regions = input_frame(spark, "region_config", map(region, ("north", "south", "west")))
     held = frame(spark, [("west", "202601")] * 2, region_key="string", year_month="string")
-    plan = catalog.plan_downloads(snapshots(spark, listing(f"/1/{SOUTH}"), newest, "<html>"), regions, held, ["202601"], "x:")
+    history = snapshots(spark, listing(f"/1/{SOUTH}"), newest, "<html>")
+    plan = catalog.plan_downloads(history, regions, held, ["202601"], "x:")
     expected = [("north", f"x:/2/{NORTH}", "fetch"), ("south", None, "not_listed"), ("west", None, "held")]
     assert_rows(plan.drop("year_month"), expected)
 

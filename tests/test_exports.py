@@ -75,7 +75,8 @@ def test_the_viewer_layer_is_slim_and_numbered_in_file_order(spark, data_dir, lo
     returned = rows_of(viewer.export_viewer_stations(spark, data_dir, lake.root))
     written = read_features(local_path(lake.viewer) / "all" / "stations.geojson")
     assert [json.loads(row[-1]) for row in returned] == written
-    for number, (station, (uid, feature_no, lon, lat, n_properties, _)) in enumerate(zip(located, returned, strict=True)):
+    assert len(returned) == len(located)
+    for number, (station, (uid, feature_no, lon, lat, n_properties, _)) in enumerate(zip(located, returned)):
         properties = {name: station[name] for name in LAYER_PROPERTIES if station[name] is not None}
         assert (uid, feature_no, n_properties) == (station["station_uid"], number, len(properties))
         assert written[number] == feature(round(lon, 6), round(lat, 6), properties)
@@ -86,7 +87,7 @@ def test_geoparquet_decodes_to_the_exact_positions(spark, data_dir, located, lak
     exports.export_geoparquet(spark, data_dir, lake.root)
     returned = exports.export_geoparquet(spark, data_dir, lake.root)
     expected = [
-        (*(row[name] for name in returned.columns[:-1]), struct.pack("<BIdd", 1, 1, row["lon"], row["lat"]).hex().upper())
+        (*map(row.get, returned.columns[:-1]), struct.pack("<BIdd", 1, 1, row["lon"], row["lat"]).hex().upper())
         for row in located
     ]
     assert_rows(returned, expected)
@@ -129,7 +130,8 @@ def archive_tiles(content):
     def walk(start, size):
         n, *numbers = varints(gzip.decompress(content[start : start + size]))
         end = None
-        for number, run, length, offset in zip(itertools.accumulate(numbers[:n]), *(numbers[n * i :] for i in (1, 2, 3))):
+        steps, runs, lengths, offsets = (numbers[n * part : n * (part + 1)] for part in range(4))
+        for number, run, length, offset in zip(itertools.accumulate(steps), runs, lengths, offsets):
             offset = offset - 1 if offset else end
             end = offset + length
             if run:

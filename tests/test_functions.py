@@ -101,8 +101,7 @@ def test_mesh_centres(spark):
 def test_a_concave_ring_holds_only_what_is_inside(spark):
     ring = [(0.0, 0.0), (4.0, 0.0), (4.0, 4.0), (2.0, 1.0), (0.0, 4.0)]
     points = {(1.0, 1.0): True, (2.0, 3.0): False, (3.5, 2.0): True, (5.0, 1.0): False, (-1.0, 0.0): False}
-    rows = frame(
-        spark, ((*point, ring) for point in points), lon="double", lat="double", ring="array<struct<lon:double,lat:double>>"
-    )
+    corners = "array<struct<lon:double,lat:double>>"
+    rows = frame(spark, ((*point, ring) for point in points), lon="double", lat="double", ring=corners)
     inside = rows.select("lon", "lat", geo.inside_ring("ring", "lon", "lat"))
     assert_rows(inside, [(*point, answer) for point, answer in points.items()])

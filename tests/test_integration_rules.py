@@ -17,7 +17,8 @@ EIGHT = datetime(2026, 1, 5, 8)
 def test_police_completeness_counts_values_not_slots(spark, tmp_path):
     rows = police_hour(EIGHT, 1, "full") + police_hour(EIGHT, 1, "short", slots=11)
     rows += police_hour(EIGHT, 1, "patched", slots=11) + police_hour(EIGHT, 5, "patched", slots=1)
-    rows += police_hour(EIGHT, 1, "over") + police_hour(EIGHT, 1, "over", slots=1) + [police_row(volume="x", no="blank")]
+    rows += police_hour(EIGHT, 1, "over") + police_hour(EIGHT, 1, "over", slots=1)
+    rows += [police_row(volume="x", no="blank")]
     hourly = Feeds(spark, write_tables(tmp_path, police_raw=rows)).hourly
     assert_rows(
         hourly.selectExpr("substr(station_uid, 13)", "volume_1h", "n_obs", "quality"),
@@ -55,9 +56,10 @@ def test_flags_grade_counts_in_order_but_not_hours(spark, tmp_path):
 
 def test_the_master_prefers_the_newest_version_and_the_last_readable_position(spark, tmp_path):
     versions = [("10", "多数"), ("10", "多数"), ("9", None), ("9", "乙"), ("9", "甲"), ("", "空")]
+    described = [police_row(drm_version=version, station_name=name) for version, name in versions]
     data_dir = write_tables(
         tmp_path,
-        police_raw=[*(police_row(drm_version=version, station_name=name) for version, name in versions), police_row(no="01")],
+        police_raw=[*described, police_row(no="01")],
         region_config=[region("north")],
         coord_rows=[
             coordinate_row("1", "139.1", "35.1", 9),
@@ -89,7 +91,8 @@ def test_gaps_run_across_months_and_peaks_never_bridge_one(spark, tmp_path):
             (datetime(2025, 12, 31, 23, 5), datetime(2026, 1, 2, 0, 5), 300),
         ],
     )
-    assert_rows(traffic.daily_peak_hour(spark, data_dir).drop("station_uid"), [(date(2025, 12, 31), evening, 36, 3, 1.0)])
+    peaks = traffic.daily_peak_hour(spark, data_dir).drop("station_uid")
+    assert_rows(peaks, [(date(2025, 12, 31), evening, 36, 3, 1.0)])
 
 
 def test_an_input_with_an_absent_or_mistyped_column_is_refused(spark, tmp_path):

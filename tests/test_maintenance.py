@@ -20,14 +20,15 @@ def typed(spark, rows):
 
 @pytest.mark.parametrize("order", [None, (3, 1, 2, 0, 1)])
 def test_publications_merge_to_the_same_slots_in_any_order(spark, lake, order):
-    delivered = [("1", "9", 0), ("1", "4", 1), ("1", "5", 1), ("1", "", 1), ("2", "8", 0), ("2", None, 2), ("3", "6", 3)]
+    delivered = [("1", "9", 0), ("1", "4", 1), ("1", "5", 1), ("1", "", 1)]
+    delivered += [("2", "8", 0), ("2", None, 2), ("3", "6", 3)]
     rows = [police_row(volume=volume, no=no, published_at=MARCH[issue]) for no, volume, issue in delivered]
     if order is None:
         maintain.merge_publications(lake, typed(spark, rows), typed(spark, rows), max_merges=2)
     for issue in order or ():
         maintain.merge_publication(lake, typed(spark, [row for row in rows if row["published_at"] == MARCH[issue]]))
     assert_rows(
-        maintain.slot_table(lake).read().select("station_uid", "volume", "quality", "published_at", "first_published_at"),
+        maintain.slot_table(lake).read().drop("ts", "year_month"),
         [
             ("police:9001:1", 5, "ok", MARCH[1], MARCH[0]),
             ("police:9001:2", None, "missing", MARCH[2], MARCH[0]),

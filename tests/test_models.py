@@ -10,7 +10,7 @@ from roadtally.feeds import Feeds
 from roadtally.models import forecast, profiles
 from roadtally.plans import estimates, quality, viewer
 from tests.builders import frame, highway_row, police_hour, write_tables
-from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 def total_error(rows, estimate, truth):
@@ -21,7 +21,8 @@ def test_imputation_matches_both_margins_with_one_factor_each(spark, odd_dir):
     result = estimates.impute_missing_hours(spark, odd_dir)
     grid = """
         WITH seen AS (SELECT * FROM complete_hours JOIN parse_police_stations USING (station_uid) WHERE volume_1h > 0),
-        spans AS (SELECT station_uid, pref_code, min(ts_hour) AS first_hour, max(ts_hour) AS last_hour FROM seen GROUP BY ALL)
+        spans AS (
+            SELECT station_uid, pref_code, min(ts_hour) AS first_hour, max(ts_hour) AS last_hour FROM seen GROUP BY ALL)
         SELECT station_uid, ts_hour, spans.pref_code, volume_1h AS observed, volume_1h IS NULL AS imputed
         FROM spans
         JOIN (SELECT DISTINCT pref_code, ts_hour FROM seen) AS steps
@@ -57,9 +58,11 @@ def test_profile_clusters_are_as_tight_as_the_best_of_many_plain_runs(spark, dat
     result = estimates.daily_profile_clusters(spark, data_dir)
     shares = """
         WITH means AS (
-            SELECT station_uid, hour(ts_hour) AS h, avg(volume_1h) AS mean, sum(mean) OVER (PARTITION BY station_uid) AS total
+            SELECT station_uid, hour(ts_hour) AS h, avg(volume_1h) AS mean,
+                sum(mean) OVER (PARTITION BY station_uid) AS total
             FROM complete_hours WHERE source = 'police' AND isodow(ts_hour) <= 5 GROUP BY station_uid, h)
-        SELECT station_uid, list(mean / total ORDER BY h) AS profile FROM means WHERE total > 0 GROUP BY 1 HAVING count(*) = 24
+        SELECT station_uid, list(mean / total ORDER BY h) AS profile
+        FROM means WHERE total > 0 GROUP BY 1 HAVING count(*) = 24
     """
     assert_matches_sql(result.drop("cluster"), data_dir, shares)
 
@@ -134,7 +137,8 @@ def test_fault_scores_rank_held_out_faults_first(spark, data_dir):
         WITH flags AS (
             SELECT station_uid, ts AS ts_hour, bool_or(quality IN ('sensor_ng', 'power_outage')) AS faulty
             FROM ingest_mlit_counts GROUP BY ALL)
-        SELECT station_uid, ts_hour, source, volume_1h, faulty FROM complete_hours LEFT JOIN flags USING (station_uid, ts_hour)
+        SELECT station_uid, ts_hour, source, volume_1h, faulty
+        FROM complete_hours LEFT JOIN flags USING (station_uid, ts_hour)
         WHERE source = 'police' OR source = 'mlit_tracan' AND day(ts_hour) % 2 = 0
     """
     assert_matches_sql(result.drop("score"), data_dir, labelled)
@@ -159,9 +163,10 @@ def test_models_without_anything_to_learn_from_fall_back(spark, tmp_path):
 def test_approximate_quantiles_are_close_in_rank(spark, odd_dir):
     sorted_values = """
         SELECT year_month, '1h', list(volume_1h ORDER BY volume_1h) FROM complete_hours GROUP BY 1
-        UNION ALL SELECT year_month, '5m', list(volume ORDER BY volume) FROM usable_police_rows WHERE volume NOT NULL GROUP BY 1
+        UNION ALL
+        SELECT year_month, '5m', list(volume ORDER BY volume) FROM usable_police_rows WHERE volume NOT NULL GROUP BY 1
     """
-    exact = {(month, step): values for month, step, values in zip(*run_sql(odd_dir, sorted_values).to_pydict().values())}
+    exact = {(month, step): values for month, step, values in rows_of(run_sql(odd_dir, sorted_values))}
     for month, resolution, n_values, *quantiles in viewer.approx_scale_maxima(spark, odd_dir).collect():
         values = exact.pop((month, resolution))
         assert n_values == len(values)
@@ -173,7 +178,8 @@ def test_approximate_quantiles_are_close_in_rank(spark, odd_dir):
 def test_sketches_count_each_station_once_per_period(spark, odd_dir):
     exact = """
         SELECT source, period, count(*) AS n_rows, count(DISTINCT station_uid) AS n_stations
-        FROM (SELECT *, unnest([strftime(ts, '%Y%m%d'), year_month, 'all']) AS period FROM all_counts WHERE volume NOT NULL)
+        FROM (SELECT *, unnest([strftime(ts, '%Y%m%d'), year_month, 'all']) AS period FROM all_counts)
+        WHERE volume IS NOT NULL
         GROUP BY ALL ORDER BY ALL
     """
     estimated = sorted(quality.approx_active_stations(spark, odd_dir).collect())

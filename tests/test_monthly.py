@@ -49,7 +49,8 @@ def feeds_dir(tmp_path_factory):
     """A well-matched pair for 50 hours, a dead sensor in another region, and a corrected slot in December."""
     hours = [START + timedelta(hours=n) for n in range(50)]
     police = [row for n, hour in enumerate(hours) for row in police_hour(hour, n)]
-    police += police_hour(START, 0, "2", region_key="south") + [police_row("never"), police_row("2025/12/31 23:55", "9", "3")]
+    police += police_hour(START, 0, "2", region_key="south")
+    police += [police_row("never"), police_row("2025/12/31 23:55", "9", "3")]
     police += [police_row("2025/12/31 23:55", "7", "3", published_at=datetime(2026, 3, 15))]
     return write_tables(
         tmp_path_factory.mktemp("feeds"),

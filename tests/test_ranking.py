@@ -27,7 +27,7 @@ def test_rows_are_numbered_without_gaps(spark, many_partitions):
 
 def test_a_group_is_ranked_across_partitions(spark, many_partitions):
     ranked = rank_within(frame(spark, ROWS, key="string", value="int"), "key", ["value"], "rank", "size")
-    expected = [(key, value, rank, len(values)) for key, values in groups().items() for rank, value in enumerate(values, 1)]
+    expected = [(key, n, rank, len(values)) for key, values in groups().items() for rank, n in enumerate(values, 1)]
     assert_rows(ranked.select("key", "value", "rank", "size"), expected)
 
 

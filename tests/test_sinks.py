@@ -36,12 +36,14 @@ def test_a_table_replaces_only_the_partitions_written_and_keeps_them_text(spark,
     assert table.complete_partitions() == {("01",), ("",)}
 
 
-def test_a_versioned_table_merges_appends_and_clears(spark, lake):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_versioned_table_merges_appends_and_clears(spark, lake, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("roadtally.runtime.BROADCAST_MAX_ROWS", broadcast_limit)
     table = lake.current("t", SCHEMA, ["part"])
-    table.merge(rows(spark, ("a", 1, "01"), ("b", 2, "02")), add)
+    table.merge(rows(spark, ("a", 1, "01"), ("b", 2, "02")), ["key"], add)
     earlier, files = table.read(), stored_files(table.path)
 
-    table.merge(rows(spark, ("a", 10, "01"), ("c", 3, "03")), add, batch_id=0)
+    table.merge(rows(spark, ("a", 10, "01"), ("c", 3, "03")), ["key"], add, batch_id=0)
     assert table.has_batch(0) and not table.has_batch(1)
     assert sorted(table.last_changed()) == [("01",), ("03",)]
     table.append(rows(spark, ("c", 3, "03")))
@@ -60,9 +62,9 @@ def test_a_stopped_merge_leaves_the_previous_state(spark, lake):
         raise KeyboardInterrupt
 
     table = lake.current("t", SCHEMA, ["part"])
-    table.merge(rows(spark, ("a", 1, "01")), add)
+    table.merge(rows(spark, ("a", 1, "01")), ["key"], add)
     with pytest.raises(KeyboardInterrupt):
-        table.merge(rows(spark, ("a", 10, "01"), ("b", 2, "02")), stop)
+        table.merge(rows(spark, ("a", 10, "01"), ("b", 2, "02")), ["key"], stop)
     assert_rows(table.read(), [("a", 1, "01")])
 
 
@@ -75,7 +77,7 @@ def test_a_change_made_meanwhile_is_not_overwritten(spark, lake):
         return add(both)
 
     with pytest.raises(ConcurrentWrite):
-        table.merge(rows(spark, ("a", 10, "01")), add_while_another_job_writes)
+        table.merge(rows(spark, ("a", 10, "01")), ["key"], add_while_another_job_writes)
     assert_rows(table.read(), [("a", 1, "01"), ("b", 2, "01")])
 
 

@@ -65,7 +65,8 @@ def test_instalments_and_replays_give_the_batch_answer(spark, tiny_dir, lake, tm
     assert_matches_sql(result, tiny_dir, f"FROM {query.__name__}")
     if query is queries.stream_land_counts:
         set_aside = spark.read.parquet(f"{lake.root}/quarantine/streamed_rows").groupBy("feed", "verdict").count()
-        assert_matches_sql(set_aside, tiny_dir, "SELECT feed, verdict, n_rows AS count FROM validate_raw_feeds WHERE quarantined")
+        unusable = "SELECT feed, verdict, n_rows AS count FROM validate_raw_feeds WHERE quarantined"
+        assert_matches_sql(set_aside, tiny_dir, unusable)
 
 
 def test_the_newest_api_record_wins(spark, data_dir, lake, tmp_path):
@@ -102,7 +103,8 @@ def test_a_late_row_joins_two_episodes_in_a_running_stream(spark, lake, tmp_path
     try:
         apart = arrive("1.parquet", highway_row("202601050100", up_loop="1"), highway_row("202601050300", up_loop="1"))
         assert_rows(apart, [(1, 1, 1, False, True), (3, 3, 1, False, True)])
-        joined = arrive("2.parquet", highway_row("202601050200", up_loop="1"), highway_row("202601050300", up_power="1"))
+        late = (highway_row("202601050200", up_loop="1"), highway_row("202601050300", up_power="1"))
+        joined = arrive("2.parquet", *late)
         assert_rows(joined, [(1, 3, 3, True, True)])
     finally:
         query.stop()
