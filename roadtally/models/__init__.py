@@ -1 +1 @@
-"""Statistical models of the hourly volumes. Spark fits them; only coefficients reach the driver."""
+"""Statistical models of the hourly volumes. Spark fits them; only sums and coefficients are collected."""

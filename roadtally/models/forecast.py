@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.columns import named
 from roadtally.functions.times import is_weekday
 from roadtally.operators.hourly import ok_hours
-from roadtally.runtime import materialize
+from roadtally.runtime import snapshot
 
 # A past volume counts as at most this far from its median: a share of the median plus a few vehicles.
 _CLIP_SHARE = 0.25
@@ -59,7 +59,7 @@ def forecast(history: DataFrame, wanted: DataFrame, min_history: int = 72) -> Da
 
 def backtest(hourly: DataFrame, test_days: int = 2) -> DataFrame:
     """Forecast the complete hours of the last ``test_days`` from those before, next to the ``actual`` volume."""
-    complete = materialize(ok_hours(hourly).select("station_uid", "ts_hour", "volume_1h"))
+    complete = snapshot(ok_hours(hourly).select("station_uid", "ts_hour", "volume_1h"))
     (last_day,) = complete.agg(F.expr("max(date(ts_hour))")).first()
     held_out = F.datediff(F.lit(last_day).cast("date"), F.expr("date(ts_hour)")) < test_days
     return forecast(complete.where(~held_out), complete.where(held_out).withColumnRenamed("volume_1h", "actual"))

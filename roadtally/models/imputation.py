@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
 from roadtally.operators.hourly import ok_hours
-from roadtally.runtime import cached, is_small, materialize
+from roadtally.runtime import cached, is_small, materialize, snapshot
 
 _HOUR = ["group", "ts_hour"]
 _SWEEPS_PER_CHECKPOINT = 3
@@ -58,7 +58,7 @@ def impute_missing_hours(hourly: DataFrame, stations: DataFrame, tolerance: floa
     """
     # An array makes the unknown prefecture a join key like any other.
     groups = stations.select("station_uid", F.array("pref_code").cast("string").alias("group"), "pref_code")
-    known = materialize(
+    known = snapshot(
         ok_hours(hourly).select("station_uid", "ts_hour", *named(observed="volume_1h")).join(groups, "station_uid")
     )
     observations = known.where("observed > 0")

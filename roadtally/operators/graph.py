@@ -1,6 +1,6 @@
 """Graph searches over edge tables with the columns ``a`` and ``b``.
 
-Every pass ends in a reliable checkpoint, so plans stay short and a lost executor costs one pass at most.
+Every pass ends in the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
-from roadtally.runtime import materialize
+from roadtally.runtime import BROADCAST_MAX_ROWS, materialize, snapshot
 
 _BLOCK_EDGES = 1_000_000
 
@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             *named(component=f"min(struct(xxhash64(b, {draw}), b)).b")
         )
         merges.append(merged)
-        edges = materialize(
+        edges = snapshot(
             stars.join(merged.toDF("a", "new_a"), "a")
             .join(merged.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
@@ -94,13 +94,16 @@ def hops_from(anchors: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select(F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")))
     reached = anchors.select("node", *named(hops="0", anchor="node"))
-    for hops in count(1):
-        frontier = reached.where(f"hops = {hops - 1}").join(edges, F.expr("node = a"))
+    for hops in count():
+        frontier = reached.where(f"hops = {hops}")
+        size = frontier.count()
+        if not size:
+            return reached
+        # While the frontier can be broadcast, the edges are read in place and never shuffled.
+        onward = edges.join(F.broadcast(frontier) if size <= BROADCAST_MAX_ROWS else frontier, F.expr("node = a"))
         reached = materialize(
-            reached.unionByName(frontier.select(*named(node="b", hops=str(hops)), "anchor"))
+            reached.unionByName(onward.select(*named(node="b", hops="hops + 1"), "anchor"))
             .groupBy("node")
             .agg(F.min(F.struct("hops", "anchor")).alias("best"))
             .select("node", "best.*")
         )
-        if reached.where(f"hops = {hops}").isEmpty():
-            return reached

@@ -14,7 +14,7 @@ from roadtally.operators.faults import station_health, zero_share
 from roadtally.operators.hourly import police_hourly, source_summary
 from roadtally.operators.pairs import near_pairs, pair_correlation
 from roadtally.operators.stations import inventory
-from roadtally.runtime import materialize
+from roadtally.runtime import snapshot
 from roadtally.schemas import HOURLY
 
 _MONTH = ("year_month",)
@@ -56,7 +56,7 @@ def station_days(counts: DataFrame) -> DataFrame:
 
 def hours_and_days(police_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The hourly totals and the ``station_days`` of police rows, both with ``year_month``, from one pass."""
-    hours = materialize(police_hourly(police_rows, n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
+    hours = snapshot(police_hourly(police_rows, n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
     hours = with_month(hours, "ts_hour")
     days = hours.groupBy(*_MONTH_SOURCE, "station_uid", *named(obs_date="date(ts_hour)")).agg(
         *named(n_records="sum(n_rows)", n_not_ok="sum(n_rows - n_obs)"),

@@ -7,6 +7,7 @@ the surface, so they miss nothing, and they need no special case for high latitu
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ AXES = ("x", "y", "z")
 SLACK_M = 0.001
 
 # Edge lengths of the nested grids of the nearest-neighbour search, from about 2,000 km down to 12 cm.
-_NESTED_CELLS_M = tuple(8.0**power for power in range(7, -2, -1))
+_NESTING = 8.0
+_NESTED_CELLS_M = tuple(_NESTING**power for power in range(7, -2, -1))
 _SMALL_CELL_TARGETS = 64
 
 # Boxes are indexed on grids of 4 ** level degrees; the finest is about 100 m.
@@ -124,16 +126,16 @@ def k_nearest(points: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     # Targets at one position tie, so only the k smallest ids there can ever be chosen.
     targets = top_per_key(targets.select("station_uid", "lon", "lat"), ["lon", "lat"], ["station_uid"], k, "_rank")
     targets = materialize(targets.withColumns(cartesian("lon", "lat")))
-    whole_earth = F.expr("named_struct('x', 0L, 'y', 0L, 'z', 0L)")
-    parent = F.when(F.col("edge") == _NESTED_CELLS_M[0], whole_earth).otherwise(cell_of(F.col("edge") * 8))
     cells = materialize(
         targets.withColumn("edge", F.explode(F.lit(list(_NESTED_CELLS_M))))
-        .groupBy("edge", parent.alias("parent"), cell_of(F.col("edge")).alias("cell"))
+        .groupBy("edge", cell_of(F.col("edge") * _NESTING).alias("parent"), cell_of(F.col("edge")).alias("cell"))
         .agg(F.count("*").alias("n"), *bounding_box())
     )
     fullest = dict(cells.groupBy("edge").agg(F.max("n")).collect())
 
-    frontier = points.select("lon", "lat").distinct().withColumn("parent", whole_earth)
+    # The grid above the coarsest is wider than the earth, so its cells are just the eight octants.
+    octants = ", ".join(f"struct({x}L AS x, {y}L AS y, {z}L AS z)" for x, y, z in product((-1, 0), repeat=3))
+    frontier = points.select("lon", "lat").distinct().withColumn("parent", F.expr(f"explode(array({octants}))"))
     for edge in _NESTED_CELLS_M:
         children = frontier.withColumns(cartesian("lon", "lat")).join(cells.where(F.col("edge") == edge), "parent")
         frontier = _promising_cells(children, k)

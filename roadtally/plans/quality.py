@@ -61,7 +61,7 @@ def region_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when the rows of each police region-month came out, to judge how long to wait before loading."""
+    """Show when the rows of each police region-month came out, and so how long to wait before loading."""
     return coverage.publication_delays(Feeds(spark, data_dir).police_rows)
 
 

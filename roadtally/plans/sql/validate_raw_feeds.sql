@@ -3,7 +3,7 @@ WITH feeds AS (
     FROM typed_police_rows
     UNION ALL
     SELECT kind || '_raw', station_uid, ts, 60, cells, volumes FROM typed_highway_rows WHERE layer = '1h'
-), judged AS (
+), classified AS (
     SELECT feed, CASE
         WHEN station_uid IS NULL THEN 'no_station'
         WHEN ts IS NULL THEN 'bad_time'
@@ -16,5 +16,5 @@ WITH feeds AS (
     FROM feeds
 )
 SELECT feed, verdict, count(*) AS n_rows, verdict IN ('no_station', 'bad_time') AS quarantined
-FROM judged
+FROM classified
 GROUP BY ALL

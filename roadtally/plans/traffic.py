@@ -9,7 +9,7 @@ from roadtally.functions.columns import named
 from roadtally.lake import Lake
 from roadtally.operators import areas, highway, networks, slots
 from roadtally.operators.counts import with_month
-from roadtally.runtime import materialize, materialize_together
+from roadtally.runtime import materialize, snapshot_together
 from roadtally.sinks.tables import replace_partitions
 
 
@@ -82,5 +82,5 @@ def area_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_area_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each study area's hourly traffic over both networks, counting every cross-section once."""
     feeds = Feeds(spark, data_dir)
-    places, hourly = materialize_together(feeds.known_places, feeds.hourly)
+    places, hourly = snapshot_together(feeds.known_places, feeds.hourly)
     return areas.deduplicated_volume(places, hourly, feeds.table("study_areas"))

@@ -15,7 +15,7 @@ from roadtally.operators.counts import with_month
 from roadtally.operators.ranking import number_rows
 from roadtally.operators.stations import located
 from roadtally.plans.exports import stored_master
-from roadtally.runtime import materialize, materialize_together
+from roadtally.runtime import materialize, snapshot, snapshot_together
 from roadtally.settings import Settings
 
 
@@ -45,7 +45,7 @@ def export_viewer_meta(
 ) -> DataFrame:
     """Write and return each month's index: steps, station numbers, dead stations and colour scale limits."""
     feeds = Feeds(spark, data_dir)
-    hourly, histogram = materialize_together(feeds.hourly, viewer.five_minute_histogram(with_month(feeds.police_rows)))
+    hourly, histogram = snapshot_together(feeds.hourly, viewer.five_minute_histogram(with_month(feeds.police_rows)))
     index = materialize(viewer.monthly_index(with_month(hourly, "ts_hour"), histogram))
     export.export_viewer_index(Lake(spark, out_dir), index, settings.attribution)
     return index
@@ -56,27 +56,27 @@ def visible_stations(
 ) -> DataFrame:
     """Apply the viewer's device switches and its filter for dead sensors to the located stations."""
     feeds = Feeds(spark, data_dir)
-    hourly = materialize(feeds.hourly)
+    hourly = snapshot(feeds.hourly)
     return viewer.visible_stations(feeds.places(hourly), hourly, devices, hide_zero)
 
 
 def intensity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stations in each band of the colour scale at every hourly step, those without data too."""
     feeds = Feeds(spark, data_dir)
-    hourly = materialize(feeds.hourly)
+    hourly = snapshot(feeds.hourly)
     return viewer.intensity_bands(materialize(feeds.places(hourly)), hourly)
 
 
 def station_sparklines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 24-step series that the viewer draws for a located station around each hourly step."""
     feeds = Feeds(spark, data_dir)
-    return viewer.sparklines(*materialize_together(feeds.known_places, feeds.hourly))
+    return viewer.sparklines(*snapshot_together(feeds.known_places, feeds.hourly))
 
 
 def frame_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the set and clear operations that move the map from one hourly step to the next."""
     feeds = Feeds(spark, data_dir)
-    return viewer.frame_deltas(*materialize_together(feeds.known_places, feeds.hourly))
+    return viewer.frame_deltas(*snapshot_together(feeds.known_places, feeds.hourly))
 
 
 def approx_scale_maxima(spark: SparkSession, data_dir: str) -> DataFrame:

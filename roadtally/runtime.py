@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,9 +45,15 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> None:
-    """Set ``SQL_DEFAULTS``, except where the session has a value of its own."""
-    for key, value in SQL_DEFAULTS.items():
+    """Set ``SQL_DEFAULTS``, and one shuffle partition per core on a single machine, unless the session has its own."""
+    context = spark.sparkContext
+    one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if _is_local(spark) else {}
+    for key, value in (SQL_DEFAULTS | one_machine).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -56,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and not _is_local(spark):
             raise InvalidRequest("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="roadtally-"))
     return context.getCheckpointDir()
@@ -79,6 +86,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def snapshot(rows: DataFrame) -> DataFrame:
+    """``materialize`` as a Parquet table, for results that are large or read several times.
+
+    Readers can skip columns and rows of it, and Spark knows its true size, whereas a checkpoint inherits the
+    estimate of its plan, which every join inflates.
+    """
+    folder = scratch_folder(rows.sparkSession, "snapshot")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether narrow ``rows`` may be broadcast. They are counted, so they should be stored or materialised."""
     return rows.count() <= BROADCAST_MAX_ROWS
@@ -106,8 +124,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
-def materialize_together(*frames: DataFrame) -> list[DataFrame]:
-    """``materialize`` several independent DataFrames at once."""
-    spark = frames[0].sparkSession
-    shared_folder(spark)
-    return run_together(spark, *(frame.checkpoint for frame in frames))
+def snapshot_together(*frames: DataFrame) -> list[DataFrame]:
+    """``snapshot`` several independent DataFrames at once."""
+    return run_together(frames[0].sparkSession, *(partial(snapshot, frame) for frame in frames))

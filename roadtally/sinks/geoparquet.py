@@ -16,7 +16,7 @@ from roadtally import storage
 from roadtally.errors import MissingInput
 from roadtally.schemas import Schema, ddl
 
-# Without a stated reference system, GeoParquet means longitude and latitude on WGS 84.
+# Without a stated coordinate system, GeoParquet means longitude and latitude on WGS 84.
 GEO_METADATA = {
     "version": "1.1.0",
     "primary_column": "geometry",

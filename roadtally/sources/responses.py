@@ -1,7 +1,7 @@
 """Responses of the highway API, and the plain CSV files that they are landed as.
 
 Columns differ between responses in name, order and number. Each is therefore read by its own header, which
-is looked up once per response with array functions; no header passes through the driver.
+is looked up once per response with array functions, inside the task that reads it.
 """
 
 from __future__ import annotations

@@ -88,7 +88,7 @@ def test_direction_hint_is_the_last_two_characters(spark):
 
 
 def test_unknown_origins_are_restricted(spark):
-    origins = {"mlit_api": True, "tmt_csv": False, "MLIT_API": False, "survey": False, None: False}
+    origins = {"mlit_api": True, "tmt_csv": False, "MLIT_API": False, "other": False, None: False}
     rows = frame(spark, ((origin,) for origin in origins), location_source="string")
     assert_rows(rows.select("*", stations.is_open()), origins.items())
 
