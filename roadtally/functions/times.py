@@ -42,6 +42,11 @@ def hour_start(ts: str) -> Column:
     return F.expr(f"{ts} - make_dt_interval(0, 0, minute({ts}))")
 
 
+def hour_window_start(ts: str) -> Column:
+    """``hour_start`` by plain arithmetic, for the largest tables. Rows whose ``ts`` is null are dropped."""
+    return F.window(ts, "1 hour")["start"]
+
+
 def epoch_minute(ts: str) -> Column:
     """Minutes from 1970-01-01 00:00 to ``ts``."""
     return F.expr(f"unix_date(CAST({ts} AS DATE)) * 1440L + hour({ts}) * 60 + minute({ts})")

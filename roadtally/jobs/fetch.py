@@ -41,12 +41,16 @@ def report_unlisted(lake: Lake, plan: DataFrame) -> None:
 
 
 def fetch_police(lake: Lake, regions: DataFrame, month: str, settings: Settings, fetch: Fetcher = http_get) -> int:
-    """Look up the archives of ``regions`` for ``month`` in the live catalogue, land them and count them."""
+    """Look up the archives of ``regions`` for ``month`` in the live catalogue, land them and count them.
+
+    An archive that parsing has refused does not count as held, so it is fetched again.
+    """
     request = lake.spark.range(1).select(F.lit(settings.catalog_url).alias("url"))
     listing = materialize(download(request, settings, fetch))
     _raise_failures(listing)
     snapshot = listing.select(*named(fetched_at="localtimestamp()", catalog_json="CAST(body AS STRING)"))
-    held = archives.scan_archives(lake.spark, lake.landed_archives)
+    refused = lake.police.unfinished(lake.refused_archives.read())
+    held = archives.scan_archives(lake.spark, lake.landed_archives).join(refused, "archive_id", "left_anti")
     plan = materialize(catalog.plan_downloads(snapshot, regions, held, [month], settings.archive_base_url))
     report_unlisted(lake, plan)
 

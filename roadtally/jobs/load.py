@@ -15,7 +15,7 @@ from roadtally import storage
 from roadtally.errors import MissingInput
 from roadtally.functions.columns import named
 from roadtally.functions.times import month_code
-from roadtally.lake import Lake
+from roadtally.lake import POLICE_ORIGIN, Lake
 from roadtally.operators import validation
 from roadtally.operators.counts import (
     highway_counts,
@@ -112,7 +112,7 @@ def land_archives(lake: Lake, downloads: DataFrame) -> int:
 
 def refuse_archives(lake: Lake, statuses: DataFrame) -> None:
     """List the archives that are not ``ok``, with the reason, so that they can be fetched again."""
-    lake.quarantine("refused_archives", statuses.where("status != 'ok'"), archives.FOLDERS)
+    lake.refused_archives.replace(statuses.where("status != 'ok'"))
 
 
 def load_archives(
@@ -124,8 +124,8 @@ def load_archives(
     landed = archives.scan_archives(lake.spark, lake.landed_archives)
     with cached(archives.unpack(lake.police.unfinished(_chosen(landed, month, region_keys)))) as blocks:
         lines = archives.lines(blocks)
-        rows = police_rows(lines.where("fits_header"))
-        counts = police_counts(rows, "archive_id", "line_no", *lake.police.unit)
+        rows = police_rows(lines.where("fits_header")).withColumnRenamed("fetched_at", "published_at")
+        counts = police_counts(rows, *POLICE_ORIGIN, *lake.police.unit)
         rejected = validation.unusable_lines(lines, validation.POLICE).select(
             "archive_id", "line_no", "line", "verdict", *archives.FOLDERS
         )

@@ -128,6 +128,8 @@ class Lake:
             self.table("parsed/highway_counts", {**COUNTS, **HIGHWAY_ORIGIN}, month),
             self.table("parsed/highway_stations", HIGHWAY_STATIONS, month),
         )
+        refusal = {"archive_id": "bigint", "file_name": "string", "status": "string"}
+        self.refused_archives = self.table("quarantine/refused_archives", refusal, region_month)
 
         self.counts = MonthlyDataset(spark, self.months, "counts", COUNTS, ["source"])
         self.hourly = MonthlyDataset(spark, self.months, "counts_unified_1h", HOURLY, ["source"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
 from roadtally.functions.quality import completeness, highway_quality
-from roadtally.functions.times import hour_start
+from roadtally.functions.times import hour_start, hour_window_start
 from roadtally.operators.counts import with_section_total
 from roadtally.schemas import DIRECTIONS, HOURLY, VEHICLE_CLASSES
 
@@ -75,7 +75,8 @@ def hourly_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def police_hourly(rows: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:
     """``hourly_totals`` of police rows alone, followed by any further aggregates in ``measures``."""
     return (
-        rows.groupBy(*by, "station_uid", hour_start("ts").alias("ts_hour"))
+        rows.withColumn("ts_hour", hour_window_start("ts"))
+        .groupBy(*by, "station_uid", "ts_hour")
         .agg(*named(volume_1h="sum(volume)", n_obs="count(volume)", **measures))
         .withColumns({"quality": completeness("n_obs", SLOTS_PER_HOUR), "source": F.lit("police")})
         .select(*HOURLY, *by, *measures)

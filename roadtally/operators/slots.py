@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
 from roadtally.functions.quality import completeness, police_quality
-from roadtally.functions.times import epoch_minute, from_epoch_minute, hour_start
+from roadtally.functions.times import epoch_minute, from_epoch_minute, hour_start, hour_window_start
 from roadtally.operators.counts import with_section_total
 from roadtally.operators.hourly import SLOTS_PER_HOUR
 from roadtally.operators.ranking import first_per_key
@@ -44,11 +44,8 @@ def _slot_grid(rows: DataFrame) -> DataFrame:
     }
     publications = (
         rows.select("*", *named(slot=f"minute(ts) DIV {SLOT_MINUTES}", value=f"coalesce(volume, {_NULL_VOLUME})"))
-        .groupBy(
-            "station_uid",
-            hour_start("ts").alias("ts_hour"),
-            *named(phase=f"minute(ts) % {SLOT_MINUTES}", last="published_at", first=first),
-        )
+        .withColumns({"ts_hour": hour_window_start("ts"), "phase": F.expr(f"minute(ts) % {SLOT_MINUTES}")})
+        .groupBy("station_uid", "ts_hour", "phase", *named(last="published_at", first=first))
         .agg(*named(n_rows="count(*)", n_values="count(volume)", delivered="sum(volume)", **extremes))
     )
     has_slot = "FILTER (WHERE max_{0} IS NOT NULL)"
@@ -208,20 +205,15 @@ def slot_gaps(rows: DataFrame) -> DataFrame:
         .groupBy("station_uid", F.expr(f"slot - pmod(slot, {_SLOTS_PER_MASK})").alias("base"))
         .agg(*named(mask=f"bit_or(shiftleft(1L, CAST(pmod(slot, {_SLOTS_PER_MASK}) AS INT)))"))
     )
-    bits = f"sequence(0, {_SLOTS_PER_MASK - 1})"
-    runs = masks.select(
-        "station_uid",
-        "base",
-        *named(
-            first=f"filter({bits}, bit -> getbit(mask & ~shiftleft(mask, 1), bit) = 1)",
-            last=f"filter({bits}, bit -> getbit(mask & ~shiftright(mask, 1), bit) = 1)",
-        ),
-    ).select("station_uid", "base", F.inline(F.arrays_zip("first", "last")))
-    in_time = Window.partitionBy("station_uid").orderBy("resumed")
+    turns = (
+        masks.withColumn("bit", F.expr(f"explode(sequence(0, {_SLOTS_PER_MASK}))"))
+        .where("getbit(mask ^ shiftleft(mask, 1), bit) = 1")
+        .select("station_uid", *named(slot="base + bit", present="getbit(mask, bit) = 1"))
+    )
+    in_time = Window.partitionBy("station_uid").orderBy("slot", "present")
     return (
-        runs.select("station_uid", *named(resumed="base + first", stopped="base + last + 1"))
-        .withColumn("stopped", F.lag("stopped").over(in_time))
-        .where("resumed > stopped")
+        turns.select("station_uid", "present", *named(resumed="slot"), F.lag("slot").over(in_time).alias("stopped"))
+        .where("present AND resumed > stopped")
         .select(
             "station_uid",
             from_epoch_minute(f"stopped * {SLOT_MINUTES}").alias("gap_start"),

@@ -28,6 +28,8 @@ SQL_DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "20",
     # A task meets few months and sources, so it can keep a file open for each rather than sort its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Many jobs start with the same parsing stage; under one name, its compiled code is used again.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -37,6 +39,7 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
         SparkSession.builder.appName("roadtally")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(conf or {}))
     )

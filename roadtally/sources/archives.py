@@ -42,9 +42,9 @@ HEADER = {
 FOLDERS = ("region_key", "year_month")
 BLOCK_BYTES = 1 << 20
 
-_ORIGIN = ("archive_id", *FOLDERS, "file_name")
+_ORIGIN = ("archive_id", *FOLDERS, "file_name", "fetched_at")
 _BLOCK_COLUMNS = (
-    "archive_id bigint, region_key string, year_month string, file_name string,"
+    "archive_id bigint, region_key string, year_month string, file_name string, fetched_at timestamp_ntz,"
     " status string, width int, positions array<int>, first_line_no bigint, text string"
 )
 _BLOCK_FIELDS = [

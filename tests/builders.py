@@ -114,11 +114,40 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def odd_rows() -> dict[str, list[dict]]:
+    """Extreme volumes, unknown regions, times off the grid and in a daylight-saving gap, ties, broken outlines."""
+    skipped_hour, monday = datetime(2026, 3, 8, 2), datetime(2026, 1, 5)
+    hours = [monday + timedelta(hours=n) for n in range(30)]
+    police = police_hour(skipped_hour, 2**31 - 1, "largest") + police_hour(monday, -(2**31), "smallest", region_key="")
+    police += police_hour(monday + timedelta(minutes=2), 4, "off grid")
+    police += police_hour(monday, 5, "off grid", slots=3) * 2
+    police += [police_row(volume=None, no="blank", station_name="𠮷")] * 2
+    for n, hour in enumerate(hours):
+        police += police_hour(hour, n, "twin 1") + police_hour(hour, n, "twin 2") + police_hour(hour, 7, "flat")
+    tracan = [highway_row(f"{hour:%Y%m%d%H%M}", n, code) for n, hour in enumerate(hours) for code in ("a", "b")]
+    tracan += [highway_row("202603080200", 2**31 - 1, "a"), highway_row("202601052330", 1, "a", up_power="1")]
+    cctv = [highway_row(f"{hour:%Y%m%d%H%M}", 0, "c") for hour in hours] + [highway_row("202603080200", 1, "a")]
+    bought = [coordinate_row(no, "139.7001", "35.7001", n) for n, no in enumerate(("twin 1", "twin 2", "flat"))]
+    spot = {"lon": 139.7001, "lat": 35.7001}
+    box = {"min_lon": 139.7001, "min_lat": 35.0, "max_lon": 140.0, "max_lat": 35.7001}
+    rings = (None, [spot, spot], [{"lon": 139.0, "lat": 35.0}, {"lon": 141.0, "lat": 35.0}, {"lat": 37.0}])
+    return {
+        "police_raw": police,
+        "tracan_raw": tracan,
+        "cctv_raw": cctv,
+        "mlit_5m_raw": [highway_row("202603080207", n, "a", kind=kind) for n in (1, 2) for kind in ("tracan", "cctv")],
+        "coord_rows": bought,
+        "census_sections": [{"section_id": -1, "survey_year": 2021, **spot, "weekday_volume_24h": -5}],
+        "study_areas": [{"area_id": -n, **box, "ring": ring, "area_km2": 0.0} for n, ring in enumerate(rings, 1)],
+    }
+
+
 def write_odd_copy(data_dir: str, folder: Path) -> str:
-    """Copy the tables, with some text cells of the raw feeds nulled or emptied and some rows repeated."""
-    random = np.random.default_rng(7)
+    """Copy the tables, adding ``odd_rows``, nulling or emptying some cells of the raw feeds and repeating rows."""
+    random, extra = np.random.default_rng(7), odd_rows()
     for name, declared in INPUTS.items():
         table = pq.read_table(Path(data_dir, f"{name}.parquet"))
+        table = pa.concat_tables([table, pa.Table.from_pylist(extra.get(name, []), table.schema)])
         if name.endswith("_raw"):
             order = np.concatenate([np.arange(len(table)), random.choice(len(table), len(table) // 200)])
             table = table.take(random.permutation(order))

@@ -13,9 +13,9 @@ from tests.builders import write_odd_copy
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session in a zone with daylight saving, which wall-clock times must not notice."""
+    """A local session that retries failed tasks, in a zone with daylight saving, which no time may notice."""
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # The tests run many short jobs, for which the optimising compiler costs more than it gains.

@@ -177,7 +177,7 @@ def test_a_month_is_fetched_retried_and_published_from_files(spark, lake, tmp_pa
         with calls.open("a") as log:
             log.write(url + "\n")
         if not urlsplit(url).query:
-            return catalogue if url.endswith(".json") else archive
+            return catalogue if url.endswith(".json") else archive[: 40 if outage.read_text() else None]
         query = {name: value for name, (value,) in parse_qs(urlsplit(url).query).items()}
         wanted = r"道路種別=3 AND 時間コード>=(\d+) AND 時間コード<=\d+2300 AND BBOX\(ジオメトリ,139.0,35.0,141.0,37.0,.*"
         first_hour = re.fullmatch(wanted, query["cql_filter"])[1]
@@ -198,16 +198,18 @@ def test_a_month_is_fetched_retried_and_published_from_files(spark, lake, tmp_pa
     bought.parent.mkdir(parents=True)
     bought.write_bytes("版\r\n情報源コード,計測地点番号,経度,緯度\r\n9001,1,139.5,35.5".encode("cp932"))
 
-    steps = "fetch-police,parse-police,fetch-mlit,ingest-mlit,stations,unify"
+    steps = "fetch-police,parse-police,fetch-mlit,ingest-mlit,stations,unify,export-viewer"
     with pytest.raises(MissingInput, match="2 downloads failed"):
         monthly.run_steps(feeds, lake, steps, "north", "2026-02", settings, provider)
     assert len(calls.read_text().splitlines()) == 2 + 2 * 27 + 2 * 2
+    assert_rows(lake.refused_archives.read().select("status"), [("bad_zip",)])
 
     outage.write_text("")
     calls.write_text("")
     monthly.run_steps(feeds, lake, steps, "north", "2026-02", settings, provider)
-    assert len(calls.read_text().splitlines()) == 1 + 2
+    assert len(calls.read_text().splitlines()) == 2 + 2
     counts = monthly.published_summary(lake).where("dataset = 'counts'").select("source", "n_rows", "total_volume")
     assert_rows(counts, [("police", 1, 12), ("mlit_tracan", 28, 140), ("mlit_cctv", 28, 140)])
     stations = lake.read_master("202602").select("station_uid", "lon")
     assert_rows(stations, [("police:9001:1", 139.5), ("mlit:500", 139.7), ("mlit:600", 139.7)])
+    assert read_json(f"{lake.viewer}/202602/traffic_5m/20260201.json.gz") == {"202602010000": {"police:9001:1": 12}}

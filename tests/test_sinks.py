@@ -4,11 +4,13 @@ import json
 import zlib
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from roadtally.errors import ConcurrentWrite
 from roadtally.sinks.documents import json_entry, write_json_objects
 from roadtally.sinks.files import write_files
+from roadtally.sinks.geoparquet import read_geoparquet, write_geoparquet
 from tests.builders import frame, local_path, stored_files
 from tests.compare import assert_rows
 
@@ -107,6 +109,26 @@ def test_documents_are_whole_and_ordered_although_many_tasks_render_them(spark,
     assert texts == [json.dumps(doc, ensure_ascii=False, separators=(",", ":")).encode() for doc in expected.values()]
 
 
+def test_tasks_that_die_half_way_leave_nothing_extra(spark, lake):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    numbers = spark.range(0, 40, numPartitions=4).mapInArrow(die_once, "id bigint")
+    points = numbers.selectExpr("id", "double(id) AS lon", "0D AS lat")
+    write_geoparquet(points, f"{lake.root}/points")
+    assert_rows(read_geoparquet(spark, f"{lake.root}/points", {"id": "bigint"}).select("id"), zip(range(40)))
+
+    assert write_files(numbers.selectExpr("string(id) AS file_name", "'text' AS content"), f"{lake.root}/files") == 40
+    assert set(stored_files(f"{lake.root}/files")) == set(map(str, range(40)))
+
+    for table in (lake.table("plain", SCHEMA, ["part"]), lake.current("versioned", SCHEMA, ["part"])):
+        table.replace(numbers.selectExpr("'k' AS key", "id AS n", "string(id % 2) AS part"))
+        assert_rows(table.read().select("n"), zip(range(40)))
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, lake):
     files = frame(spark, [("../escaped.txt", "text")], file_name="string", content="string")
     with pytest.raises(Exception, match="would lie outside"):
