@@ -42,7 +42,8 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return monthly_run(spark, args.data_dir, args.out_dir, args.step, args.regions, args.month, _settings(args))
+    choice = (args.step, args.regions, args.month)
+    return monthly_run(spark, args.data_dir, args.out_dir, *choice, _settings(args), args.rebuild)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -65,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--step", default="all", help=f"all, or a comma-separated list of: {', '.join(STEPS)}")
     run.add_argument("--regions", help="comma-separated keys of region_config (default: all)")
     run.add_argument("--month", help="yyyy-MM (default: every month in the input)")
+    run.add_argument("--rebuild", action="store_true", help="parse finished region-months again")
     run.set_defaults(action=_run)
 
     query = commands.add_parser("query", help="run one query")

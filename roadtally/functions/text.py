@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shift_JIS as Windows writes it, with the vendor characters (such as ①) that occur in place names.
-SHIFT_JIS = "cp932"
-
 # Every Unicode white space character; the ideographic space is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 LINE_END = r"\r?\n"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+
+# A comma and the cell after it, which runs past further commas while it is inside quotes.
+_CELL = r""",((?:"(?:[^"]++|"")*+)?[^,]*)"""
+
+# In cells that each follow a line feed: an opening quote, or the second of a doubled one, and the text up to
+# and including the next quote.
+_QUOTED_STRETCH = r"""(?:(?<=\n)"|\G("))([^"\n]*)"?"""
 
 
 def stripped(cell: Column | str) -> Column:
@@ -24,16 +27,12 @@ def stripped(cell: Column | str) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
-def _unquote(cell: Column) -> Column:
-    quoted = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
-    inside = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, quoted, 2))).otherwise(cell)
-
-
 def csv_cells(line: Column) -> Column:
     """The cells of one CSV line. Double quotes are special only in a cell that starts with one."""
-    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_QUOTED_TEXT})?[^,]*)'))
-    return F.when(line.contains('"'), F.transform(raw_cells, _unquote)).otherwise(F.split(line, ","))
+    # A line holds no line feed, so that can stand for the commas that really separate cells.
+    separated = F.regexp_replace(F.concat(F.lit(","), line), _CELL, "\n$1")
+    unquoted = F.regexp_replace(separated, _QUOTED_STRETCH, "$1$2")
+    return F.when(line.contains('"'), F.split(F.substr(unquoted, F.lit(2)), "\n")).otherwise(F.split(line, ","))
 
 
 def _quote(cell: Column) -> Column:

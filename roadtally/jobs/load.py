@@ -6,7 +6,9 @@ Every loader leaves finished units alone, sets aside what it cannot use, and ret
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from roadtally import storage
 from roadtally.errors import MissingInput
 from roadtally.functions.columns import named
 from roadtally.functions.times import month_code
-from roadtally.lake import POLICE_ORIGIN, Lake
+from roadtally.lake import POLICE_ORIGIN, Lake, ParsedFeed
 from roadtally.operators import validation
 from roadtally.operators.counts import (
     highway_counts,
@@ -34,10 +36,32 @@ from roadtally.sources import archives, coordinate_files, responses
 from roadtally.storage import Partition
 
 
-def _chosen(rows: DataFrame, month: str | None = None, region_keys: Sequence[str] | None = None) -> DataFrame:
-    if month is not None:
-        rows = rows.where(F.col("year_month") == month)
-    return rows if region_keys is None else rows.where(F.col("region_key").isin(*region_keys))
+@dataclass(frozen=True)
+class Selection:
+    """Which units to load: of one ``month`` and some regions, or all; with ``rebuild``, finished ones too.
+
+    The highway feed is national, so ``region_keys`` does not narrow it.
+    """
+
+    month: str | None = None
+    region_keys: Sequence[str] | None = None
+    rebuild: bool = False
+
+    def _values(self, feed: ParsedFeed) -> list[Sequence[str] | None]:
+        values = {"year_month": None if self.month is None else [self.month], "region_key": self.region_keys}
+        return [values[column] for column in feed.unit]
+
+    def is_done(self, feed: ParsedFeed) -> bool:
+        """Whether it is clear without reading the input that there is nothing to build."""
+        values = self._values(feed)
+        return not self.rebuild and None not in values and set(product(*values)) <= feed.finished()
+
+    def pending(self, feed: ParsedFeed, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of the units to build."""
+        for column, values in zip(feed.unit, self._values(feed)):
+            if values is not None:
+                rows = rows.where(F.col(column).isin(list(values)))
+        return rows if self.rebuild else feed.unfinished(rows)
 
 
 def quarantine_raw(lake: Lake, feed: str, raw: DataFrame, since_month: str | None = None) -> None:
@@ -60,35 +84,30 @@ def parsed_police_counts(rows: DataFrame) -> DataFrame:
 
 
 def load_police(
-    lake: Lake,
-    raw: DataFrame,
-    regions: DataFrame | None,
-    month: str | None = None,
-    region_keys: Sequence[str] | None = None,
+    lake: Lake, raw: DataFrame, regions: DataFrame | None, selection: Selection = Selection()
 ) -> list[Partition]:
     """Parse raw police rows into counts and stations per region and month of observation."""
-    if month and region_keys and {(region, month) for region in region_keys} <= lake.police.finished():
+    if selection.is_done(lake.police):
         return []
-    chosen = _chosen(police_month(raw, month) if month else raw, region_keys=region_keys)
-    rows = lake.police.unfinished(with_month(police_rows(chosen)))
+    rows = selection.pending(lake.police, with_month(police_rows(police_month(raw, selection.month))))
     built, _ = run_together(
         lake.spark,
         partial(lake.police.store, parsed_police_counts(rows), police_stations(rows, regions, lake.police.unit)),
-        partial(quarantine_raw, lake, "police_raw", raw, month),
+        partial(quarantine_raw, lake, "police_raw", raw, selection.month),
     )
     return built
 
 
-def load_highway(lake: Lake, feeds: Mapping[str, DataFrame], month: str | None = None) -> list[Partition]:
+def load_highway(lake: Lake, feeds: Mapping[str, DataFrame], selection: Selection = Selection()) -> list[Partition]:
     """Parse the raw hourly tables, given by device kind, into counts and stations per month."""
-    if (month,) in lake.highway.finished():
+    if selection.is_done(lake.highway):
         return []
-    stacked = stack_highway_feeds(feeds)
-    rows = lake.highway.unfinished(with_month(highway_rows(highway_month(stacked, month) if month else stacked)))
+    raw_rows = highway_month(stack_highway_feeds(feeds), selection.month)
+    rows = selection.pending(lake.highway, with_month(highway_rows(raw_rows)))
     built, *_ = run_together(
         lake.spark,
         partial(lake.highway.store, highway_counts(rows, "year_month"), highway_stations(rows, lake.highway.unit)),
-        *(partial(quarantine_raw, lake, f"{kind}_raw", raw, month) for kind, raw in feeds.items()),
+        *(partial(quarantine_raw, lake, f"{kind}_raw", raw, selection.month) for kind, raw in feeds.items()),
     )
     return built
 
@@ -115,14 +134,12 @@ def refuse_archives(lake: Lake, statuses: DataFrame) -> None:
     lake.refused_archives.replace(statuses.where("status != 'ok'"))
 
 
-def load_archives(
-    lake: Lake, regions: DataFrame | None, month: str | None = None, region_keys: Sequence[str] | None = None
-) -> list[Partition]:
+def load_archives(lake: Lake, regions: DataFrame | None, selection: Selection = Selection()) -> list[Partition]:
     """Parse the landed police archives into counts and stations, under each archive's region and month."""
     if not storage.exists(lake.landed_archives):
         raise MissingInput(f"found no police archives in {lake.landed_archives}")
     landed = archives.scan_archives(lake.spark, lake.landed_archives)
-    with cached(archives.unpack(lake.police.unfinished(_chosen(landed, month, region_keys)))) as blocks:
+    with cached(archives.unpack(selection.pending(lake.police, landed))) as blocks:
         lines = archives.lines(blocks)
         rows = police_rows(lines.where("fits_header")).withColumnRenamed("fetched_at", "published_at")
         counts = police_counts(rows, *POLICE_ORIGIN, *lake.police.unit)
@@ -146,16 +163,16 @@ def land_responses(lake: Lake, payloads: DataFrame) -> int:
     return write_files(named_files, lake.landed_responses, responses.FOLDERS)
 
 
-def load_responses(lake: Lake, month: str | None = None) -> list[Partition]:
+def load_responses(lake: Lake, selection: Selection = Selection()) -> list[Partition]:
     """Parse the landed highway files into counts and stations, under the month that each was asked for."""
     if not storage.exists(lake.landed_responses):
         raise MissingInput(f"found no highway files in {lake.landed_responses}")
     landed = responses.scan_landed(lake.spark, lake.landed_responses, responses.TRIVIAL_FILE_BYTES)
-    with cached(responses.with_layout(lake.highway.unfinished(_chosen(landed, month)))) as files:
+    with cached(responses.with_layout(selection.pending(lake.highway, landed))) as files:
         if not files.where("size(cells_found) > 0").count():
-            if any(month in (None, done) for (done,) in lake.highway.finished()):
+            if lake.highway.finished(selection.month):
                 return []
-            raise MissingInput(f"no highway file for {month or 'any month'} has a count column")
+            raise MissingInput(f"no highway file for {selection.month or 'any month'} has a count column")
         lines = responses.wide_lines(files)
         rows = responses.usable_rows(lines)
         counts = responses.response_counts(rows, "response_id", "line_no", "year_month")

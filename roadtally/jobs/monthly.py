@@ -38,15 +38,19 @@ _MONTH = ("year_month",)
 
 @dataclass(frozen=True)
 class Run:
-    """What a run works on. ``month`` and ``region_keys`` are ``None`` for all there are."""
+    """What a run works on."""
 
     feeds: Feeds
     lake: Lake
-    month: str | None
-    region_keys: Sequence[str] | None
+    selection: load.Selection
     settings: Settings
     fetcher: Fetcher
 
+    @property
+    def month(self) -> str | None:
+        """The chosen month, or ``None`` for all there are."""
+        return self.selection.month
+
     @property
     def period(self) -> str:
         """The month, for messages."""
@@ -60,8 +64,8 @@ def _fetch(run: Run, endpoint: str | None, job: Callable[..., int]) -> None:
     if run.month is None:
         raise InvalidRequest("fetching needs a month")
     regions = run.feeds.table("region_config")
-    if run.region_keys is not None:
-        regions = regions.where(F.col("region_key").isin(*run.region_keys))
+    if run.selection.region_keys is not None:
+        regions = regions.where(F.col("region_key").isin(*run.selection.region_keys))
     log.info("landed %d files", job(run.lake, regions, run.month, run.settings, run.fetcher))
 
 
@@ -80,7 +84,7 @@ def parse_police(run: Run) -> None:
     has_archives = storage.exists(run.lake.landed_archives)
     if not (run.feeds.has_police or has_archives):
         raise MissingInput("found neither police_raw.parquet nor landed archives; run the fetch-police step first")
-    choice = (run.feeds.optional("region_config"), run.month, run.region_keys)
+    choice = (run.feeds.optional("region_config"), run.selection)
     built = load.load_police(run.lake, run.feeds.table("police_raw"), *choice) if run.feeds.has_police else []
     built += load.load_archives(run.lake, *choice) if has_archives else []
     log.info("built %d police region-months", len(built))
@@ -91,13 +95,13 @@ def ingest_highway(run: Run) -> None:
     has_files = storage.exists(run.lake.landed_responses)
     if not (run.feeds.highway_feeds or has_files):
         raise MissingInput("found neither raw highway tables nor landed responses; run the fetch-mlit step first")
-    built = load.load_highway(run.lake, run.feeds.highway_feeds, run.month) if run.feeds.highway_feeds else []
-    built += load.load_responses(run.lake, run.month) if has_files else []
+    built = load.load_highway(run.lake, run.feeds.highway_feeds, run.selection) if run.feeds.highway_feeds else []
+    built += load.load_responses(run.lake, run.selection) if has_files else []
     log.info("built %d highway months", len(built))
 
 
 def _require_parsed(run: Run) -> None:
-    if not any(run.month in (None, unit[-1]) for unit in run.lake.police.finished() | run.lake.highway.finished()):
+    if not (run.lake.police.finished(run.month) or run.lake.highway.finished(run.month)):
         raise MissingInput(f"nothing is parsed for {run.period}; run the parse-police or ingest-mlit step first")
 
 
@@ -170,7 +174,7 @@ def verify(run: Run) -> None:
     master = lake.read_master(run.month)
     _require_unified(run)
     days = materialize(report.station_days(lake.counts.read_month(run.month)))
-    regions = sorted({region for region, month in lake.police.finished() if run.month in (None, month)})
+    regions = sorted({region for region, _ in lake.police.finished(run.month)})
     export.export_report(lake, report.verify(days, lake.hourly.read_month(run.month), master), regions)
 
 
@@ -203,12 +207,16 @@ def run_steps(
     month: str | None = None,
     settings: Settings = Settings(),
     fetcher: Fetcher = http_get,
+    rebuild: bool = False,
 ) -> Run:
-    """Run ``steps`` in the order given, after checking every name. Lists may also be comma-separated text."""
+    """Run ``steps`` in the order given, after checking every name. Lists may also be comma-separated text.
+
+    With ``rebuild``, finished region-months are parsed again, as after a late or reissued delivery.
+    """
     names = list(STEPS) if steps == "all" else _names(steps, list(STEPS), "steps")
     month = None if month is None else normalise_month(month)
     region_keys = None if regions is None else _names(regions, feeds.region_keys, "regions")
-    run = Run(feeds, lake, month, region_keys, settings, fetcher)
+    run = Run(feeds, lake, load.Selection(month, region_keys, rebuild), settings, fetcher)
     for name in names:
         log.info("step %s for %s", name, run.period)
         STEPS[name](run)

@@ -60,9 +60,10 @@ class ParsedFeed:
         """The columns that name a unit."""
         return self.counts.partition_by
 
-    def finished(self) -> set[Partition]:
-        """The units of which both outputs are complete."""
-        return self.counts.complete_partitions() & self.stations.complete_partitions()
+    def finished(self, month: str | None = None) -> set[Partition]:
+        """The units, of one month or all, of which both outputs are complete."""
+        complete = self.counts.complete_partitions() & self.stations.complete_partitions()
+        return {unit for unit in complete if month in (None, unit[self.unit.index("year_month")])}
 
     def unfinished(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` of units that are still to be built."""
@@ -101,8 +102,7 @@ class ParsedFeed:
 
     def read(self, table: Table, month: str | None = None) -> DataFrame:
         """The rows of ``counts`` or ``stations`` in finished units, of one month or all."""
-        wanted = {unit for unit in self.finished() if month in (None, unit[-1])}
-        rows = table.read()
+        wanted, rows = self.finished(month), table.read()
         return rows if wanted == set(table.partitions()) else rows.where(in_partitions(self.unit, wanted))
 
 
@@ -170,10 +170,9 @@ class Lake:
         """Set ``rows`` aside. Doing so again for the same partitions replaces them, so nothing doubles."""
         replace_partitions(rows, f"{self.root}/quarantine/{name}", partition_by)
 
-    def report(self, name: str, figures: DataFrame) -> list[dict]:
+    def report(self, name: str, figures: DataFrame) -> None:
         """Log a summary of a few rows, such as one per source and month, and keep it as a JSON file."""
         rows = [row.asDict() for row in figures.collect()]
         content = json.dumps(rows, ensure_ascii=False, default=str)
         log.info("%s: %s", name, content)
         storage.write_bytes(f"{self.reports}/{name}.json", content.encode())
-        return rows

@@ -52,15 +52,17 @@ def police_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def police_month(raw: DataFrame, month: str) -> DataFrame:
-    """The raw police rows whose time is written in ``month``. Parquet can skip row groups by this test."""
+def police_month(raw: DataFrame, month: str | None) -> DataFrame:
+    """The raw police rows whose time is written in ``month``, if given. Parquet skips row groups by this test."""
+    if month is None:
+        return raw
     year, number = month[:4], month[4:]
     return raw.where(f"obs_time LIKE '{year}/{number}/%' OR obs_time LIKE '{year}/{int(number)}/%'")
 
 
-def highway_month(raw: DataFrame, month: str) -> DataFrame:
+def highway_month(raw: DataFrame, month: str | None) -> DataFrame:
     """``police_month`` for raw highway rows."""
-    return raw.where(F.col("time_code").startswith(month))
+    return raw if month is None else raw.where(F.col("time_code").startswith(month))
 
 
 def police_counts(rows: DataFrame, *keep: str) -> DataFrame:

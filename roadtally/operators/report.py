@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
-from roadtally.operators.counts import with_month
+from roadtally.operators.counts import highway_counts, with_month
 from roadtally.operators.coverage import low_coverage_days
 from roadtally.operators.faults import station_health, zero_share
-from roadtally.operators.hourly import police_hourly, source_summary
+from roadtally.operators.hourly import highway_hourly, police_hourly, source_summary
 from roadtally.operators.pairs import near_pairs, pair_correlation
-from roadtally.operators.stations import inventory
-from roadtally.runtime import snapshot
-from roadtally.schemas import HOURLY
+from roadtally.operators.stations import highway_stations, inventory, station_master, unlocated_police
+from roadtally.runtime import materialize, run_together, snapshot_together
 
 _MONTH = ("year_month",)
 _MONTH_SOURCE = ["year_month", "source"]
@@ -54,17 +54,6 @@ def station_days(counts: DataFrame) -> DataFrame:
     )
 
 
-def hours_and_days(police_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The hourly totals and the ``station_days`` of police rows, both with ``year_month``, from one pass."""
-    hours = snapshot(police_hourly(police_rows, n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"))
-    hours = with_month(hours, "ts_hour")
-    days = hours.groupBy(*_MONTH_SOURCE, "station_uid", *named(obs_date="date(ts_hour)")).agg(
-        *named(n_records="sum(n_rows)", n_not_ok="sum(n_rows - n_obs)"),
-        *named(first_ts="min(first_ts)", last_ts="max(last_ts)"),
-    )
-    return hours.select(*HOURLY, *_MONTH), days
-
-
 def verify(days: DataFrame, hourly: DataFrame, stations: DataFrame) -> Verification:
     """Check each ``year_month`` on its own, from its ``station_days``, hourly totals and stations."""
     records = days.groupBy(_MONTH_SOURCE).agg(
@@ -85,10 +74,31 @@ def verify(days: DataFrame, hourly: DataFrame, stations: DataFrame) -> Verificat
         .join(low_days.groupBy(_MONTH_SOURCE).agg(F.count("*").alias("n_low_days")), _MONTH_SOURCE, "left")
         .fillna(0, ["station_hours", "n_ok_stations", "n_zero_stations", "n_low_days"])
     )
-    return Verification(
-        sources=sources.select(*_MONTH_SOURCE, *SOURCE_FIGURES),
-        networks=inventory(stations, *_MONTH),
-        low_days=low_days,
-        zero_stations=health.where("always_zero").select(*_MONTH, "station_uid"),
-        pairs=pair_correlation(near_pairs(stations, _MONTH), hourly, _MONTH),
+    sections = {
+        "sources": sources.select(*_MONTH_SOURCE, *SOURCE_FIGURES),
+        "networks": inventory(stations, *_MONTH),
+        "low_days": low_days,
+        "zero_stations": health.where("always_zero").select(*_MONTH, "station_uid"),
+        "pairs": pair_correlation(near_pairs(stations, _MONTH), hourly, _MONTH),
+    }
+    computed = run_together(days.sparkSession, *(partial(materialize, rows) for rows in sections.values()))
+    return Verification(**dict(zip(sections, computed)))
+
+
+def verify_rows(police_rows: DataFrame, highway_rows: DataFrame, positions: DataFrame | None) -> Verification:
+    """``verify`` straight from the typed rows of both networks, with a single pass over the police rows."""
+    highway_rows = with_month(highway_rows)
+    police_hours, highway_hours, highway_days, highway_list = snapshot_together(
+        with_month(police_hourly(police_rows, n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"), "ts_hour"),
+        with_month(highway_hourly(highway_rows), "ts_hour"),
+        station_days(highway_counts(highway_rows, *_MONTH)),
+        highway_stations(highway_rows, _MONTH),
+    )
+    police_days = police_hours.groupBy(*_MONTH_SOURCE, "station_uid", *named(obs_date="date(ts_hour)")).agg(
+        *named(n_records="sum(n_rows)", n_not_ok="sum(n_rows - n_obs)"),
+        *named(first_ts="min(first_ts)", last_ts="max(last_ts)"),
     )
+    days = materialize(police_days.unionByName(highway_days))
+    police_list = unlocated_police(days.where("source = 'police'").select("station_uid", *_MONTH).distinct())
+    master = materialize(station_master(police_list, highway_list, positions, _MONTH))
+    return verify(days, police_hours.select(highway_hours.columns).unionByName(highway_hours), master)

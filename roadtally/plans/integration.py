@@ -32,10 +32,11 @@ def monthly_run(
     regions: str | Sequence[str] | None = None,
     month: str | None = None,
     settings: Settings = Settings(),
+    rebuild: bool = False,
 ) -> DataFrame:
     """Run the chosen steps from the feeds to the published month, and summarise what is published."""
     lake = Lake(spark, out_dir)
-    run = monthly.run_steps(Feeds(spark, data_dir), lake, steps, regions, month, settings)
+    run = monthly.run_steps(Feeds(spark, data_dir), lake, steps, regions, month, settings, rebuild=rebuild)
     return monthly.published_summary(lake, run.month)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +10,16 @@ from pyspark.sql import functions as F
 from roadtally.feeds import Feeds
 from roadtally.jobs import export, load
 from roadtally.lake import Lake
-from roadtally.operators import coverage, faults, highway, report, slots, stations, validation
-from roadtally.operators.counts import highway_counts, highway_rows, union_present, with_month
+from roadtally.operators import coverage, faults, highway, report, slots, validation
+from roadtally.operators.counts import highway_rows, union_present, with_month
 from roadtally.operators.hourly import highway_hourly_with_flags
-from roadtally.runtime import materialize, run_together
+from roadtally.runtime import run_together
 
 
 def verify_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each month's verification report, and return its figures per source."""
-    feeds, by_month = Feeds(spark, data_dir), ["year_month"]
-    wide = with_month(feeds.highway_rows)
-    (police_hours, police_days), highway_hours, highway_days, highway_stations = run_together(
-        spark,
-        partial(report.hours_and_days, feeds.police_rows),
-        partial(materialize, with_month(feeds.highway_hourly, "ts_hour")),
-        partial(materialize, report.station_days(highway_counts(wide, *by_month))),
-        partial(materialize, stations.highway_stations(wide, by_month)),
-    )
-    days, hourly = materialize(police_days.unionByName(highway_days)), police_hours.unionByName(highway_hours)
-    police = stations.unlocated_police(days.where("source = 'police'").select("station_uid", *by_month).distinct())
-    master = stations.station_master(police, highway_stations, feeds.purchased_positions, by_month)
-    checks = report.verify(days, hourly, materialize(master))
-    checks = replace(checks, sources=materialize(checks.sources))
+    feeds = Feeds(spark, data_dir)
+    checks = report.verify_rows(feeds.police_rows, feeds.highway_rows, feeds.purchased_positions)
     export.export_report(Lake(spark, out_dir), checks, feeds.region_keys)
     return checks.sources
 

@@ -76,10 +76,10 @@ class VersionedTable:
         self._commit(base, {key: base.contents.get(key, []) + writes for key, writes in added.items()}, batch_id)
 
     def merge(self, rows: DataFrame, key: Sequence[str], reduce: Reducer, batch_id: int | None = None) -> None:
-        """Merge ``rows``, which hold each non-null ``key`` once. ``reduce`` turns a stored and a new row into one.
+        """Add ``rows``, letting ``reduce`` combine them with the stored rows of the same non-null ``key``.
 
-        Only the partitions that both sides have are written again. If the new rows are few enough to
-        broadcast their keys, the stored rows that they do not touch are copied without a shuffle.
+        ``rows`` must be reduced already. Only the partitions that both sides have are written again, and if
+        the new keys are few enough to broadcast, the stored rows of other keys are copied without a shuffle.
         """
         base = self._latest()
         changes = self._write(rows)

@@ -1,7 +1,7 @@
 """Police archives: ZIP files that each hold one Shift_JIS CSV.
 
-A ZIP cannot be split, so one task inflates it, and that is all Python does here. The text leaves the task in
-blocks of whole lines, which are spread over the cluster before Spark splits and types them.
+A ZIP cannot be split, so one task inflates it, once and a block of whole lines at a time. The blocks are then
+spread over the cluster, and decoding, splitting and typing run in parallel even for a single archive.
 """
 
 from __future__ import annotations
@@ -13,17 +13,21 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadtally.functions.columns import named, once
-from roadtally.functions.text import LINE_END, SHIFT_JIS, csv_cells
+from roadtally.functions.text import LINE_END, csv_cells
 from roadtally.functions.times import police_time
 from roadtally.operators.counts import HAS_POLICE_KEY
+from roadtally.runtime import broadcast_if_small
 from roadtally.schemas import text
-from roadtally.sources.files import scan_files
+from roadtally.sources.files import from_shift_jis, scan_files, shift_jis_text
 
 # The columns of a police CSV: our name for each, and the name in the file's header.
 HEADER = {
@@ -40,20 +44,29 @@ HEADER = {
 }
 
 FOLDERS = ("region_key", "year_month")
-BLOCK_BYTES = 1 << 20
+
+# Spark caches rows ten thousand at a time, so blocks must be small.
+BLOCK_BYTES = 8 * 1024
+_BLOCKS_PER_BATCH = 512
+
+# Neighbouring lines, and small archives of one region and month, stay in one task up to these numbers. That
+# makes fewer files, and keeps the slots of an hour together so that they are added up before any shuffle.
+_LINES_TOGETHER = 100_000
+_ARCHIVES_TOGETHER = 100
+
+# The reasons to refuse an archive; it is reported under the first that applies.
+PROBLEMS = ("empty", "bad_zip", "csv_count", "bad_encoding", "bad_header")
 
 _ORIGIN = ("archive_id", *FOLDERS, "file_name", "fetched_at")
-_BLOCK_COLUMNS = (
-    "archive_id bigint, region_key string, year_month string, file_name string, fetched_at timestamp_ntz,"
-    " status string, width int, positions array<int>, first_line_no bigint, text string"
+_BLOCK = pa.schema(
+    {
+        "problem": pa.string(),
+        "width": pa.int32(),
+        "positions": pa.list_(pa.int32()),
+        "first_line_no": pa.int64(),
+        "content": pa.binary(),
+    }
 )
-_BLOCK_FIELDS = [
-    ("status", pa.string()),
-    ("width", pa.int32()),
-    ("positions", pa.list_(pa.int32())),
-    ("first_line_no", pa.int64()),
-    ("text", pa.string()),
-]
 
 # What the zipfile module raises for damaged, cut-off, encrypted or unsupported archives.
 _UNREADABLE = (
@@ -84,97 +97,79 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _whole_lines(member: io.BufferedIOBase, block_bytes: int) -> Iterator[bytes]:
-    # A line feed is never the second byte of a Shift_JIS character, so each block decodes on its own.
-    while block := member.read(block_bytes):
-        yield block + member.readline()
-
-
-def _decodes(block: bytes) -> bool:
+def _layout(first_line: bytes) -> dict:
+    """The ``width`` of a header and the ``positions`` of our columns in it, or its ``problem``."""
+    line = shift_jis_text(first_line)
+    if line is None:
+        return {"problem": "bad_encoding"}
     try:
-        block.decode(SHIFT_JIS)
-    except UnicodeDecodeError:
-        return False
-    return True
-
+        header = next(csv.reader([line]))
+        return {"width": len(header), "positions": [header.index(name) for name in HEADER.values()]}
+    except (csv.Error, ValueError):
+        return {"problem": "bad_header"}
 
-def _csv_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    return [member for member in archive.infolist() if member.filename.lower().endswith(".csv")]
 
-
-def _read_header(member: io.BufferedIOBase) -> list[str]:
+def _blocks(zip_bytes: bytes | None, block_bytes: int) -> Iterator[dict]:
+    """The blocks of an archive and any ``problem`` met on the way; always at least one entry."""
     try:
-        return next(csv.reader([member.readline().decode(SHIFT_JIS).rstrip("\r\n")]))
-    except csv.Error:
-        return []
-
-
-def _status(content: bytes | None, block_bytes: int) -> str:
-    """``ok``, or the first reason to refuse the archive. Reads it to the end, a block at a time."""
-    if not content:
-        return "empty"
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = _csv_members(archive)
+        with zipfile.ZipFile(io.BytesIO(zip_bytes or b"")) as archive:
+            members = [member for member in archive.infolist() if member.filename.lower().endswith(".csv")]
             if len(members) != 1:
-                return "csv_count"
+                yield {"problem": "csv_count"}
+                return
             with archive.open(members[0]) as member:
-                if sum(not _decodes(block) for block in _whole_lines(member, block_bytes)):
-                    return "bad_encoding"
-            with archive.open(members[0]) as member:
-                return "ok" if set(HEADER.values()) <= set(_read_header(member)) else "bad_header"
+                layout, line_no = _layout(member.readline()), 2
+                yield layout
+                # A line feed is never the second byte of a Shift_JIS character, so each block decodes alone.
+                while block := member.read(block_bytes) + member.readline():
+                    yield {**layout, "first_line_no": line_no, "content": block}
+                    line_no += block.count(b"\n")
     except _UNREADABLE:
-        return "bad_zip"
-
-
-def _blocks(content: bytes | None, block_bytes: int) -> Iterator[dict]:
-    status = _status(content, block_bytes)
-    yield {"status": status}
-    if status != "ok":
-        return
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(_csv_members(archive)[0]) as member:
-        header = _read_header(member)
-        layout = {"width": len(header), "positions": [header.index(name) for name in HEADER.values()]}
-        line_no = 2
-        for block in _whole_lines(member, block_bytes):
-            yield {**layout, "first_line_no": line_no, "text": block.decode(SHIFT_JIS)}
-            line_no += block.count(b"\n")
+        yield {"problem": "bad_zip" if zip_bytes else "empty"}
 
 
 def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One row with the ``status`` of each archive and, if that is ``ok``, one row per block of its ``text``."""
+    """Rows with the blocks of ``text`` and the problems of each archive. Cache them if they are used twice."""
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins = batch.select(_ORIGIN)
-            schema = pa.schema([*origins.schema, *_BLOCK_FIELDS])
-            pending, size = [], 0
-            for origin, content in zip(origins.to_pylist(), batch["zip_bytes"]):
-                for block in _blocks(content.as_py(), block_bytes):
-                    pending.append({**origin, **block})
-                    size += len(block.get("text", ""))
-                    if size >= block_bytes:
-                        yield pa.RecordBatch.from_pylist(pending, schema)
-                        pending, size = [], 0
-            yield pa.RecordBatch.from_pylist(pending, schema)
-
-    blocks = archives.select(*_ORIGIN, "zip_bytes").mapInArrow(inflate, _BLOCK_COLUMNS)
-    # Small archives of one region and month stay together, a bounded number at a time, so as to share files.
-    return blocks.repartition(*FOLDERS, "first_line_no", F.expr("archive_id DIV 256"))
+            schema = pa.schema([*origins.schema, *_BLOCK])
+            rows = (
+                {**origin, **block}
+                for origin, zip_bytes in zip(origins.to_pylist(), batch["zip_bytes"])
+                for block in _blocks(zip_bytes.as_py(), block_bytes)
+            )
+            while some := list(islice(rows, _BLOCKS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+    neighbourhood = (f"archive_id DIV {_ARCHIVES_TOGETHER}", f"first_line_no DIV {_LINES_TOGETHER}")
+    columns = StructType([*archives.select(*_ORIGIN).schema, *from_arrow_schema(_BLOCK)])
+    return (
+        archives.select(*_ORIGIN, "zip_bytes")
+        .mapInArrow(inflate, columns)
+        .repartition(*FOLDERS, *map(F.expr, neighbourhood))
+        .withColumn("text", from_shift_jis("content"))
+        .withColumn("problem", F.expr("if(content IS NOT NULL AND text IS NULL, 'bad_encoding', problem)"))
+        .drop("content")
+    )
 
 
 def statuses(blocks: DataFrame) -> DataFrame:
-    """The ``status`` of each archive that ``unpack`` has seen."""
-    return blocks.where("status IS NOT NULL").select(*_ORIGIN, "status")
+    """The ``status`` of each unpacked archive: its first problem, or ``ok``."""
+    first_problem = f"get(array_intersect(array{PROBLEMS}, collect_set(problem)), 0)"
+    return blocks.groupBy(*_ORIGIN).agg(*named(status=f"coalesce({first_problem}, 'ok')"))
 
 
 def lines(blocks: DataFrame) -> DataFrame:
-    """The non-empty data lines of unpacked archives, with the text columns of ``police_raw``.
+    """The non-empty data lines of the unpacked archives that are ``ok``, with the text columns of ``police_raw``.
 
     A line with another number of cells than its header has ``fits_header`` false.
     """
+    refused = broadcast_if_small(blocks.where("problem IS NOT NULL").select("archive_id"))
     return (
-        blocks.select("*", F.posexplode(F.split("text", LINE_END)).alias("offset", "line"))
+        blocks.join(refused, "archive_id", "left_anti")
+        .select("*", F.posexplode(F.split("text", LINE_END)).alias("offset", "line"))
         .where("line != ''")
         .withColumn("cells", once(csv_cells(F.col("line"))))
         .select(

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally import storage
 from roadtally.functions.columns import named, once
-from roadtally.functions.text import LINE_END, SHIFT_JIS, csv_cells
+from roadtally.functions.text import LINE_END, csv_cells
 from roadtally.operators.coordinates import coordinate_rows
-from roadtally.sources.files import scan_files
+from roadtally.sources.files import from_shift_jis, scan_files
 
 # The columns that a header must have: our name for each, and the name in the file.
 HEADER = {"joho_gen_code": "情報源コード", "station_no": "計測地点番号", "lon": "経度", "lat": "緯度"}
@@ -32,23 +31,13 @@ def scan_coordinate_files(spark: SparkSession, folder: str) -> DataFrame:
     return scan_files(spark, folder, "*{.,%2E}csv").select(*named(file_path=file_path, file_bytes="content"))
 
 
-def _decode(contents: pa.Array) -> pa.Array:
-    def text_of(content: bytes | None) -> str | None:
-        try:
-            return None if content is None else content.decode(SHIFT_JIS)
-        except UnicodeDecodeError:
-            return None
-
-    return pa.array([text_of(content.as_py()) for content in contents], pa.string())
-
-
 def find_headers(files: DataFrame) -> DataFrame:
     """Each CSV file's ``records`` (null if it does not decode) and the ``header_no`` among them (0 if none)."""
     required = F.lit(list(HEADER.values()))
     is_header = F.transform("records", lambda cells: F.size(F.array_except(required, cells)) == 0)
     return (
         files.where("endswith(file_path, '.csv')")
-        .select("file_path", F.arrow_udf(_decode, "string")("file_bytes").alias("text"))
+        .select("file_path", from_shift_jis("file_bytes").alias("text"))
         .select("file_path", once(F.transform(F.split("text", LINE_END), csv_cells)).alias("records"))
         .withColumn("header_no", once(F.array_position(is_header, True).cast("int")))
     )

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtally import storage
 from roadtally.runtime import empty_frame
 from roadtally.schemas import Schema, ddl
 
+# Shift_JIS as Windows writes it, with the vendor characters (such as ①) that occur in place names.
+SHIFT_JIS = "cp932"
+
 _FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
@@ -21,3 +26,20 @@ def scan_files(spark: SparkSession, folder: str, pattern: str, partitions: Schem
         return empty_frame(spark, schema)
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=not partitions)
     return reader.schema(ddl(schema)).load(folder).fillna("", list(partitions or ()))
+
+
+def shift_jis_text(content: bytes | None) -> str | None:
+    """``content`` decoded, or ``None`` unless all of it is valid."""
+    try:
+        return None if content is None else content.decode(SHIFT_JIS)
+    except UnicodeDecodeError:
+        return None
+
+
+def _decode_all(contents: pa.Array) -> pa.Array:
+    return pa.array([shift_jis_text(content.as_py()) for content in contents], pa.string())
+
+
+def from_shift_jis(column: str) -> Column:
+    """``shift_jis_text`` of a binary column. Spark's ``decode`` lacks this encoding and cannot give null."""
+    return F.arrow_udf(_decode_all, "string")(column)

@@ -176,7 +176,8 @@ def track_station_status(lake: Lake, police: DataFrame, interval: str | None = N
 def track_fault_episodes(lake: Lake, tracan: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Grow and join the stored fault episodes of the fixed counters as flagged hours arrive."""
     episodes, seen = tables.fault_episodes(lake), tables.faulty_times(lake)
-    key = ["station_uid", "direction", "ts"]
+    sensor = ["station_uid", "direction"]
+    key = [*sensor, "ts"]
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         times = materialize(_with_day(faulty_times(rows), "ts"))
@@ -184,8 +185,8 @@ def track_fault_episodes(lake: Lake, tracan: DataFrame, interval: str | None = N
         known = seen.read(seen.partitions_of(times)).select(*key, F.lit(0).cast("bigint").alias("n_hours"))
         times = times.join(known, key, "left").fillna(1, ["n_hours"])
         if not episodes.has_batch(batch_id):
-            spans = times.select(*key[:2], *named(first_ts="ts", last_ts="ts"), "n_hours", *FAULT_KINDS)
-            episodes.replace(join_episodes(episodes.read().unionByName(spans)), batch_id)
+            spans = times.select(*sensor, *named(first_ts="ts", last_ts="ts"), "n_hours", *FAULT_KINDS)
+            episodes.merge(join_episodes(spans), sensor, join_episodes, batch_id)
         seen.append(times.where("n_hours = 1"), batch_id)
 
     return _feed(seen, highway_rows(stack_highway_feeds({"tracan": tracan})), apply, interval)

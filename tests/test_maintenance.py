@@ -55,7 +55,7 @@ def test_only_reissued_region_months_are_rewritten(spark, lake):
 
 def test_a_unit_with_counts_alone_is_hidden_and_built_again(spark, lake):
     raw = input_frame(spark, "police_raw", [police_row(), police_row(), police_row("2025/12/31 08:00")])
-    assert load.load_police(lake, raw, None, "202512") == [("north", "202512")]
+    assert load.load_police(lake, raw, None, load.Selection("202512")) == [("north", "202512")]
     lake.police.store_counts(load.parsed_police_counts(with_month(typed(spark, [police_row()]))))
     assert lake.police.read(lake.police.counts).count() == 1
 
@@ -64,6 +64,11 @@ def test_a_unit_with_counts_alone_is_hidden_and_built_again(spark, lake):
     assert stored_files(lake.police.counts.folder(("north", "202512"))) == december
     assert_rows(lake.police.summary(), [("north", "202512", 1, 10, 1), ("north", "202601", 2, 20, 1)])
 
+    reissued = input_frame(spark, "police_raw", [police_row(volume="3"), police_row("2025/12/31 08:00", "3")])
+    assert load.load_police(lake, reissued, None, load.Selection("202601", ["north"])) == []
+    load.load_police(lake, reissued, None, load.Selection("202601", ["north"], rebuild=True))
+    assert_rows(lake.police.summary(), [("north", "202512", 1, 10, 1), ("north", "202601", 1, 3, 1)])
+
 
 def test_the_highway_archive_matches_a_plain_merge_and_merging_again_changes_nothing(spark, data_dir, lake):
     def latest(rows):
