@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
 from roadtally.operators.hourly import ok_hours
-from roadtally.runtime import materialize
+from roadtally.runtime import broadcast_if_small, materialize, snapshot
 
 # All are ratios to the station's own habits, so they carry over between devices that count on other scales.
 FEATURES = ("shortfall", "excess", "shortfall_around")
@@ -25,16 +25,14 @@ def with_features(hours: DataFrame) -> DataFrame:
     """
     log_volume = F.log1p(F.greatest("volume_1h", F.lit(0)))
     usual = F.median(log_volume).over(Window.partitionBy("station_uid", "hour_of_day"))
-    residuals = materialize(
-        hours.withColumn("hour_of_day", F.hour("ts_hour")).withColumn("residual", log_volume - usual)
-    )
+    residuals = snapshot(hours.withColumn("hour_of_day", F.hour("ts_hour")).withColumn("residual", log_volume - usual))
     network = residuals.groupBy("ts_hour").agg(F.percentile_approx("residual", 0.5, 1000).alias("shared"))
     around = Window.partitionBy("station_uid").orderBy("ts_hour").rowsBetween(-1, 1)
     ratios = named(
         shortfall=f"least(greatest(shared - residual, 0D), {_MAX_LOG_RATIO})",
         excess=f"least(greatest(residual - shared, 0D), {_MAX_LOG_RATIO})",
     )
-    compared = residuals.join(network, "ts_hour").select(*hours.columns, *ratios)
+    compared = residuals.join(broadcast_if_small(materialize(network)), "ts_hour").select(*hours.columns, *ratios)
     return compared.withColumn("shortfall_around", F.avg("shortfall").over(around))
 
 

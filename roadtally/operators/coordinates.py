@@ -11,6 +11,7 @@ from roadtally.functions.numbers import finite_number
 from roadtally.functions.stations import FROM_MESH, PURCHASED, police_uid
 from roadtally.functions.text import stripped
 from roadtally.operators.ranking import first_per_key
+from roadtally.runtime import join_summary
 
 
 def coordinate_rows(raw: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def locate(stations: DataFrame, positions: DataFrame) -> DataFrame:
 
 def orphans(coordinates: DataFrame, stations: DataFrame) -> DataFrame:
     """The coordinate rows that name none of ``stations``, without the coordinates themselves."""
-    unknown = coordinates.join(stations.select("station_uid").distinct(), "station_uid", "left_anti")
+    unknown = join_summary(coordinates, stations.select("station_uid").distinct(), "station_uid", "left_anti")
     return unknown.select("file_path", "line_no", "station_uid", is_located().alias("usable"), "joho_gen_code")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
-from roadtally.runtime import BROADCAST_MAX_ROWS, materialize, snapshot
+from roadtally.runtime import BROADCAST_MAX_ROWS, join_summary, materialize, snapshot
 
 _BLOCK_EDGES = 1_000_000
 
@@ -65,8 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(merged)
         edges = snapshot(
-            stars.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
+            join_summary(stars.join(merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .select(*named(a="least(new_a, new_b)", b="greatest(new_a, new_b)"))
             .distinct()
@@ -76,14 +75,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for merged in reversed(merges):
-        joined = merged.join(components.toDF("component", "final"), "component", "left")
+        joined = join_summary(merged, components.toDF("component", "final"), "component", "left")
         components = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add to ``rows`` the ``component`` of their ``node`` column; a node without edges is its own."""
-    labelled = rows.join(connected_components(edges).toDF(node, "component"), node, "left")
+    labelled = join_summary(rows, connected_components(edges).toDF(node, "component"), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 

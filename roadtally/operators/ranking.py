@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
-from roadtally.runtime import materialize
+from roadtally.runtime import join_summary, materialize
 
 Order = Sequence[Column | str]
 
@@ -48,7 +48,7 @@ def rank_within(rows: DataFrame, key: str, order: Order, rank: str, size: str) -
     """Number the rows of each ``key`` from 1 and give the group's ``size``; a group may span many tasks."""
     numbered = number_rows(rows, [key, *order], "_row")
     groups = numbered.groupBy(key).agg(F.min("_row").alias("_first"), F.count("*").alias(size))
-    ranked = numbered.join(groups, key).withColumn(rank, F.expr("CAST(_row - _first + 1 AS INT)"))
+    ranked = join_summary(numbered, groups, key).withColumn(rank, F.expr("CAST(_row - _first + 1 AS INT)"))
     return ranked.drop("_row", "_first")
 
 

@@ -11,6 +11,7 @@ from roadtally.functions.columns import named
 from roadtally.functions.geo import EARTH_RADIUS_M, distance_m, is_on_map
 from roadtally.operators.ranking import first_per_key
 from roadtally.operators.spatial import join_within
+from roadtally.runtime import join_summary
 
 # The last character of a direction hint is where the traffic heads, here in degrees clockwise from north.
 HEADINGS = {"北": 0, "東": 90, "南": 180, "西": 270}
@@ -90,6 +91,6 @@ def match_to_links(stations: DataFrame, links: DataFrame, radius_m: float = 60,
         .withColumn("cost", F.expr(cost))
     )
     status = F.when(F.col("cost").isNotNull(), "matched").when(is_on_map(), "no_link").otherwise("unlocated")
-    return described.join(first_per_key(candidates, ["look"], ["cost", "link_id"]), "look", "left").select(
+    return join_summary(described, first_per_key(candidates, ["look"], ["cost", "link_id"]), "look", "left").select(
         "station_uid", "name", "direction_hint", status.alias("status"), "link_id", *measures
     )

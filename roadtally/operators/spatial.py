@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.columns import named
 from roadtally.functions.geo import cartesian, distance_m, is_located
 from roadtally.operators.ranking import first_per_key, top_per_key
-from roadtally.runtime import materialize
+from roadtally.runtime import join_summary, materialize
 
 AXES = ("x", "y", "z")
 
@@ -88,21 +88,6 @@ def join_within(
     return joined.drop("_corner", *cell_columns, *keys.values())
 
 
-def nearest_within(points: DataFrame, targets: DataFrame, radius_m: float, admissible: Column) -> DataFrame:
-    """Add to ``points`` the closest ``admissible`` target's row as ``nearest``, and its ``dist_m``, or nulls.
-
-    Equal distances go to the smaller ``station_uid``. The search runs between distinct positions, so many
-    stations at one spot cost no more than one.
-    """
-    position = ["lon", "lat"]
-    spots = as_other(first_per_key(targets, position, ["station_uid"]), F.struct("*").alias("nearest"))
-    candidates = join_within(points.select(position).distinct(), spots, radius_m).where(admissible)
-    measured = candidates.select(*position, "nearest", pair_distance().alias("dist_m"))
-    nearest = first_per_key(measured, position, ["dist_m", "nearest.station_uid"])
-    placed = points.where(is_located()).join(nearest, position, "left")
-    return placed.unionByName(points.where(~is_located()), allowMissingColumns=True)
-
-
 def _promising_cells(candidates: DataFrame, k: int) -> DataFrame:
     """Keep, for each position, the cells that can hold one of its ``k`` nearest targets."""
     closest_first = Window.partitionBy("lon", "lat").orderBy("reach")
@@ -145,7 +130,34 @@ def k_nearest(points: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     members = as_other(targets, F.col("station_uid").alias("nearest_uid"), cell_of(edge).alias("parent"))
     measured = frontier.join(members, "parent").select("lon", "lat", "nearest_uid", pair_distance().alias("dist_m"))
     nearest = top_per_key(measured, ["lon", "lat"], ["dist_m", "nearest_uid"], k, "near_rank")
-    return points.join(nearest, ["lon", "lat"])
+    return join_summary(points, nearest, ["lon", "lat"])
+
+
+def _is_crowded(targets: DataFrame, edge_m: float) -> bool:
+    cells = targets.withColumns(cartesian("lon", "lat")).groupBy(cell_of(edge_m)).count()
+    return not cells.where(F.col("count") > _SMALL_CELL_TARGETS).isEmpty()
+
+
+def nearest_within(points: DataFrame, targets: DataFrame, radius_m: float, admissible: Column) -> DataFrame:
+    """Add to ``points`` the closest ``admissible`` target's row as ``nearest``, and its ``dist_m``, or nulls.
+
+    Equal distances go to the smaller ``station_uid``. The search runs between distinct positions. Where
+    targets crowd, a position is compared with all those around it only if its very nearest is not admissible.
+    """
+    position = ["lon", "lat"]
+    spots = materialize(first_per_key(targets, position, ["station_uid"]))
+    others = as_other(spots, F.col("station_uid").alias("nearest_uid"), F.struct("*").alias("nearest"))
+    wanted = points.where(is_located()).select(position).distinct()
+    if _is_crowded(spots, radius_m):
+        closest = k_nearest(wanted, spots, 1).where(F.col("dist_m") <= radius_m).select(*position, "nearest_uid")
+        closest = materialize(closest.join(others, "nearest_uid"))
+        candidates = closest.unionByName(join_within(closest.where(~admissible).select(position), others, radius_m))
+    else:
+        candidates = join_within(wanted, others, radius_m)
+    measured = candidates.where(admissible).select(*position, "nearest", pair_distance().alias("dist_m"))
+    nearest = first_per_key(measured, position, ["dist_m", "nearest.station_uid"])
+    placed = join_summary(points.where(is_located()), nearest, position, "left")
+    return placed.unionByName(points.where(~is_located()), allowMissingColumns=True)
 
 
 def join_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:

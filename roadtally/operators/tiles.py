@@ -9,6 +9,7 @@ from roadtally.functions.columns import named
 from roadtally.functions.geo import is_on_map
 from roadtally.functions.stations import is_open
 from roadtally.operators.viewer import LAYER_PROPERTIES
+from roadtally.runtime import join_summary
 
 # Positions within a tile run from 0 to this.
 TILE_EXTENT = 4096
@@ -44,7 +45,7 @@ def station_tiles(stations: DataFrame, max_zoom: int = MAX_ZOOM, grid: int = 64)
     crowded = placed.groupBy(*TILE).agg((F.count("*") > grid * grid).alias("crowded")).where("crowded")
     cell = f"string(at.px * {grid} DIV {TILE_EXTENT} * {grid} + at.py * {grid} DIV {TILE_EXTENT})"
     features = (
-        placed.join(crowded, list(TILE), "left")
+        join_summary(placed, crowded, list(TILE), "left")
         .groupBy(*TILE, F.expr(f"if(crowded, {cell}, at.station_uid)"))
         .agg(*named(at="min(at)", n_stations="count(*)"))
     )

@@ -26,12 +26,17 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(128 * 1024),
     # For the same reason file sizes understate the data, and Spark would broadcast millions of rows.
     "spark.sql.sources.fileCompressionFactor": "20",
+    # Split the hot keys of a join even where that costs a shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task meets few months and sources, so it can keep a file open for each rather than sort its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Many jobs start with the same parsing stage; under one name, its compiled code is used again.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# Numbers of tasks whose defaults suit a cluster; on a single machine, one task per core is quicker.
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master``, the one given to ``spark-submit`` is used."""
@@ -53,9 +58,8 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Set ``SQL_DEFAULTS``, and one shuffle partition per core on a single machine, unless the session has its own."""
-    context = spark.sparkContext
-    one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if _is_local(spark) else {}
+    """Set this library's SQL defaults, except where the session has a value of its own."""
+    one_machine = dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism)) if _is_local(spark) else {}
     for key, value in (SQL_DEFAULTS | one_machine).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -110,6 +114,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold a large share, with a ``summary`` that has one row per key.
+
+    Spark splits a skewed partition only if both sides of the join come straight from a shuffle. A summary
+    that was just grouped by the same key does not, so it is shuffled once more.
+    """
+    return rows.join(summary.hint("rebalance"), on, how)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are rebuilt from lineage."""

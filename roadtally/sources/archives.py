@@ -25,7 +25,7 @@ from roadtally.functions.columns import named, once
 from roadtally.functions.text import LINE_END, csv_cells
 from roadtally.functions.times import police_time
 from roadtally.operators.counts import HAS_POLICE_KEY
-from roadtally.runtime import broadcast_if_small
+from roadtally.runtime import broadcast_if_small, join_summary
 from roadtally.schemas import text
 from roadtally.sources.files import from_shift_jis, scan_files, shift_jis_text
 
@@ -187,7 +187,7 @@ def check_archives(archives: DataFrame, blocks: DataFrame) -> DataFrame:
     sizes = lines(blocks).groupBy("archive_id").agg(F.count("*").alias("n"), F.count_if(usable).alias("n_usable"))
     digests = archives.where("length(zip_bytes) > 0").select("archive_id", F.sha2("zip_bytes", 256).alias("digest"))
     originals = digests.groupBy("digest").agg(F.min("archive_id").alias("same_as"))
-    copies = digests.join(originals, "digest").where("same_as != archive_id")
+    copies = join_summary(digests, originals, "digest").where("same_as != archive_id")
     return (
         statuses(blocks)
         .join(sizes, "archive_id", "left")

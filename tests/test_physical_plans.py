@@ -4,7 +4,7 @@ import re
 
 from roadtally.feeds import Feeds
 from roadtally.operators.counts import highway_counts, police_month, police_rows
-from roadtally.runtime import broadcast_if_small
+from roadtally.runtime import broadcast_if_small, join_summary
 from tests.builders import input_frame, police_row
 
 
@@ -43,3 +43,15 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, monkeypatch):
     for size, join in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
         steps, _ = plan_of(session.range(1000).join(broadcast_if_small(session.range(size)), "id"))
         assert join in steps
+
+
+def test_a_key_with_a_third_of_the_rows_is_split_when_joined_with_its_summary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "sha1(string(id))")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(joined)[1]

@@ -56,12 +56,17 @@ def test_near_pairs_take_coordinates_out_of_range_as_they_are(spark):
     assert_rows(found, expected)
 
 
-def test_police_stations_join_the_section_of_their_nearest_partner(spark, many_partitions):
-    sections = {uid: [uid] for uid, _, _ in HIGHWAY} | {"police:unlocated": ["police:unlocated"]}
-    for station in sorted(POLICE):
-        partners = [(metres(station, other), other[0]) for other in HIGHWAY if share_a_section(station, other)]
+@pytest.mark.parametrize("crowd", [[], scatter("mlit:crowd", 900, 7, spread=0.0002)], ids=["sparse", "crowded"])
+def test_police_stations_join_the_section_of_their_nearest_partner(spark, many_partitions, crowd):
+    # So far north, the nearest station lies too many degrees to the east, and a farther one is the partner.
+    police = [*POLICE, ("police:arctic", 50.0, 84.0)]
+    highway = [*HIGHWAY, *crowd, ("mlit:east", 50.004, 84.0), ("mlit:north", 50.0, 84.001)]
+    sections = {uid: [uid] for uid, _, _ in highway} | {"police:unlocated": ["police:unlocated"]}
+    for station in sorted(police):
+        partners = [(metres(station, other), other[0]) for other in highway if share_a_section(station, other)]
         sections.setdefault(min(partners, default=(0, station[0]))[1], []).append(station[0])
-    ranked = pairs.dedup_rank(stations(spark, [*POLICE, *HIGHWAY, ("police:unlocated", None, None)]))
+    assert sections["mlit:north"] == ["mlit:north", "police:arctic"]
+    ranked = pairs.dedup_rank(stations(spark, [*police, *highway, ("police:unlocated", None, None)]))
     expected = [(uid, head, len(uids), rank) for head, uids in sections.items() for rank, uid in enumerate(uids, 1)]
     assert_rows(ranked, expected)
 
