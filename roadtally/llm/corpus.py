@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,11 @@ BATCH_BYTES = 2 << 20
 MAX_LABELS = 1000
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often the lambdas inside ``body`` use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out to all cores if they come from so few files that most cores would stay idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -89,16 +94,15 @@ def annotate(
 def balanced_sample(rows: DataFrame, label: str, key: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` labelled rows to fit a model on, drawn by a hash of ``key``.
 
-    Every label gets an equal share, or all its rows if it has fewer. The added column ``draw`` orders the
-    sample so that any beginning of it is again a sample.
+    Every label gets an equal share, or all its rows if it has fewer. The added ``stands_for`` says how many rows
+    each one represents, and ``draw`` orders the sample so that any beginning of it is again a sample.
     """
     rows = rows.where(F.col(label).isNotNull())
-    counts = rows.groupBy(label).count().limit(MAX_LABELS + 1).collect()
+    counts = dict(rows.groupBy(label).count().limit(MAX_LABELS + 1).collect())
     if len(counts) > MAX_LABELS:
         raise InvalidRequest(f"{label} has more than {MAX_LABELS} distinct values")
-    if not counts:
-        return rows.withColumn("draw", F.lit(0.0))
-    share = max_rows / len(counts)
-    surplus = F.create_map(*(F.lit(item) for value, count in counts for item in (value, max(1.0, count / share))))
-    draw = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52) * surplus[F.col(label)]
-    return rows.withColumn("draw", draw).where("draw < 1").orderBy("draw", key, label).limit(max_rows)
+    factors = {value: max(1.0, count * len(counts) / max_rows) for value, count in counts.items()}
+    stands_for = F.create_map(*map(F.lit, chain(*factors.items())))[F.col(label)] if factors else F.lit(1.0)
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52) * stands_for
+    drawn = rows.withColumns({"stands_for": stands_for, "draw": draw}).where("draw < 1")
+    return drawn.orderBy("draw", key, label).limit(max_rows)

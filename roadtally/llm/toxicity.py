@@ -34,6 +34,9 @@ _CUE_MIN_LIFT = 8.0
 _CUE_MIN_SURPRISE = 12.0
 _CUE_COUNT_PER_DOCUMENT = 3
 _NEGLIGIBLE_WEIGHT = 0.01
+# Until the labels say otherwise, one likely toxic word makes a toxic text of any length.
+_PLAIN_CALIBRATION = np.array([3.0, 0.0, 1.0])
+_UNEXPLAINED_SHARE = 0.01
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
 
 
@@ -120,26 +123,30 @@ def _first_of_each_family(tokens: _Tokens, toxic: np.ndarray) -> np.ndarray:
     return np.isin(np.arange(len(toxic)), list(first.values()))
 
 
-def _calibrate(summaries: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by damped Newton steps, drawn towards "one likely toxic word makes a toxic text"."""
-    prior = np.array([3.0, 0.0, 1.0])
-    coefficients = prior.copy()
-    for _ in range(60):
+def _calibrate(summaries: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted logistic regression by damped Newton steps, drawn towards ``_PLAIN_CALIBRATION``.
+
+    Some texts are labelled toxic for reasons that no word shows. Such a label counts only as far as the words
+    explain it, or it would raise the score of every clean text.
+    """
+    coefficients = _PLAIN_CALIBRATION.copy()
+    for _ in range(100):
         scores = 0.5 + 0.5 * np.tanh(summaries @ coefficients / 2)
-        slope = summaries.T @ (scores - toxic) + coefficients - prior
-        curvature = (summaries.T * scores * (1 - scores)) @ summaries + np.eye(len(prior))
+        explained = toxic * scores / (scores + _UNEXPLAINED_SHARE * (1 - scores))
+        slope = summaries.T @ (weights * (scores - explained)) + coefficients - _PLAIN_CALIBRATION
+        curvature = (summaries.T * weights * scores * (1 - scores)) @ summaries + np.eye(len(coefficients))
         move = np.linalg.solve(curvature, slope)
         coefficients -= move / max(1.0, 2 * np.abs(move).max())
     return coefficients
 
 
-def fit_examples(examples: pa.Table) -> ToxicityModel:
-    """Fit a model to a bounded table of ``text``, ``toxic`` and optionally ``spans``."""
+def _fit(examples: pa.Table) -> ToxicityModel:
+    """Fit a model to a ``balanced_sample`` with ``text``, ``toxic`` and optionally ``spans``."""
     texts, toxic = strings(examples["text"]), np.array(examples["toxic"].to_pylist(), bool)
     spans = examples["spans"].to_pylist() if "spans" in examples.column_names else [None] * len(texts)
     tokens = _tokenize(texts)
     if not len(tokens.numbers):
-        return ToxicityModel([], [], np.tile([0.0, -30.0], (3, 1)), _calibrate(np.empty((0, 3)), toxic[:0]))
+        return ToxicityModel([], [], np.tile([0.0, -30.0], (3, 1)), _PLAIN_CALIBRATION)
     distinct = _first_of_each_family(tokens, toxic)
     texts, spans, toxic = list(compress(texts, distinct)), list(compress(spans, distinct)), toxic[distinct]
     tokens = _tokenize(texts)
@@ -164,7 +171,8 @@ def fit_examples(examples: pa.Table) -> ToxicityModel:
     values = [column.dictionary.filter(keep) for column, keep in zip(encoded, telling)]
     model = ToxicityModel(values, [part[keep] for part, keep in zip(by_template, telling)], transitions, np.empty(0))
     summaries = [_summaries(part, _marginals(model, part)) for part in (_tokenize(texts[group]) for group in groups)]
-    return replace(model, calibration=_calibrate(np.vstack(summaries), toxic))
+    stands_for = examples["stands_for"].to_numpy()[distinct]
+    return replace(model, calibration=_calibrate(np.vstack(summaries), toxic, stands_for / stands_for.min()))
 
 
 def train_toxicity_model(
@@ -180,7 +188,7 @@ def train_toxicity_model(
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("draw").limit(max_documents)
     earlier = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     fetched = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
-    return fit_examples(examples.withColumn("fetched", fetched).where(F.col("fetched") < max_bytes).toArrow())
+    return _fit(examples.withColumn("fetched", fetched).where(F.col("fetched") < max_bytes).toArrow())
 
 
 def _offending_spans(text: str, marginals: np.ndarray) -> list[dict]:
