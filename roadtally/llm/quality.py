@@ -7,13 +7,13 @@ that group, and the fences are joined back to judge its documents. Only the narr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.corpus import NOT_SPACE, WORD, spread
+from roadtally.llm.corpus import NOT_SPACE, WORD, let, spread
 from roadtally.runtime import broadcast_if_small, snapshot
 
 GROUPS = ("lang", "source")
@@ -31,22 +31,19 @@ class Signal(NamedTuple):
     two_sided: bool = False
 
 
+# The constants in the divisors keep one repeated line or phrase from dominating a short text.
 SIGNALS = (
     Signal("word_length", "word_chars / n_words", 0.3, two_sided=True),
     Signal("symbols", "n_symbols / n_words", 0.03),
     Signal("capitals", "n_capitals / word_chars", 0.04),
-    Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
-    Signal("repeated_words", "n_repeat_words / n_words", 0.08),
+    Signal("duplicate_lines", "n_dup_lines / (n_lines + 10)", 0.1),
+    Signal("repeated_words", "n_repeat_words / (n_words + 50)", 0.08),
+    Signal("doubled_words", "n_doubled_words / n_words", 0.05),
 )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often the lambdas inside ``body`` use it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _surplus(items: Column) -> Column:
-    return _let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
+    return let(items, lambda bound: F.size(bound) - F.size(F.array_distinct(bound)))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
@@ -71,7 +68,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
         # Distinct hashes prove distinct windows, which spares most texts the sort.
         .when(_surplus(F.transform(starts, lambda start: F.xxhash64(window(start)))) == 0, 0)
-        .otherwise(_let(_let(F.sort_array(entries), repeated_starts), covered))
+        .otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
     )
 
 
@@ -84,11 +81,12 @@ def text_statistics(docs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFram
             F.size(words).alias("n_words"),
             F.length(F.concat_ws("", words)).alias("word_chars"),
             _words_in_repeated_windows(words).alias("n_repeat_words"),
+            F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))).alias("n_doubled_words"),
         )
 
     measured = spread(docs.select("doc_id", "text", *groups)).withColumns(
         {
-            "words": _let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words),
+            "words": let(F.regexp_extract_all(text, F.lit(WORD), 0), of_words),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE)),
         }
     )
@@ -98,6 +96,7 @@ def text_statistics(docs: DataFrame, groups: Sequence[str] = GROUPS) -> DataFram
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": _surplus(F.col("lines")),
         "n_repeat_words": F.col("words.n_repeat_words"),
+        "n_doubled_words": F.col("words.n_doubled_words"),
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
@@ -128,8 +127,8 @@ def adaptive_thresholds(
 
     def sketched(keys: Sequence[str], name: str) -> DataFrame:
         quantiles = (F.percentile_approx(F.expr(signal.value), bulk, 2000).alias(signal.name) for signal in signals)
-        enough = F.count("*") >= min_documents
-        return statistics.where(~F.col("base_failed")).groupBy(*keys).agg(F.when(enough, F.struct(*quantiles)).alias(name))
+        if_enough = F.when(F.count("*") >= min_documents, F.struct(*quantiles))
+        return statistics.where(~F.col("base_failed")).groupBy(*keys).agg(if_enough.alias(name))
 
     def fences(signal: Signal) -> Column:
         lower, upper = (F.coalesce("own", "wider")[signal.name][index] for index in (0, 1))
@@ -147,7 +146,7 @@ def apply_thresholds(
 ) -> DataFrame:
     """Add the signals that lie beyond their group's fences as ``outliers``, and whether the document is ``kept``."""
     fences = broadcast_if_small(thresholds.withColumnsRenamed({name: f"fence_{name}" for name in groups}))
-    beyond = (F.expr(f"if({value} < {name}.low OR {value} > {name}.high, '{name}', NULL)") for name, value, *_ in signals)
+    beyond = (F.when(F.expr(f"{value} < {name}.low OR {value} > {name}.high"), name) for name, value, *_ in signals)
     outliers = F.when(F.col("base_failed"), F.array()).otherwise(F.array_compact(F.array(*beyond)))
     return (
         statistics.join(fences, _same_group(groups, "fence_"), "left")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.corpus import balanced_sample
+from roadtally.llm.corpus import balanced_sample, let
 from roadtally.runtime import cached
 
 ALLOW, BLOCK = "allow", "block"
@@ -84,8 +84,10 @@ def _scale() -> Column:
 
 
 def _block_probability(model: UrlModel) -> Column:
-    weights = F.from_json(F.lit(json.dumps(model.weights)), "array<double>")
-    evidence = F.aggregate("url_features", F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket))
+    def summed(weights: Column) -> Column:
+        return F.aggregate("url_features", F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket))
+
+    evidence = let(F.from_json(F.lit(json.dumps(model.weights)), "array<double>"), summed)
     return 0.5 + 0.5 * F.tanh((evidence * _scale() + model.bias) / 2)
 
 
