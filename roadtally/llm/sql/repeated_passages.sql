@@ -3,7 +3,8 @@ WITH texts AS (
 ), bytes AS (
     SELECT doc_id, len(octets) AS n, unnest(octets) AS octet, generate_subscripts(octets, 1) AS place FROM texts
 ), windows AS (
-    SELECT *, string_agg(octet, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 99 FOLLOWING) AS content
+    SELECT *, string_agg(octet, '')
+        OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 99 FOLLOWING) AS content
     FROM bytes
 ), repeated AS (
     SELECT doc_id, place, octet,
