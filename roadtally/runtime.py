@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtally import storage
 from roadtally.errors import InvalidRequest
 from roadtally.schemas import Schema
 
@@ -37,6 +39,8 @@ SQL_DEFAULTS = {
 # Numbers of tasks whose defaults suit a cluster; on a single machine, one task per core is quicker.
 _TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master``, the one given to ``spark-submit`` is used."""
@@ -77,8 +81,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new, unused folder inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Name a new, unused folder inside the shared folder, or inside the current ``scratch_scope``."""
+    return f"{_scope_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the snapshots made inside the block in a folder of their own, which is removed when it ends.
+
+    The block must write its results elsewhere and hand out no DataFrame that still reads a snapshot.
+    """
+    with storage.working_folder(shared_folder(spark), "job") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -135,8 +153,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that small jobs use the cores a large one leaves free."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

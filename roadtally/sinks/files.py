@@ -14,7 +14,7 @@ from roadtally import storage
 def write_files(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> int:
     """Write each row's ``content`` as ``file_name`` in its partition's folder, and count the files.
 
-    A file appears whole or not at all, and a repeated task writes the same files again.
+    A file appears whole or not at all. One that has that content already is left as it is.
     """
     root = storage.qualify(rows.sparkSession, root)
 
@@ -25,7 +25,9 @@ def write_files(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) ->
                 if ".." in row["file_name"].split("/"):
                     raise ValueError(f"{row['file_name']!r} would lie outside {root}")
                 folder = storage.partition_folder(root, partition_by, [row[name] for name in partition_by])
-                storage.write_bytes(f"{folder}/{row['file_name']}", row["content"])
+                path, content = f"{folder}/{row['file_name']}", row["content"]
+                if not (0 < storage.size_of(path) == len(content) and storage.read_bytes(path) == content):
+                    storage.write_bytes(path, content)
                 written += 1
         yield pa.record_batch({"written": [written]})
 

@@ -2,7 +2,7 @@
 
 Spark writes every change into a new folder. A small numbered file then lists the folders that make up each
 partition, and the change exists from the moment that file does. A job that stops before then leaves the
-previous state, and nothing is ever deleted. One job at a time may write to a table.
+previous state, and nothing is ever deleted. Of two jobs that change a table at once, the second fails.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from roadtally.storage import Partition
 Contents = dict[Partition, list[str]]
 Reducer = Callable[[DataFrame], DataFrame]
 
+MAX_WRITES_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -69,11 +71,18 @@ class VersionedTable:
         base = self._latest()
         self._commit(base, {**dict.fromkeys(clearing, []), **self._write(rows)}, batch_id)
 
+    def update(self, rows: DataFrame, keys: DataFrame) -> None:
+        """In a small table without partitions, put ``rows`` in the place of those that match any of ``keys``."""
+        self.replace(self.read().join(keys, keys.columns, "left_anti").unionByName(rows))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``."""
+        """Add ``rows``. A partition that has come to consist of many small writes is rewritten as one."""
         base = self._latest()
-        added = self._write(rows)
-        self._commit(base, {key: base.contents.get(key, []) + writes for key, writes in added.items()}, batch_id)
+        changes = {key: base.contents.get(key, []) + writes for key, writes in self._write(rows).items()}
+        scattered = [key for key, writes in changes.items() if len(writes) > MAX_WRITES_PER_PARTITION]
+        if scattered:
+            changes |= self._write(self._scan(changes, scattered).hint("rebalance", *self.partition_by))
+        self._commit(base, changes, batch_id)
 
     def merge(self, rows: DataFrame, key: Sequence[str], reduce: Reducer, batch_id: int | None = None) -> None:
         """Add ``rows``, letting ``reduce`` combine them with the stored rows of the same non-null ``key``.
@@ -121,19 +130,19 @@ class VersionedTable:
         names = [name for name in storage.children(f"{self.path}/_versions") if name.endswith(".json")]
         if not names:
             return _Version()
-        with storage.open_file(f"{self.path}/_versions/{names[-1]}") as stream:
-            stored = json.loads(stream.read())
+        stored = json.loads(storage.read_bytes(f"{self.path}/_versions/{names[-1]}"))
         contents = {tuple(partition): writes for partition, writes in stored["contents"]}
         return _Version(stored["number"], contents, [tuple(key) for key in stored["changed"]], stored["batch_id"])
 
     def _commit(self, base: _Version, changes: Contents, batch_id: int | None) -> None:
         listing = f"{self.path}/_versions/{base.number + 1:012d}.json"
-        if storage.exists(listing):
-            raise ConcurrentWrite(f"{self.path} was changed by another job; run this one again")
         version = {
             "number": base.number + 1,
             "contents": [entry for entry in (base.contents | changes).items() if entry[1]],
             "changed": list(changes),
             "batch_id": base.batch_id if batch_id is None else batch_id,
         }
-        storage.write_bytes(listing, json.dumps(version).encode())
+        try:
+            storage.write_bytes(listing, json.dumps(version).encode(), exclusive=True)
+        except FileExistsError:
+            raise ConcurrentWrite(f"{self.path} was changed by another job; run this one again") from None

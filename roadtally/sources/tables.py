@@ -8,9 +8,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadtally import storage
 from roadtally.errors import MissingInput, SchemaMismatch
-from roadtally.runtime import apply_defaults
 from roadtally.schemas import INPUTS, Schema, ddl
 
+# A stream takes a backlog in batches of this many files, so that a stop loses one batch at most.
+FILES_PER_BATCH = 200
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies."""
@@ -30,7 +32,6 @@ def check_schema(name: str, found: Schema) -> None:
 
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The table ``name``, checked against its declared schema, or ``None`` if it does not exist."""
-    apply_defaults(spark)
     path = table_path(spark, data_dir, name)
     if not storage.exists(path):
         return None
@@ -52,16 +53,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table ``name`` as a stream of the files that appear in it, with its declared schema."""
-    apply_defaults(spark)
     path = table_path(spark, data_dir, name)
     if not storage.exists(path):
         raise MissingInput(f"found no {name}.parquet in {data_dir}")
     if storage.is_file(path):
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(ddl(INPUTS[name]))
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(ddl(INPUTS[name])).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,6 +17,8 @@ from pyspark.sql import SparkSession
 
 Partition = tuple[str, ...]
 
+CHUNK_BYTES = 1 << 20
+
 # How Spark names the folder of a null or empty partition value, and the characters it escapes in others.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
@@ -62,27 +66,67 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def size_of(uri: str) -> int:
+    """The bytes in a file; 0 if there is none."""
+    system, path = _resolve(uri)
+    return system.get_file_info(path).size or 0
+
+
+def read_chunks(uri: str) -> Iterator[bytes]:
+    """A file's content in pieces of bounded size."""
+    with open_file(uri) as stream:
+        while chunk := stream.read(CHUNK_BYTES):
+            yield chunk
+
+
+def read_bytes(uri: str) -> bytes:
+    """The content of a small file."""
+    return b"".join(read_chunks(uri))
+
+
+def fingerprint(folder: str) -> str:
+    """A digest that changes when a visible file at any depth under ``folder`` is added, rewritten or removed."""
+    system, path = _resolve(folder)
+    entries = system.get_file_info(fs.FileSelector(path, recursive=True, allow_not_found=True))
+    files = [entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
+    listing = sorted((entry.path.removeprefix(path), entry.size, entry.mtime_ns) for entry in files)
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+
 @contextmanager
-def create_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and give it its own only when it is complete."""
+def create_file(uri: str, exclusive: bool = False) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name and give it its own only when it is complete.
+
+    If ``exclusive``, a file that has that name by then stays, and ``FileExistsError`` is raised. A hard link
+    makes that one step on local and mounted disks; other stores are asked first.
+    """
     system, path = _resolve(uri)
     system.create_dir(dirname(path))
     pending = f"{dirname(path)}/.pending-{uuid.uuid4().hex}"
-    with system.open_output_stream(pending, compression=None) as stream:
-        yield stream
-    system.move(pending, path)
+    try:
+        with system.open_output_stream(pending, compression=None) as stream:
+            yield stream
+        if exclusive and isinstance(system, fs.LocalFileSystem):
+            os.link(pending, path)
+        elif exclusive and exists(uri):
+            raise FileExistsError(uri)
+        else:
+            system.move(pending, path)
+    finally:
+        if system.get_file_info(pending).is_file:
+            system.delete_file(pending)
 
 
-def write_bytes(uri: str, content: bytes) -> None:
+def write_bytes(uri: str, content: bytes, exclusive: bool = False) -> None:
     """Write a small file, whole or not at all."""
-    with create_file(uri) as stream:
+    with create_file(uri, exclusive) as stream:
         stream.write(content)
 
 
 @contextmanager
-def working_folder(parent: str) -> Iterator[str]:
-    """Make a new hidden folder inside ``parent`` and remove that folder, and only it, afterwards."""
-    folder = f"{parent}/_working-{uuid.uuid4().hex}"
+def working_folder(parent: str, label: str = "working") -> Iterator[str]:
+    """Make a new folder inside ``parent`` and remove that folder, and only it, afterwards."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
     system, path = _resolve(folder)
     system.create_dir(path)
     try:
