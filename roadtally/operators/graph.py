@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
-from roadtally.runtime import BROADCAST_MAX_ROWS, join_summary, materialize, snapshot
+from roadtally.runtime import BROADCAST_MAX_ROWS, join_summary, materialize, scratch_folder, snapshot
 
 _BLOCK_EDGES = 1_000_000
 
@@ -89,20 +89,22 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 def hops_from(anchors: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search from all ``anchors`` (column ``node``) at once along undirected ``edges``.
 
-    Returns each reachable ``node`` with its fewest ``hops`` and the smallest ``anchor`` that near.
+    Returns each reachable ``node`` with its fewest ``hops`` and the smallest ``anchor`` that near. Each hop
+    writes only the nodes that it reaches first.
     """
     edges = materialize(edges.select(F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")))
-    reached = anchors.select("node", *named(hops="0", anchor="node"))
+    spark, folder = anchors.sparkSession, scratch_folder(anchors.sparkSession, "search")
+    found = anchors.select("node", F.col("node").alias("anchor"))
+    reader, recent = spark.read.schema(found.schema), []
     for hops in count():
-        frontier = reached.where(f"hops = {hops}")
+        found.write.parquet(f"{folder}/hops={hops}")
+        recent = [*recent[-1:], f"{folder}/hops={hops}"]
+        frontier = reader.parquet(recent[-1])
         size = frontier.count()
         if not size:
-            return reached
+            return reader.parquet(folder).select("node", F.col("hops").cast("int"), "anchor")
         # While the frontier can be broadcast, the edges are read in place and never shuffled.
         onward = edges.join(F.broadcast(frontier) if size <= BROADCAST_MAX_ROWS else frontier, F.expr("node = a"))
-        reached = materialize(
-            reached.unionByName(onward.select(*named(node="b", hops="hops + 1"), "anchor"))
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "anchor")).alias("best"))
-            .select("node", "best.*")
-        )
+        # Edges run both ways, so a neighbour that was reached before lies in one of the last two frontiers.
+        neighbours = onward.groupBy(F.col("b").alias("node")).agg(F.min("anchor").alias("anchor"))
+        found = neighbours.join(reader.parquet(*recent), "node", "left_anti")

@@ -27,6 +27,9 @@ _NESTING = 8.0
 _NESTED_CELLS_M = tuple(_NESTING**power for power in range(7, -2, -1))
 _SMALL_CELL_TARGETS = 64
 
+# Where asked for, the points of one cell are joined in shares of about this many.
+POINTS_PER_SHARE = 256
+
 # Boxes are indexed on grids of 4 ** level degrees; the finest is about 100 m.
 _FINEST_BOX_LEVEL = -5
 
@@ -62,13 +65,31 @@ def _box_reach() -> Column:
     return F.expr(f"sqrt({squares})")
 
 
+def _in_shares(left: DataFrame, right: DataFrame, cell: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal the ``left`` rows of each dense cell into a ``_share`` each, and copy the ``right`` rows to all shares."""
+    dense = left.groupBy(cell).agg(F.ceil(F.count("*") / POINTS_PER_SHARE).alias("_shares")).where("_shares > 1")
+    dense, shares = materialize(dense), F.coalesce("_shares", F.lit(1))
+    own, every = F.pmod(F.xxhash64(*left.columns), shares), F.explode(F.sequence(F.lit(0), shares - 1))
+    return tuple(
+        side.join(dense, cell, "left").withColumn("_share", share).drop("_shares")
+        for side, share in ((left, own), (right, every))
+    )
+
+
 def join_within(
-    points: DataFrame, others: DataFrame, radius_m: float, by: Sequence[str] = (), how: str = "inner"
+    points: DataFrame,
+    others: DataFrame,
+    radius_m: float,
+    by: Sequence[str] = (),
+    how: str = "inner",
+    split_dense: bool = False,
 ) -> DataFrame:
     """Join ``points`` with the ``others`` (see ``as_other``) at most ``radius_m`` away and equal in ``by``.
 
     Each of ``others`` is copied to the eight cells that its surroundings touch, so pass the smaller table
     there. A point lies in one cell and meets each partner once. ``how`` may also be a semi or anti join.
+    The work in a cell grows with the square of its rows, which Spark's handling of skew does not see; with
+    ``split_dense``, cells are counted first and dense ones are spread over several tasks.
     """
     reach = radius_m + SLACK_M
     edge = 2 * reach
@@ -82,6 +103,9 @@ def join_within(
             for bit, (name, value) in enumerate(zip(cell_columns, cartesian("other_lon", "other_lat").values()))
         }
     )
+    if split_dense:
+        left, right = _in_shares(left, right, [*by, *cell_columns])
+        cell_columns.append("_share")
     keys = {name: f"_other_{name}" for name in (*by, *cell_columns)}
     same_cell = F.expr(" AND ".join(f"{name} = {other}" for name, other in keys.items()))
     joined = left.join(right.withColumnsRenamed(keys), same_cell & (pair_distance() <= radius_m), how)

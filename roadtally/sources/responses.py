@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadtally.functions.columns import named, once
 from roadtally.functions.text import LINE_END, csv_cells, csv_line, stripped
 from roadtally.functions.times import day_code, days_of_month
+from roadtally.operators import validation
 from roadtally.operators.counts import highway_counts, highway_rows
 from roadtally.operators.highway import DAY_END, DAY_START, NATIONAL_ROAD
 from roadtally.schemas import CLASS_CELLS, HIGHWAY_KINDS, VEHICLE_CLASSES, text
@@ -115,11 +116,29 @@ def plain_csv(files: DataFrame) -> DataFrame:
     )
 
 
+def landed_name() -> Column:
+    """The name under which a response is filed, such as ``17@2026-01-09T04_30_00.csv``: its id and ``fetched_at``."""
+    return F.expr("concat(response_id, '@', translate(string(fetched_at), ' :', 'T_'), '.csv')")
+
+
 def list_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed files, ``<response_id>.csv`` under the ``FOLDERS``. Their ``content`` is read only if used."""
+    """The CSV files under the ``FOLDERS``. Their ``content`` is read only if used.
+
+    A file without a ``landed_name`` gets its id from its path, and counts as fetched when it was last written.
+    """
     files = scan_files(spark, folder, "*.csv", {**text(*FOLDERS), "obs_date": "date"})
-    response_id = r"coalesce(try_cast(regexp_substr(path, r'(?<=/)-?[0-9]+(?=\.csv\z)') AS BIGINT), xxhash64(path))"
-    return files.select(*named(response_id=response_id), *FOLDERS, "length", "content")
+    stated_id, stated_time = (rf"regexp_extract(path, r'/(-?[0-9]+)@([^/]+)\.csv\z', {group})" for group in (1, 2))
+    origin = named(
+        response_id=f"coalesce(try_cast({stated_id} AS BIGINT), xxhash64(path))",
+        fetched_at=f"""coalesce(
+            try_cast(translate({stated_time}, '_', ':') AS TIMESTAMP_NTZ), CAST(modificationTime AS TIMESTAMP_NTZ))""",
+    )
+    return files.select(*origin, *FOLDERS, "length", "content")
+
+
+def newest_first() -> list[Column]:
+    """The order in which records of one reading replace each other."""
+    return [F.desc(name) for name in ("fetched_at", "response_id", "line_no")]
 
 
 def scan_landed(spark: SparkSession, folder: str, larger_than: int = 0) -> DataFrame:
@@ -185,6 +204,14 @@ def usable_rows(lines: DataFrame) -> DataFrame:
     return highway_rows(lines.where("fits_header"))
 
 
+def rejected_lines(files: DataFrame) -> DataFrame:
+    """The unusable lines of files ``with_layout``, and the headers that name no count, each with its ``verdict``."""
+    lines = validation.with_verdict(wide_lines(files), validation.HIGHWAY).where("verdict IS NOT NULL")
+    header = named(line_no="header_no", line="lines[int(header_no) - 1]", verdict="'no_count_column'")
+    headers = files.where("size(cells_found) = 0").select("response_id", "year_month", *header)
+    return lines.select(headers.columns).union(headers)
+
+
 def payload_rows(payloads: DataFrame) -> DataFrame:
     """``usable_rows`` straight from raw responses that have a count column, without landing them."""
     return usable_rows(wide_lines(with_layout(unescape(payloads)).where("size(cells_found) > 0")))

@@ -1,6 +1,7 @@
 """Each stream run over what lies in ``data_dir`` now, returning the table it maintains.
 
-Run again with the same ``out_dir``, a query takes only the files that have been added since.
+Run again with the same ``out_dir``, a query takes only the files that have been added since. A backlog is
+taken in batches of a bounded number of files, each committed on its own.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def stream_fault_episodes(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Gather the flagged hours of fixed counters into episodes, which a late row may join."""
     lake = Lake(spark, out_dir)
     _finish(updates.track_fault_episodes(lake, read_stream(spark, data_dir, "tracan_raw")))
-    return tables.fault_episodes(lake).read()
+    return tables.fault_episodes(lake).read().drop("ymd")
 
 
 def stream_pair_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -53,9 +53,9 @@ def station_status(lake: Lake) -> VersionedTable:
 
 
 def fault_episodes(lake: Lake) -> VersionedTable:
-    """The fault episodes of the fixed counters."""
+    """The fault episodes of the fixed counters, by the day on which they end."""
     schema = {**text("station_uid", "direction"), "first_ts": _TIME, "last_ts": _TIME, "n_hours": "bigint"}
-    return lake.current("fault_episodes", {**schema, **dict.fromkeys(FAULT_KINDS, "boolean")})
+    return lake.current("fault_episodes", {**schema, **dict.fromkeys(FAULT_KINDS, "boolean")}, ["ymd"])
 
 
 def faulty_times(lake: Lake) -> VersionedTable:

@@ -10,6 +10,7 @@ arrived so far and ends; started again, it goes on from there.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -128,8 +129,7 @@ def archive_responses(lake: Lake, payloads: DataFrame, interval: str | None = No
     key = ("ts", "station_uid", "source")
 
     def newest(totals: DataFrame) -> DataFrame:
-        newest_first = [F.desc(name) for name in ("fetched_at", "response_id", "line_no")]
-        return first_per_key(totals, key, newest_first)
+        return first_per_key(totals, key, responses.newest_first())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         totals = with_section_total(responses.payload_rows(batch)).withColumns(
@@ -182,11 +182,16 @@ def track_fault_episodes(lake: Lake, tracan: DataFrame, interval: str | None = N
     def apply(rows: DataFrame, batch_id: int) -> None:
         times = materialize(_with_day(faulty_times(rows), "ts"))
         # A time that was seen before may bring new flags, but adds no hour to its episode.
-        known = seen.read(seen.partitions_of(times)).select(*key, F.lit(0).cast("bigint").alias("n_hours"))
+        days = seen.partitions_of(times)
+        known = seen.read(days).select(*key, F.lit(0).cast("bigint").alias("n_hours"))
         times = times.join(known, key, "left").fillna(1, ["n_hours"])
-        if not episodes.has_batch(batch_id):
+        if days and not episodes.has_batch(batch_id):
             spans = times.select(*sensor, *named(first_ts="ts", last_ts="ts"), "n_hours", *FAULT_KINDS)
-            episodes.merge(join_episodes(spans), sensor, join_episodes, batch_id)
+            # Only an episode that ends on the stored day before the batch's first, or later, can be reached.
+            stored = episodes.partitions()
+            open_days = stored[max(0, bisect_left(stored, min(days)) - 1) :]
+            joined = join_episodes(episodes.read(open_days).drop("ymd").unionByName(spans))
+            episodes.replace(_with_day(joined, "last_ts"), batch_id, clearing=open_days)
         seen.append(times.where("n_hours = 1"), batch_id)
 
     return _feed(seen, highway_rows(stack_highway_feeds({"tracan": tracan})), apply, interval)

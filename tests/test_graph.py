@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from roadtally.operators import graph
 from tests import plain
 from tests.builders import frame
@@ -30,7 +32,9 @@ def test_without_edges_every_node_is_its_own_component(spark):
     assert_rows(graph.label_components(nodes, "name", edge_table(spark, [])), [("a", "a"), ("b", "b")])
 
 
-def test_the_nearest_anchor_wins_and_then_the_smallest(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_the_nearest_anchor_wins_and_then_the_smallest(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(graph, "BROADCAST_MAX_ROWS", broadcast_limit)
     edges = [("m2", "p"), ("p", "q"), ("q", "r"), ("r", "m1"), ("s", "q"), ("s", "t"), ("m1", "m2"), ("x", "y")]
     anchors = frame(spark, [("m1",), ("m2",), ("m3",)], node="string")
     expected = [("p", 1, "m2"), ("r", 1, "m1"), ("q", 2, "m1"), ("s", 3, "m1"), ("t", 4, "m1")]

@@ -42,7 +42,9 @@ def test_imputation_matches_both_margins_with_one_factor_each(spark, odd_dir):
         np.testing.assert_allclose(ratios.min(), ratios.max())
 
 
-def test_imputation_recovers_a_hole_in_proportional_series(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_imputation_recovers_a_hole_in_proportional_series(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("roadtally.runtime.BROADCAST_MAX_ROWS", broadcast_limit)
     hours = [datetime(2026, 1, 5, hour) for hour in range(4)]
     rows = [row for n, hour in enumerate(hours, 1) for row in police_hour(hour, n, "1")]
     rows += [row for n, hour in enumerate(hours, 1) if n != 3 for row in police_hour(hour, 10 * n, "2")]

@@ -42,11 +42,13 @@ POLICE = [*scatter("police:", 300, 1), ("police:swapped", 35.7, 139.7), ("police
 HIGHWAY = [*scatter("mlit:", 90, 2), ("mlit:swapped", 35.7001, 139.7)]
 
 
-@pytest.mark.parametrize("radius_m", [150, 500])
-def test_join_within_finds_every_pair_once(spark, radius_m):
+@pytest.mark.parametrize("radius_m, split_dense", [(150, False), (500, False), (500, True)])
+def test_join_within_finds_every_pair_once(spark, monkeypatch, radius_m, split_dense):
+    monkeypatch.setattr(spatial, "POINTS_PER_SHARE", 16)
     others = spatial.as_other(stations(spark, HIGHWAY).withColumnRenamed("station_uid", "other_uid"), "other_uid")
-    found = spatial.join_within(stations(spark, POLICE[:-1]), others, radius_m).select("station_uid", "other_uid")
-    assert_rows(found, [(a[0], b[0]) for a in POLICE[:-1] for b in HIGHWAY if metres(a, b) <= radius_m])
+    found = spatial.join_within(stations(spark, POLICE[:-1]), others, radius_m, split_dense=split_dense)
+    expected = [(a[0], b[0]) for a in POLICE[:-1] for b in HIGHWAY if metres(a, b) <= radius_m]
+    assert_rows(found.select("station_uid", "other_uid"), expected)
 
 
 def test_near_pairs_take_coordinates_out_of_range_as_they_are(spark):

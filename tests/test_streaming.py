@@ -88,6 +88,25 @@ def test_the_newest_api_record_wins(spark, data_dir, lake, tmp_path):
     assert_rows(tables.empty_responses(lake).read().select("response_id"), [(number,) for number in barren])
 
 
+def test_a_backlog_comes_in_batches_that_rewrite_only_the_episodes_they_can_reach(spark, lake, tmp_path):
+    feed = tmp_path / "tracan_raw.parquet"
+    feed.mkdir()
+    episodes = tables.fault_episodes(lake)
+
+    def catch_up(*times):
+        for time in times:
+            pq.write_table(arrow_table("tracan_raw", [highway_row(time, up_loop="1")]), feed / f"{time}.parquet")
+        stream = read_stream(spark, str(tmp_path), "tracan_raw", files_per_batch=1)
+        updates.track_fault_episodes(lake, stream).awaitTermination()
+
+    catch_up("202601010500", "202601042300")
+    assert episodes.has_batch(1)
+    long_ago = episodes.read([("20260101",)]).inputFiles()
+    catch_up("202601050000")
+    assert episodes.read([("20260101",)]).inputFiles() == long_ago
+    assert_rows(episodes.read().select("ymd", "n_hours"), [("20260101", 1), ("20260105", 2)])
+
+
 def test_a_late_row_joins_two_episodes_in_a_running_stream(spark, lake, tmp_path):
     feed = tmp_path / "tracan_raw.parquet"
     feed.mkdir()
