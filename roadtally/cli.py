@@ -13,12 +13,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally import plans
-from roadtally.errors import JobError
+from roadtally.errors import InvalidRequest, JobError
 from roadtally.jobs.monthly import STEPS
 from roadtally.jobs.publish import run_sql
 from roadtally.lake import Lake
 from roadtally.plans.integration import monthly_run
-from roadtally.runtime import get_session
+from roadtally.runtime import get_session, scratch_scope
 from roadtally.settings import Settings
 from roadtally.streaming import queries as streams
 
@@ -48,8 +48,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = available_queries()[args.name]
-    offered = {"out_dir": args.out_dir, "settings": _settings(args)}
     taken = inspect.signature(query).parameters
+    choices = {"regions": args.regions and args.regions.split(","), "month": args.month, "links": args.links}
+    chosen = {name: value for name, value in choices.items() if value}
+    if unused := sorted(chosen.keys() - taken):
+        raise InvalidRequest(f"{args.name} does not take --{', --'.join(unused)}")
+    offered = {"out_dir": args.out_dir, "settings": _settings(args), **chosen}
     return query(spark, args.data_dir, **{name: value for name, value in offered.items() if name in taken})
 
 
@@ -64,13 +68,12 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run steps of the monthly job")
     run.add_argument("--step", default="all", help=f"all, or a comma-separated list of: {', '.join(STEPS)}")
-    run.add_argument("--regions", help="comma-separated keys of region_config (default: all)")
-    run.add_argument("--month", help="yyyy-MM (default: every month in the input)")
     run.add_argument("--rebuild", action="store_true", help="parse finished region-months again")
     run.set_defaults(action=_run)
 
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="see the list command")
+    query.add_argument("--links", metavar="TABLE", help="your road network as Parquet (default: road_links)")
     query.set_defaults(action=_query)
 
     sql = commands.add_parser("sql", help="run SQL over the views counts, counts_unified_1h and stations")
@@ -79,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, query):
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
+        command.add_argument("--regions", help="comma-separated region keys (default: all)")
+        command.add_argument("--month", help="yyyy-MM (default: every month in the input)")
         command.add_argument("--settings", help="TOML file with endpoints and credits")
     for command in (run, query, sql):
         command.add_argument("--out-dir", required=command is not query, help="root folder of the outputs")
@@ -97,13 +102,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roadtally").setLevel(logging.INFO)
+    spark = get_session()
     try:
-        result = args.action(get_session(), args)
+        with scratch_scope(spark):
+            result = args.action(spark, args)
+            if args.save:
+                result.write.parquet(args.save, compression="zstd")
+            else:
+                result.show(args.show, truncate=60)
     except JobError as error:
         print(f"roadtally: {error}", file=sys.stderr)
         return 1
-    if args.save:
-        result.write.parquet(args.save, compression="zstd")
-    else:
-        result.show(args.show, truncate=60)
     return 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,14 @@ _PLACE = {
 class Feeds:
     """Lazy plans over the tables in ``data_dir``; nothing is computed or kept until a job asks for it.
 
-    Whatever spans both networks uses the feeds that exist and fails only if there is none.
+    Whatever spans both networks uses the feeds that exist and fails only if there is none. Tables named in
+    ``ignoring`` count as absent.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, ignoring: Iterable[str] = ()):
         self.spark = spark
         self.data_dir = data_dir
-        self._tables: dict[str, DataFrame | None] = {}
+        self._tables: dict[str, DataFrame | None] = dict.fromkeys(ignoring)
 
     def optional(self, name: str) -> DataFrame | None:
         """An input table, or ``None`` if the folder lacks it."""

@@ -22,7 +22,7 @@ from roadtally.operators import viewer
 from roadtally.operators.counts import union_present, with_month
 from roadtally.operators.report import SOURCE_FIGURES, Verification
 from roadtally.operators.stations import located
-from roadtally.operators.tiles import station_tiles
+from roadtally.operators.tiles import ZOOMS, tile_points
 from roadtally.runtime import materialize, run_together
 from roadtally.sinks.documents import json_entry, json_value, write_feature_collections, write_json_objects
 from roadtally.sinks.files import write_files
@@ -50,38 +50,36 @@ NO_PAIRS_NOTICE = "No police station is located; load the purchased coordinates
 JAPAN_TIME = timezone(timedelta(hours=9))
 
 
-def refuse_mixed_licence_files(lake: Lake) -> None:
-    """Fail while a month's folder holds a file that could be mistaken for the open one and published."""
-    found = [
-        f"{lake.months}/{folder}/{name}"
-        for folder in storage.children(lake.months)
-        for name in MIXED_LICENCE_FILES
-        if folder.startswith("year_month=") and storage.exists(f"{lake.months}/{folder}/{name}")
-    ]
-    if found:
+def refuse_mixed_licence_files(lake: Lake, months: Sequence[str]) -> None:
+    """Fail while the folder of one of ``months`` holds a file that could be mistaken for the open one.
+
+    No job removes a file that it did not make, so that is left to whoever knows where the file came from.
+    """
+    paths = (f"{lake.months}/year_month={month}/{name}" for month in months for name in MIXED_LICENCE_FILES)
+    if found := list(filter(storage.exists, paths)):
         raise LicenceConflict(f"remove these mixed-licence station files before publishing: {', '.join(found)}")
 
 
-def export_open_stations(lake: Lake, master: DataFrame) -> None:
-    """Write the stations whose coordinates may be redistributed, as Parquet and as GeoJSON."""
-    refuse_mixed_licence_files(lake)
-    feature = F.when(is_open() & is_located(), point_feature(GIS_PROPERTIES))
+def export_open_stations(lake: Lake, master: DataFrame, months: Sequence[str]) -> None:
+    """Write the stations of ``months`` whose coordinates may be redistributed, as Parquet and as GeoJSON."""
+    refuse_mixed_licence_files(lake, months)
+    stations, path = master.where(is_open()), lake.month_file("stations_open.geojson")
     run_together(
         lake.spark,
-        partial(lake.open_stations.replace, master.where(is_open())),
-        partial(write_feature_collections, master, lake.month_file("stations_open.geojson"), feature),
+        partial(lake.open_stations.replace, stations),
+        partial(write_feature_collections, located(stations), months, path, point_feature(GIS_PROPERTIES)),
     )
 
 
-def export_restricted_geojson(lake: Lake, master: DataFrame) -> None:
-    """Write all located stations as GeoJSON for internal use, and report how many are restricted."""
-    feature = F.when(is_located(), point_feature(GIS_PROPERTIES))
+def export_restricted_geojson(lake: Lake, master: DataFrame, months: Sequence[str]) -> None:
+    """Write all located stations of ``months`` as GeoJSON for internal use, and report how many are restricted."""
+    path = lake.month_file("stations_all_restricted.geojson")
     figures = master.groupBy("year_month").agg(
         F.count_if(is_located()).alias("n_located"), F.count_if(is_located() & ~is_open()).alias("n_restricted")
     )
     run_together(
         lake.spark,
-        partial(write_feature_collections, master, lake.month_file("stations_all_restricted.geojson"), feature),
+        partial(write_feature_collections, located(master), months, path, point_feature(GIS_PROPERTIES)),
         partial(lake.report, "restricted_stations", figures),
     )
 
@@ -99,14 +97,14 @@ def export_geoparquet(lake: Lake, master: DataFrame, month: str) -> None:
 
 def export_vector_tiles(lake: Lake, master: DataFrame, month: str, attribution: Sequence[str]) -> DataFrame:
     """Write the stations of ``month`` as an open and a restricted tile archive, and return the tiles."""
-    tiles = station_tiles(master.where(F.col("year_month") == month))
-    return write_tile_archives(tiles, f"{lake.months}/year_month={month}", attribution)
+    points = tile_points(master.where(F.col("year_month") == month), ZOOMS)
+    return write_tile_archives(points, f"{lake.months}/year_month={month}", ZOOMS, attribution)
 
 
-def export_station_layer(lake: Lake, master: DataFrame) -> None:
+def export_station_layer(lake: Lake, master: DataFrame, months: Sequence[str]) -> None:
     """Write the slim GeoJSON that the viewer loads at start."""
     path = lake.viewer_file(F.lit("stations.geojson"))
-    write_feature_collections(viewer.station_layer(master), path, F.when(is_located(), F.col("feature")))
+    write_feature_collections(viewer.station_layer(located(master)), months, path, F.col("feature"))
 
 
 def _export_frames(lake: Lake, parts: DataFrame, name: Column) -> list[str]:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from roadtally.errors import InvalidRequest, MissingInput
 from roadtally.functions.columns import named
-from roadtally.jobs.load import land_archives, land_responses
+from roadtally.jobs.load import land_responses
 from roadtally.lake import Lake
 from roadtally.runtime import materialize
 from roadtally.schemas import HIGHWAY_KINDS
 from roadtally.settings import Settings
 from roadtally.sources import archives, catalog, responses
-from roadtally.sources.download import Fetcher, download, http_get
+from roadtally.sources.download import Fetcher, download, download_files, http_get
 
 # The fixed parameters of a Web Feature Service request for CSV in longitude and latitude.
 WFS_PARAMETERS = {
@@ -40,25 +40,38 @@ def report_unlisted(lake: Lake, plan: DataFrame) -> None:
     lake.report("unlisted_archives", plan.where("url IS NULL").select("region_key", "year_month", "status"))
 
 
+def fetch_archives(lake: Lake, plan: DataFrame, settings: Settings, fetch: Fetcher = http_get) -> DataFrame:
+    """Save the archive at the ``url`` of each region-month of ``plan``. One failure does not stop the others.
+
+    Returns each with its ``status``, which is ``saved``, ``failed`` or ``not_listed``, and the saved file's size
+    and digest or the ``error``.
+    """
+    saved = download_files(plan.where("url IS NOT NULL"), lake.landed_archives, archives.FOLDERS, settings, fetch)
+    outcomes = saved.unionByName(plan.where("url IS NULL"), allowMissingColumns=True)
+    status = "CASE WHEN url IS NULL THEN 'not_listed' WHEN sha256 IS NULL THEN 'failed' ELSE 'saved' END"
+    return materialize(outcomes.select(*archives.FOLDERS, "url", *named(status=status), "n_bytes", "sha256", "error"))
+
+
 def fetch_police(lake: Lake, regions: DataFrame, month: str, settings: Settings, fetch: Fetcher = http_get) -> int:
     """Look up the archives of ``regions`` for ``month`` in the live catalogue, land them and count them.
 
-    An archive that parsing has refused does not count as held, so it is fetched again.
+    An archive that parsing has refused does not count as held, so it is fetched again. When all have been tried,
+    this fails if any region's archive cannot be had, so that the month is not published without it unnoticed.
     """
     request = lake.spark.range(1).select(F.lit(settings.catalog_url).alias("url"))
     listing = materialize(download(request, settings, fetch))
     _raise_failures(listing)
     snapshot = listing.select(*named(fetched_at="localtimestamp()", catalog_json="CAST(body AS STRING)"))
-    refused = lake.police.unfinished(lake.refused_archives.read())
-    held = archives.scan_archives(lake.spark, lake.landed_archives).join(refused, "archive_id", "left_anti")
+    landed = archives.scan_archives(lake.spark, lake.landed_archives)
+    held = landed.join(lake.refused_archives.read(), list(archives.IDENTITY), "left_anti")
     plan = materialize(catalog.plan_downloads(snapshot, regions, held, [month], settings.archive_base_url))
-    report_unlisted(lake, plan)
 
-    fetched = materialize(download(plan.where("status = 'fetch'"), settings, fetch))
-    as_archive = named(archive_id="xxhash64(url)", file_name="substring_index(url, '/', -1)", zip_bytes="body")
-    landed = land_archives(lake, fetched.where("body IS NOT NULL").select(*archives.FOLDERS, *as_archive))
-    _raise_failures(fetched)
-    return landed
+    outcomes = fetch_archives(lake, plan.where("status != 'held'").withColumn("again", F.lit(True)), settings, fetch)
+    reported = lake.report("fetched_archives", outcomes)
+    absent = [f"{row['region_key']} {month} ({row['error'] or row['status']})" for row in reported if not row["sha256"]]
+    if absent:
+        raise MissingInput(f"these police archives cannot be had: {', '.join(sorted(absent))}")
+    return len(reported)
 
 
 def request_url(settings: Settings) -> Column:
@@ -85,7 +98,7 @@ def fetch_highway(lake: Lake, regions: DataFrame, month: str, settings: Settings
     plan = responses.plan_requests(regions, answered, [month]).where("status = 'fetch'")
     request = ("region_key", "kind", "obs_date")
     fetched = materialize(download(plan.select(*request, request_url(settings).alias("url")), settings, fetch))
-    as_payload = named(response_id="xxhash64(url, region_key)", payload="CAST(body AS STRING)")
+    as_payload = named(response_id="xxhash64(url, region_key)", fetched_at="localtimestamp()", payload="string(body)")
     landed = land_responses(lake, fetched.select(*request, *as_payload))
     _raise_failures(fetched)
     return landed

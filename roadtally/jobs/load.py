@@ -1,37 +1,40 @@
-"""Loading the feeds: from raw tables or delivered files to parsed counts and stations.
+"""Loading the feeds: from raw tables or landed files to parsed counts and stations.
 
-Every loader leaves finished units alone, sets aside what it cannot use, and returns the units it built.
+Every loader leaves finished units alone, sets aside what it cannot use, reports the rows and stations of the
+units it built, and returns those units.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally import storage
 from roadtally.errors import MissingInput
 from roadtally.functions.columns import named
 from roadtally.functions.times import month_code
-from roadtally.lake import POLICE_ORIGIN, Lake, ParsedFeed
+from roadtally.lake import ALL_MONTHS, ARCHIVE_ORIGIN, RESPONSE_ORIGIN, DownloadedFeed, Lake, ParsedFeed
 from roadtally.operators import validation
 from roadtally.operators.counts import (
     highway_counts,
     highway_month,
     highway_rows,
+    in_police_month,
     police_counts,
-    police_month,
-    police_rows,
     stack_highway_feeds,
+    typed_police_cells,
     with_month,
 )
-from roadtally.operators.stations import highway_stations, police_stations
-from roadtally.runtime import cached, materialize, run_together
+from roadtally.operators.stations import DESCRIBING_CELLS, best_variants, highway_stations, police_variants
+from roadtally.runtime import cached, materialize, run_together, scratch_scope, snapshot
+from roadtally.schemas import CLASS_CELLS
 from roadtally.sinks.files import write_files
+from roadtally.sinks.tables import Table, in_partitions
 from roadtally.sources import archives, coordinate_files, responses
 from roadtally.storage import Partition
 
@@ -47,144 +50,235 @@ class Selection:
     region_keys: Sequence[str] | None = None
     rebuild: bool = False
 
-    def _values(self, feed: ParsedFeed) -> list[Sequence[str] | None]:
+    def _values(self, columns: Sequence[str]) -> list[Sequence[str] | None]:
         values = {"year_month": None if self.month is None else [self.month], "region_key": self.region_keys}
-        return [values[column] for column in feed.unit]
+        return [values[column] for column in columns]
+
+    def covers(self, columns: Sequence[str], unit: Partition) -> bool:
+        """Whether a ``unit``, named by ``columns``, is asked for."""
+        return all(values is None or value in values for value, values in zip(unit, self._values(columns)))
+
+    def covers_row(self, columns: Sequence[str]) -> Column:
+        """``covers`` for the ``columns`` of a row."""
+        covered = F.lit(True)
+        for column, values in zip(columns, self._values(columns)):
+            covered &= values is None or F.col(column).isin(list(values))
+        return covered
 
     def is_done(self, feed: ParsedFeed) -> bool:
         """Whether it is clear without reading the input that there is nothing to build."""
-        values = self._values(feed)
+        values = self._values(feed.unit)
         return not self.rebuild and None not in values and set(product(*values)) <= feed.finished()
 
-    def pending(self, feed: ParsedFeed, rows: DataFrame) -> DataFrame:
-        """The ``rows`` of the units to build."""
-        for column, values in zip(feed.unit, self._values(feed)):
-            if values is not None:
-                rows = rows.where(F.col(column).isin(list(values)))
-        return rows if self.rebuild else feed.unfinished(rows)
+    def is_pending(self, feed: ParsedFeed) -> Column:
+        """Whether a row belongs to a unit to build."""
+        finished = set() if self.rebuild else feed.finished()
+        return self.covers_row(feed.unit) & (~in_partitions(feed.unit, finished) if finished else True)
+
+    def changed(self, feed: DownloadedFeed) -> dict[Partition, str]:
+        """The units whose landed files are not those they were last built from, with the files' fingerprint."""
+        built = {} if self.rebuild else feed.built_from()
+        landed = {unit: feed.fingerprint(unit) for unit in feed.landed() if self.covers(feed.unit, unit)}
+        return {unit: files for unit, files in landed.items() if built.get(unit) != files}
+
+    def lacking(self, held: Iterable[Partition]) -> list[str]:
+        """The regions and months that are asked for by name but match none of the ``held`` region-months."""
+        found = {(region if self.region_keys else None, month if self.month else None) for region, month in held}
+        asked = product(self.region_keys or [None], [self.month])
+        return [" ".join(filter(None, unit)) for unit in asked if any(unit) and unit not in found]
+
+
+def _report_sizes(lake: Lake, name: str, rows: DataFrame, unit: Sequence[str], n_counts: str) -> list[Partition]:
+    """Report the count rows and stations of each unit in ``rows``, which stand for ``n_counts`` each."""
+    sizes = rows.fillna("", list(unit)).groupBy(*unit)
+    figures = lake.report(name, sizes.agg(*named(n_rows=f"sum({n_counts})", n_stations="count(DISTINCT station_uid)")))
+    return sorted(tuple(row[column] for column in unit) for row in figures)
+
 
+def _awaits_quarantine(lake: Lake, feed: str, selection: Selection) -> Column:
+    """Whether a raw row arrived in a month that has no quarantine list yet, or whose list is the newest."""
+    arrival, awaits = validation.RULES[feed].arrival_column, F.lit(True)
+    listed = [] if selection.rebuild else storage.list_partitions(f"{lake.root}/quarantine/{feed}", ["arrival_month"])
+    for (month,) in listed[:-1]:
+        start = f"TIMESTAMP_NTZ'{month[:4]}-{month[4:]}-01'"
+        awaits &= F.expr(f"{arrival} < {start} OR {arrival} >= {start} + INTERVAL 1 MONTH")
+    return awaits
 
-def quarantine_raw(lake: Lake, feed: str, raw: DataFrame, since_month: str | None = None) -> None:
-    """Set aside, unchanged, the rows of a raw table that have no station or time, by month of arrival.
 
-    Such rows belong to no month of observation, so a run for one month takes all that arrived since it began.
+def _set_aside(lake: Lake, feed: str, unusable: DataFrame) -> None:
+    filing = {"feed": F.lit(feed), "arrival_month": month_code(validation.RULES[feed].arrival_column)}
+    lake.quarantine(feed, unusable.withColumns(filing), ["arrival_month"])
+
+
+def quarantine_raw(lake: Lake, feed: str, raw: DataFrame) -> None:
+    """Set aside, unchanged, the rows of a raw table that have no station or time.
+
+    Such rows belong to no month of observation, so they are filed by their month of arrival.
     """
-    rules = validation.RULES[feed]
-    if since_month is not None:
-        raw = raw.where(f"{rules.arrival_column} >= TIMESTAMP_NTZ'{since_month[:4]}-{since_month[4:]}-01'")
-    unusable = validation.unusable_rows(raw, rules).withColumns(
-        {"feed": F.lit(feed), "arrival_month": month_code(rules.arrival_column)}
-    )
-    lake.quarantine(feed, unusable, ["arrival_month"])
+    _set_aside(lake, feed, validation.unusable_rows(raw, validation.RULES[feed]))
 
 
-def parsed_police_counts(rows: DataFrame) -> DataFrame:
+def parsed_police_counts(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """Police rows with a ``year_month`` as the lake stores them: as counts, with region and publication."""
-    return police_counts(rows, "published_at", "region_key", "year_month")
+    return police_counts(rows, "published_at", "region_key", "year_month", *keep)
+
+
+def _store_police_rows(lake: Lake, raw: DataFrame, selection: Selection) -> DataFrame:
+    """Parse the raw text once, into the pending units' counts and the unusable rows, and read both back.
+
+    These counts keep the cells that describe their station, which repeat and so take next to no space.
+    """
+    due, usable = _awaits_quarantine(lake, "police_raw", selection), F.isnull("verdict")
+    needed = raw.where((in_police_month(selection.month) & selection.covers_row(["region_key"])) | due)
+    judged = with_month(validation.with_verdict(needed, validation.POLICE))
+    filed = judged.where(F.when(usable, selection.is_pending(lake.police)).otherwise(due)).withColumns(
+        {
+            "original": F.when(~usable, F.struct(*raw.columns, "verdict")),
+            "dataset": F.when(usable, "counts").otherwise("unusable"),
+            **{column: F.when(usable, F.col(column)).otherwise(ALL_MONTHS) for column in lake.police.unit},
+        }
+    )
+    rows = parsed_police_counts(typed_police_cells(filed), *DESCRIBING_CELLS, "original", "dataset")
+    table = Table(lake.spark, lake.police_rows, dict(rows.dtypes), ("dataset", *lake.police.unit))
+    table.replace(rows)
+    return table.read()
 
 
 def load_police(
     lake: Lake, raw: DataFrame, regions: DataFrame | None, selection: Selection = Selection()
 ) -> list[Partition]:
     """Parse raw police rows into counts and stations per region and month of observation."""
-    if selection.is_done(lake.police):
+    feed = lake.police
+    if selection.is_done(feed):
         return []
-    rows = selection.pending(lake.police, with_month(police_rows(police_month(raw, selection.month))))
+    stored = _store_police_rows(lake, raw, selection)
+    counts = stored.where("dataset = 'counts' AND station_no IS NOT NULL").where(selection.is_pending(feed))
+    variants, _ = run_together(
+        lake.spark,
+        partial(materialize, police_variants(counts, ["year_month"])),
+        partial(_set_aside, lake, "police_raw", stored.where("dataset = 'unusable'").select("original.*")),
+    )
     built, _ = run_together(
         lake.spark,
-        partial(lake.police.store, parsed_police_counts(rows), police_stations(rows, regions, lake.police.unit)),
-        partial(quarantine_raw, lake, "police_raw", raw, selection.month),
+        partial(_report_sizes, lake, "parsed_police", variants, feed.unit, "n_records"),
+        partial(feed.store_stations, best_variants(variants, regions, feed.unit)),
     )
+    feed.finish(built)
     return built
 
 
 def load_highway(lake: Lake, feeds: Mapping[str, DataFrame], selection: Selection = Selection()) -> list[Partition]:
     """Parse the raw hourly tables, given by device kind, into counts and stations per month."""
-    if selection.is_done(lake.highway):
+    feed = lake.highway
+    if selection.is_done(feed):
         return []
     raw_rows = highway_month(stack_highway_feeds(feeds), selection.month)
-    rows = selection.pending(lake.highway, with_month(highway_rows(raw_rows)))
+    rows = with_month(highway_rows(raw_rows)).where(selection.is_pending(feed))
+    tables = {f"{kind}_raw": raw for kind, raw in feeds.items()}
+    due = {name: raw.where(_awaits_quarantine(lake, name, selection)) for name, raw in tables.items()}
     built, *_ = run_together(
         lake.spark,
-        partial(lake.highway.store, highway_counts(rows, "year_month"), highway_stations(rows, lake.highway.unit)),
-        *(partial(quarantine_raw, lake, f"{kind}_raw", raw, selection.month) for kind, raw in feeds.items()),
+        partial(_report_sizes, lake, "parsed_highway", rows, feed.unit, str(len(CLASS_CELLS))),
+        partial(feed.store_counts, highway_counts(rows, "year_month")),
+        partial(feed.store_stations, highway_stations(rows, feed.unit)),
+        *(partial(quarantine_raw, lake, name, raw) for name, raw in due.items()),
     )
+    feed.finish(built)
     return built
 
 
 def land_archives(lake: Lake, downloads: DataFrame) -> int:
-    """File downloaded police archives by region and month. Downloads without bytes are reported instead."""
-    empty = downloads.where("coalesce(length(zip_bytes), 0) = 0").select(
-        "archive_id", *archives.FOLDERS, "file_name", F.lit("empty").alias("status")
-    )
-    safe_name = r"left(regexp_replace(file_name, r'\.zip\z|[^\w-]', ''), 100)"
-    files = downloads.where("length(zip_bytes) > 0").select(
-        *archives.FOLDERS, *named(file_name=f"concat(archive_id, '-', {safe_name}, '.zip')", content="zip_bytes")
+    """File a table of downloaded police archives by region and month, and keep a receipt with each one's name."""
+    receipts = downloads.select(*archives.IDENTITY, "file_name", *named(is_empty="coalesce(length(zip_bytes), 0) = 0"))
+    files = downloads.select(
+        *archives.FOLDERS, archives.landed_name().alias("file_name"), *named(content="coalesce(zip_bytes, X'')")
     )
     landed, _ = run_together(
         lake.spark,
         partial(write_files, files, lake.landed_archives, archives.FOLDERS),
-        partial(lake.quarantine, "empty_downloads", empty, archives.FOLDERS),
+        partial(lake.archive_receipts.update, receipts, receipts.select(*archives.IDENTITY)),
     )
     return landed
 
 
 def refuse_archives(lake: Lake, statuses: DataFrame) -> None:
-    """List the archives that are not ``ok``, with the reason, so that they can be fetched again."""
+    """Make the archives that are not ``ok`` the list of those to fetch again, each with the reason."""
     lake.refused_archives.replace(statuses.where("status != 'ok'"))
 
 
+def _list_archives(lake: Lake, statuses: DataFrame, units: Iterable[Partition]) -> None:
+    """Record the ``statuses`` of all archives of ``units``, and renew the list of refused ones."""
+    others = lake.archive_statuses.read().where(~in_partitions(archives.FOLDERS, units))
+    lake.archive_statuses.replace(others.unionByName(statuses))
+    receipts = lake.archive_receipts.read().withColumnRenamed("file_name", "own_name")
+    everything = lake.archive_statuses.read().join(receipts, list(archives.IDENTITY), "full")
+    described = named(file_name="coalesce(own_name, file_name)", status="coalesce(status, if(is_empty, 'empty', 'ok'))")
+    refuse_archives(lake, everything.select(*archives.IDENTITY, *described))
+
+
 def load_archives(lake: Lake, regions: DataFrame | None, selection: Selection = Selection()) -> list[Partition]:
-    """Parse the landed police archives into counts and stations, under each archive's region and month."""
-    if not storage.exists(lake.landed_archives):
-        raise MissingInput(f"found no police archives in {lake.landed_archives}")
-    landed = archives.scan_archives(lake.spark, lake.landed_archives)
-    with cached(archives.unpack(selection.pending(lake.police, landed))) as blocks:
-        lines = archives.lines(blocks)
-        rows = police_rows(lines.where("fits_header")).withColumnRenamed("fetched_at", "published_at")
-        counts = police_counts(rows, *POLICE_ORIGIN, *lake.police.unit)
-        rejected = validation.unusable_lines(lines, validation.POLICE).select(
-            "archive_id", "line_no", "line", "verdict", *archives.FOLDERS
-        )
-        built, *_ = run_together(
+    """Parse the landed police archives of each region-month whose files have changed."""
+    feed = lake.archives
+    units = selection.changed(feed)
+    if not units:
+        return []
+    landed = archives.scan_archives(lake.spark, lake.landed_archives).where(in_partitions(feed.unit, units))
+    with scratch_scope(lake.spark):
+        everything = snapshot(archives.typed_lines(archives.unpack(landed)))
+        lines = archives.accepted(everything)
+        rows = lines.where("verdict IS NULL").withColumn("obs_month", month_code("ts"))
+        counts = police_counts(rows.withColumnRenamed("fetched_at", "published_at"), *ARCHIVE_ORIGIN, *feed.filed_by)
+
+        def store_stations() -> None:
+            variants = materialize(police_variants(rows, ["year_month", "obs_month"]))
+            stations = best_variants(variants, regions, feed.filed_by)
+            run_together(
+                lake.spark,
+                partial(feed.store_stations, stations, units),
+                partial(_report_sizes, lake, "parsed_archives", variants, feed.unit, "n_records"),
+            )
+
+        run_together(
             lake.spark,
-            partial(lake.police.store, counts, police_stations(rows, regions, lake.police.unit)),
-            partial(lake.quarantine, "archive_lines", rejected, archives.FOLDERS),
-            partial(refuse_archives, lake, archives.statuses(blocks)),
+            store_stations,
+            partial(_list_archives, lake, archives.statuses(everything), units),
+            partial(feed.replace, feed.counts, counts, units),
+            partial(feed.replace, feed.rejected, lines.where("verdict IS NOT NULL"), units),
         )
-    return built
+    feed.finish(units)
+    return sorted(units)
 
 
 def land_responses(lake: Lake, payloads: DataFrame) -> int:
     """Write each API response that is not landed yet as a plain CSV file, and count the new files."""
     fresh = payloads.join(responses.list_landed(lake.spark, lake.landed_responses), "response_id", "left_anti")
     files = with_month(responses.plain_csv(responses.unescape(fresh)), "obs_date")
-    named_files = files.withColumn("file_name", F.expr("concat(response_id, '.csv')"))
-    return write_files(named_files, lake.landed_responses, responses.FOLDERS)
+    return write_files(files.withColumn("file_name", responses.landed_name()), lake.landed_responses, responses.FOLDERS)
 
 
-def load_responses(lake: Lake, selection: Selection = Selection()) -> list[Partition]:
-    """Parse the landed highway files into counts and stations, under the month that each was asked for."""
-    if not storage.exists(lake.landed_responses):
-        raise MissingInput(f"found no highway files in {lake.landed_responses}")
+def load_responses(lake: Lake, selection: Selection = Selection(), needs_counts: bool = True) -> list[Partition]:
+    """Parse the landed highway files, of all regions, of each month whose files have changed. Repeats stay."""
+    feed = lake.responses
+    units = selection.changed(feed)
+    if not units and (feed.counts.partitions() or not needs_counts):
+        return []
     landed = responses.scan_landed(lake.spark, lake.landed_responses, responses.TRIVIAL_FILE_BYTES)
-    with cached(responses.with_layout(selection.pending(lake.highway, landed))) as files:
-        if not files.where("size(cells_found) > 0").count():
-            if lake.highway.finished(selection.month):
-                return []
+    with scratch_scope(lake.spark):
+        files = snapshot(responses.with_layout(landed.where(in_partitions(feed.unit, units))))
+        counting = files.where("size(cells_found) > 0")
+        if needs_counts and not feed.counts.partitions() and counting.isEmpty():
             raise MissingInput(f"no highway file for {selection.month or 'any month'} has a count column")
-        lines = responses.wide_lines(files)
-        rows = responses.usable_rows(lines)
-        counts = responses.response_counts(rows, "response_id", "line_no", "year_month")
-        rejected = validation.unusable_lines(lines, validation.HIGHWAY).select(
-            "response_id", "line_no", "line", "verdict", "year_month"
-        )
-        built, _ = run_together(
+        rows = responses.usable_rows(responses.wide_lines(counting)).withColumn("obs_month", month_code("ts"))
+        counts = responses.response_counts(rows, *RESPONSE_ORIGIN, *feed.filed_by)
+        run_together(
             lake.spark,
-            partial(lake.highway.store, counts, highway_stations(rows, lake.highway.unit)),
-            partial(lake.quarantine, "response_lines", rejected, ["year_month"]),
+            partial(feed.replace, feed.counts, counts, units),
+            partial(feed.store_stations, highway_stations(rows, feed.filed_by), units),
+            partial(feed.replace, feed.rejected, responses.rejected_lines(files), units),
+            partial(_report_sizes, lake, "parsed_responses", rows, feed.unit, "size(cells_found)"),
         )
-    return built
+    feed.finish(units)
+    return sorted(units)
 
 
 def land_coordinates(lake: Lake, delivery: DataFrame) -> int:
@@ -196,7 +290,7 @@ def land_coordinates(lake: Lake, delivery: DataFrame) -> int:
     landed, _ = run_together(
         lake.spark,
         partial(write_files, files, lake.coordinate_files),
-        partial(lake.quarantine, "coordinate_files", empty, ["error"]),
+        partial(lake.unreadable_coordinates.update, empty, delivery.select("file_path")),
     )
     return landed
 
@@ -207,5 +301,5 @@ def load_coordinates(lake: Lake, files: DataFrame | None = None) -> DataFrame:
         files = coordinate_files.scan_coordinate_files(lake.spark, lake.coordinate_files)
     with cached(coordinate_files.find_headers(files)) as opened:
         rows = materialize(coordinate_files.delivered_rows(opened))
-        lake.quarantine("coordinate_files", coordinate_files.unreadable_files(opened), ["error"])
+        lake.unreadable_coordinates.update(coordinate_files.unreadable_files(opened), opened.select("file_path"))
     return rows

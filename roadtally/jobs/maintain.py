@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
+from roadtally.functions.times import day_code
 from roadtally.jobs.publish import store_master
 from roadtally.lake import Lake
 from roadtally.operators.coordinates import latest_positions, locate, orphans
 from roadtally.operators.counts import highway_counts, police_counts, with_month
 from roadtally.operators.highway import ARCHIVE_KEY, latest_counts, newer_counts
 from roadtally.operators.slots import current_slots
-from roadtally.runtime import broadcast_if_small, materialize, run_together
+from roadtally.runtime import broadcast_if_small, materialize, run_together, scratch_folder, scratch_scope
 from roadtally.schemas import COUNTS
 from roadtally.sinks.tables import Table, in_partitions
 from roadtally.sinks.versioned import VersionedTable
@@ -62,35 +63,35 @@ def reload_reissued(lake: Lake, rows: DataFrame) -> list[Partition]:
 
 
 def slot_table(lake: Lake) -> VersionedTable:
-    """The table with one current value per police station and time."""
+    """The table with one current value per police station and time. A merge rewrites only the days it touches."""
     schema = {
         **{name: COUNTS[name] for name in ("station_uid", "ts", "volume", "quality")},
         **dict.fromkeys(("published_at", "first_published_at"), "timestamp_ntz"),
     }
-    return lake.current("police_slots", schema, ["year_month"])
+    return lake.current("police_slots", schema, ["ymd"])
 
 
 def merge_publication(lake: Lake, rows: DataFrame) -> None:
     """Merge police rows into ``slot_table``, all or nothing. Merging them again changes no value."""
 
     def resolve(candidates: DataFrame) -> DataFrame:
-        return with_month(current_slots(candidates))
+        return current_slots(candidates).withColumn("ymd", day_code("ts"))
 
     slot_table(lake).merge(resolve(rows), ("station_uid", "ts"), resolve)
 
 
-def merge_publications(lake: Lake, rows: DataFrame, publications: DataFrame, max_merges: int = 12) -> None:
-    """Merge ``rows`` publication by publication, oldest first; ``publications`` has their ``published_at``.
+def merge_publications(lake: Lake, rows: DataFrame) -> None:
+    """Merge police rows publication by publication, oldest first, each in a commit of its own.
 
-    Each merge rewrites the months it touches, so a long backlog is caught up in ``max_merges`` merges of
-    several publications each. The result is the same.
+    The rows are read once and filed by publication, so that each merge reads only its own.
     """
-    shares = [(merge + 1) / max_merges for merge in range(max_merges)]
-    ends = F.array_distinct(F.percentile_approx("published_at", shares)).cast("array<string>")
-    for end in publications.select("published_at").distinct().agg(ends).first()[0] or ():
-        is_due = F.expr(f"published_at <= TIMESTAMP_NTZ'{end}'")
-        merge_publication(lake, rows.where(is_due))
-        rows = rows.where(~is_due)
+    slots = rows.selectExpr("station_uid", "ts", "volume", "published_at", "string(published_at) AS publication")
+    with scratch_scope(lake.spark):
+        staged = Table(lake.spark, scratch_folder(lake.spark, "publications"), dict(slots.dtypes), ["publication"])
+        staged.replace(slots)
+        by_publication = staged.read()
+        for (publication,) in sorted(staged.partitions()):
+            merge_publication(lake, by_publication.where(F.col("publication") == publication))
 
 
 def highway_archive(lake: Lake) -> VersionedTable:
@@ -127,6 +128,6 @@ def apply_delivery(lake: Lake, delivery: DataFrame, month: str | None = None) ->
     run_together(
         lake.spark,
         lambda: lake.all_stations.replace(store_master(lake, updated)),
-        partial(lake.quarantine, "orphan_coordinates", orphans(delivery, master), ["usable"]),
+        partial(lake.store_whole, "quarantine/orphan_coordinates", orphans(delivery, master)),
     )
     return updated

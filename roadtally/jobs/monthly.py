@@ -1,13 +1,14 @@
 """The monthly run: the steps from the feeds to the published month, each of which can also run alone.
 
 Steps talk to each other only through the lake. A step handles all chosen months and regions in the same
-Spark jobs, with the month as one more key.
+Spark jobs, with the month as one more key. A month is published from everything parsed so far that was observed
+in it, and a run writes no other month.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,17 +20,17 @@ from roadtally.errors import InvalidRequest, MissingInput
 from roadtally.feeds import Feeds
 from roadtally.functions.columns import named
 from roadtally.functions.times import normalise_month
-from roadtally.jobs import export, fetch, load, publish
+from roadtally.jobs import collate, export, fetch, load, publish
 from roadtally.lake import ALL_MONTHS, Lake
 from roadtally.operators import report, viewer
 from roadtally.operators.coordinates import latest_positions
 from roadtally.operators.counts import union_present
-from roadtally.operators.hourly import hourly_totals, police_hourly
+from roadtally.operators.hourly import hourly_totals
 from roadtally.operators.stations import station_master
-from roadtally.runtime import materialize, run_together
-from roadtally.schemas import COUNTS
+from roadtally.runtime import run_together, scratch_scope, snapshot
 from roadtally.settings import Settings
 from roadtally.sources.download import Fetcher, http_get
+from roadtally.storage import Partition
 
 log = logging.getLogger(__name__)
 
@@ -79,91 +80,109 @@ def fetch_highway(run: Run) -> None:
     _fetch(run, run.settings.api_url, fetch.fetch_highway)
 
 
+def _require_input(run: Run, held: Iterable[Partition], what: str, fetch_step: str) -> None:
+    """Fail for the regions and months asked for by name that are among neither the inputs nor the outputs."""
+    if lacking := run.selection.lacking(held):
+        raise MissingInput(f"found no {what} for {', '.join(lacking)}; run the {fetch_step} step first")
+
+
+def _held_archives(lake: Lake) -> list[Partition]:
+    return [*lake.archives.landed(), *lake.archives.built_from()]
+
+
+def _held_responses(lake: Lake) -> list[Partition]:
+    return [unit[::-1] for unit in storage.list_partitions(lake.landed_responses, ("year_month", "region_key"))]
+
+
 def parse_police(run: Run) -> None:
-    """Parse the raw police table and then the landed archives, for the region-months not finished yet."""
-    has_archives = storage.exists(run.lake.landed_archives)
-    if not (run.feeds.has_police or has_archives):
+    """Parse the unfinished region-months of the raw police table, and the landed archives that have changed."""
+    lake = run.lake
+    if not (run.feeds.has_police or _held_archives(lake)):
         raise MissingInput("found neither police_raw.parquet nor landed archives; run the fetch-police step first")
     choice = (run.feeds.optional("region_config"), run.selection)
-    built = load.load_police(run.lake, run.feeds.table("police_raw"), *choice) if run.feeds.has_police else []
-    built += load.load_archives(run.lake, *choice) if has_archives else []
-    log.info("built %d police region-months", len(built))
+    if run.feeds.has_police:
+        load.load_police(lake, run.feeds.table("police_raw"), *choice)
+    load.load_archives(lake, *choice)
+    _require_input(run, [*lake.police.finished(), *_held_archives(lake)], "police counts", "fetch-police")
 
 
 def ingest_highway(run: Run) -> None:
-    """Parse the raw highway tables and then the landed responses, for the months not finished yet."""
-    has_files = storage.exists(run.lake.landed_responses)
-    if not (run.feeds.highway_feeds or has_files):
+    """Parse the unfinished months of the raw highway tables, and the landed responses that have changed."""
+    lake, tables = run.lake, run.feeds.highway_feeds
+    if not (tables or _held_responses(lake)):
         raise MissingInput("found neither raw highway tables nor landed responses; run the fetch-mlit step first")
-    built = load.load_highway(run.lake, run.feeds.highway_feeds, run.selection) if run.feeds.highway_feeds else []
-    built += load.load_responses(run.lake, run.selection) if has_files else []
-    log.info("built %d highway months", len(built))
+    if tables:
+        load.load_highway(lake, tables, run.selection)
+    national = [(region, month) for region in run.selection.region_keys or [""] for month in lake.highway.months()]
+    _require_input(run, [*national, *_held_responses(lake)], "highway counts", "fetch-mlit")
+    load.load_responses(lake, run.selection, needs_counts=not tables)
 
 
 def _require_parsed(run: Run) -> None:
-    if not (run.lake.police.finished(run.month) or run.lake.highway.finished(run.month)):
+    if not collate.has_month(run.lake, run.month):
         raise MissingInput(f"nothing is parsed for {run.period}; run the parse-police or ingest-mlit step first")
 
 
 def _require_unified(run: Run) -> None:
-    if not (run.lake.counts.has_month(run.month) and run.lake.hourly.has_month(run.month)):
+    if not all(table.has_month(run.month) for table in (run.lake.counts, run.lake.hourly, run.lake.station_days)):
         raise MissingInput(f"no counts are published for {run.period}; run the unify step first")
 
 
 def build_stations(run: Run) -> None:
     """Build each month's master from all regions parsed so far, and the coordinates bought so far."""
     _require_parsed(run)
-    lake, coordinates = run.lake, run.feeds.coordinates
-    if storage.exists(lake.coordinate_files):
-        coordinates = union_present((coordinates, load.load_coordinates(lake)), "coordinates")
-    master = station_master(
-        lake.police.read(lake.police.stations, run.month),
-        lake.highway.read(lake.highway.stations, run.month),
-        None if coordinates is None else latest_positions(coordinates),
-        _MONTH,
-    )
-    publish.publish_master(lake, master, coordinates)
+    coordinates = collate.coordinates(run.lake, run.feeds.coordinates)
+    positions = None if coordinates is None else latest_positions(coordinates)
+    master = station_master(*collate.station_lists(run.lake, run.month), positions, _MONTH)
+    publish.publish_master(run.lake, master, coordinates)
 
 
 def unify(run: Run) -> None:
-    """Publish each month's counts and hourly totals. All parsed regions go in, so none displaces another."""
+    """Publish each month's counts and hourly totals. All parsed regions go in, so none displaces another.
+
+    The pass that sums the hours also takes the daily figures that the verification report needs of the counts.
+    """
     _require_parsed(run)
     lake = run.lake
-    police = lake.police.read(lake.police.counts, run.month).select(*COUNTS, *_MONTH)
-    highway = lake.highway.read(lake.highway.counts, run.month).select(*COUNTS, *_MONTH)
-    hourly = police_hourly(police, _MONTH).unionByName(hourly_totals(highway, _MONTH))
-    run_together(
-        lake.spark,
-        partial(lake.counts.replace, police.unionByName(highway)),
-        partial(publish.publish_hourly, lake, hourly, run.month),
-    )
+    police, highway = collate.police_counts(lake, run.month), collate.highway_counts(lake, run.month)
+
+    def publish_totals() -> None:
+        hours = snapshot(report.police_hours_with_figures(police))
+        hourly = hourly_totals(highway, _MONTH)
+        run_together(
+            lake.spark,
+            partial(publish.publish_hourly, lake, hours.select(hourly.columns).union(hourly), run.month),
+            partial(lake.station_days.replace, report.police_days(hours).unionByName(report.station_days(highway))),
+        )
+
+    counts = police.select(highway.columns).union(highway)
+    run_together(lake.spark, publish_totals, partial(lake.counts.replace, counts))
 
 
 def export_stations(run: Run) -> None:
     """Write each month's station files, the open ones apart from those with purchased coordinates."""
     lake = run.lake
-    master = lake.read_master(run.month)
+    master, months = lake.read_master(run.month), lake.master_months(run.month)
     run_together(
         lake.spark,
-        partial(export.export_open_stations, lake, master),
-        partial(export.export_restricted_geojson, lake, master),
-        *(partial(export.export_geoparquet, lake, master, month) for month in lake.master_months(run.month)),
+        partial(export.export_open_stations, lake, master, months),
+        partial(export.export_restricted_geojson, lake, master, months),
+        *(partial(export.export_geoparquet, lake, master, month) for month in months),
     )
 
 
 def export_viewer(run: Run) -> None:
     """Write each month's station layer, frames and index for the map viewer."""
     lake = run.lake
-    master = lake.read_master(run.month)
+    master, months = lake.read_master(run.month), lake.master_months(run.month)
     _require_unified(run)
-    hourly = lake.hourly.read_month(run.month)
-    police = lake.police.read(lake.police.counts, run.month)
+    hourly, police = lake.hourly.read_month(run.month), collate.police_counts(lake, run.month)
     index = viewer.monthly_index(hourly, viewer.five_minute_histogram(police))
     run_together(
         lake.spark,
         partial(export.export_five_minute_frames, lake, police),
-        partial(export.export_hourly_frames, lake, hourly, lake.master_months(run.month)),
-        partial(export.export_station_layer, lake, master),
+        partial(export.export_hourly_frames, lake, hourly, months),
+        partial(export.export_station_layer, lake, master, months),
         partial(export.export_viewer_index, lake, index, run.settings.attribution),
     )
 
@@ -173,9 +192,8 @@ def verify(run: Run) -> None:
     lake = run.lake
     master = lake.read_master(run.month)
     _require_unified(run)
-    days = materialize(report.station_days(lake.counts.read_month(run.month)))
-    regions = sorted({region for region, _ in lake.police.finished(run.month)})
-    export.export_report(lake, report.verify(days, lake.hourly.read_month(run.month), master), regions)
+    checks = report.verify(lake.station_days.read_month(run.month), lake.hourly.read_month(run.month), master)
+    export.export_report(lake, checks, collate.regions(lake, run.month))
 
 
 STEPS: dict[str, Callable[[Run], None]] = {
@@ -199,6 +217,13 @@ def _names(asked: str | Sequence[str], known: Sequence[str], what: str) -> list[
     return names
 
 
+def _perform(run: Run, *names: str) -> None:
+    """Run one step, or several that read nothing of each other's, and remove the snapshots made on the way."""
+    log.info("step %s for %s", ", ".join(names), run.period)
+    with scratch_scope(run.lake.spark):
+        run_together(run.lake.spark, *(partial(STEPS[name], run) for name in names))
+
+
 def run_steps(
     feeds: Feeds,
     lake: Lake,
@@ -218,11 +243,40 @@ def run_steps(
     region_keys = None if regions is None else _names(regions, feeds.region_keys, "regions")
     run = Run(feeds, lake, load.Selection(month, region_keys, rebuild), settings, fetcher)
     for name in names:
-        log.info("step %s for %s", name, run.period)
-        STEPS[name](run)
+        _perform(run, name)
     return run
 
 
+def publish_downloads(
+    feeds: Feeds, lake: Lake, selection: load.Selection = load.Selection(), settings: Settings = Settings()
+) -> None:
+    """Land the selected regions' rows of the download tables as files, parse them, and publish.
+
+    The regions need not be configured, and one may have only archives or only responses. The raw tables and the
+    loaded coordinate rows are not read.
+    """
+    downloads = Feeds(feeds.spark, feeds.data_dir, ignoring=("police_raw", "tracan_raw", "cctv_raw", "coord_rows"))
+    run, wanted = Run(downloads, lake, selection, settings, http_get), selection.covers_row(["region_key"])
+    landings = (
+        (load.land_archives, "police_archives", wanted),
+        (load.land_responses, "api_payloads", wanted),
+        (load.land_coordinates, "coord_files", F.lit(True)),
+    )
+    present = [(land, feeds.table(name).where(rows)) for land, name, rows in landings if feeds.optional(name)]
+    run_together(lake.spark, *(partial(land, lake, table) for land, table in present))
+    _require_input(run, [*_held_archives(lake), *_held_responses(lake)], "download", "fetch-police or fetch-mlit")
+    run_together(
+        lake.spark,
+        partial(load.load_archives, lake, feeds.optional("region_config"), selection),
+        partial(load.load_responses, lake, selection, needs_counts=False),
+    )
+    if collate.has_month(lake, selection.month):
+        _perform(run, "stations", "unify")
+        _perform(run, "export", "export-viewer", "verify")
+    else:
+        log.warning("nothing is published, since no download for %s holds a usable count", run.period)
+
+
 def published_summary(lake: Lake, month: str | None = None) -> DataFrame:
     """Rows and total volume of everything published, per month, dataset and source."""
     volumes = {lake.counts: "volume", lake.hourly: "volume_1h", lake.all_stations: "NULL", lake.open_stations: "NULL"}

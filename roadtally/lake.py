@@ -3,7 +3,7 @@
 ::
 
     landing/     archives and API responses as they were fetched
-    parsed/      counts and stations per feed, region and month
+    parsed/      counts and stations per feed, region and month, of raw tables and of downloads
     quarantine/  what could not be used, with the reason
     months/      one folder per month with the published tables and station files
     current/     tables that merges and streams keep up to date
@@ -16,9 +16,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +25,18 @@ from pyspark.sql import functions as F
 from roadtally import storage
 from roadtally.errors import MissingInput
 from roadtally.functions.columns import named
-from roadtally.operators.counts import conform
-from roadtally.runtime import materialize, run_together, scratch_folder
-from roadtally.schemas import COUNTS, FIVE_MINUTE, HIGHWAY_STATIONS, HOURLY, MASTER, POLICE_STATIONS, Schema
+from roadtally.runtime import scratch_folder
+from roadtally.schemas import (
+    COUNTS,
+    FIVE_MINUTE,
+    HIGHWAY_STATIONS,
+    HOURLY,
+    MASTER,
+    POLICE_STATIONS,
+    STATION_DAYS,
+    Schema,
+    text,
+)
 from roadtally.sinks.tables import MonthlyDataset, Table, in_partitions, replace_partitions
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.storage import Partition
@@ -38,9 +46,9 @@ log = logging.getLogger(__name__)
 # The year_month under which results that describe the whole input, not one month of it, are filed.
 ALL_MONTHS = "all"
 
-# What a parsed count says about where it came from; null where its way into the lake does not tell.
-POLICE_ORIGIN = {"published_at": "timestamp_ntz", "archive_id": "bigint", "line_no": "bigint"}
-HIGHWAY_ORIGIN = {"response_id": "bigint", "line_no": "bigint"}
+# What a count from a download says about where it came from. The first column names the file.
+ARCHIVE_ORIGIN = {"archive_id": "bigint", "line_no": "bigint", "published_at": "timestamp_ntz"}
+RESPONSE_ORIGIN = {"response_id": "bigint", "line_no": "bigint", "fetched_at": "timestamp_ntz"}
 
 
 def for_all_months(rows: DataFrame) -> DataFrame:
@@ -48,9 +56,14 @@ def for_all_months(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year_month", F.lit(ALL_MONTHS))
 
 
+def _by_folder(stations: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Station lists are many small files, which Spark would otherwise leave to one task."""
+    return stations.repartition(stations.sparkSession.sparkContext.defaultParallelism, *folders)
+
+
 @dataclass(frozen=True)
 class ParsedFeed:
-    """The parsed counts and stations of a feed. A unit, one partition of both, is the grain of a restart."""
+    """The parsed counts and stations of a raw table. A unit, one partition of both, is the grain of a restart."""
 
     counts: Table
     stations: Table
@@ -65,35 +78,23 @@ class ParsedFeed:
         complete = self.counts.complete_partitions() & self.stations.complete_partitions()
         return {unit for unit in complete if month in (None, unit[self.unit.index("year_month")])}
 
-    def unfinished(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` of units that are still to be built."""
-        finished = self.finished()
-        return rows.where(~in_partitions(self.unit, finished)) if finished else rows
+    def months(self, month: str | None = None) -> set[str]:
+        """The months, or just ``month``, for which a unit is finished."""
+        return {unit[self.unit.index("year_month")] for unit in self.finished(month)}
 
     def store_counts(self, counts: DataFrame) -> None:
         """Write the counts of some units, which does not finish them yet."""
-        self.counts.replace(conform(counts, self.counts.schema))
+        self.counts.replace(counts)
 
-    def store_stations(self, stations: DataFrame) -> list[Partition]:
-        """Write the stations of some units and return those units."""
-        stations = materialize(stations)
-        # Many small files: ranges let all cores write them, and still split a unit that is large.
-        cores = stations.sparkSession.sparkContext.defaultParallelism
-        self.stations.replace(stations.repartitionByRange(cores, *self.unit, "station_uid"))
-        return sorted(tuple(unit) for unit in stations.select(*self.unit).distinct().fillna("").collect())
+    def store_stations(self, stations: DataFrame) -> None:
+        """Write the stations of some units, which does not finish them yet."""
+        self.stations.replace(_by_folder(stations, self.unit))
 
     def finish(self, units: Sequence[Partition]) -> None:
         """Record that both outputs of ``units`` are written. Readers see a unit only from then on."""
         self.counts.mark_complete(units)
         self.stations.mark_complete(units)
 
-    def store(self, counts: DataFrame, stations: DataFrame) -> list[Partition]:
-        """Write and finish some units, and return them."""
-        writes = (partial(self.store_counts, counts), partial(self.store_stations, stations))
-        _, units = run_together(counts.sparkSession, *writes)
-        self.finish(units)
-        return units
-
     def summary(self) -> DataFrame:
         """The stored rows, volume and stations of each finished unit."""
         counts = self.read(self.counts).groupBy(*self.unit).agg(*named(n_rows="count(*)", total_volume="sum(volume)"))
@@ -106,6 +107,61 @@ class ParsedFeed:
         return rows if wanted == set(table.partitions()) else rows.where(in_partitions(self.unit, wanted))
 
 
+class DownloadedFeed:
+    """The counts, stations and rejected lines parsed from the files under ``landing``.
+
+    A ``unit`` is a folder there, named by what was asked for. It is built again whenever its files change. Since
+    a download may hold readings of other months, its rows are also filed by ``obs_month``, the month observed.
+    """
+
+    def __init__(self, lake: Lake, name: str, landing: str, unit: Sequence[str], origin: Schema, stations: Schema):
+        self.unit, self.filed_by = tuple(unit), (*unit, "obs_month")
+        self.counts = lake.versioned(f"parsed/{name}_counts", {**COUNTS, **origin}, self.filed_by)
+        self.stations = lake.versioned(f"parsed/{name}_stations", stations, self.filed_by)
+        line = {next(iter(origin)): "bigint", "line_no": "bigint", **text("line", "verdict")}
+        self.rejected = lake.versioned(f"quarantine/{name}_lines", line, unit)
+        self._landing, self._record = landing, f"{lake.root}/parsed/{name}_units.json"
+
+    def landed(self) -> list[Partition]:
+        """The units that have a folder of files."""
+        folders = storage.list_partitions(self._landing, self.unit)
+        return [unit for unit in folders if storage.children(storage.partition_folder(self._landing, self.unit, unit))]
+
+    def fingerprint(self, unit: Partition) -> str:
+        """What identifies the files of a unit as they are now."""
+        return storage.fingerprint(storage.partition_folder(self._landing, self.unit, unit))
+
+    def built_from(self) -> dict[Partition, str]:
+        """Each finished unit with the ``fingerprint`` that its files had."""
+        entries = json.loads(storage.read_bytes(self._record)) if storage.exists(self._record) else []
+        return {tuple(unit): files for unit, files in entries}
+
+    def replace(self, table: VersionedTable, rows: DataFrame, units: Collection[Partition]) -> None:
+        """Make ``rows`` all that one of the feed's tables holds for ``units``."""
+        table.replace(rows, clearing=[stored for stored in table.partitions() if stored[: len(self.unit)] in units])
+
+    def store_stations(self, stations: DataFrame, units: Collection[Partition]) -> None:
+        """``replace`` for the station lists."""
+        self.replace(self.stations, _by_folder(stations, self.unit), units)
+
+    def finish(self, units: Mapping[Partition, str]) -> None:
+        """Record the files from which all tables of ``units`` are now built."""
+        storage.write_bytes(self._record, json.dumps(sorted((self.built_from() | units).items())).encode())
+
+    def partitions(self, month: str | None = None) -> list[Partition]:
+        """The partitions that hold counts observed in ``month``, or in any."""
+        return [stored for stored in self.counts.partitions() if month in (None, stored[-1])]
+
+    def months(self, month: str | None = None) -> set[str]:
+        """The months, or just ``month``, in which some count was observed."""
+        return {stored[-1] for stored in self.partitions(month)}
+
+    def read(self, table: VersionedTable, month: str | None = None) -> DataFrame:
+        """The rows of ``counts`` or ``stations`` observed in one ``year_month`` or all, with their ``named_month``."""
+        rows = table.read(self.partitions(month))
+        return rows.withColumnRenamed("year_month", "named_month").withColumnRenamed("obs_month", "year_month")
+
+
 class Lake:
     """The outputs under ``root``; without one, under a new folder in ``spark.checkpoint.dir``."""
 
@@ -115,36 +171,57 @@ class Lake:
         self.landed_archives = f"{self.root}/landing/police"
         self.landed_responses = f"{self.root}/landing/highway"
         self.coordinate_files = f"{self.root}/restricted/coordinates"
+        self.police_rows = f"{self.root}/parsed/police_rows"
         self.months = f"{self.root}/months"
         self.viewer = f"{self.root}/restricted/viewer"
         self.reports = f"{self.root}/reports"
 
         region_month, month = ("region_key", "year_month"), ("year_month",)
         self.police = ParsedFeed(
-            self.table("parsed/police_counts", {**COUNTS, **POLICE_ORIGIN}, region_month),
+            self.table("parsed/police_rows/dataset=counts", {**COUNTS, "published_at": "timestamp_ntz"}, region_month),
             self.table("parsed/police_stations", POLICE_STATIONS, region_month),
         )
         self.highway = ParsedFeed(
-            self.table("parsed/highway_counts", {**COUNTS, **HIGHWAY_ORIGIN}, month),
+            self.table("parsed/highway_counts", COUNTS, month),
             self.table("parsed/highway_stations", HIGHWAY_STATIONS, month),
         )
-        refusal = {"archive_id": "bigint", "file_name": "string", "status": "string"}
-        self.refused_archives = self.table("quarantine/refused_archives", refusal, region_month)
+        self.archives = DownloadedFeed(
+            self, "archive", self.landed_archives, region_month, ARCHIVE_ORIGIN, POLICE_STATIONS
+        )
+        self.responses = DownloadedFeed(
+            self, "response", self.landed_responses, month, RESPONSE_ORIGIN, HIGHWAY_STATIONS
+        )
+        archive = {"archive_id": "bigint", **text(*region_month, "file_name")}
+        self.archive_receipts = self.versioned("landing/police_receipts", {**archive, "is_empty": "boolean"})
+        self.archive_statuses = self.versioned("parsed/archive_statuses", {**archive, **text("status", "digest")})
+        self.refused_archives = self.versioned("quarantine/refused_archives", {**archive, "status": "string"})
+        self.unreadable_coordinates = self.versioned("quarantine/coordinate_files", text("file_path", "error"))
 
         self.counts = MonthlyDataset(spark, self.months, "counts", COUNTS, ["source"])
         self.hourly = MonthlyDataset(spark, self.months, "counts_unified_1h", HOURLY, ["source"])
+        self.station_days = MonthlyDataset(spark, f"{self.root}/parsed/figures", "station_days", STATION_DAYS)
         self.five_minute = MonthlyDataset(spark, self.months, "counts_unified_5m", FIVE_MINUTE, ["source"])
         self.all_stations = MonthlyDataset(spark, self.months, "stations_all_restricted", MASTER)
         self.open_stations = MonthlyDataset(spark, self.months, "stations_open", MASTER)
-        self.master = VersionedTable(spark, f"{self.root}/restricted/station_master", MASTER, month)
+        self.master = self.versioned("restricted/station_master", MASTER, month)
 
     def table(self, folder: str, schema: Schema, partition_by: Sequence[str]) -> Table:
         """A plain table in ``folder``."""
         return Table(self.spark, f"{self.root}/{folder}", schema, partition_by)
 
+    def versioned(self, folder: str, schema: Schema, partition_by: Sequence[str] = ()) -> VersionedTable:
+        """A table in ``folder`` that changes all at once or not at all."""
+        return VersionedTable(self.spark, f"{self.root}/{folder}", schema, partition_by)
+
     def current(self, name: str, schema: Schema, partition_by: Sequence[str] = ()) -> VersionedTable:
-        """A table that is updated in place, all or nothing."""
-        return VersionedTable(self.spark, f"{self.root}/current/{name}", schema, partition_by)
+        """A table that merges or streams keep up to date."""
+        return self.versioned(f"current/{name}", schema, partition_by)
+
+    def store_whole(self, folder: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, even if there are none, the whole of the ``versioned`` table in ``folder``; read it back."""
+        table = self.versioned(folder, dict(rows.dtypes))
+        table.replace(rows)
+        return table.read()
 
     def master_months(self, month: str | None = None) -> list[str]:
         """``month``, or every calendar month with a station master; fails if the master is absent."""
@@ -170,9 +247,10 @@ class Lake:
         """Set ``rows`` aside. Doing so again for the same partitions replaces them, so nothing doubles."""
         replace_partitions(rows, f"{self.root}/quarantine/{name}", partition_by)
 
-    def report(self, name: str, figures: DataFrame) -> None:
-        """Log a summary of a few rows, such as one per source and month, and keep it as a JSON file."""
+    def report(self, name: str, figures: DataFrame) -> list[dict]:
+        """Log a summary of a few rows, such as one per source and month, keep it as a JSON file, and return it."""
         rows = [row.asDict() for row in figures.collect()]
         content = json.dumps(rows, ensure_ascii=False, default=str)
         log.info("%s: %s", name, content)
         storage.write_bytes(f"{self.reports}/{name}.json", content.encode())
+        return rows

@@ -31,17 +31,18 @@ def calibration_extract(stations: DataFrame, hourly: DataFrame, areas: DataFrame
     return hours.select("area_id", "station_uid", "ts_hour", "volume_1h", *description)
 
 
-def station_density(stations: DataFrame, areas: DataFrame) -> DataFrame:
-    """Each network's stations inside the outline of every area, and their number per square kilometre."""
+def inside_outlines(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each point with the ``area_id`` of every area whose ``ring`` holds it. A broken ring holds nothing."""
     bounds = {f"{end}_{axis}": f"array_{end}(ring.{axis})" for end in ("min", "max") for axis in ("lon", "lat")}
     outlines = areas.where("size(ring) >= 3 AND forall(ring, corner -> corner.lon + corner.lat IS NOT NULL)")
+    boxed = join_boxes(points, outlines.select("area_id", "ring", *named(**bounds)))
+    return boxed.where(inside_ring("ring", "lon", "lat")).drop("ring")
+
+
+def station_density(stations: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each network's stations inside the outline of every area, and their number per square kilometre."""
     spots = located(stations).groupBy("source", "lon", "lat").agg(F.count("*").alias("n"))
-    inside = (
-        join_boxes(spots, outlines.select("area_id", "ring", *named(**bounds)))
-        .where(inside_ring("ring", "lon", "lat"))
-        .groupBy("area_id", "source")
-        .agg(F.sum("n").alias("n_stations"))
-    )
+    inside = inside_outlines(spots, areas).groupBy("area_id", "source").agg(F.sum("n").alias("n_stations"))
     return (
         areas.select("area_id", "area_km2", F.explode(F.lit(list(NETWORKS))).alias("source"))
         .join(inside, ["area_id", "source"], "left")

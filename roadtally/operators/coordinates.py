@@ -28,8 +28,8 @@ def coordinate_rows(raw: DataFrame) -> DataFrame:
 
 
 def latest_positions(coordinates: DataFrame) -> DataFrame:
-    """Each station's last readable position. Later orders have greater file paths."""
-    newest_first = [F.desc("file_path"), F.desc("line_no")]
+    """Each station's last readable position. Later orders are marked as ``newer``, or have greater file paths."""
+    newest_first = [F.desc(name) for name in ("newer", "file_path", "line_no") if name in coordinates.columns]
     latest = first_per_key(coordinates.where(is_located()), ["station_uid"], newest_first)
     return latest.select("station_uid", "lon", "lat")
 

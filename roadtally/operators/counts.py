@@ -45,23 +45,27 @@ def _timed(raw: DataFrame, ts: Column) -> DataFrame:
     return raw.withColumn("ts", once(ts)).where("ts IS NOT NULL")
 
 
+def typed_police_cells(raw: DataFrame) -> DataFrame:
+    """Raw police rows with ``station_uid`` added and ``volume`` as a number."""
+    uid = police_uid("joho_gen_code", "station_no")
+    return raw.withColumns({"station_uid": uid, "volume": vehicle_count("volume")})
+
+
 def police_rows(raw: DataFrame) -> DataFrame:
-    """The usable raw police rows, with ``station_uid`` and ``ts`` added and ``volume`` as a number."""
-    return _timed(raw.where(HAS_POLICE_KEY), police_time("obs_time")).withColumns(
-        {"station_uid": police_uid("joho_gen_code", "station_no"), "volume": vehicle_count("volume")}
-    )
+    """The usable raw police rows, with ``ts`` and ``typed_police_cells``."""
+    return typed_police_cells(_timed(raw.where(HAS_POLICE_KEY), police_time("obs_time")))
 
 
-def police_month(raw: DataFrame, month: str | None) -> DataFrame:
-    """The raw police rows whose time is written in ``month``, if given. Parquet skips row groups by this test."""
+def in_police_month(month: str | None) -> Column:
+    """Whether a raw police row's time is written in ``month``, if given. Parquet skips row groups by this test."""
     if month is None:
-        return raw
+        return F.lit(True)
     year, number = month[:4], month[4:]
-    return raw.where(f"obs_time LIKE '{year}/{number}/%' OR obs_time LIKE '{year}/{int(number)}/%'")
+    return F.expr(f"obs_time LIKE '{year}/{number}/%' OR obs_time LIKE '{year}/{int(number)}/%'")
 
 
 def highway_month(raw: DataFrame, month: str | None) -> DataFrame:
-    """``police_month`` for raw highway rows."""
+    """The raw highway rows whose time is written in ``month``, if given."""
     return raw if month is None else raw.where(F.col("time_code").startswith(month))
 
 

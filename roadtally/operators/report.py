@@ -54,6 +54,19 @@ def station_days(counts: DataFrame) -> DataFrame:
     )
 
 
+def police_hours_with_figures(rows: DataFrame) -> DataFrame:
+    """The hourly totals of police rows with their ``year_month``, and with what ``police_days`` needs."""
+    return with_month(police_hourly(rows, n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"), "ts_hour")
+
+
+def police_days(hours: DataFrame) -> DataFrame:
+    """``station_days`` from ``police_hours_with_figures``, without another pass over the counts."""
+    return hours.groupBy(*_MONTH_SOURCE, "station_uid", *named(obs_date="date(ts_hour)")).agg(
+        *named(n_records="sum(n_rows)", n_not_ok="sum(n_rows - n_obs)"),
+        *named(first_ts="min(first_ts)", last_ts="max(last_ts)"),
+    )
+
+
 def verify(days: DataFrame, hourly: DataFrame, stations: DataFrame) -> Verification:
     """Check each ``year_month`` on its own, from its ``station_days``, hourly totals and stations."""
     records = days.groupBy(_MONTH_SOURCE).agg(
@@ -89,16 +102,12 @@ def verify_rows(police_rows: DataFrame, highway_rows: DataFrame, positions: Data
     """``verify`` straight from the typed rows of both networks, with a single pass over the police rows."""
     highway_rows = with_month(highway_rows)
     police_hours, highway_hours, highway_days, highway_list = snapshot_together(
-        with_month(police_hourly(police_rows, n_rows="count(*)", first_ts="min(ts)", last_ts="max(ts)"), "ts_hour"),
+        police_hours_with_figures(police_rows),
         with_month(highway_hourly(highway_rows), "ts_hour"),
         station_days(highway_counts(highway_rows, *_MONTH)),
         highway_stations(highway_rows, _MONTH),
     )
-    police_days = police_hours.groupBy(*_MONTH_SOURCE, "station_uid", *named(obs_date="date(ts_hour)")).agg(
-        *named(n_records="sum(n_rows)", n_not_ok="sum(n_rows - n_obs)"),
-        *named(first_ts="min(first_ts)", last_ts="max(last_ts)"),
-    )
-    days = materialize(police_days.unionByName(highway_days))
+    days = materialize(police_days(police_hours).unionByName(highway_days))
     police_list = unlocated_police(days.where("source = 'police'").select("station_uid", *_MONTH).distinct())
     master = materialize(station_master(police_list, highway_list, positions, _MONTH))
     return verify(days, police_hours.select(highway_hours.columns).unionByName(highway_hours), master)

@@ -1,96 +1,143 @@
-"""Tying police stations to the directed links of a road network, as input for calibrating a simulation."""
+"""Police stations on the directed links of a road network, as input for calibrating a simulation.
 
-from __future__ import annotations
+A network has ``link_id``, ``junction_name`` (where the link leads) and ``path``, its points in driving order.
+Over the few metres that matter here the ground is flat, so distances are taken on a plane around each station.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
-from roadtally.functions.geo import EARTH_RADIUS_M, distance_m, is_on_map
+from roadtally.operators.areas import inside_outlines
+from roadtally.operators.faults import trusted_hours
 from roadtally.operators.ranking import first_per_key
-from roadtally.operators.spatial import join_within
+from roadtally.operators.spatial import SLACK_M, join_boxes
+from roadtally.operators.stations import located
 from roadtally.runtime import join_summary
 
-# The last character of a direction hint is where the traffic heads, here in degrees clockwise from north.
-HEADINGS = {"北": 0, "東": 90, "南": 180, "西": 270}
+METRES_PER_DEGREE = 111_195
+MATCH_RADIUS_M = 50
+
+# A direction hint says from where to where the traffic runs: its steps east and north.
+HEADINGS = {"東西": (-1, 0), "西東": (1, 0), "南北": (0, 1), "北南": (0, -1)}
+
+_IS_FINITE = "abs(point.lon) < double('inf') AND abs(point.lat) < double('inf')"
+_DEFECT = f"""CASE
+    WHEN path IS NULL OR size(path) < 2 THEN 'too_few_points'
+    WHEN forall(path, point -> {_IS_FINITE}) IS NOT TRUE THEN 'bad_coordinate'
+END"""
+
 
-# What a link at the edge of the search, one at right angles and one with a wholly other name each cost.
-DISTANCE_COST = 1.0
-HEADING_COST = 1.0
-NAME_COST = 0.5
+def usable_links(links: DataFrame) -> DataFrame:
+    """The links with at least two points, all of which have finite coordinates."""
+    return links.where(f"({_DEFECT}) IS NULL")
 
-_METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
-_ASCII = "".join(map(chr, range(0x21, 0x7F)))
-_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
+def unusable_links(links: DataFrame) -> DataFrame:
+    """The other links, with the ``reason``."""
+    return links.withColumn("reason", F.expr(_DEFECT)).where("reason IS NOT NULL")
 
-def heading_of(hint: str) -> Column:
-    """The heading that a direction hint stands for; null if it is not two compass points."""
-    headings = " ".join(f"WHEN '{point}' THEN {degrees}D" for point, degrees in HEADINGS.items())
-    return F.expr(f"if({hint} RLIKE '^[{''.join(HEADINGS)}]{{2}}$', CASE right({hint}, 1) {headings} END, NULL)")
 
+def _plain_name(name: str) -> str:
+    """SQL for a junction name with ASCII digits and without spaces; null if nothing is left."""
+    return f"nullif(translate({name}, '０１２３４５６７８９ 　', '0123456789'), '')"
 
-def _plain_name(name: Column) -> Column:
-    """A junction name without spacing, punctuation, case and full-width forms; null if nothing is left."""
-    letters = F.regexp_replace(F.lower(F.translate(name, _FULL_WIDTH, _ASCII)), r"[^\p{L}\p{N}]", "")
-    return F.nullif(letters, F.lit(""))
 
+def _segments(links: DataFrame, radius_m: float) -> DataFrame:
+    """Each straight segment of the usable links, with a box that holds every position within ``radius_m``."""
+    margin = f"{(radius_m + SLACK_M) / METRES_PER_DEGREE}D"
+    # Degrees of longitude are shortest at one end of the box, unless it reaches a pole.
+    at_ends = "least(abs(cos(radians(min_lat))), abs(cos(radians(max_lat))))"
+    sideways = f"if(pmod(min_lat + 90, 180) + max_lat - min_lat >= 180, double('inf'), {margin} / {at_ends})"
+    pairs = "transform(slice(path, 1, size(path) - 1), (point, i) -> struct(point AS tail, path[i + 1] AS head))"
+    overall = {f"link_{axis}": f"element_at(path, -1).{axis} - path[0].{axis}" for axis in ("lon", "lat")}
 
-def _pieces(links: DataFrame, max_length_m: float) -> DataFrame:
-    """Cut links into straight pieces of bounded length, each with its middle and its step in degrees."""
-    corners = "slice(path, 1, size(path) - 1)"
-    segments = (
-        links.where("size(path) >= 2")
-        .select(
-            "link_id",
-            _plain_name(F.col("junction_name")).alias("link_name"),
-            F.expr(f"inline(transform({corners}, (corner, i) -> struct(corner AS tail, path[i + 1] AS head)))"),
-        )
-        .withColumn("n", F.ceil(distance_m("tail.lon", "tail.lat", "head.lon", "head.lat") / max_length_m))
-        .where("n > 0")
-        .select("*", *named(step_lon="(head.lon - tail.lon) / n", step_lat="(head.lat - tail.lat) / n"))
+    def bounds(axis: str, reach: str) -> dict[str, str]:
+        ends = f"tail.{axis}, head.{axis}"
+        return {f"min_{axis}": f"least({ends}) - {reach}", f"max_{axis}": f"greatest({ends}) + {reach}"}
+
+    return (
+        usable_links(links)
+        .select("link_id", *named(junction=_plain_name("junction_name"), **overall), "path")
+        .selectExpr("link_id", "junction", *overall, f"inline({pairs})")
+        .select("*", *named(**bounds("lat", margin)))
+        .select("*", *named(**bounds("lon", sideways)))
     )
-    middle = named(other_lon="tail.lon + (piece - 0.5D) * step_lon", other_lat="tail.lat + (piece - 0.5D) * step_lat")
-    pieces = segments.withColumn("piece", F.expr("explode(sequence(1L, n))"))
-    return pieces.select("link_id", "link_name", "step_lon", "step_lat", *middle)
 
 
-def match_to_links(stations: DataFrame, links: DataFrame, radius_m: float = 60, max_turn: float = 60) -> DataFrame:
-    """The link that each station most likely counts, by distance, heading and junction name.
+def match_to_links(stations: DataFrame, links: DataFrame, radius_m: float = MATCH_RADIUS_M) -> DataFrame:
+    """Every station with its best link within ``radius_m``, or nulls. Stations may share a link.
 
-    ``links`` has ``link_id``, ``junction_name`` and ``path``, an array of ``struct(lon, lat)`` in driving
-    order. A link qualifies within ``radius_m`` and, if the station has a heading, ``max_turn`` degrees. Every
-    station is returned, with the ``status`` ``matched``, ``no_link`` or ``unlocated``.
+    A link that leads to the junction in the station's name (``name_match``) is best. Then comes one that runs,
+    from end to end, within 45 degrees of the station's direction hint (``heading_match``), then the nearest to
+    the centimetre, then the smallest id.
     """
-    stem = F.expr("if(heading IS NULL, name, left(name, length(name) - 2))")
-    described = stations.withColumn("heading", heading_of("direction_hint")).withColumn("stem", _plain_name(stem))
+    headings = " ".join(
+        f"WHEN '{hint}' THEN struct({east} AS east, {north} AS north)" for hint, (east, north) in HEADINGS.items()
+    )
+    traits = named(stem=_plain_name("left(name, length(name) - 2)"), heading=f"CASE direction_hint {headings} END")
     # Stations that look the same from here get the same link, so each such group is matched once.
-    described = described.withColumn("look", F.struct("lon", "lat", "heading", "stem"))
-    looks = described.where(is_on_map()).select("look").distinct().select("look", "look.*")
-
-    # Over some tens of metres the ground is flat: work in metres east and north of the piece's middle.
-    east, north = f"{_METRES_PER_DEGREE}D * cos(radians(lat))", f"{_METRES_PER_DEGREE}D"
-    along = "least(greatest(try_divide(px * dx + py * dy, dx * dx + dy * dy), -0.5D), 0.5D)"
-    cost = (
-        f"{DISTANCE_COST}D * dist_m / {radius_m} + {HEADING_COST}D * coalesce(heading_diff, 0) / 90"
-        f" + {NAME_COST}D * (1 - coalesce(name_similarity, 0))"
+    described = stations.select("station_uid", F.struct("lon", "lat", *traits).alias("look"))
+    looks = located(described.select("look").distinct().select("look", "look.*"))
+
+    east, north = f"{METRES_PER_DEGREE} * cos(radians(lat))", METRES_PER_DEGREE
+    in_metres = named(
+        x=f"(tail.lon - lon) * {east}",
+        y=f"(tail.lat - lat) * {north}",
+        dx=f"(head.lon - tail.lon) * {east}",
+        dy=f"(head.lat - tail.lat) * {north}",
+        onward=f"link_lon * {east} * heading.east + link_lat * {north} * heading.north",
+        aside=f"link_lon * {east} * heading.north + link_lat * {north} * heading.east",
     )
+    along = "least(greatest(try_divide(-(x * dx + y * dy), dx * dx + dy * dy), 0D), 1D)"
     measures = {
-        "dist_m": f"hypot(px - {along} * dx, py - {along} * dy)",
-        "heading_diff": "abs(pmod(degrees(atan2(dx, dy)) - heading + 180, 360) - 180)",
-        "name_similarity": "1 - levenshtein(stem, link_name) / greatest(length(stem), length(link_name))",
+        "dist_m": f"hypot(x + {along} * dx, y + {along} * dy)",
+        "name_match": "(stem = junction) IS TRUE",
+        "heading_match": "(onward > 0 AND onward >= abs(aside)) IS TRUE",
     }
     candidates = (
-        join_within(looks, _pieces(links, 2 * radius_m), 2.01 * radius_m)
-        .select("*", *named(px=f"(lon - other_lon) * {east}", py=f"(lat - other_lat) * {north}"))
-        .select("*", *named(dx=f"step_lon * {east}", dy=f"step_lat * {north}"))
+        join_boxes(looks, _segments(links, radius_m))
+        .select("*", *in_metres)
         .select("look", "link_id", *named(**measures))
-        .where(f"dist_m <= {radius_m} AND coalesce(heading_diff, 0) <= {max_turn}")
-        .withColumn("cost", F.expr(cost))
+        .where(F.col("dist_m") <= radius_m)
     )
-    status = F.when(F.col("cost").isNotNull(), "matched").when(is_on_map(), "no_link").otherwise("unlocated")
-    return join_summary(described, first_per_key(candidates, ["look"], ["cost", "link_id"]), "look", "left").select(
-        "station_uid", "name", "direction_hint", status.alias("status"), "link_id", *measures
+    preference = [F.desc("name_match"), F.desc("heading_match"), F.round("dist_m", 2), "link_id", "dist_m"]
+    best = first_per_key(candidates, ["look"], preference)
+    return join_summary(described, best, "look", "left").select("station_uid", "link_id", *measures)
+
+
+def link_volumes(matches: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Each link's ``volume`` per hour, from the first working station on it that heads its way and is complete.
+
+    Stations on one link see the same vehicles, so they are never added.
+    """
+    counting = matches.where("heading_match").join(trusted_hours(hourly), "station_uid")
+    return counting.groupBy("link_id", "ts_hour").agg(*named(volume="min_by(volume_1h, station_uid)"))
+
+
+def cordon_links(links: DataFrame, areas: DataFrame) -> DataFrame:
+    """The links that have just one end inside an area's outline, and so the ``direction`` in or out."""
+    ends = usable_links(links).selectExpr(
+        "link_id", "stack(2, -1, path[0], 1, element_at(path, -1)) AS (inward, point)"
+    )
+    return (
+        inside_outlines(ends.select("link_id", "inward", "point.*"), areas)
+        .groupBy("area_id", "link_id")
+        .agg(F.sum("inward").alias("inward"))
+        .where("inward != 0")
+        .select("area_id", "link_id", *named(direction="if(inward > 0, 'in', 'out')"))
+    )
+
+
+def cordon_counts(cordons: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Per area, direction and hour: the ``cordon_links``, those with ``link_volumes``, and their unscaled sum."""
+    cordon = ["area_id", "direction"]
+    sizes = cordons.groupBy(cordon).agg(*named(n_links="count(*)"))
+    return (
+        join_summary(cordons, sizes, cordon)
+        .join(volumes, "link_id")
+        .groupBy(*cordon, "ts_hour", "n_links")
+        .agg(*named(n_measured="count(*)", total_volume="sum(volume)"))
     )

@@ -17,6 +17,9 @@ from roadtally.operators.ranking import first_per_key, rank_within
 from roadtally.runtime import materialize
 from roadtally.schemas import HIGHWAY_STATIONS, LINK_COLUMNS, MASTER, POLICE_STATIONS
 
+# The cells of a raw police row that say which station it is and describe it.
+DESCRIBING_CELLS = ("joho_gen_code", "station_no", "station_name", *LINK_COLUMNS)
+
 # The columns that make up a description, in the order in which they break ties.
 POLICE_DESCRIPTION = ("region_key", "name", *LINK_COLUMNS)
 HIGHWAY_DESCRIPTION = ("observer_type", "pref_code", "road_class", "lon", "lat")
@@ -47,10 +50,10 @@ def unlocated_police(stations: DataFrame) -> DataFrame:
     )
 
 
-def police_stations(rows: DataFrame, regions: DataFrame | None, by: Sequence[str] = ()) -> DataFrame:
-    """The best description of each police station. Without ``regions``, ``pref_code`` is null."""
+def best_variants(variants: DataFrame, regions: DataFrame | None, by: Sequence[str] = ()) -> DataFrame:
+    """The best of each station's ``police_variants``. Without ``regions``, ``pref_code`` is null."""
     scope = [name for name in by if name not in POLICE_DESCRIPTION]
-    best = first_per_key(police_variants(rows, scope), [*by, "station_uid"], police_preference())
+    best = first_per_key(variants, [*by, "station_uid"], police_preference())
     if regions is None:
         best = best.withColumn("pref_code", F.lit(None).cast("string"))
     else:
@@ -58,6 +61,11 @@ def police_stations(rows: DataFrame, regions: DataFrame | None, by: Sequence[str
     return unlocated_police(best).withColumn("direction_hint", direction_hint("name")).select(*POLICE_STATIONS, *scope)
 
 
+def police_stations(rows: DataFrame, regions: DataFrame | None, by: Sequence[str] = ()) -> DataFrame:
+    """The best description of each police station."""
+    return best_variants(police_variants(rows, [name for name in by if name not in POLICE_DESCRIPTION]), regions, by)
+
+
 def variant_history(rows: DataFrame) -> DataFrame:
     """All descriptions of each police station, ranked as the master prefers them."""
     variants = materialize(police_variants(rows))
@@ -65,6 +73,11 @@ def variant_history(rows: DataFrame) -> DataFrame:
     return ranked.select("station_uid", "variant_rank", *POLICE_DESCRIPTION, "n_records", "first_ts", "last_ts")
 
 
+def highway_preference() -> list[Column]:
+    """Best description first: most rows, then smallest values."""
+    return [F.desc("n_records"), *(F.asc_nulls_last(name) for name in HIGHWAY_DESCRIPTION)]
+
+
 def highway_stations(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The most frequent description of each highway station, over both device kinds."""
     variants = rows.groupBy(
@@ -79,8 +92,7 @@ def highway_stations(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         finite_number("lon").alias("lon"),
         finite_number("lat").alias("lat"),
     ).agg(*named(n_records="count(*)", source="'mlit'", location_source=f"'{FROM_API}'"))
-    preference = [F.desc("n_records"), *(F.asc_nulls_last(name) for name in HIGHWAY_DESCRIPTION)]
-    return first_per_key(variants, [*by, "station_uid"], preference).select(*HIGHWAY_STATIONS, *by)
+    return first_per_key(variants, [*by, "station_uid"], highway_preference()).select(*HIGHWAY_STATIONS, *by)
 
 
 def station_master(

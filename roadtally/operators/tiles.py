@@ -1,55 +1,56 @@
-"""Cutting the station layer into web map tiles."""
+"""Placing stations in web map tiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
 from roadtally.functions.geo import is_on_map
 from roadtally.functions.stations import is_open
 from roadtally.operators.viewer import LAYER_PROPERTIES
-from roadtally.runtime import join_summary
 
 # Positions within a tile run from 0 to this.
 TILE_EXTENT = 4096
-MAX_ZOOM = 14
+ZOOMS = range(15)
+LICENCES = ("open", "restricted")
 
-TILE = ("licence", "zoom", "x", "y")
 
+def tile_id() -> Column:
+    """The number of the tile ``zoom``, ``x``, ``y``: all lower zoom levels first, then along the Hilbert curve."""
+    right, down = "getbit(at.x, level)", "getbit(at.y, level)"
 
-def station_tiles(stations: DataFrame, max_zoom: int = MAX_ZOOM, grid: int = 64) -> DataFrame:
-    """One row per ``licence`` and Web Mercator tile that has stations, with its ``features``.
+    def turned(axis: str, other: str) -> str:
+        return f"CASE WHEN {down} = 1 THEN at.{axis} WHEN {right} = 1 THEN ~at.{other} ELSE at.{other} END"
 
-    A tile lists its stations one by one as long as they number at most ``grid`` squared. In a fuller tile
-    those in one cell of a ``grid`` by ``grid`` raster become one feature with their ``n_stations``. Tiles so
-    have a bounded size, and on every zoom level every station is counted exactly once.
-    """
+    quadrant = f"shiftleft(bigint(3 * {right} ^ {down}), 2 * level)"
+    return F.expr(
+        f"""aggregate(
+            slice(sequence(zoom, 0), 2, zoom),
+            struct((shiftleft(1L, 2 * zoom) - 1) DIV 3 AS id, x, y),
+            (at, level) -> struct(at.id + {quadrant} AS id, {turned("x", "y")} AS x, {turned("y", "x")} AS y),
+            at -> at.id)"""
+    )
+
+
+def tile_points(stations: DataFrame, zooms: range = ZOOMS) -> DataFrame:
+    """Every station on the map once per zoom level: its ``licence``, Web Mercator tile, and ``px``, ``py`` in it."""
 
     def pixel(share: str) -> str:
         size = f"shiftleft({TILE_EXTENT}L, zoom)"
         return f"least(floor(({share}) * {size}), {size} - 1)"
 
-    placed = (
+    return (
         stations.where(is_on_map())
-        .select("*", F.when(is_open(), "open").otherwise("restricted").alias("licence"))
-        .withColumn("zoom", F.expr(f"explode(sequence(0, {max_zoom}))"))
+        .select("*", F.when(is_open(), LICENCES[0]).otherwise(LICENCES[1]).alias("licence"))
+        .withColumn("zoom", F.explode(F.lit(list(zooms))))
         .select("*", *named(across=pixel("lon / 360 + 0.5D"), down=pixel("0.5D - asinh(tan(radians(lat))) / 2 / pi()")))
         .select(
             "licence",
             "zoom",
             *named(x=f"int(across DIV {TILE_EXTENT})", y=f"int(down DIV {TILE_EXTENT})"),
-            F.struct(*LAYER_PROPERTIES, *named(px=f"across % {TILE_EXTENT}", py=f"down % {TILE_EXTENT}")).alias("at"),
+            *named(px=f"across % {TILE_EXTENT}", py=f"down % {TILE_EXTENT}"),
+            *LAYER_PROPERTIES,
         )
-    )
-    crowded = placed.groupBy(*TILE).agg((F.count("*") > grid * grid).alias("crowded")).where("crowded")
-    cell = f"string(at.px * {grid} DIV {TILE_EXTENT} * {grid} + at.py * {grid} DIV {TILE_EXTENT})"
-    features = (
-        join_summary(placed, crowded, list(TILE), "left")
-        .groupBy(*TILE, F.expr(f"if(crowded, {cell}, at.station_uid)"))
-        .agg(*named(at="min(at)", n_stations="count(*)"))
-    )
-    return features.groupBy(*TILE).agg(
-        *named(n_stations="sum(n_stations)", n_features="count(*)"),
-        F.sort_array(F.collect_list(F.struct("at.*", "n_stations"))).alias("features"),
+        .withColumn("tile_id", tile_id())
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.columns import named
+from roadtally.functions.columns import named, once
 from roadtally.functions.numbers import vehicle_count
 from roadtally.functions.times import highway_time, police_time
 from roadtally.operators.counts import HAS_HIGHWAY_KEY, HAS_POLICE_KEY
@@ -45,11 +45,15 @@ def unusable_rows(raw: DataFrame, rules: FeedRules) -> DataFrame:
     return raw.withColumn("verdict", verdict).where("verdict IS NOT NULL")
 
 
-def unusable_lines(lines: DataFrame, rules: FeedRules) -> DataFrame:
-    """``unusable_rows`` for lines of a file, which are also refused when ``fits_header`` is false."""
-    defect = _placement_defect(rules, rules.read_time(rules.time_column))
-    verdict = F.when(F.col("fits_header"), defect).otherwise("bad_width")
-    return lines.withColumn("verdict", verdict).where("verdict IS NOT NULL")
+def with_verdict(raw: DataFrame, rules: FeedRules) -> DataFrame:
+    """Add to raw rows their ``ts``, and a ``verdict`` where they are unusable.
+
+    Lines of a file are also unusable when their ``fits_header`` is false.
+    """
+    verdict = _placement_defect(rules, F.col("ts"))
+    if "fits_header" in raw.columns:
+        verdict = F.when(F.col("fits_header"), verdict).otherwise("bad_width")
+    return raw.withColumn("ts", once(rules.read_time(rules.time_column))).withColumn("verdict", verdict)
 
 
 def count_verdicts(raw: DataFrame, rules: FeedRules) -> DataFrame:

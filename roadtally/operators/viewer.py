@@ -62,11 +62,12 @@ def five_minute_values(police_rows: DataFrame) -> DataFrame:
 
 
 def frame_parts(values: DataFrame) -> DataFrame:
-    """Pack the values of each time into one ``part`` per core, so that no task holds a whole frame."""
-    n_parts = values.sparkSession.sparkContext.defaultParallelism
-    return values.groupBy("ts", *named(part=f"pmod(xxhash64(station_uid), {n_parts})")).agg(
-        *named(entries="sort_array(collect_list(struct(station_uid, volume)))")
-    )
+    """Pack the values of each time into one ``part`` per partition that they lie in.
+
+    A part is so never larger than a partition, however many stations there are, and is packed before it moves.
+    """
+    located_in = values.withColumn("part", F.spark_partition_id())
+    return located_in.groupBy("ts", "part").agg(*named(entries="sort_array(collect_list(struct(station_uid, volume)))"))
 
 
 def frames(parts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from roadtally.feeds import Feeds
 from roadtally.functions.times import normalise_month
 from roadtally.jobs import fetch, load
 from roadtally.lake import Lake
-from roadtally.runtime import cached, materialize
+from roadtally.runtime import materialize, scratch_scope, snapshot
 from roadtally.settings import Settings
 from roadtally.sources import archives, catalog, responses
 
@@ -53,19 +53,20 @@ def plan_api_requests(spark: SparkSession, data_dir: str, months: Sequence[str]
 
 def validate_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check each downloaded police archive before loading, and list the refused ones for fetching again."""
-    downloads = Feeds(spark, data_dir).table("police_archives")
-    with cached(archives.unpack(downloads)) as blocks:
-        checked = materialize(archives.check_archives(downloads, blocks))
-        load.refuse_archives(Lake(spark, out_dir), archives.statuses(blocks))
+    downloads, lake = Feeds(spark, data_dir).table("police_archives"), Lake(spark, out_dir)
+    with scratch_scope(spark):
+        lines = snapshot(archives.typed_lines(archives.unpack(downloads)))
+        checked = materialize(archives.check_archives(lines))
+        load.refuse_archives(lake, archives.statuses(lines))
     return checked
 
 
 def parse_police_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """File the downloaded police archives and parse them; return each count with its archive and line."""
     feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
-    if load.land_archives(lake, feeds.table("police_archives")):
-        load.load_archives(lake, feeds.optional("region_config"))
-    counts = lake.police.read(lake.police.counts).where("archive_id IS NOT NULL")
+    load.land_archives(lake, feeds.table("police_archives"))
+    load.load_archives(lake, feeds.optional("region_config"))
+    counts = lake.archives.counts.read()
     return counts.select("archive_id", "line_no", "station_uid", "ts", "volume", "quality")
 
 
@@ -82,8 +83,7 @@ def ingest_mlit_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     lake = Lake(spark, out_dir)
     load.land_responses(lake, Feeds(spark, data_dir).table("api_payloads"))
     load.load_responses(lake)
-    counts = lake.highway.read(lake.highway.counts).where("response_id IS NOT NULL")
-    return counts.select(
+    return lake.responses.counts.read().select(
         "response_id", "line_no", "direction", "vehicle_class", "station_uid", "ts", "volume", "quality", "source"
     )
 

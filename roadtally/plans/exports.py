@@ -12,21 +12,30 @@ from roadtally.jobs import export
 from roadtally.jobs.publish import store_master
 from roadtally.lake import ALL_MONTHS, Lake, for_all_months
 from roadtally.operators import stations
+from roadtally.runtime import materialize
 from roadtally.schemas import MASTER, POSITION
 from roadtally.settings import Settings
 from roadtally.sinks.geoparquet import read_geoparquet
 
 
 def stored_master(lake: Lake, data_dir: str) -> DataFrame:
-    """Store the master of the whole input and read it back, as every export reads it."""
-    store_master(lake, for_all_months(Feeds(lake.spark, data_dir).master))
+    """The stored master of the whole input, with any deliveries applied to it. It is built only if absent."""
+    if (ALL_MONTHS,) not in lake.master.partitions():
+        store_master(lake, for_all_months(Feeds(lake.spark, data_dir).master))
     return lake.read_master(ALL_MONTHS)
 
 
 def export_open_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the stations whose coordinates may be redistributed, as Parquet and GeoJSON."""
-    lake = Lake(spark, out_dir)
-    export.export_open_stations(lake, stored_master(lake, data_dir))
+    """Publish the stations whose coordinates may be redistributed, as Parquet and GeoJSON.
+
+    Only highway stations can be open, so while no master is stored, the police feed is not read for one.
+    """
+    feeds, lake = Feeds(spark, data_dir, ignoring=["police_raw", "coord_rows"]), Lake(spark, out_dir)
+    if (ALL_MONTHS,) in lake.master.partitions() or not feeds.highway_feeds:
+        master = stored_master(lake, data_dir)
+    else:
+        master = materialize(for_all_months(feeds.master))
+    export.export_open_stations(lake, master, [ALL_MONTHS])
     columns = ("station_uid", "source", "pref_code", "road_class", "observer_type", "lon", "lat", "location_source")
     return lake.open_stations.read_month(ALL_MONTHS).select(*columns, is_located().alias("in_geojson"))
 
@@ -35,7 +44,7 @@ def export_restricted_geojson(spark: SparkSession, data_dir: str, out_dir: str |
     """Export all located stations, purchased coordinates included, as GeoJSON for internal use."""
     lake = Lake(spark, out_dir)
     master = stored_master(lake, data_dir)
-    export.export_restricted_geojson(lake, master)
+    export.export_restricted_geojson(lake, master, [ALL_MONTHS])
     feature = point_feature(export.GIS_PROPERTIES).alias("feature")
     return stations.located(master).select("station_uid", "lon", "lat", (~is_open()).alias("restricted"), feature)
 
@@ -54,8 +63,7 @@ def export_vector_tiles(
 ) -> DataFrame:
     """Export the stations as one vector tile archive per licence, for nationwide maps; list the tiles."""
     lake = Lake(spark, out_dir)
-    tiles = export.export_vector_tiles(lake, stored_master(lake, data_dir), ALL_MONTHS, settings.attribution)
-    return tiles.withColumn("n_bytes", F.length("data")).drop("data")
+    return export.export_vector_tiles(lake, stored_master(lake, data_dir), ALL_MONTHS, settings.attribution)
 
 
 def licence_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.feeds import Feeds
-from roadtally.jobs import load, monthly, publish
+from roadtally.functions.times import normalise_month
+from roadtally.jobs import collate, load, monthly, publish
 from roadtally.lake import Lake, for_all_months
 from roadtally.operators import slots
-from roadtally.operators.counts import highway_rows, summarise_counts, with_month
+from roadtally.operators.coordinates import latest_positions, locate
+from roadtally.operators.counts import highway_rows, summarise_counts, union_present, with_month
 from roadtally.runtime import run_together
 from roadtally.schemas import COUNTS, FIVE_MINUTE, HIGHWAY_STATIONS, HOURLY, MASTER, POLICE_STATIONS
 from roadtally.settings import Settings
@@ -40,6 +42,34 @@ def monthly_run(
     return monthly.published_summary(lake, run.month)
 
 
+def publish_from_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    regions: Sequence[str] | None = None,
+    month: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Publish downloaded archives, responses and coordinate files; return the hourly table as it then stands.
+
+    Without ``regions``, the first region goes ahead as a pilot, so that a fault shows before the bulk of the work,
+    and all others are then added to it. Neither the order of regions nor repeating them changes a row.
+    """
+    feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
+    batches = [regions]
+    if regions is None:
+        tables = filter(None, map(feeds.optional, ("police_archives", "api_payloads")))
+        named_regions = union_present((table.select("region_key") for table in tables), f"downloads in {data_dir}")
+        keys = sorted(key for (key,) in named_regions.distinct().collect())
+        batches = [keys[:1], keys[1:]]
+    for batch in filter(None, batches):
+        monthly.publish_downloads(feeds, lake, load.Selection(month and normalise_month(month), batch), settings)
+    hourly = lake.hourly.read().join(lake.master.read().drop("source"), ["station_uid", "year_month"], "left")
+    return hourly.select(
+        "station_uid", "ts_hour", "year_month", "volume_1h", "n_obs", "quality", "source", "location_source"
+    )
+
+
 def parse_police_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the raw police rows as long counts per region and month, setting aside the unusable ones."""
     feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
@@ -74,8 +104,10 @@ def ingest_mlit_stations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def build_station_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one master of both networks' stations, with the purchased police coordinates filled in."""
-    feeds = Feeds(spark, data_dir)
-    return publish.publish_master(Lake(spark, out_dir), for_all_months(feeds.master), feeds.coordinates).select(*MASTER)
+    feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
+    coordinates = collate.coordinates(lake, feeds.coordinates)
+    master = feeds.master if coordinates is feeds.coordinates else locate(feeds.master, latest_positions(coordinates))
+    return publish.publish_master(lake, for_all_months(master), coordinates).select(*MASTER)
 
 
 def unify_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.feeds import Feeds
-from roadtally.jobs import load, maintain, publish
-from roadtally.lake import ALL_MONTHS, Lake, for_all_months
+from roadtally.jobs import load, maintain
+from roadtally.lake import ALL_MONTHS, Lake
 from roadtally.operators.counts import highway_counts
+from roadtally.plans.exports import stored_master
 from roadtally.runtime import run_together
 from roadtally.sources import responses
 
@@ -15,8 +16,8 @@ from roadtally.sources import responses
 def upsert_police_slots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the police publications, one after another, into one current value per station and time."""
     feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
-    maintain.merge_publications(lake, feeds.police_rows, feeds.table("police_raw"))
-    return maintain.slot_table(lake).read().drop("year_month")
+    maintain.merge_publications(lake, feeds.police_rows)
+    return maintain.slot_table(lake).read().drop("ymd")
 
 
 def upsert_mlit_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,13 +29,16 @@ def upsert_mlit_archive(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def apply_coordinate_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update the stored station master, built first if absent, with a new delivery of coordinate files."""
-    feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
+    """Update the stored station master, built first if absent, with a new delivery of coordinate files.
+
+    The files are also landed, so that every master built from now on has their positions.
+    """
+    files, lake = Feeds(spark, data_dir).table("coord_files"), Lake(spark, out_dir)
 
-    def ensure_master() -> None:
-        if (ALL_MONTHS,) not in lake.master.partitions():
-            publish.store_master(lake, for_all_months(feeds.master))
+    def take_delivery() -> DataFrame:
+        load.land_coordinates(lake, files)
+        return load.load_coordinates(lake, files)
 
-    _, delivery = run_together(spark, ensure_master, lambda: load.load_coordinates(lake, feeds.table("coord_files")))
+    _, delivery = run_together(spark, lambda: stored_master(lake, data_dir), take_delivery)
     updated = maintain.apply_delivery(lake, delivery, ALL_MONTHS)
     return updated.select("station_uid", "source", "lon", "lat", "location_source", "action")

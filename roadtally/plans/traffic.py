@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.feeds import Feeds
 from roadtally.functions.columns import named
 from roadtally.lake import Lake
-from roadtally.operators import areas, highway, networks, slots
+from roadtally.operators import areas, highway, networks, road_network, slots
 from roadtally.operators.counts import with_month
-from roadtally.runtime import materialize, snapshot_together
+from roadtally.operators.stations import station_master
+from roadtally.runtime import materialize, run_together, scratch_scope, snapshot_together
 from roadtally.sinks.tables import replace_partitions
+from roadtally.sources.tables import check_schema
 
 
 def weekday_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +71,47 @@ def calibration_extract(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read().drop("year_month")
 
 
+def _road_links(feeds: Feeds, links: str | None) -> DataFrame:
+    table = feeds.table("road_links") if links is None else feeds.spark.read.parquet(links)
+    check_schema("road_links", dict(table.dtypes))
+    return table
+
+
+def _link_matches(feeds: Feeds, links: DataFrame) -> DataFrame:
+    return road_network.match_to_links(station_master(feeds.police_stations, None, feeds.purchased_positions), links)
+
+
+def match_stations_to_road_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, links: str | None = None
+) -> DataFrame:
+    """Tie each police station to a link of your road network, by position, junction name and heading.
+
+    ``links`` is the path of that network's Parquet table, by default ``road_links`` in ``data_dir``.
+    """
+    feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
+    network = _road_links(feeds, links)
+    matches, _ = run_together(
+        spark,
+        lambda: lake.store_whole("restricted/link_matches", _link_matches(feeds, network)),
+        partial(lake.store_whole, "quarantine/road_links", road_network.unusable_links(network)),
+    )
+    return matches
+
+
+def cordon_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, links: str | None = None
+) -> DataFrame:
+    """Total the measured hourly traffic that enters and leaves each study area on your road network."""
+    feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
+    network = _road_links(feeds, links)
+    with scratch_scope(spark):
+        cordons, volumes = snapshot_together(
+            road_network.cordon_links(network, feeds.table("study_areas")),
+            road_network.link_volumes(_link_matches(feeds, network), feeds.police_hourly),
+        )
+        return lake.store_whole("restricted/cordon_counts", road_network.cordon_counts(cordons, volumes))
+
+
 def area_station_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each network's stations inside the outline of every study area, and per square kilometre."""
     feeds = Feeds(spark, data_dir)

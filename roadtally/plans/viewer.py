@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtally.feeds import Feeds
 from roadtally.functions.times import day_code, step_label
 from roadtally.jobs import export
-from roadtally.lake import Lake
+from roadtally.lake import ALL_MONTHS, Lake
 from roadtally.operators import viewer
 from roadtally.operators.counts import with_month
 from roadtally.operators.ranking import number_rows
@@ -23,7 +23,7 @@ def export_viewer_stations(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write the slim station layer that the viewer loads at start; return its features with their numbers."""
     lake = Lake(spark, out_dir)
     master = stored_master(lake, data_dir)
-    export.export_station_layer(lake, master)
+    export.export_station_layer(lake, master, [ALL_MONTHS])
     layer = viewer.station_layer(located(master)).select("station_uid", "lon", "lat", "n_properties", "feature")
     return number_rows(layer, ["station_uid"], "feature_no").select("station_uid", "feature_no", *layer.columns[1:])
 

@@ -68,6 +68,7 @@ INPUTS: dict[str, Schema] = {
         **dict.fromkeys(("min_lon", "min_lat", "max_lon", "max_lat", "area_km2"), "double"),
         "ring": "array<struct<lon:double,lat:double>>",
     },
+    "road_links": {"link_id": "bigint", "junction_name": "string", "path": "array<struct<lon:double,lat:double>>"},
     "region_config": {
         **text("region_key", "roman", "pref_code"),
         "joho_gen_codes": "array<string>",
@@ -99,6 +100,15 @@ FIVE_MINUTE: Schema = {
     **text("quality", "source"),
 }
 
+STATION_DAYS: Schema = {
+    **text("source", "station_uid"),
+    "obs_date": "date",
+    "n_records": "bigint",
+    "n_not_ok": "bigint",
+    "first_ts": "timestamp_ntz",
+    "last_ts": "timestamp_ntz",
+}
+
 POLICE_STATIONS: Schema = {
     **text("station_uid", "joho_gen_code", "station_no", "region_key", "name", "pref_code", "direction_hint"),
     **text(*LINK_COLUMNS),

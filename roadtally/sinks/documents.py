@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import TaskContext
@@ -21,13 +22,28 @@ from pyspark.sql import functions as F
 from roadtally import storage
 from roadtally.runtime import shared_folder
 
-_SEGMENT = "path string, member string, task int, place int, spool string, start bigint, length bigint"
+_SEGMENT = """
+    path string, member string, task int, place int, spool string, start bigint, length bigint,
+    plain_size bigint, checksum bigint, shift bigint
+"""
 _CLOSERS = {"[": "]", "{": "}"}
 
 # The fixed start of a gzip file without name or time, and the empty last block of a deflate stream.
 _GZIP_HEADER = b"\x1f\x8b\x08\x00\x00\x00\x00\x00\x00\xff"
 _DEFLATE_END = b"\x03\x00"
 
+# CRC-32 values are polynomials with the constant term in the top bit: its modulus, and the polynomials 1 and x^8.
+_CRC_MODULUS, _CRC_ONE, _CRC_BYTE = 0xEDB88320, 1 << 31, 1 << 23
+
+
+class _Chunk(NamedTuple):
+    """Bytes of a file. Deflated ones carry what the gzip trailer needs, so that nobody inflates them again."""
+
+    data: bytes
+    plain_size: int = 0
+    checksum: int = 0
+    shift: int = _CRC_ONE
+
 
 def json_value(value: Column | str) -> Column:
     """Any value as JSON text, nulls included."""
@@ -39,12 +55,30 @@ def json_entry(key: Column | str, value: Column | str) -> Column:
     return F.concat(json_value(key), F.lit(":"), json_value(value))
 
 
-def _encode(path: str, text: str) -> bytes:
+def _crc_product(left: int, right: int) -> int:
+    product = 0
+    for bit in reversed(range(32)):
+        product ^= right * (left >> bit & 1)
+        right = right >> 1 ^ _CRC_MODULUS * (right & 1)
+    return product
+
+
+def _crc_shift(n_bytes: int) -> int:
+    """The factor by which a checksum changes when ``n_bytes`` follow; their own checksum is then added."""
+    shift = _CRC_ONE
+    for digit in f"{n_bytes:b}":
+        shift = _crc_product(_crc_product(shift, shift), _CRC_BYTE if digit == "1" else _CRC_ONE)
+    return shift
+
+
+def _encode(path: str, text: str) -> _Chunk:
     """``text`` as bytes that may be joined with others of the same file in any order."""
-    if not text or not path.endswith(".gz"):
-        return text.encode()
+    plain = text.encode()
+    if not plain or not path.endswith(".gz"):
+        return _Chunk(plain)
     deflate = zlib.compressobj(wbits=-zlib.MAX_WBITS)
-    return deflate.compress(text.encode()) + deflate.flush(zlib.Z_SYNC_FLUSH)
+    data = deflate.compress(plain) + deflate.flush(zlib.Z_SYNC_FLUSH)
+    return _Chunk(data, len(plain), zlib.crc32(plain), _crc_shift(len(plain)))
 
 
 def _render(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,14 +88,14 @@ def _render(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     with storage.create_file(spool) as stream:
         for batch in batches:
             for (path, member), items in batch.groupby(["path", "member"], sort=False)["item"]:
-                data = _encode(path, ",".join(filter(None, items.tolist())))
-                segments.append((path, member, task, len(segments), spool, stream.tell(), len(data)))
+                data, *summary = _encode(path, ",".join(filter(None, items.tolist())))
+                segments.append((path, member, task, len(segments), spool, stream.tell(), len(data), *summary))
                 stream.write(data)
     if segments:
         yield pd.DataFrame(segments)
 
 
-def _chunks(path: str, segments: pd.DataFrame) -> Iterator[bytes]:
+def _chunks(path: str, segments: pd.DataFrame) -> Iterator[_Chunk]:
     in_order = segments.sort_values(["task", "place"]).itertuples()
     punctuation = "{"
     for member, parts in groupby(in_order, lambda segment: segment.member):
@@ -69,20 +103,19 @@ def _chunks(path: str, segments: pd.DataFrame) -> Iterator[bytes]:
         for index, part in enumerate(part for part in parts if part.length):
             yield _encode(path, "," if index else punctuation)
             with storage.open_file(part.spool) as spool:
-                yield spool.read_at(part.length, part.start)
+                yield _Chunk(spool.read_at(part.length, part.start), part.plain_size, part.checksum, part.shift)
             punctuation = ""
         punctuation += _CLOSERS.get(member[-1], "") + ","
     yield _encode(path, punctuation[:-1] + "}")
 
 
-def _as_gzip(chunks: Iterator[bytes]) -> Iterator[bytes]:
+def _as_gzip(chunks: Iterator[_Chunk]) -> Iterator[bytes]:
     """Frame deflated chunks as one gzip member; browsers refuse files with several."""
     checksum = size = 0
     yield _GZIP_HEADER
     for chunk in chunks:
-        plain = zlib.decompressobj(wbits=-zlib.MAX_WBITS).decompress(chunk)
-        checksum, size = zlib.crc32(plain, checksum), size + len(plain)
-        yield chunk
+        checksum, size = _crc_product(checksum, chunk.shift) ^ chunk.checksum, size + chunk.plain_size
+        yield chunk.data
     yield _DEFLATE_END + struct.pack("<II", checksum, size % 2**32)
 
 
@@ -90,8 +123,8 @@ def _assemble(segments: pd.DataFrame) -> pd.DataFrame:
     path = segments["path"].iat[0]
     chunks = _chunks(path, segments)
     with storage.create_file(path) as stream:
-        for chunk in _as_gzip(chunks) if path.endswith(".gz") else chunks:
-            stream.write(chunk)
+        for data in _as_gzip(chunks) if path.endswith(".gz") else (chunk.data for chunk in chunks):
+            stream.write(data)
     return pd.DataFrame({"path": [path]})
 
 
@@ -112,7 +145,13 @@ def write_json_objects(
         return sorted(row.path for row in by_file.applyInPandas(_assemble, "path string").collect())
 
 
-def write_feature_collections(stations: DataFrame, path: Column, feature: Column) -> list[str]:
-    """Write the non-null ``feature`` texts of each ``year_month`` as a GeoJSON file, in station order."""
+def write_feature_collections(stations: DataFrame, months: Sequence[str], path: Column, feature: Column) -> list[str]:
+    """Write each station's ``feature`` text into the GeoJSON file of its ``year_month``, in station order.
+
+    Each of ``months`` gets a file even if it has no station.
+    """
     member = F.lit('"type":"FeatureCollection","features":[')
-    return write_json_objects(stations, ["year_month", "station_uid"], path, member, feature)
+    every_month = stations.sparkSession.range(1).select(F.explode(F.lit(list(months))).alias("year_month"))
+    features = stations.select("year_month", "station_uid", feature.alias("feature"))
+    rows = features.unionByName(every_month, allowMissingColumns=True)
+    return write_json_objects(rows, ["year_month", "station_uid"], path, member, F.col("feature"))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from roadtally import storage
 from roadtally.errors import MissingInput
@@ -23,6 +24,8 @@ GEO_METADATA = {
     "columns": {"geometry": {"encoding": "WKB", "geometry_types": ["Point"]}},
 }
 
+POINTS_PER_FILE = 1_000_000
+
 _WKB_POINT = np.dtype([("little_endian", "u1"), ("geometry_type", "<u4"), ("lon", "<f8"), ("lat", "<f8")])
 
 
@@ -34,35 +37,36 @@ def _with_geometry(batch: pa.RecordBatch) -> pa.RecordBatch:
     return layer.replace_schema_metadata({"geo": json.dumps(GEO_METADATA)})
 
 
-def write_geoparquet(points: DataFrame, folder: str) -> str:
-    """Write located ``points`` with ``geometry`` in place of ``lon`` and ``lat``, and return where.
+def write_geoparquet(points: DataFrame, folder: str, points_per_file: int = POINTS_PER_FILE) -> None:
+    """Write located ``points`` with ``geometry`` in place of ``lon`` and ``lat``. They are counted first.
 
-    Each call makes the next ``edition=<n>`` under ``folder`` and marks it when all its files are there, so
-    parts of different exports never mix.
+    Files are numbered, and there are never fewer than an earlier export left. So each of those is replaced, and
+    any tool that reads the folder finds every point once.
     """
     folder = storage.qualify(points.sparkSession, folder)
-    latest = max((int(number) for (number,) in storage.list_partitions(folder, ["edition"])), default=0)
-    edition = f"{folder}/edition={latest + 1:06d}"
+    n_earlier = sum(name.startswith("part-") for name in storage.children(folder))
+    n_files = max(1, n_earlier, math.ceil(points.count() / points_per_file))
+    schema = _with_geometry(pa.RecordBatch.from_pylist([], to_arrow_schema(points.schema.toNullable()))).schema
+
+    def write_file(number: int, batches: Iterator[pa.RecordBatch]) -> None:
+        path = f"{folder}/part-{number:05d}.parquet"
+        with storage.create_file(path) as stream, pq.ParquetWriter(stream, schema, compression="zstd") as out:
+            for batch in batches:
+                out.write_batch(_with_geometry(batch).cast(schema))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layers = map(_with_geometry, batches)
-        first = next(layers, None)
-        if first is not None:
-            path = f"{edition}/part-{TaskContext.get().partitionId():05d}.parquet"
-            with storage.create_file(path) as stream, pq.ParquetWriter(stream, first.schema, compression="zstd") as out:
-                for layer in chain([first], layers):
-                    out.write_batch(layer)
-            yield pa.record_batch({"path": [path]})
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId()
+        write_file(number, batches)
+        yield pa.record_batch({"number": [number]})
 
-    points.mapInArrow(write, "path string").collect()
-    storage.write_bytes(f"{edition}/_SUCCESS", b"")
-    return edition
+    written = points.repartition(n_files, *points.columns).mapInArrow(write_partition, "number bigint").collect()
+    # Spark starts no task for a table that turns out to be empty.
+    for number in set(range(n_files)) - {row.number for row in written}:
+        write_file(number, iter(()))
 
 
 def read_geoparquet(spark: SparkSession, folder: str, attributes: Schema) -> DataFrame:
-    """The ``attributes`` and ``geometry`` of the newest complete edition under ``folder``."""
-    folder = storage.qualify(spark, folder)
-    editions = [f"{folder}/{name}" for name in storage.children(folder) if storage.exists(f"{folder}/{name}/_SUCCESS")]
-    if not editions:
+    """The ``attributes`` and ``geometry`` of the points in ``folder``."""
+    if not storage.exists(storage.qualify(spark, folder)):
         raise MissingInput(f"found no GeoParquet export in {folder}")
-    return spark.read.schema(ddl({**attributes, "geometry": "binary"})).parquet(editions[-1])
+    return spark.read.schema(ddl({**attributes, "geometry": "binary"})).parquet(folder)

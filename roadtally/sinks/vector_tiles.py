@@ -1,137 +1,163 @@
-"""Point tiles in the Mapbox Vector Tile format, packed into one PMTiles (version 3) archive per licence."""
+"""Point tiles in the Mapbox Vector Tile format, packed into one PMTiles (version 3) archive per licence.
+
+All bytes are made by column expressions. A feature brings its own attribute values and finds them by its rank in
+the tile, so a tile is a short head followed by its features, and no row or task ever holds a whole tile. Leaf
+directories are built the same way, a range of tiles each. What remains to do in sequence is to write a root
+directory of bounded size and to copy the finished bytes behind it. Tiles are stored uncompressed.
+"""
 
 from __future__ import annotations
 
-import gzip
 import json
+import math
 import struct
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
 
 from roadtally import storage
-from roadtally.operators.tiles import TILE, TILE_EXTENT
+from roadtally.functions.columns import named
+from roadtally.operators.ranking import number_rows, rank_within
+from roadtally.operators.tiles import LICENCES, TILE_EXTENT
 from roadtally.operators.viewer import LAYER_PROPERTIES
-from roadtally.runtime import materialize, shared_folder
+from roadtally.runtime import materialize, scratch_folder, scratch_scope, snapshot
 
 LAYER = "stations"
 
-_ENCODED = "licence string, zoom int, x int, y int, n_stations bigint, n_features bigint, tile_id bigint, data binary"
-_SEGMENT = "licence string, spool string, max_zoom int, tile_ids array<bigint>, lengths array<bigint>"
+_TILE = ("licence", "tile_id", "zoom", "x", "y")
 _HEADER = "<7sB11Q6B4iB2i"
-_GZIP, _VECTOR_TILE = 2, 1
+_UNCOMPRESSED, _VECTOR_TILE = 1, 1
+_LEAVES, _TILES = 0, 1
 
 # The root directory must fit in the first 16 kB, which this many entries do.
 _ROOT_ENTRIES = 512
-
-
-def _varints(numbers: Iterable[int]) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            encoded.append(number & 0x7F | 0x80)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
-
-
-def _field(number: int, value: int | bytes) -> bytes:
-    """One field of a Protocol Buffers message."""
-    if isinstance(value, bytes):
-        return _varints([number << 3 | 2, len(value)]) + value
-    return _varints([number << 3, value])
-
-
-def _encode_tile(features: Sequence[dict]) -> bytes:
-    keys = (*LAYER_PROPERTIES, "n_stations")
-    values: dict[str | int, int] = {}
-    layer = [_field(15, 2), _field(1, LAYER.encode()), _field(5, TILE_EXTENT)]
-    for feature in features:
-        present = [(index, feature[key]) for index, key in enumerate(keys) if feature[key] is not None]
-        tags = _varints(n for index, value in present for n in (index, values.setdefault(value, len(values))))
-        move_to = _varints([9, 2 * feature["px"], 2 * feature["py"]])
-        layer.append(_field(2, _field(2, tags) + _field(3, 1) + _field(4, move_to)))
-    layer += [_field(3, key.encode()) for key in keys]
-    layer += [_field(4, _field(1, value.encode()) if isinstance(value, str) else _field(5, value)) for value in values]
-    return gzip.compress(_field(3, b"".join(layer)), compresslevel=6, mtime=0)
-
-
-def tile_id(zoom: int, x: int, y: int) -> int:
-    """A tile's number in an archive: all lower zoom levels first, then along the Hilbert curve."""
-    number = (4**zoom - 1) // 3
-    for bit in reversed(range(zoom)):
-        right, down = x >> bit & 1, y >> bit & 1
-        number += (3 * right ^ down) << 2 * bit
-        if not down:
-            x, y = (~y, ~x) if right else (y, x)
-    return number
-
-
-def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for tiles in batches:
-        ids = list(map(tile_id, *(tiles[name].tolist() for name in TILE[1:])))
-        yield tiles.drop(columns="features").assign(tile_id=ids, data=tiles["features"].map(_encode_tile))
+LEAF_ENTRIES = 4096
+
+
+# These helpers give SQL for bytes written as hexadecimal text, which Spark can join from arrays.
+def _varint(number: str) -> str:
+    last = f"CAST((length(bin({number})) - 1) DIV 7 AS INT)"
+    octet = f"shiftright(bigint({number}), 7 * septet) & 127 | if(septet < {last}, 128, 0)"
+    return f"array_join(transform(sequence(0, {last}), septet -> lpad(hex({octet}), 2, '0')), '')"
+
+
+def _varints(numbers: str) -> str:
+    return f"array_join(transform({numbers}, number -> {_varint('number')}), '')"
+
+
+def _field(number: int, content: str) -> str:
+    """A length-delimited field of a Protocol Buffers message."""
+    return f"transform(array({content}), body -> '{number << 3 | 2:02X}' || {_varint('length(body) DIV 2')} || body)[0]"
+
+
+def _features(points: DataFrame) -> DataFrame:
+    """Each point's ``data``: a feature of its layer, then one value per property, unused where that is null."""
+    n_values = len(LAYER_PROPERTIES)
+    tags = ", ".join(
+        f"if({name} IS NULL, array(), array({key}L, (rank - 1L) * {n_values} + {key}))"
+        for key, name in enumerate(LAYER_PROPERTIES)
+    )
+    is_point, move_to = "'1801'", "array(9, 2 * px, 2 * py)"
+    feature = _field(2, f"{_field(2, _varints(f'concat({tags})'))} || {is_point} || {_field(4, _varints(move_to))}")
+    value = _field(4, _field(1, "hex(coalesce(property, ''))"))
+    values = f"array_join(transform(array({', '.join(LAYER_PROPERTIES)}), property -> {value}), '')"
+    ranked = rank_within(points.withColumn("tile", F.struct(*_TILE[:2])), "tile", ["station_uid"], "rank", "size")
+    return ranked.select(*_TILE, "rank", *named(data=f"unhex({feature} || {values})"))
+
+
+def _tiles(features: DataFrame) -> DataFrame:
+    """Each tile with the ``head`` that opens its layer, and its whole ``length``."""
+    version, extent = "'7802'", f"'28' || {_varint(str(TILE_EXTENT))}"
+    keys = " || ".join(_field(3, f"hex('{name}')") for name in LAYER_PROPERTIES)
+    layer = " || ".join([version, _field(1, f"hex('{LAYER}')"), extent, keys])
+    return (
+        features.groupBy(*_TILE)
+        .agg(*named(n_stations="count(*)", body="sum(length(data))", layer=layer))
+        .withColumn("head", F.expr(f"unhex('1A' || {_varint('length(layer) DIV 2 + body')} || layer)"))
+        .select(*_TILE, "n_stations", "head", *named(length="length(head) + body"))
+    )
+
+
+def _directories(entries: DataFrame, group: Sequence[str], run_length: int) -> DataFrame:
+    """A directory (``data``) per ``group`` of entries that lie back to back: tiles, or leaves at run length 0."""
+    earlier = Window.partitionBy("licence").orderBy("tile_id").rowsBetween(Window.unboundedPreceding, -1)
+    numbers = f"""concat(
+        array(bigint(size(entries))),
+        transform(entries, (entry, i) -> entry.tile_id - coalesce(get(entries, i - 1).tile_id, 0)),
+        array_repeat({run_length}L, size(entries)),
+        entries.length,
+        array(start + 1),
+        array_repeat(0L, size(entries) - 1))"""
+    listed = "sort_array(collect_list(struct(tile_id, length)))"
+    return (
+        entries.groupBy(*group)
+        .agg(*named(entries=listed, tile_id="min(tile_id)", covered="sum(length)"))
+        .withColumn("start", F.coalesce(F.sum("covered").over(earlier), F.lit(0)))
+        .select("licence", "tile_id", "covered", *named(data=f"unhex({_varints(numbers)})"))
+    )
+
+
+def _opening(root: Row | None, zooms: range, metadata: bytes) -> bytes:
+    """What precedes the leaf directories: header, root directory and metadata."""
+    directory, leaf_bytes, tile_bytes, n_tiles = root or (b"\0", 0, 0, 0)
+    sizes = [len(directory), len(metadata), leaf_bytes, tile_bytes]
+    places = [n for place in zip(accumulate(sizes, initial=struct.calcsize(_HEADER)), sizes) for n in place]
+    world = (-180 * 10**7, -85 * 10**7, 180 * 10**7, 85 * 10**7)
+    formats = (True, _UNCOMPRESSED, _UNCOMPRESSED, _VECTOR_TILE, zooms[0], zooms[-1])
+    header = struct.pack(_HEADER, b"PMTiles", 3, *places, *[n_tiles] * 3, *formats, *world, zooms[0], 0, 0)
+    return header + directory + metadata
 
 
 def _spool(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for licence, tiles in batch.groupby("licence"):
+    for place, batch in enumerate(batches):
+        for licence, data in batch.groupby("licence")["data"]:
             spool = f"{folder}/{uuid.uuid4().hex}"
-            storage.write_bytes(spool, b"".join(tiles["data"]))
-            index = (tiles["zoom"].max(), tiles["tile_id"].tolist(), tiles["data"].map(len).tolist())
-            yield pd.DataFrame([(licence, spool, *index)])
-
-
-def _directory(ids: Sequence[int], lengths: Sequence[int], offset: int, run_length: int) -> bytes:
-    """A directory of entries that lie back to back from ``offset``: tiles, or leaves if ``run_length`` is 0."""
-    steps = [after - before for before, after in zip([0, *ids], ids)]
-    offsets = [offset + 1] + [0] * (len(ids) - 1)
-    return gzip.compress(_varints([len(ids), *steps, *[run_length] * len(ids), *lengths, *offsets]), mtime=0)
-
-
-def _index(ids: list[int], lengths: list[int], max_zoom: int, metadata: dict) -> bytes:
-    """Everything that precedes the tiles: header, root directory, metadata and leaf directories."""
-    per_leaf = max(4096, len(ids) // _ROOT_ENTRIES + 1)
-    offsets = list(accumulate(lengths, initial=0))
-    starts = range(0, len(ids), per_leaf)
-    leaves = [_directory(ids[at : at + per_leaf], lengths[at : at + per_leaf], offsets[at], 1) for at in starts]
-    root = _directory(ids[::per_leaf], [len(leaf) for leaf in leaves], 0, 0)
-    sections = [root, gzip.compress(json.dumps(metadata).encode(), mtime=0), b"".join(leaves)]
-    sizes = [*map(len, sections), offsets[-1]]
-    places = [n for place in zip(accumulate(sizes, initial=struct.calcsize(_HEADER)), sizes) for n in place]
-    world = (-180 * 10**7, -85 * 10**7, 180 * 10**7, 85 * 10**7)
-    formats = (True, _GZIP, _GZIP, _VECTOR_TILE, 0, max_zoom)
-    header = struct.pack(_HEADER, b"PMTiles", 3, *places, *[len(ids)] * 3, *formats, *world, 0, 0, 0)
-    return header + b"".join(sections)
-
-
-def write_tile_archives(tiles: DataFrame, folder: str, attribution: Sequence[str] = ()) -> DataFrame:
-    """Write ``station_tiles`` as ``stations_<licence>.pmtiles``; return them with ``tile_id`` and ``data``.
-
-    Tiles are encoded, compressed and sorted in parallel. One task per archive then writes the index, whose
-    size the zoom levels bound, and copies the finished bytes behind it.
-    """
-    folder = storage.qualify(tiles.sparkSession, folder)
-    fields = {**dict.fromkeys(LAYER_PROPERTIES, "String"), "n_stations": "Number"}
-    metadata = {"attribution": " / ".join(attribution), "vector_layers": [{"id": LAYER, "fields": fields}]}
-
-    def assemble(segments: pd.DataFrame) -> pd.DataFrame:
-        segments = segments.sort_values("tile_ids", key=lambda ids: ids.str[0])
-        ids, lengths = ([int(n) for part in segments[name] for n in part] for name in ("tile_ids", "lengths"))
-        path = f"{folder}/{LAYER}_{segments['licence'].iat[0]}.pmtiles"
-        with storage.create_file(path) as archive:
-            archive.write(_index(ids, lengths, segments["max_zoom"].max(), metadata))
-            for spool in segments["spool"]:
-                with storage.open_file(spool) as part:
-                    archive.write(part.read())
-        return pd.DataFrame({"path": [path]})
-
-    encoded = materialize(tiles.mapInPandas(_encode, _ENCODED))
-    with storage.working_folder(shared_folder(tiles.sparkSession)) as scratch:
-        segments = encoded.orderBy("licence", "tile_id").mapInPandas(partial(_spool, scratch), _SEGMENT)
-        segments.groupBy("licence").applyInPandas(assemble, "path string").collect()
-    return encoded
+            storage.write_bytes(spool, b"".join(data))
+            yield pd.DataFrame([(licence, TaskContext.get().partitionId(), place, spool)])
+
+
+def write_tile_archives(points: DataFrame, folder: str, zooms: range, attribution: Sequence[str] = ()) -> DataFrame:
+    """Write ``tile_points`` as ``stations_<licence>.pmtiles``, and list the tiles with their stations and bytes."""
+    spark = points.sparkSession
+    paths = {licence: f"{storage.qualify(spark, folder)}/{LAYER}_{licence}.pmtiles" for licence in LICENCES}
+    layers = [{"id": LAYER, "fields": dict.fromkeys(LAYER_PROPERTIES, "String")}]
+    metadata = json.dumps({"attribution": " / ".join(attribution), "vector_layers": layers}).encode()
+
+    with scratch_scope(spark):
+        features = snapshot(_features(points))
+        tiles = materialize(number_rows(_tiles(features), _TILE[:2], "tile_no"))
+        per_leaf = max(LEAF_ENTRIES, math.ceil(tiles.count() / (_ROOT_ENTRIES - 1)))
+        in_leaves = tiles.withColumn("leaf", F.expr(f"tile_no DIV {per_leaf}"))
+        leaves = snapshot(_directories(in_leaves, ["licence", "leaf"], 1))
+        totals = tiles.groupBy("licence").agg(*named(tile_bytes="sum(length)", n_tiles="count(*)"))
+        indexed = _directories(leaves.select("*", *named(length="bigint(length(data))")), ["licence"], 0)
+        root = F.struct("data", "covered", "tile_bytes", "n_tiles")
+        roots = dict(indexed.join(totals, "licence").select("licence", root).collect())
+        openings = {licence: _opening(roots.get(licence), zooms, metadata) for licence in LICENCES}
+
+        def assemble(spools: pd.DataFrame) -> pd.DataFrame:
+            licence = spools["licence"].iat[0]
+            with storage.create_file(paths[licence]) as archive:
+                archive.write(openings[licence])
+                for spool in spools.sort_values(["task", "place"])["spool"]:
+                    archive.writelines(storage.read_chunks(spool))
+            return spools[["licence"]].head(1)
+
+        pieces = (
+            leaves.selectExpr("licence", f"{_LEAVES} AS section", "tile_id", "0 AS rank", "data")
+            .union(tiles.selectExpr("licence", f"{_TILES}", "tile_id", "0", "head"))
+            .union(features.selectExpr("licence", f"{_TILES}", "tile_id", "rank", "data"))
+            .orderBy("licence", "section", "tile_id", "rank")
+        )
+        write_spools = partial(_spool, scratch_folder(spark, "spools"))
+        spools = pieces.mapInPandas(write_spools, "licence string, task int, place int, spool string")
+        spools.groupBy("licence").applyInPandas(assemble, "licence string").collect()
+    for licence in set(LICENCES) - set(roots):
+        storage.write_bytes(paths[licence], openings[licence])
+    return tiles.select("licence", "zoom", "x", "y", "tile_id", "n_stations", F.col("length").alias("n_bytes"))

@@ -7,6 +7,7 @@ spread over the cluster, and decoding, splitting and typing run in parallel even
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import lzma
 import struct
@@ -16,15 +17,15 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadtally.functions.columns import named, once
 from roadtally.functions.text import LINE_END, csv_cells
-from roadtally.functions.times import police_time
-from roadtally.operators.counts import HAS_POLICE_KEY
+from roadtally.operators import validation
+from roadtally.operators.counts import typed_police_cells
 from roadtally.runtime import broadcast_if_small, join_summary
 from roadtally.schemas import text
 from roadtally.sources.files import from_shift_jis, scan_files, shift_jis_text
@@ -44,10 +45,11 @@ HEADER = {
 }
 
 FOLDERS = ("region_key", "year_month")
+# No two files in one folder have the same id, so these columns name a file as its path does.
+IDENTITY = ("archive_id", *FOLDERS)
 
-# Spark caches rows ten thousand at a time, so blocks must be small.
-BLOCK_BYTES = 8 * 1024
-_BLOCKS_PER_BATCH = 512
+BLOCK_BYTES = 64 * 1024
+_BLOCKS_PER_BATCH = 256
 
 # Neighbouring lines, and small archives of one region and month, stay in one task up to these numbers. That
 # makes fewer files, and keeps the slots of an hour together so that they are added up before any shuffle.
@@ -57,9 +59,10 @@ _ARCHIVES_TOGETHER = 100
 # The reasons to refuse an archive; it is reported under the first that applies.
 PROBLEMS = ("empty", "bad_zip", "csv_count", "bad_encoding", "bad_header")
 
-_ORIGIN = ("archive_id", *FOLDERS, "file_name", "fetched_at")
+_ORIGIN = (*IDENTITY, "file_name", "fetched_at")
 _BLOCK = pa.schema(
     {
+        "digest": pa.string(),
         "problem": pa.string(),
         "width": pa.int32(),
         "positions": pa.list_(pa.int32()),
@@ -82,13 +85,19 @@ _UNREADABLE = (
 )
 
 
+def landed_name() -> Column:
+    """The name under which a row of the ``police_archives`` table is filed."""
+    return F.expr("concat('archive_id=', archive_id, '.zip')")
+
+
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The archives filed as ``region_key=*/year_month=*/*.zip``, shaped like the ``police_archives`` table.
 
-    A name that starts with a number and ``-`` gives the ``archive_id``; any other file gets one from its path.
+    A file with a ``landed_name`` has that ``archive_id``; any other gets one from its folders and name.
     """
     files = scan_files(spark, folder, "*.zip", text(*FOLDERS))
-    archive_id = r"coalesce(try_cast(regexp_substr(file_name, r'^-?[0-9]+(?=-)') AS BIGINT), xxhash64(path))"
+    stated = r"try_cast(regexp_extract(file_name, r'^archive_id=(0|-?[1-9][0-9]*)\.zip\z') AS BIGINT)"
+    archive_id = f"coalesce({stated}, xxhash64({', '.join(FOLDERS)}, file_name))"
     return files.withColumn("file_name", F.substring_index("path", "/", -1)).select(
         *named(archive_id=archive_id),
         *FOLDERS,
@@ -110,7 +119,8 @@ def _layout(first_line: bytes) -> dict:
 
 
 def _blocks(zip_bytes: bytes | None, block_bytes: int) -> Iterator[dict]:
-    """The blocks of an archive and any ``problem`` met on the way; always at least one entry."""
+    """The ``digest`` of an archive, its blocks, and any ``problem`` met on the way."""
+    yield {"digest": hashlib.sha256(zip_bytes).hexdigest() if zip_bytes else None}
     try:
         with zipfile.ZipFile(io.BytesIO(zip_bytes or b"")) as archive:
             members = [member for member in archive.infolist() if member.filename.lower().endswith(".csv")]
@@ -129,7 +139,7 @@ def _blocks(zip_bytes: bytes | None, block_bytes: int) -> Iterator[dict]:
 
 
 def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Rows with the blocks of ``text`` and the problems of each archive. Cache them if they are used twice."""
+    """Rows with the blocks of ``text`` of each archive, and rows without text for its digest and problems."""
 
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,50 +165,60 @@ def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     )
 
 
-def statuses(blocks: DataFrame) -> DataFrame:
-    """The ``status`` of each unpacked archive: its first problem, or ``ok``."""
-    first_problem = f"get(array_intersect(array{PROBLEMS}, collect_set(problem)), 0)"
-    return blocks.groupBy(*_ORIGIN).agg(*named(status=f"coalesce({first_problem}, 'ok')"))
-
+def typed_lines(blocks: DataFrame) -> DataFrame:
+    """Split, type and judge the non-empty data lines of unpacked archives. Store them if they are used twice.
 
-def lines(blocks: DataFrame) -> DataFrame:
-    """The non-empty data lines of the unpacked archives that are ``ok``, with the text columns of ``police_raw``.
-
-    A line with another number of cells than its header has ``fits_header`` false.
+    A usable line has the columns of a typed police row. An unusable one has its ``verdict`` and, only then, its
+    text as ``line``. Rows without text pass through, with a null ``line_no``.
     """
-    refused = broadcast_if_small(blocks.where("problem IS NOT NULL").select("archive_id"))
-    return (
-        blocks.join(refused, "archive_id", "left_anti")
-        .select("*", F.posexplode(F.split("text", LINE_END)).alias("offset", "line"))
-        .where("line != ''")
+    cells = (
+        blocks.select("*", F.posexplode_outer(F.split("text", LINE_END)).alias("offset", "line"))
+        .where("line IS DISTINCT FROM ''")
         .withColumn("cells", once(csv_cells(F.col("line"))))
         .select(
             *_ORIGIN,
+            "digest",
+            "problem",
             "line",
             *named(line_no="first_line_no + offset", fits_header="size(cells) = width"),
             *named(**{name: f"get(cells, positions[{i}])" for i, name in enumerate(HEADER)}),
         )
     )
+    judged = typed_police_cells(validation.with_verdict(cells, validation.POLICE))
+    return judged.withColumn("line", F.expr("if(verdict IS NULL, NULL, line)")).drop("obs_time", "fits_header")
 
 
-def check_archives(archives: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each archive's ``status``, its lines and usable lines, and the earlier archive it is a copy of."""
-    usable = F.expr(f"fits_header AND {HAS_POLICE_KEY}") & police_time("obs_time").isNotNull()
-    sizes = lines(blocks).groupBy("archive_id").agg(F.count("*").alias("n"), F.count_if(usable).alias("n_usable"))
-    digests = archives.where("length(zip_bytes) > 0").select("archive_id", F.sha2("zip_bytes", 256).alias("digest"))
+def statuses(lines: DataFrame) -> DataFrame:
+    """The ``digest`` and ``status`` of each archive of ``typed_lines``: its first problem, or ``ok``."""
+    first_problem = f"get(array_intersect(array{PROBLEMS}, collect_set(problem)), 0)"
+    by_archive = lines.where("line_no IS NULL").groupBy(*IDENTITY, "file_name")
+    return by_archive.agg(*named(status=f"coalesce({first_problem}, 'ok')", digest="max(digest)"))
+
+
+def accepted(lines: DataFrame) -> DataFrame:
+    """The data lines among ``typed_lines`` whose archive is ``ok``."""
+    refused = broadcast_if_small(lines.where("line_no IS NULL AND problem IS NOT NULL").select(*IDENTITY))
+    return lines.where("line_no IS NOT NULL").join(refused, list(IDENTITY), "left_anti")
+
+
+def copies(archive_statuses: DataFrame) -> DataFrame:
+    """The archives that have the same bytes as one with a smaller id, and the smallest such as ``same_as``."""
+    digests = archive_statuses.where("digest IS NOT NULL")
     originals = digests.groupBy("digest").agg(F.min("archive_id").alias("same_as"))
-    copies = join_summary(digests, originals, "digest").where("same_as != archive_id")
+    return join_summary(digests, originals, "digest").where("same_as != archive_id").select(*IDENTITY, "same_as")
+
+
+def check_archives(lines: DataFrame) -> DataFrame:
+    """For each archive of ``typed_lines``: its ``status``, its lines and usable lines, and what it is a copy of."""
+    sizes = lines.groupBy(*IDENTITY).agg(*named(n="count(line_no)", n_usable="count_if(verdict IS NULL)"))
     return (
-        statuses(blocks)
-        .join(sizes, "archive_id", "left")
-        .join(copies, "archive_id", "left")
+        statuses(lines)
+        .join(sizes, list(IDENTITY))
+        .join(copies(statuses(lines)), list(IDENTITY), "left")
         .select(
             "archive_id",
             "status",
-            *named(
-                n_lines="if(status = 'ok', coalesce(n, 0), NULL)",
-                n_converted="if(status = 'ok', coalesce(n_usable, 0), NULL)",
-            ),
+            *named(n_lines="if(status = 'ok', n, NULL)", n_converted="if(status = 'ok', n_usable, NULL)"),
             "same_as",
         )
     )

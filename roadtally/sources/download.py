@@ -1,51 +1,92 @@
-"""Fetching URLs from the executors."""
+"""Fetching URLs from the executors.
+
+The number of tasks is the number of parallel requests that the provider allows, not that of the cores. Every
+action on a result fetches again, so materialise it once.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import http.client
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roadtally import storage
 from roadtally.settings import Settings
 
-# Takes a URL and a timeout in seconds, and returns the body or raises OSError.
-Fetcher = Callable[[str, float], bytes]
+# Takes a URL and a timeout in seconds, and gives the body piece by piece or raises OSError.
+Fetcher = Callable[[str, float], Iterable[bytes]]
 
 
-def http_get(url: str, timeout_s: float) -> bytes:
-    """The body at ``url``."""
+def http_get(url: str, timeout_s: float) -> Iterator[bytes]:
+    """The body at ``url`` as it arrives. One that ends before its announced length is an error."""
     with urllib.request.urlopen(url, timeout=timeout_s) as response:
-        return response.read()
-
+        outstanding = int(response.headers.get("Content-Length", 0))
+        while chunk := response.read(storage.CHUNK_BYTES):
+            outstanding -= len(chunk)
+            yield chunk
+        if outstanding > 0:
+            raise OSError(f"the last {outstanding} bytes did not arrive")
 
-def download(requests: DataFrame, settings: Settings, fetch: Fetcher = http_get) -> DataFrame:
-    """Add to each row the ``body`` at its ``url``, or the ``error`` of its last attempt.
 
-    The number of tasks is the number of parallel requests that the provider allows, not that of the cores.
-    Every action on the result fetches again, so materialise it once.
-    """
+def _try_each(requests: DataFrame, settings: Settings, added: str, obtain: Callable[[dict], dict]) -> DataFrame:
+    """Add to each row the columns that ``obtain`` gives for it, or the ``error`` of its last attempt."""
+    schema = StructType([*requests.schema, *StructType.fromDDL(f"{added}, error string")])
+    arrow_schema = to_arrow_schema(schema)
 
-    def attempt(url: str) -> tuple[bytes | None, str | None]:
+    def attempt(request: dict) -> dict:
         error = None
         for tried in range(settings.attempts):
             time.sleep(settings.retry_delay_s if tried else 0)
             try:
-                return fetch(url, settings.timeout_s), None
+                return obtain(request)
             except (OSError, http.client.HTTPException) as failure:
                 error = repr(failure)
-        return None, error
+        return {"error": error}
 
-    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def attempt_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, url in enumerate(batch["url"].to_pylist()):
-                body, error = attempt(url)
-                row = batch.slice(index, 1).append_column("body", pa.array([body], pa.binary()))
-                yield row.append_column("error", pa.array([error], pa.string()))
+            for request in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist([request | attempt(request)], arrow_schema)
+
+    return requests.repartition(settings.max_parallel_requests, "url").mapInArrow(attempt_all, schema)
+
+
+def download(requests: DataFrame, settings: Settings, fetch: Fetcher = http_get) -> DataFrame:
+    """Add to each row the small ``body`` at its ``url``, or an ``error``."""
+
+    def whole(request: dict) -> dict:
+        return {"body": b"".join(fetch(request["url"], settings.timeout_s))}
+
+    return _try_each(requests, settings, "body binary", whole)
+
+
+def download_files(
+    requests: DataFrame, root: str, folders: Sequence[str], settings: Settings, fetch: Fetcher = http_get
+) -> DataFrame:
+    """Stream each row's ``url`` into a file of its own name; add its ``n_bytes`` and ``sha256``, or an ``error``.
+
+    A file appears whole or not at all, and an empty body is an error. A file that is there already is fetched
+    only if the row says ``again``.
+    """
+
+    def save(request: dict) -> dict:
+        folder = storage.partition_folder(root, folders, [request[column] for column in folders])
+        path = f"{folder}/{request['url'].rpartition('/')[2]}"
+        if request.get("again") or not storage.size_of(path):
+            with storage.create_file(path) as stream:
+                stream.writelines(fetch(request["url"], settings.timeout_s))
+                if not stream.tell():
+                    raise OSError("the body is empty")
+        digest = hashlib.sha256()
+        for chunk in storage.read_chunks(path):
+            digest.update(chunk)
+        return {"n_bytes": storage.size_of(path), "sha256": digest.hexdigest()}
 
-    schema = StructType(list(requests.schema)).add("body", "binary").add("error", "string")
-    return requests.repartition(settings.max_parallel_requests, "url").mapInArrow(fetch_all, schema)
+    return _try_each(requests, settings, "n_bytes bigint, sha256 string", save)

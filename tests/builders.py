@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import json
 import zipfile
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
@@ -15,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtally.schemas import CLASS_CELLS, INPUTS
+from roadtally.sources.archives import HEADER
 
 FIRST_PUBLICATION = datetime(2026, 3, 1)
 
@@ -87,6 +90,12 @@ def zipped(members: Mapping[str, bytes]) -> bytes:
     return content.getvalue()
 
 
+def police_archive(*rows: dict) -> bytes:
+    """A ZIP that holds ``police_row`` values as the police publish them."""
+    lines = [HEADER.values(), *([row[name] for name in HEADER] for row in rows)]
+    return zipped({"counts.csv": "\r\n".join(map(",".join, lines)).encode("cp932")})
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows of the input table ``name``; columns that a row lacks are null."""
     return pa.Table.from_pylist(list(rows), pa.schema({column: _TYPES[kind] for column, kind in INPUTS[name].items()}))
@@ -166,5 +175,10 @@ def stored_files(folder: str) -> dict[str, int]:
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
 
 
+def read_json(uri: str):
+    content = local_path(uri).read_bytes()
+    return json.loads(gzip.decompress(content) if uri.endswith(".gz") else content)
+
+
 def local_path(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))

@@ -9,7 +9,17 @@ from roadtally.lake import Lake
 from roadtally.plans.acquisition import parse_police_archives, validate_archives
 from roadtally.sources import archives
 from tests import plain
-from tests.builders import input_frame, local_path, read_rows, region, stored_files, write_tables, zipped
+from tests.builders import (
+    input_frame,
+    local_path,
+    police_archive,
+    police_row,
+    read_json,
+    read_rows,
+    region,
+    write_tables,
+    zipped,
+)
 from tests.compare import assert_rows
 
 HEADER = ",".join(archives.HEADER.values())
@@ -75,7 +85,7 @@ def test_line_numbers_do_not_depend_on_the_block_size(spark):
     table = input_frame(spark, "police_archives", [download(1, WHOLE)])
     small_blocks = archives.unpack(table, block_bytes=20)
     assert small_blocks.count() > 4
-    assert_rows(archives.lines(small_blocks), archives.lines(archives.unpack(table)))
+    assert_rows(archives.typed_lines(small_blocks), archives.typed_lines(archives.unpack(table)))
 
 
 def test_loading_sets_lines_aside_and_leaves_finished_months_alone(spark, tmp_path):
@@ -85,12 +95,42 @@ def test_loading_sets_lines_aside_and_leaves_finished_months_alone(spark, tmp_pa
 
     rejected = spark.read.parquet(f"{lake.root}/quarantine/archive_lines").select("line_no", "verdict")
     assert_rows(rejected, [(5, "bad_width"), (6, "bad_width"), (8, "no_station"), (9, "bad_time")])
-    stations = lake.police.stations.read().select("station_uid", "name", "pref_code", "n_records", "year_month")
+    stations = lake.archives.stations.read().select("station_uid", "name", "pref_code", "n_records", "year_month")
     assert_rows(stations, [("police:9001:1", "試験①東西", "01", 2, "202511"), ("police:9001:2", '試,"験', "01", 1, "202511")])
 
-    before = stored_files(f"{lake.root}/parsed")
+    tables = (lake.archives.counts, lake.archives.stations)
+    before = [set(table.read().inputFiles()) for table in tables]
     by_hand = local_path(lake.landed_archives) / "region_key=south" / "year_month=202511"
     by_hand.mkdir(parents=True)
     (by_hand / "typeB_south_2025_11.zip").write_bytes(WHOLE)
+    load.land_archives(lake, input_frame(spark, "police_archives", [download(1, WHOLE)]))
     assert load.load_archives(lake, None) == [("south", "202511")]
-    assert before.items() < stored_files(f"{lake.root}/parsed").items()
+    assert all(files < set(table.read().inputFiles()) for files, table in zip(before, tables))
+    sizes = {"region_key": "south", "year_month": "202511", "n_rows": 3, "n_stations": 2}
+    assert read_json(f"{lake.reports}/parsed_archives.json") == [sizes]
+
+
+def test_a_broken_archive_spares_its_namesake_and_leaves_the_lists_when_repaired(spark, lake):
+    def put(region_key, content):
+        folder = local_path(lake.landed_archives) / f"region_key={region_key}" / "year_month=202511"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "2025-11.zip").write_bytes(content)
+
+    put("north", WHOLE)
+    put("south", WHOLE[:-30])
+    load.load_archives(lake, None)
+    assert_rows(lake.archives.counts.read().groupBy("region_key").count(), [("north", 3)])
+    assert_rows(lake.refused_archives.read().drop("archive_id"), [("south", "202511", "2025-11.zip", "bad_zip")])
+
+    put("north", police_archive(police_row()))
+    put("south", police_archive(police_row(no="2")))
+    load.load_archives(lake, None)
+    assert_rows(lake.archives.counts.read().groupBy("region_key").count(), [("north", 1), ("south", 1)])
+    assert lake.refused_archives.read().isEmpty() and lake.archives.rejected.read().isEmpty()
+
+
+def test_refused_downloads_are_listed_under_their_own_names(spark, lake, tmp_path):
+    name = "断面交通量/" * 40 + ".zip"
+    broken = [download(1, b"junk") | {"file_name": name}, download(2, None) | {"file_name": name}]
+    assert parse_police_archives(spark, write_tables(tmp_path, police_archives=broken), lake.root).isEmpty()
+    assert_rows(lake.refused_archives.read().select("file_name", "status"), [(name, "bad_zip"), (name, "empty")])

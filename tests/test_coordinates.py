@@ -1,8 +1,11 @@
 """Purchased coordinates. The files and positions are made up for the tests."""
 
 from roadtally.lake import ALL_MONTHS
+from roadtally.plans import exports
 from roadtally.plans.acquisition import read_coordinate_files
+from roadtally.plans.integration import build_station_master
 from roadtally.plans.maintenance import apply_coordinate_delivery
+from roadtally.plans.viewer import export_viewer_stations
 from tests import plain
 from tests.builders import coordinate_row, highway_row, police_row, read_rows, write_tables
 from tests.compare import assert_rows, run_sql
@@ -22,9 +25,12 @@ def test_rows_match_a_plain_reader(spark, data_dir, lake, tmp_path):
 
     rows = read_coordinate_files(spark, write_tables(tmp_path, coord_files=files), lake.root)
     assert_rows(rows, [row for file in files for row in plain.coordinate_rows(file)])
-    errors = spark.read.parquet(f"{lake.root}/quarantine/coordinate_files").where("file_path LIKE 'bad/%'")
+    errors = lake.unreadable_coordinates.read().where("file_path LIKE 'bad/%'")
     assert_rows(errors, zip(unreadable, ("bad_encoding", "no_header", "empty")))
 
+    read_coordinate_files(spark, write_tables(tmp_path, coord_files=map(delivery, unreadable)), lake.root)
+    assert lake.unreadable_coordinates.read().where("file_path LIKE 'bad/%'").isEmpty()
+
 
 def test_a_delivery_locates_moves_and_confirms_but_never_erases(spark, lake, tmp_path):
     data_dir = write_tables(
@@ -52,6 +58,13 @@ def test_a_delivery_locates_moves_and_confirms_but_never_erases(spark, lake, tmp
     assert_rows(strays.select("station_uid"), [("police:9001:9",)])
     assert not {"lon", "lat"} & set(strays.columns)
 
+    # Neither an export nor building the master again may bring the old positions back.
+    positions = [(uid, lon, lat) for uid, _, lon, lat, *_ in expected if lon]
+    for export in (exports.export_open_stations, exports.export_geoparquet, exports.export_vector_tiles):
+        export(spark, data_dir, lake.root)
+    for query in (exports.export_restricted_geojson, export_viewer_stations, build_station_master):
+        assert_rows(query(spark, data_dir, lake.root).select("station_uid", "lon", "lat").dropna(), positions)
+
 
 def test_a_whole_delivery_matches_a_plain_update(spark, data_dir):
     rows = sorted(row for file in read_rows(data_dir, "coord_files") for row in plain.coordinate_rows(file))

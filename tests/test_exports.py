@@ -1,21 +1,22 @@
 """Station files, read back with other tools than those that wrote them."""
 
-import gzip
 import itertools
 import json
 import math
 import struct
 
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 
 from roadtally.errors import LicenceConflict
 from roadtally.jobs.export import GIS_PROPERTIES
-from roadtally.operators.tiles import station_tiles
+from roadtally.operators.counts import conform
+from roadtally.operators.tiles import tile_id, tile_points
 from roadtally.operators.viewer import LAYER_PROPERTIES
 from roadtally.plans import exports, viewer
 from roadtally.schemas import MASTER
-from roadtally.sinks.vector_tiles import tile_id
+from roadtally.sinks import vector_tiles
 from tests.builders import frame, local_path, police_row, write_tables
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -54,6 +55,9 @@ def test_open_files_hold_highway_stations_only(spark, data_dir, located, lake, f
 
 def test_publishing_stops_while_a_mixed_licence_file_lies_around(spark, lake, folder, tmp_path):
     data_dir = write_tables(tmp_path, police_raw=[police_row()])
+    other_month = folder.with_name("year_month=202001")
+    other_month.mkdir(parents=True)
+    (other_month / "stations.geojson").write_text("{}")
     assert exports.export_open_stations(spark, data_dir, lake.root).count() == 0
     assert read_features(folder / "stations_open.geojson") == []
 
@@ -91,6 +95,7 @@ def test_geoparquet_decodes_to_the_exact_positions(spark, data_dir, located, lak
         for row in located
     ]
     assert_rows(returned, expected)
+    assert ds.dataset(folder / "dataset=stations_all_restricted_geo").count_rows() == len(located)
     footers = [pq.read_metadata(path) for path in (folder / "dataset=stations_all_restricted_geo").rglob("*.parquet")]
     assert footers
     for footer in footers:
@@ -125,24 +130,25 @@ def archive_tiles(content):
     """Each tile of a PMTiles archive by its id."""
     assert content[:8] == b"PMTiles\x03"
     root, root_length, _, _, leaves, _, tiles, tiles_length = struct.unpack_from("<8Q", content, 8)
-    assert tiles + tiles_length == len(content)
+    assert tiles + tiles_length == len(content) and root + root_length <= 16384
+    assert content[97:100] == bytes([1, 1, 1]), "uncompressed directories and vector tiles"
 
     def walk(start, size):
-        n, *numbers = varints(gzip.decompress(content[start : start + size]))
+        n, *numbers = varints(content[start : start + size])
         end = None
         steps, runs, lengths, offsets = (numbers[n * part : n * (part + 1)] for part in range(4))
         for number, run, length, offset in zip(itertools.accumulate(steps), runs, lengths, offsets):
             offset = offset - 1 if offset else end
             end = offset + length
             if run:
-                yield number, gzip.decompress(content[tiles + offset : tiles + end])
+                yield number, content[tiles + offset : tiles + end]
             else:
                 yield from walk(leaves + offset, length)
 
     return dict(walk(root, root_length))
 
 
-def tile_points(data, zoom, x, y):
+def decoded_points(data, zoom, x, y):
     """The properties, longitude and latitude of each point of a vector tile."""
     layer = message(message(data)[3][0])
     values = [value[1][0].decode() if 1 in value else value[5][0] for value in map(message, layer[4])]
@@ -153,19 +159,23 @@ def tile_points(data, zoom, x, y):
         yield properties, east * 360 - 180, math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * south))))
 
 
-def test_tile_ids_follow_the_hilbert_curve():
+def test_tile_ids_follow_the_hilbert_curve(spark):
     tiles = [(0, 0, 0), (1, 0, 0), (1, 0, 1), (1, 1, 1), (1, 1, 0), (2, 0, 0), (12, 3423, 1763)]
-    assert [tile_id(*tile) for tile in tiles] == [0, 1, 2, 3, 4, 5, 19078479]
+    numbered = frame(spark, tiles, zoom="int", x="int", y="int").select(tile_id()).collect()
+    assert [number for (number,) in numbered] == [0, 1, 2, 3, 4, 5, 19078479]
 
 
-def test_tile_archives_show_each_station_at_every_zoom_under_its_licence(spark, data_dir, located, lake, folder):
+def test_tile_archives_show_each_station_at_every_zoom_under_its_licence(
+    spark, data_dir, located, lake, folder, monkeypatch
+):
+    monkeypatch.setattr(vector_tiles, "LEAF_ENTRIES", 50)
     listed = exports.export_vector_tiles(spark, data_dir, lake.root).collect()
     for licence, source in (("open", "mlit"), ("restricted", "police")):
         tiles = archive_tiles((folder / f"stations_{licence}.pmtiles").read_bytes())
         stations = {row["station_uid"]: row for row in located if row["source"] == source and abs(row["lat"]) <= 85}
         seen = []
         for tile in (tile for tile in listed if tile.licence == licence):
-            for properties, lon, lat in tile_points(tiles.pop(tile.tile_id), tile.zoom, tile.x, tile.y):
+            for properties, lon, lat in decoded_points(tiles.pop(tile.tile_id), tile.zoom, tile.x, tile.y):
                 station = stations[properties["station_uid"]]
                 assert properties.get("name") == station["name"]
                 assert (lon, lat) == pytest.approx((station["lon"], station["lat"]), abs=360 / 4096 / 2**tile.zoom)
@@ -174,8 +184,12 @@ def test_tile_archives_show_each_station_at_every_zoom_under_its_licence(spark,
         assert sorted(seen) == sorted(itertools.product(stations, range(15)))
 
 
-def test_crowded_tiles_merge_stations_without_losing_any(spark, located):
-    on_map = [tuple(row.values()) for row in located if abs(row["lat"]) <= 85]
-    tiles = station_tiles(frame(spark, on_map, **MASTER), max_zoom=9, grid=2).toPandas()
-    assert tiles["n_features"].max() <= 4 < tiles["n_stations"].max()
-    assert tiles.groupby("zoom")["n_stations"].sum().tolist() == [len(on_map)] * 10
+def test_thousands_of_stations_in_one_tile_all_decode(spark, tmp_path, many_partitions):
+    uids = [f"police:9001:{number:04d}" for number in range(5000)]
+    stations = frame(spark, [(uid, 139.7, 35.7) for uid in uids], station_uid="string", lon="double", lat="double")
+    zooms = range(14, 15)
+    (tile,) = vector_tiles.write_tile_archives(tile_points(conform(stations, MASTER), zooms), tmp_path, zooms).collect()
+    (data,) = archive_tiles((tmp_path / "stations_restricted.pmtiles").read_bytes()).values()
+    assert [point["station_uid"] for point, _, _ in decoded_points(data, tile.zoom, tile.x, tile.y)] == uids
+    assert (tile.n_stations, tile.n_bytes) == (5000, len(data))
+    assert archive_tiles((tmp_path / "stations_open.pmtiles").read_bytes()) == {}

@@ -24,11 +24,11 @@ def test_publications_merge_to_the_same_slots_in_any_order(spark, lake, order):
     delivered += [("2", "8", 0), ("2", None, 2), ("3", "6", 3)]
     rows = [police_row(volume=volume, no=no, published_at=MARCH[issue]) for no, volume, issue in delivered]
     if order is None:
-        maintain.merge_publications(lake, typed(spark, rows), typed(spark, rows), max_merges=2)
+        maintain.merge_publications(lake, typed(spark, rows))
     for issue in order or ():
         maintain.merge_publication(lake, typed(spark, [row for row in rows if row["published_at"] == MARCH[issue]]))
     assert_rows(
-        maintain.slot_table(lake).read().drop("ts", "year_month"),
+        maintain.slot_table(lake).read().drop("ts", "ymd"),
         [
             ("police:9001:1", 5, "ok", MARCH[1], MARCH[0]),
             ("police:9001:2", None, "missing", MARCH[2], MARCH[0]),
@@ -37,6 +37,30 @@ def test_publications_merge_to_the_same_slots_in_any_order(spark, lake, order):
     )
 
 
+def test_each_publication_is_one_commit_that_rewrites_only_its_days(spark, lake):
+    table = maintain.slot_table(lake)
+    maintain.merge_publication(lake, typed(spark, [police_row("2026/01/20 08:00"), police_row("2026/01/01 08:00")]))
+    other_day = table.read([("20260120",)]).inputFiles()
+    late = [police_row(f"2026/01/{day:02d} 08:00", "7", published_at=datetime(2026, 4, day)) for day in range(1, 14)]
+    maintain.merge_publications(lake, typed(spark, late))
+    assert len(stored_files(f"{table.path}/_versions")) == 1 + 13
+    assert table.read([("20260120",)]).inputFiles() == other_day
+    assert_rows(table.read().groupBy("volume").count(), [(7, 13), (10, 1)])
+
+
+def test_a_one_month_run_sets_aside_unusable_rows_of_every_open_arrival_month(spark, lake):
+    arrivals = [datetime(2025, 11, 2), datetime(2026, 3, 1)]
+    rows = [police_row(), *(police_row("never", published_at=time) for time in arrivals)]
+    load.load_police(lake, input_frame(spark, "police_raw", rows), None, load.Selection("202601"))
+    closed = stored_files(f"{lake.root}/quarantine/police_raw/arrival_month=202511")
+
+    rows += [police_row("2026/02/01 00:00", "junk", no="", published_at=datetime(2026, 3, 9))]
+    load.load_police(lake, input_frame(spark, "police_raw", rows), None, load.Selection("202602"))
+    assert closed and stored_files(f"{lake.root}/quarantine/police_raw/arrival_month=202511") == closed
+    set_aside = spark.read.parquet(f"{lake.root}/quarantine/police_raw").select("arrival_month", "volume", "verdict")
+    assert_rows(set_aside, [(202511, "10", "bad_time"), (202603, "10", "bad_time"), (202603, "junk", "no_station")])
+
+
 def test_only_reissued_region_months_are_rewritten(spark, lake):
     first = [police_row(), police_row("2025/12/31 08:00"), police_row(no="2", region_key="south")]
     highway = input_frame(spark, "tracan_raw", [highway_row()])

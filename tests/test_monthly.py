@@ -1,6 +1,5 @@
 """The monthly run from end to end. The provider, its addresses and its data are made up for the tests."""
 
-import gzip
 import json
 import re
 from datetime import datetime, timedelta
@@ -22,6 +21,7 @@ from tests.builders import (
     local_path,
     police_hour,
     police_row,
+    read_json,
     region,
     stored_files,
     write_tables,
@@ -68,11 +68,6 @@ def published(spark, feeds_dir, tmp_path_factory):
     return lake
 
 
-def read_json(uri):
-    content = local_path(uri).read_bytes()
-    return json.loads(gzip.decompress(content) if uri.endswith(".gz") else content)
-
-
 def test_each_month_gets_its_own_folder(published):
     assert_rows(monthly.published_summary(published), SUMMARY)
     assert {path.name for path in (local_path(published.months) / "year_month=202601").iterdir()} == {
@@ -86,6 +81,25 @@ def test_each_month_gets_its_own_folder(published):
     }
 
 
+def test_parsing_reports_its_rows_and_stations(published):
+    police, highway = (read_json(f"{published.reports}/parsed_{feed}.json") for feed in ("police", "highway"))
+    assert_rows(police, [("north", "202512", 2, 1), ("north", "202601", 600, 1), ("south", "202601", 12, 1)])
+    assert highway == [{"year_month": "202601", "n_rows": 300, "n_stations": 1}]
+
+
+@pytest.mark.parametrize(
+    "step, regions, month, lacking",
+    [
+        ("parse-police", "north,south", "2025-12", "south 202512"),
+        ("parse-police", None, "2024-01", "202401"),
+        ("ingest-mlit", "north", "2025-12", "north 202512"),
+    ],
+)
+def test_what_is_asked_for_by_name_must_have_input(spark, feeds_dir, lake, step, regions, month, lacking):
+    with pytest.raises(MissingInput, match=f"counts for {lacking};"):
+        monthly_run(spark, feeds_dir, lake.root, step, regions, month)
+
+
 def test_viewer_files(published):
     frames = read_json(f"{published.viewer}/202601/traffic_1h.json.gz")
     assert list(frames) == sorted(frames) and len(frames) == 50
@@ -123,9 +137,10 @@ def test_steps_run_singly_region_by_region_or_twice_give_the_same_rows(spark, fe
     assert lake.police.finished() == {("south", "202601")}
     for step in ("ingest-mlit", "parse-police", "unify", "stations"):
         monthly_run(spark, feeds_dir, lake.root, [step])
-    parsed = stored_files(f"{lake.root}/parsed")
+    tables = [table.path for feed in (lake.police, lake.highway) for table in (feed.counts, feed.stations)]
+    parsed = list(map(stored_files, tables))
     assert_rows(monthly_run(spark, feeds_dir, lake.root, "parse-police,ingest-mlit,stations,unify,export"), SUMMARY)
-    assert stored_files(f"{lake.root}/parsed") == parsed
+    assert list(map(stored_files, tables)) == parsed
     assert spark.read.parquet(f"{lake.root}/quarantine/police_raw").count() == 1
 
 
@@ -177,14 +192,14 @@ def test_a_month_is_fetched_retried_and_published_from_files(spark, lake, tmp_pa
         with calls.open("a") as log:
             log.write(url + "\n")
         if not urlsplit(url).query:
-            return catalogue if url.endswith(".json") else archive[: 40 if outage.read_text() else None]
+            return [catalogue] if url.endswith(".json") else [archive[:40], archive[40:] * (not outage.read_text())]
         query = {name: value for name, (value,) in parse_qs(urlsplit(url).query).items()}
         wanted = r"道路種別=3 AND 時間コード>=(\d+) AND 時間コード<=\d+2300 AND BBOX\(ジオメトリ,139.0,35.0,141.0,37.0,.*"
         first_hour = re.fullmatch(wanted, query["cql_filter"])[1]
         if first_hour == outage.read_text():
             raise OSError("busy")
         header = "常時観測点コード,時間コード,上り・小型交通量,ジオメトリ"
-        return f'"{header}\\r\\n{query["typeNames"]},{first_hour},5,MULTIPOINT ((139.7 35.7))"'.encode()
+        return [f'"{header}\\r\\n{query["typeNames"]},{first_hour},5,MULTIPOINT ((139.7 35.7))"'.encode()]
 
     settings = Settings(
         catalog_url="https://opendata.example.invalid/list.json",
@@ -208,6 +223,9 @@ def test_a_month_is_fetched_retried_and_published_from_files(spark, lake, tmp_pa
     calls.write_text("")
     monthly.run_steps(feeds, lake, steps, "north", "2026-02", settings, provider)
     assert len(calls.read_text().splitlines()) == 2 + 2
+    assert lake.refused_archives.read().isEmpty()
+    with pytest.raises(MissingInput, match=r"cannot be had: south 202602 \(not_listed\)$"):
+        monthly.run_steps(feeds, lake, "fetch-police", None, "2026-02", settings, provider)
     counts = monthly.published_summary(lake).where("dataset = 'counts'").select("source", "n_rows", "total_volume")
     assert_rows(counts, [("police", 1, 12), ("mlit_tracan", 28, 140), ("mlit_cctv", 28, 140)])
     stations = lake.read_master("202602").select("station_uid", "lon")

@@ -3,7 +3,7 @@
 import re
 
 from roadtally.feeds import Feeds
-from roadtally.operators.counts import highway_counts, police_month, police_rows
+from roadtally.operators.counts import highway_counts, in_police_month, police_rows
 from roadtally.runtime import broadcast_if_small, join_summary
 from tests.builders import input_frame, police_row
 
@@ -30,10 +30,17 @@ def test_wide_rows_become_long_in_one_scan_per_feed_without_a_shuffle(spark, tin
 
 
 def test_a_month_is_pushed_to_the_scan_in_both_spellings(spark, tiny_dir):
-    _, text = plan_of(police_rows(police_month(Feeds(spark, tiny_dir).table("police_raw"), "202601")))
+    _, text = plan_of(police_rows(Feeds(spark, tiny_dir).table("police_raw").where(in_police_month("202601"))))
     assert "Or(StringStartsWith(obs_time,2026/01/),StringStartsWith(obs_time,2026/1/))" in text
     times = ("2026/01/05 08:00", "2026/1/5 8:00", "2026/11/05 08:00", "2025/01/05 08:00")
-    assert police_month(input_frame(spark, "police_raw", map(police_row, times)), "202601").count() == 2
+    assert input_frame(spark, "police_raw", map(police_row, times)).where(in_police_month("202601")).count() == 2
+
+
+def test_reading_a_table_leaves_the_callers_session_as_it_is(spark, tiny_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Feeds(session, tiny_dir).table("police_raw")
+    assert session.conf.getAll == before
 
 
 def test_a_side_is_broadcast_only_below_the_limit(spark, monkeypatch):

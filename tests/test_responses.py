@@ -50,19 +50,20 @@ def test_counts_match_a_plain_reader(spark, responses, tmp_path):
 def test_files_are_landed_once_and_ingested_once(spark, lake):
     assert load.land_responses(lake, input_frame(spark, "api_payloads", [response(1, ESCAPED)])) == 1
     before = stored_files(lake.landed_responses)
-    assert list(before) == ["year_month=202601/region_key=north/kind=tracan/obs_date=2026-01-08/1.csv"]
+    name = "1@2026-01-09T00_00_00.csv"
+    assert list(before) == [f"year_month=202601/region_key=north/kind=tracan/obs_date=2026-01-08/{name}"]
     text = (local_path(lake.landed_responses) / next(iter(before))).read_text(encoding="utf-8")
     assert text.splitlines()[1] == "500,202601080000,1,99,2,1,139.70,35.7"
 
-    again = input_frame(spark, "api_payloads", [response(1, "changed"), response(2, "a,b")])
-    assert load.land_responses(lake, again) == 1
+    again = input_frame(spark, "api_payloads", map(response, (1, 2, 3), ("changed", "a,b", "too busy now")))
+    assert load.land_responses(lake, again) == 2
     assert before.items() < stored_files(lake.landed_responses).items()
 
     assert load.load_responses(lake) == [("202601",)]
     assert load.load_responses(lake) == []
     rejected = spark.read.parquet(f"{lake.root}/quarantine/response_lines").select("line_no", "verdict")
-    assert_rows(rejected, [(5, "bad_width"), (7, "no_station"), (8, "bad_time")])
-    stations = lake.highway.stations.read().select("station_uid", "observer_type", "lon", "lat")
+    assert_rows(rejected, [(1, "no_count_column"), (5, "bad_width"), (7, "no_station"), (8, "bad_time")])
+    stations = lake.responses.stations.read().select("station_uid", "observer_type", "lon", "lat")
     assert_rows(stations, [("mlit:500", "tracan", 139.7, 35.7), ('mlit:5"00', "tracan", None, None)])
 
 

@@ -1,40 +1,84 @@
-"""Matching stations to the links of a small, made-up road network."""
+"""Matching stations to a small, made-up road network, and the cordon counts that follow."""
 
-import pytest
+import math
+from datetime import datetime
 
-from roadtally.operators.road_network import match_to_links
-from tests.builders import frame
+import pyarrow.parquet as pq
+
+from roadtally.operators.road_network import match_to_links, unusable_links
+from roadtally.plans.traffic import cordon_counts
+from tests.builders import arrow_table, coordinate_row, frame, input_frame, police_hour, write_tables
+from tests.compare import assert_rows
 
 
 def at(east_m, north_m):
-    return (139.0 + east_m / 111_195 / 0.5, 60.0 + north_m / 111_195)
+    """A position near 60 degrees north, where a degree of longitude is half as long as one of latitude."""
+    return {"lon": 139.0 + east_m / 111_195 / 0.5, "lat": 60.0 + north_m / 111_195}
+
 
+def link(link_id, name, *path):
+    return {"link_id": link_id, "junction_name": name, "path": list(path)}
 
-def test_heading_name_and_distance_each_decide_a_match(spark):
+
+def test_name_heading_distance_and_id_decide_in_that_order(spark):
     links = [
-        ("eastbound", "本町 1丁目", [at(-2000, 5), at(2000, 5)]),
-        ("westbound", "本町 1丁目", [at(2000, -5), at(0, -5), at(0, -5), at(-2000, -5)]),
-        ("side road", "港橋", [at(400, 25), at(600, 25)]),
-        ("northbound", None, [at(1000, -300), at(1000, 300)]),
-        ("no path", "本町 1丁目", None),
-        ("one corner", "本町 1丁目", [at(0, 0)]),
+        link(1, "本町 1丁目", at(-2000, 5), at(2000, 5)),
+        link(2, "本町　1丁目", at(2000, -5), at(0, -5), at(0, -5), at(-2000, -5)),
+        link(3, "港橋", at(600, 45), at(400, 45)),
+        link(5, None, at(1000, -300), at(1000, 300)),
+        link(4, "", at(999.996, -300), at(999.996, 300)),
+        link(6, None, at(0, 1000), at(100, 1000), at(0, 1000)),
+        link(7, None, at(0, 2000), at(100, 2000), at(100, 2101)),
+        link(8, "本町1丁目", at(0, -4)),
+        link(9, "本町1丁目", at(0, -4), at(9, -4), at(math.inf, 0)),
+        link(10, "本町1丁目", at(0, -4), at(9, -4), None),
+        {"link_id": 11},
     ]
     stations = {
-        "heads east, nearer the other lane": ("本町）１丁目西東", at(0, -4), "matched", "eastbound"),
-        "heads west": ("本町）１丁目東西", at(0, -4), "matched", "westbound"),
-        "named after the farther road": ("港橋西東", at(500, 12), "matched", "side road"),
-        "no heading": ("無名", at(1003, 100), "matched", "northbound"),
-        "no name": (None, at(-1500, 7), "matched", "eastbound"),
-        "against a one-way road": ("無名北南", at(1003, 200), "no_link", None),
-        "beyond the end": ("本町）１丁目西東", at(2070, 5), "no_link", None),
-        "unlocated": ("本町）１丁目西東", (None, None), "unlocated", None),
+        "heads east, nearer the other lane": ("本町１丁目西東", at(0, -4), 1, 9, True, True),
+        "heads west": ("本町１丁目東西", at(0, -4), 2, 1, True, True),
+        "named after a far road the other way": ("港橋西東", at(500, 6), 3, 39, True, False),
+        "as near to the centimetre": ("南北", at(1003, 100), 4, 3, False, True),
+        "no name": (None, at(-1500, -1), 2, 4, False, False),
+        "on a closed path": ("環西東", at(50, 1002), 6, 2, False, False),
+        "on a road that turns away": ("角西東", at(50, 2002), 7, 2, False, False),
+        "just within reach of the end": ("端西東", at(2029, 45), 1, 49, False, True),
+        "just beyond it": ("端西東", at(2031, 45), None, None, None, None),
+        "unlocated": ("本町１丁目西東", {"lon": None, "lat": None}, None, None, None, None),
     }
-    rows = ((uid, name, name and name[-2:], *position) for uid, (name, position, _, _) in stations.items())
+    rows = ((uid, name, name and name[-2:], *place.values()) for uid, (name, place, *_) in stations.items())
+    network = input_frame(spark, "road_links", links)
     matched = match_to_links(
         frame(spark, rows, station_uid="string", name="string", direction_hint="string", lon="double", lat="double"),
-        frame(spark, links, link_id="string", junction_name="string", path="array<struct<lon:double,lat:double>>"),
+        network,
+    )
+    found = matched.selectExpr("station_uid", "link_id", "round(dist_m)", "name_match", "heading_match")
+    assert_rows(found, [(uid, *case[2:]) for uid, case in stations.items()])
+    reasons = [(8, "too_few_points"), (9, "bad_coordinate"), (10, "bad_coordinate"), (11, "too_few_points")]
+    assert_rows(unusable_links(network).select("link_id", "reason"), reasons)
+
+
+def test_a_cordon_takes_one_working_station_per_crossing_link(spark, tmp_path):
+    eight, nine = datetime(2026, 1, 5, 8), datetime(2026, 1, 5, 9)
+    eastward = {"station_name": "西門西東"}
+    police = police_hour(eight, 0, "1", **eastward) + police_hour(eight, 1, "2", **eastward)
+    police += police_hour(eight, 2, "3", **eastward) + police_hour(nine, 3, "3", **eastward)
+    police += police_hour(eight, 4, "4", **eastward) + police_hour(eight, 5, "5", station_name="北門北南")
+    places = {"1": at(0, 502), "2": at(0, 502), "3": at(0, 502), "4": at(1000, 502), "5": at(500, 1000)}
+    links = [
+        link(1, None, at(-100, 500), at(100, 500)),
+        link(2, None, at(-100, 500), at(100, 500)),
+        link(3, None, at(900, 500), at(1100, 500)),
+        link(4, None, at(500, 900), at(500, 1100)),
+        link(5, None, at(-100, 200), at(500, 200), at(1100, 200)),
+        link(6, None, at(300, 300), at(400, 300)),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        police_raw=police,
+        coord_rows=[coordinate_row(no, *map(str, place.values()), int(no)) for no, place in places.items()],
+        study_areas=[{"area_id": 7, "ring": [at(0, 0), at(1000, 0), at(1000, 1000), at(0, 1000)]}],
     )
-    found = {row.station_uid: row for row in matched.collect()}
-    assert {uid: (row.status, row.link_id) for uid, row in found.items()} == {k: v[2:] for k, v in stations.items()}
-    best = found["heads east, nearer the other lane"]
-    assert (best.dist_m, best.heading_diff, best.name_similarity) == pytest.approx((9, 0, 1), abs=0.01)
+    pq.write_table(arrow_table("road_links", links), tmp_path / "own_network.parquet")
+    counts = cordon_counts(spark, data_dir, links=str(tmp_path / "own_network.parquet"))
+    assert_rows(counts, [(7, "in", eight, 2, 1, 12), (7, "in", nine, 2, 1, 36), (7, "out", eight, 2, 1, 48)])

@@ -3,11 +3,13 @@
 import json
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from roadtally.errors import ConcurrentWrite
+from roadtally.runtime import scratch_scope, snapshot, snapshot_together
 from roadtally.sinks.documents import json_entry, write_json_objects
 from roadtally.sinks.files import write_files
 from roadtally.sinks.geoparquet import read_geoparquet, write_geoparquet
@@ -59,6 +61,31 @@ def test_a_versioned_table_merges_appends_and_clears(spark, lake, monkeypatch, b
     assert unused and {local_path(folder).name for folder in table.unused_folders()} == unused
 
 
+def test_many_appends_to_a_partition_are_compacted(spark, lake, monkeypatch):
+    monkeypatch.setattr("roadtally.sinks.versioned.MAX_WRITES_PER_PARTITION", 2)
+    table = lake.current("t", SCHEMA, ["part"])
+    for n in range(3):
+        table.append(rows(spark, ("a", n, "01")))
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read().select("n"), zip(range(3)))
+
+
+def test_a_scope_removes_its_own_snapshots_and_no_others(spark):
+    outside = snapshot(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = snapshot_together(outside)
+        files = list(map(local_path, inside.inputFiles()))
+    assert files and not any(path.exists() for path in files)
+    assert outside.count() == 3
+
+
+def test_a_smaller_layer_leaves_no_point_of_the_one_before(spark, tmp_path):
+    points = spark.range(30).selectExpr("id", "double(id) AS lon", "0D AS lat")
+    for size in (30, 2, 0):
+        write_geoparquet(points.limit(size), str(tmp_path), points_per_file=10)
+        assert sorted(pq.read_table(tmp_path)["id"].to_pylist()) == list(range(size))
+
+
 def test_a_stopped_merge_leaves_the_previous_state(spark, lake):
     def stop(_):
         raise KeyboardInterrupt
