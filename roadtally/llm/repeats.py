@@ -271,7 +271,8 @@ def find_repeats(docs: DataFrame, length: int = 100, run_size: int = 200_000, fa
         run, spans = _receive(received)
         return pa.concat_tables([spans, _repeated_windows(run, layout)]) if run else spans
 
-    messages = texts.mapInArrow(sort_locally, _MESSAGES)
+    # A task that is run again must cut the same runs, since some receivers may have read its first output.
+    messages = texts.sortWithinPartitions("doc_id").mapInArrow(sort_locally, _MESSAGES)
     for level in range(2, layout.levels + 1):
         messages = _relay(messages, layout, level)
     buckets = messages.repartitionById(layout.buckets, "slot").groupBy("slot")
