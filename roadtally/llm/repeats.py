@@ -22,10 +22,9 @@ by all its bytes.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, islice, pairwise
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -36,13 +35,10 @@ from pyspark.sql import functions as F
 
 from roadtally.errors import InvalidRequest
 from roadtally.llm import sorted_runs
-from roadtally.llm.corpus import annotate, one_row_per_document, spread, utf8
-from roadtally.llm.sorted_runs import Run
+from roadtally.llm.corpus import annotate, offsets_of, one_row_per_document, slices_by_size, spread, utf8
+from roadtally.llm.sorted_runs import Run, substrings, unpacked
 from roadtally.runtime import is_small, snapshot
 
-# The suffix at an anchor, the bytes before it, the document, and the offset at which those bytes start.
-Suffix = tuple[bytes, bytes, int, int]
-
 _BUCKET_BYTES = 4
 _WINDOWS_AT_ONCE = 1 << 16
 _SURVEY_TICKS_PER_RUN = 256
@@ -68,8 +64,8 @@ class _Layout:
         return self.ways**self.levels
 
 
-def _anchors(text: bytes, layout: _Layout) -> Iterator[tuple[int, int, int]]:
-    """For each stretch of windows with one anchor: where it starts, the anchor, and where it ends."""
+def _anchors(text: bytes, layout: _Layout) -> np.ndarray:
+    """A column for each stretch of windows with one anchor: where it starts, the anchor, and where it ends."""
     n_seeds, choices = len(text) - layout.seed + 1, layout.length - layout.seed + 1
     openings = np.ndarray(n_seeds, "<u8", text + bytes(7), strides=1) << np.uint64(8 * max(0, 8 - layout.seed))
     lots = openings * np.uint64(0x9E3779B97F4A7C15) & np.uint64(0xFFFFFFFF << 32)
@@ -80,9 +76,8 @@ def _anchors(text: bytes, layout: _Layout) -> Iterator[tuple[int, int, int]]:
         lots = np.minimum(lots[:-step], lots[step:])
         reach += step
     chosen = lots.astype(np.uint32)
-    changes = np.flatnonzero(chosen[1:] != chosen[:-1])
-    starts = [0, *(changes + 1).tolist()]
-    return zip(starts, chosen[starts].tolist(), [*(changes + layout.length).tolist(), len(text)])
+    edges = np.concatenate([[0], np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, [len(chosen)]])
+    return np.array([edges[:-1], chosen[edges[:-1]], edges[1:] + (layout.length - 1)])
 
 
 def _sections(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[int, int, bytes]]:
@@ -94,10 +89,38 @@ def _sections(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[
                 yield doc_id, offset, text[offset : offset + _WINDOWS_AT_ONCE + length - 1]
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[Suffix]:
+def _cut_suffixes(sections: list[tuple[int, int, bytes, np.ndarray]]) -> pa.RecordBatch:
+    doc_ids, offsets, texts, stretches = zip(*sections)
+    counts = [columns.shape[1] for columns in stretches]
+    within = np.concatenate(stretches, axis=1)
+    starts, anchors, ends = within + np.repeat(offsets_of(list(map(len, texts)))[:-1], counts)
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    place = {"doc_id": np.repeat(doc_ids, counts), "start": np.repeat(offsets, counts) + within[0]}
+    covered = {"suffix": substrings(data, anchors, ends), "before": substrings(data, starts, anchors)}
+    return pa.record_batch(covered | place)
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``run_size``: each anchor's ``suffix``, the bytes ``before`` it, and where those ``start``."""
+    sections, size = [], 0
     for doc_id, offset, text in _sections(batches, layout.length):
-        for start, anchor, end in _anchors(text, layout):
-            yield text[anchor:end], text[start:anchor], doc_id, offset + start
+        stretches = _anchors(text, layout)
+        sections.append((doc_id, offset, text, stretches))
+        size += stretches.shape[1]
+        if size >= layout.run_size:
+            yield _cut_suffixes(sections)
+            sections, size = [], 0
+    if sections:
+        yield _cut_suffixes(sections)
+
+
+def _deal(strings: pa.BinaryArray, n_bytes: int, n_places: int) -> np.ndarray:
+    """One of ``n_places`` for each string, by a hash of its first ``n_bytes``."""
+    data, starts, _ = unpacked(strings)
+    hashes = np.zeros(len(starts), np.uint64)
+    for skip in range(n_bytes):
+        hashes = (hashes + data[skip:][starts]) * np.uint64(0xD1342543DE82EF95)
+    return (hashes >> np.uint64(32)).astype(np.int64) % n_places
 
 
 def _survey(texts: DataFrame, length: int, run_size: int, fan_out: int) -> tuple[_Layout, np.ndarray]:
@@ -106,11 +129,14 @@ def _survey(texts: DataFrame, length: int, run_size: int, fan_out: int) -> tuple
     stride = max(1, run_size // _SURVEY_TICKS_PER_RUN)
 
     def ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors = ((text, at) for _, _, text in _sections(batches, length) for _, at, _ in _anchors(text, cutting))
-        slots = [crc32(text[at : at + cutting.seed]) % _SEED_SLOTS for text, at in islice(anchors, 0, None, stride)]
-        yield pa.record_batch({"slot": pa.array(slots, pa.int32())})
-
-    counts = snapshot(texts.mapInArrow(ticks, "slot int").groupBy("slot").agg((F.count("*") * stride).alias("n")))
+        seeds, passed = [], 0
+        for _, _, text in _sections(batches, length):
+            anchors = _anchors(text, cutting)[1]
+            seeds += [text[at : at + cutting.seed] for at in anchors[-passed % stride :: stride]]
+            passed += len(anchors)
+        yield pa.record_batch({"slot": _deal(pa.array(seeds, pa.binary()), cutting.seed, _SEED_SLOTS)})
+
+    counts = snapshot(texts.mapInArrow(ticks, "slot long").groupBy("slot").agg((F.count("*") * stride).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     crowded = counts.where(F.col("n") > run_size / 4 + 2 * total / _SEED_SLOTS).select("slot").toArrow()
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / run_size))
@@ -118,22 +144,6 @@ def _survey(texts: DataFrame, length: int, run_size: int, fan_out: int) -> tuple
     return _Layout(length, run_size, math.ceil(buckets ** (1 / levels)), levels), crowded["slot"].to_numpy()
 
 
-def _sorted_run(suffixes: Iterator[Suffix], layout: _Layout, routed_bytes: int) -> Run | None:
-    """Sort the next ``run_size`` suffixes by the bucket of their first ``routed_bytes``, then by content."""
-    keys, befores, doc_ids, starts = [], [], [], []
-    buckets = layout.buckets
-    for suffix, before, doc_id, start in islice(suffixes, layout.run_size):
-        keys.append((crc32(suffix[:routed_bytes]) % buckets).to_bytes(_BUCKET_BYTES) + suffix)
-        befores.append(before)
-        doc_ids.append(doc_id)
-        starts.append(start)
-    return sorted_runs.sort(keys, pa.table({"before": befores, "doc_id": doc_ids, "start": starts})) if keys else None
-
-
-def _columns(payload: pa.Table) -> list[list]:
-    return [payload[name].to_numpy().tolist() for name in ("before", "doc_id", "start")]
-
-
 def _united(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     """Spans with those that touch or overlap joined."""
     order = np.lexsort((starts, doc_ids))
@@ -147,7 +157,7 @@ def _united(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Tab
 
 def _without_copies(run: Run) -> tuple[Run, pa.Table]:
     """Keep the earliest of suffixes that agree in every byte they cover; the others are repeated spans."""
-    sizes = np.fromiter(map(len, run.keys), np.int64, len(run.keys))
+    sizes = pc.binary_length(run.keys).to_numpy()
     is_copy = run.shared == sizes
     ranked = run.payload.append_column("key", pa.array(np.cumsum(~is_copy)))
     payload = ranked.sort_by([(name, "ascending") for name in ("key", "before", "doc_id", "start")]).drop_columns("key")
@@ -155,7 +165,7 @@ def _without_copies(run: Run) -> tuple[Run, pa.Table]:
     starts = payload["start"].to_numpy()
     ends = starts + pc.binary_length(payload["before"]).to_numpy() + sizes - _BUCKET_BYTES
     spans = _united(payload["doc_id"].to_numpy()[is_copy], starts[is_copy], ends[is_copy])
-    return Run(list(compress(run.keys, (~is_copy).tolist())), run.shared[~is_copy], payload.filter(~is_copy)), spans
+    return Run(run.keys.filter(~is_copy), run.shared[~is_copy], payload.filter(~is_copy)), spans
 
 
 def _message(slot: int, is_run: bool, block: bytes) -> pa.RecordBatch:
@@ -165,38 +175,45 @@ def _message(slot: int, is_run: bool, block: bytes) -> pa.RecordBatch:
 def _send(run: Run, layout: _Layout, level: int, sender: int) -> Iterator[pa.RecordBatch]:
     """Cut a run into up to ``ways`` ranges of buckets and address each to one of the slots of its range."""
     width = layout.ways ** (layout.levels - level)
-    start = 0
-    while start < len(run.keys):
-        lowest = int.from_bytes(run.keys[start][:_BUCKET_BYTES]) // width * width
-        stop = bisect_left(run.keys, (lowest + width).to_bytes(_BUCKET_BYTES), start)
-        yield _message(lowest + sender % width, True, sorted_runs.front_code(run, start, stop))
-        start = stop
-
-
-def _single_windows(keys: Iterable[bytes], payload: pa.Table, length: int) -> Iterator[Suffix]:
-    for key, before, doc_id, start in zip(keys, *_columns(payload)):
-        covered = before + key[_BUCKET_BYTES:]
-        for skip in range(len(covered) - length + 1):
-            yield covered[skip : skip + length], b"", doc_id, start + skip
+    buckets = unpacked(pc.binary_slice(run.keys, 0, _BUCKET_BYTES))[0].view(">u4")
+    slots, starts = np.unique(buckets // width * width + sender % width, return_index=True)
+    for slot, (start, stop) in zip(slots.tolist(), pairwise([*starts.tolist(), len(buckets)])):
+        yield _message(slot, True, sorted_runs.front_code(run, start, stop))
+
+
+def _single_windows(keys: pa.BinaryArray, payload: pa.Table, layout: _Layout) -> Iterator[pa.RecordBatch]:
+    """Every window of the given suffixes as a suffix of its own."""
+    suffixes = pc.binary_replace_slice(keys, 0, _BUCKET_BYTES, b"")
+    data, starts, ends = unpacked(pc.binary_join_element_wise(payload["before"].combine_chunks(), suffixes, b""))
+    counts = ends - starts - layout.length + 1
+    for part in slices_by_size(counts, layout.run_size):
+        rows = np.repeat(np.arange(part.start, part.stop), counts[part])
+        skips = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        at = starts[rows] + skips
+        place = {"doc_id": payload["doc_id"].to_numpy()[rows], "start": payload["start"].to_numpy()[rows] + skips}
+        covered = {"suffix": substrings(data, at, at + layout.length), "before": substrings(data, at, at)}
+        yield pa.record_batch(covered | place)
 
 
 def _sort_and_send(
-    suffixes: Iterator[Suffix], layout: _Layout, routed_bytes: int, crowded: np.ndarray
+    suffixes: pa.RecordBatch, layout: _Layout, routed_bytes: int, crowded: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    while run := _sorted_run(suffixes, layout, routed_bytes):
-        run, spans = _without_copies(run)
-        sender = crc32(run.payload["doc_id"].to_numpy()) % layout.buckets
-        yield _message(sender, False, sorted_runs.to_block(spans))
-        if len(crowded):
-            seed = slice(_BUCKET_BYTES, _BUCKET_BYTES + layout.seed)
-            hot = np.isin([crc32(key[seed]) % _SEED_SLOTS for key in run.keys], crowded)
-            windows = _single_windows(compress(run.keys, hot), run.payload.filter(hot), layout.length)
+    """Sort suffixes by the bucket of their first ``routed_bytes``, then by content, and send them on."""
+    buckets = _deal(suffixes["suffix"], routed_bytes, layout.buckets).astype(">u4")
+    leads = pa.array(buckets.view(f"S{_BUCKET_BYTES}"), pa.binary(_BUCKET_BYTES)).cast(pa.binary())
+    keys = pc.binary_join_element_wise(leads, suffixes["suffix"], b"")
+    run, spans = _without_copies(sorted_runs.sort(keys, pa.table(suffixes.drop_columns("suffix"))))
+    sender = crc32(buckets) % layout.buckets
+    yield _message(sender, False, sorted_runs.to_block(spans))
+    if len(crowded):
+        seeds = pc.binary_slice(run.keys, _BUCKET_BYTES, _BUCKET_BYTES + layout.seed)
+        hot = np.isin(_deal(seeds, layout.seed, _SEED_SLOTS), crowded)
+        for windows in _single_windows(run.keys.filter(hot), run.payload.filter(hot), layout):
             yield from _sort_and_send(windows, layout, layout.length, crowded[:0])
-            if hot.all():
-                continue
-            run = sorted_runs.sort(list(compress(run.keys, ~hot)), run.payload.filter(~hot))
-        yield from _send(run, layout, 1, sender)
-        del run
+        if hot.all():
+            return
+        run = sorted_runs.sort(run.keys.filter(~hot), run.payload.filter(~hot))
+    yield from _send(run, layout, 1, sender)
 
 
 def _receive(messages: pa.Table) -> tuple[Run | None, pa.Table]:
@@ -219,8 +236,10 @@ def _repeated_windows(run: Run, layout: _Layout) -> pa.Table:
     length, shared = layout.length, run.shared - _BUCKET_BYTES
     follows = shared >= layout.seed
     rows = np.flatnonzero(follows | np.roll(follows, -1))
-    depths = [len(run.keys[row]) - _BUCKET_BYTES for row in rows.tolist()]
-    members = list(zip(np.maximum(shared[rows], 0).tolist(), depths, *_columns(run.payload.take(rows))))
+    depths = pc.binary_length(run.keys).to_numpy() - _BUCKET_BYTES
+    payload = run.payload.take(rows)
+    columns = (np.maximum(shared[rows], 0), depths[rows], payload["before"], payload["doc_id"], payload["start"])
+    members = list(zip(*(np.asarray(column).tolist() for column in columns)))
     spans = []
     for first, stop in pairwise([*np.flatnonzero(~follows[rows]).tolist(), len(rows)]):
         # For each depth, the member that opens the current stretch of suffixes agreeing to that depth.
@@ -265,7 +284,8 @@ def find_repeats(docs: DataFrame, length: int = 100, run_size: int = 200_000, fa
     crowded = docs.sparkSession.sparkContext.broadcast(crowded_slots)
 
     def sort_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sort_and_send(_suffixes(batches, layout), layout, layout.seed, crowded.value)
+        for suffixes in _suffixes(batches, layout):
+            yield from _sort_and_send(suffixes, layout, layout.seed, crowded.value)
 
     def resolve(received: pa.Table) -> pa.Table:
         run, spans = _receive(received)

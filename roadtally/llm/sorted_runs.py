@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from numpy.lib.stride_tricks import sliding_window_view
 
 from roadtally.llm.corpus import offsets_of
 
@@ -22,11 +23,31 @@ _NO_ROW = -1
 class Run(NamedTuple):
     """Ascending ``keys``, how many bytes each has ``shared`` with the one before, and a ``payload`` row for each."""
 
-    keys: list[bytes]
+    keys: pa.BinaryArray
     shared: np.ndarray
     payload: pa.Table
 
 
+def unpacked(strings: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all ``strings`` end to end, and where each of them starts and ends."""
+    _, offsets, data = strings.buffers()
+    edges = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges[:-1] - edges[0], edges[1:] - edges[0]
+
+
+def _rows_from(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
+
+
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """Short pieces of ``data``, which may overlap."""
+    sizes = (ends - starts).astype(np.int32)
+    width = int(sizes.max(initial=1))
+    content = _rows_from(data, starts, width)[np.arange(width, dtype=np.int32) < sizes[:, None]]
+    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def to_block(table: pa.Table) -> bytes:
     """Compress a table of integers and byte strings into one cell."""
     encodings = {
@@ -52,26 +73,25 @@ def from_block(block: bytes) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False)
 
 
-def sort(keys: Sequence[bytes], payload: pa.Table) -> Run:
-    """Sort one or more keys with their payload rows."""
-    unsorted = pa.array(keys, pa.binary())
-    order = pc.sort_indices(unsorted)
-    ordered = unsorted.take(order)
-    sizes = pc.binary_length(ordered).to_numpy()
-    values = ordered.to_numpy(zero_copy_only=False)
-    matrix = values.astype(f"S{sizes.max() + 1}").view(np.uint8).reshape(len(values), -1)
+def sort(keys: pa.BinaryArray, payload: pa.Table) -> Run:
+    """Sort one or more short keys with their payload rows."""
+    order = pc.sort_indices(keys)
+    keys = keys.take(order)
+    data, starts, ends = unpacked(keys)
+    sizes = ends - starts
+    matrix = _rows_from(data, starts, int(sizes.max()) + 1)
     differs = matrix[1:] != matrix[:-1]
     differs[:, -1] = True
     shared = np.minimum(differs.argmax(axis=1), np.minimum(sizes[1:], sizes[:-1]))
-    return Run(values.tolist(), np.concatenate([[0], shared]), payload.take(order))
+    return Run(keys, np.concatenate([[0], shared]), payload.take(order))
 
 
 def front_code(run: Run, start: int, stop: int) -> bytes:
     """Rows ``start`` to ``stop`` as a block in which each key omits what it shares with the one before."""
-    shared = [0, *run.shared[start + 1 : stop].tolist()]
-    tails = [key[size:] for key, size in zip(run.keys[start:stop], shared)]
-    rows = run.payload[start:stop].append_column("shared", pa.array(shared, pa.int32()))
-    return to_block(rows.append_column("tail", pa.array(tails, pa.binary())))
+    shared = np.concatenate([[0], run.shared[start + 1 : stop]]).astype(np.int32)
+    data, starts, ends = unpacked(run.keys[start:stop])
+    rows = run.payload[start:stop].append_column("shared", pa.array(shared))
+    return to_block(rows.append_column("tail", substrings(data, starts + shared, ends)))
 
 
 def merge(blocks: Sequence[bytes]) -> Run:
@@ -126,4 +146,4 @@ def merge(blocks: Sequence[bytes]) -> Run:
                     losers[node], winner = winner, losers[node]
 
     payload = pa.concat_tables(tables).drop_columns(["shared", "tail"])
-    return Run(keys, np.array(shared), payload.take(np.array(order)))
+    return Run(pa.array(keys, pa.binary()), np.array(shared), payload.take(np.array(order)))

@@ -31,15 +31,15 @@ short_keys = st.lists(st.sampled_from([0, 1, 255]), max_size=6).map(bytes)
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(short_keys, min_size=1, max_size=12), min_size=1, max_size=9))
 def test_merging_front_coded_runs_sorts_them_and_finds_every_common_prefix(groups):
-    runs = [sorted_runs.sort(keys, pa.table({"own": pa.array(keys, pa.binary())})) for keys in groups]
+    runs = [sorted_runs.sort(pa.array(keys), pa.table({"own": keys})) for keys in groups]
     merged = sorted_runs.merge([sorted_runs.front_code(run, 0, len(run.keys)) for run in runs])
     expected = sorted(key for keys in groups for key in keys)
-    assert merged.keys == merged.payload["own"].to_pylist() == expected
+    assert merged.keys.to_pylist() == merged.payload["own"].to_pylist() == expected
     assert merged.shared.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *expected], expected)]
 
 
 def test_a_block_holds_each_key_without_the_prefix_of_its_predecessor():
-    run = sorted_runs.sort([b"tram", b"train", b"trains", b"bus"], pa.table({"n": range(4)}))
+    run = sorted_runs.sort(pa.array([b"tram", b"train", b"trains", b"bus"]), pa.table({"n": range(4)}))
     block = sorted_runs.from_block(sorted_runs.front_code(run, 1, 4))
     assert block.to_pydict() == {"n": [1, 2, 0], "shared": [0, 5, 3], "tail": [b"train", b"s", b"m"]}
 
