@@ -65,10 +65,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the rules, or else by a model of the pages that the rules decide."""
+    """Allow or block every page: by the rules, or else by a model of the table of labelled URLs."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
-    model = urls.train_url_model(urls.apply_rules(pages, URL_RULES).select("url", "verdict"))
-    judged = urls.judge_urls(pages, URL_RULES, model)
+    judged = urls.judge_urls(pages, URL_RULES, urls.train_url_model(urls.starter_labels(spark)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -6,11 +6,14 @@ which is part of the query plan, so judging URLs needs no join and no shuffle.
 
 from __future__ import annotations
 
+import csv
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib.resources import files
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.llm.corpus import balanced_sample, let
@@ -83,43 +86,79 @@ def _scale() -> Column:
     return F.expr("1 / sqrt(greatest(size(url_features), 1))")
 
 
-def _block_probability(model: UrlModel) -> Column:
+def _log_odds(model: UrlModel) -> Column:
     def summed(weights: Column) -> Column:
         return F.aggregate("url_features", F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket))
 
-    evidence = let(F.from_json(F.lit(json.dumps(model.weights)), "array<double>"), summed)
-    return 0.5 + 0.5 * F.tanh((evidence * _scale() + model.bias) / 2)
+    return let(F.from_json(F.lit(json.dumps(model.weights)), "array<double>"), summed) * _scale() + model.bias
+
+
+def _probability(log_odds: Column) -> Column:
+    return 0.5 + 0.5 * F.tanh(log_odds / 2)
+
+
+def _minimise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, passes: int) -> np.ndarray:
+    """L-BFGS from zero, with at most ``passes`` calls of ``evaluate``, which gives a point's loss and slope."""
+    point, history, length = np.zeros(size), [], 1.0
+    loss, slope = evaluate(point)
+    for _ in range(passes - 1):
+        if np.abs(slope).max() < 1e-6:
+            break
+        direction, shares = slope.copy(), []
+        for move, change in reversed(history):
+            shares.append(move @ direction / (move @ change))
+            direction -= shares[-1] * change
+        for move, change in history[-1:]:
+            direction *= (move @ change) / (change @ change)
+        for (move, change), share in zip(history, reversed(shares)):
+            direction += (share - change @ direction / (move @ change)) * move
+        move = -length * direction
+        new_loss, new_slope = evaluate(point + move)
+        if new_loss < loss:
+            history = [*history[-9:], (move, new_slope - slope)]
+            point, loss, slope, length = point + move, new_loss, new_slope, 1.0
+        else:
+            length /= 4
+    return point
+
+
+def starter_labels(spark: SparkSession) -> DataFrame:
+    """A small table of ``url`` and ``verdict`` for the common kinds of spam site, to add your own labels to."""
+    lines = (files(__package__) / "labelled_urls.csv").read_text(encoding="utf-8").splitlines()
+    rows = list(csv.DictReader((line for line in lines if not line.startswith("#")), ("url", "verdict")))
+    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<url: string, verdict: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
 def train_url_model(
-    labelled: DataFrame, max_urls: int = 2000, n_buckets: int = 4096, steps: int = 20, penalty: float = 1e-4
+    labelled: DataFrame, max_urls: int = 20_000, n_buckets: int = 1 << 14, passes: int = 14, penalty: float = 1e-4
 ) -> UrlModel:
     """Fit the regression to a balanced sample of at most ``max_urls`` rows of ``url`` and ``verdict``.
 
-    Each step of accelerated gradient descent is one aggregation, which returns a row per bucket. Rows with any
+    Each of the ``passes`` is one aggregation of loss and slopes, which returns a row per bucket. Rows with any
     other verdict than allow or block are ignored; without examples the model allows everything.
     """
     sample = balanced_sample(labelled.where(F.col("verdict").isin(ALLOW, BLOCK)), "verdict", "url", max_urls)
     blocked = (F.col("verdict") == BLOCK).cast("double")
     examples = split_urls(sample).select(blocked.alias("blocked"), hashed_grams(n_buckets).alias("url_features"))
-    # The bias is one more bucket, which every URL has with this value. Vectors of about length one bound the
-    # curvature of the loss by about a quarter, and its inverse is a step size that never overshoots.
-    constant = 0.25
-    rate = 4 / (1 + constant**2)
-    settled = ahead = [0.0] * (n_buckets + 1)
+
+    def as_model(point: np.ndarray) -> UrlModel:
+        return UrlModel(point[:-1].tolist(), float(point[-1]))
+
+    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
+        # The bias is one more bucket, which every URL has with the value 1.
+        terms = examples.withColumns({"log_odds": _log_odds(as_model(point)), "scale": _scale()})
+        terms = terms.withColumn("bucket", F.explode(F.array_append("url_features", n_buckets)))
+        error = (_probability(F.col("log_odds")) - F.col("blocked")) * F.expr(f"if(bucket = {n_buckets}, 1, scale)")
+        log_loss = F.expr("greatest(log_odds, 0) - log_odds * blocked + log1p(exp(-abs(log_odds)))")
+        means = np.zeros((len(point), 2))
+        for bucket, *sums in terms.groupBy("bucket").agg(F.sum(log_loss), F.sum(error)).collect():
+            means[bucket] = np.divide(sums, n_examples)
+        return means[-1, 0] + penalty / 2 * point @ point, means[:, 1] + penalty * point
+
     with cached(examples):
         n_examples = examples.count()
-        for step in range(steps if n_examples else 0):
-            error = _block_probability(UrlModel(ahead[:-1], ahead[-1] * constant)) - F.col("blocked")
-            terms = examples.select("url_features", error.alias("error"), _scale().alias("scale")).select(
-                "error", "scale", F.explode(F.array_append("url_features", n_buckets)).alias("bucket")
-            )
-            slope = F.expr(f"sum(error * if(bucket = {n_buckets}, {constant}D, scale)) / {n_examples}")
-            slopes = dict(terms.groupBy("bucket").agg(slope).collect())
-            moved = [weight - rate * (slopes.get(at, 0.0) + penalty * weight) for at, weight in enumerate(ahead)]
-            momentum = (step + 1) / (step + 4)
-            settled, ahead = moved, [new + momentum * (new - old) for new, old in zip(moved, settled)]
-    return UrlModel(settled[:-1], settled[-1] * constant)
+        return as_model(_minimise(evaluate, n_buckets + 1, passes))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
@@ -132,7 +171,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     judged = apply_rules(pages, rules).withColumn("url_features", hashed_grams(len(model.weights)))
     learnt = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return (
-        judged.withColumn("block_probability", _block_probability(model))
+        judged.withColumn("block_probability", _probability(_log_odds(model)))
         .withColumn("verdict", F.coalesce("verdict", learnt))
         .drop("url_features")
     )

@@ -66,4 +66,6 @@ def test_the_query_matches_the_statement_of_its_rules(spark, data_dir, tmp_path)
     folder = folder_of(tmp_path, pages=pa.concat_tables([given, odd]))
     verdicts = queries.url_verdicts(spark, folder)
     assert_rows(verdicts.select("page_id", "host", "path", "rule"), stated(folder, "url_rules"))
-    assert_rows(verdicts.select("verdict").distinct(), [("allow",), ("block",)])
+    blocked_by_the_model = verdicts.where("rule IS NULL AND verdict != 'allow'")
+    is_spam = "host RLIKE 'casino|bets|pills|adult|ads|spam'"
+    assert_rows(blocked_by_the_model.selectExpr("verdict", is_spam).distinct(), [("block", True)])
