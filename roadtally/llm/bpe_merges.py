@@ -7,6 +7,7 @@ and that of the live part before it. A piece of ``n`` bytes therefore takes ``O(
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -40,13 +41,13 @@ class PairRanks:
 def merge_piece(piece: bytes, pairs: PairRanks) -> list[int]:
     """The tokens of one non-empty piece of any length."""
     size = len(piece)
-    tokens = [*pairs.of_byte[np.frombuffer(piece, np.uint8)].tolist(), _ABSORBED]
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
+    tokens = array("q", [*pairs.of_byte[np.frombuffer(piece, np.uint8)].tolist(), _ABSORBED])
+    following, preceding = array("q", range(1, size + 2)), array("q", range(-1, size))
 
     def leaf(at: int) -> int:
         return pairs.by_pair.get(tokens[at] << 32 | tokens[following[at]], _NO_RANK) << 32 | at
 
-    tree = [_NO_PAIR] * size + [leaf(at) for at in range(size)]
+    tree = array("q", [_NO_PAIR]) * size + array("q", map(leaf, range(size)))
     for node in range(size - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
     while tree[1] < _NO_PAIR:
