@@ -16,8 +16,8 @@ from roadtally.llm.queries import SOURCE_WEIGHTS, read, token_digests
 from roadtally.runtime import snapshot
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# A text that is half in one known language and half in another still passes.
-MIN_LANGUAGE_SCORE = 0.4
+# One known language must account for at least half of a text.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:
