@@ -140,7 +140,7 @@ def build_stations(run: Run) -> None:
 def unify(run: Run) -> None:
     """Publish each month's counts and hourly totals. All parsed regions go in, so none displaces another.
 
-    The pass that sums the hours also takes the daily figures that the verification report needs of the counts.
+    The pass that sums the hours also takes the daily figures that the report and the summary need of the counts.
     """
     _require_parsed(run)
     lake = run.lake
@@ -279,16 +279,21 @@ def publish_downloads(
 
 def published_summary(lake: Lake, month: str | None = None) -> DataFrame:
     """Rows and total volume of everything published, per month, dataset and source."""
-    volumes = {lake.counts: "volume", lake.hourly: "volume_1h", lake.all_stations: "NULL", lake.open_stations: "NULL"}
+    measured = (
+        (lake.counts, lake.station_days, "n_records", "volume"),
+        (lake.hourly, lake.hourly, "1", "volume_1h"),
+        (lake.all_stations, lake.all_stations, "1", "NULL"),
+        (lake.open_stations, lake.open_stations, "1", "NULL"),
+    )
     parts = (
-        dataset.read_month(month).select(
-            "year_month", "source", *named(dataset=f"'{dataset.name}'", volume=f"CAST({volume} AS BIGINT)")
+        figures.read_month(month).select(
+            "year_month", "source", *named(dataset=f"'{dataset.name}'", n=f"bigint({n})", volume=f"bigint({volume})")
         )
-        for dataset, volume in volumes.items()
+        for dataset, figures, n, volume in measured
     )
     return (
         union_present(parts, "dataset")
         .where(F.col("year_month") != ALL_MONTHS)
         .groupBy("year_month", "dataset", "source")
-        .agg(*named(n_rows="count(*)", total_volume="sum(volume)"))
+        .agg(*named(n_rows="sum(n)", total_volume="sum(volume)"))
     )

@@ -50,7 +50,8 @@ class Verification:
 def station_days(counts: DataFrame) -> DataFrame:
     """Reduce counts with a ``year_month`` to the daily figures per station that the report needs of them."""
     return counts.groupBy(*_MONTH_SOURCE, "station_uid", *named(obs_date="date(ts)")).agg(
-        *named(n_records="count(*)", n_not_ok="count_if(quality != 'ok')", first_ts="min(ts)", last_ts="max(ts)")
+        *named(n_records="count(*)", n_not_ok="count_if(quality != 'ok')", volume="sum(volume)"),
+        *named(first_ts="min(ts)", last_ts="max(ts)"),
     )
 
 
@@ -62,7 +63,7 @@ def police_hours_with_figures(rows: DataFrame) -> DataFrame:
 def police_days(hours: DataFrame) -> DataFrame:
     """``station_days`` from ``police_hours_with_figures``, without another pass over the counts."""
     return hours.groupBy(*_MONTH_SOURCE, "station_uid", *named(obs_date="date(ts_hour)")).agg(
-        *named(n_records="sum(n_rows)", n_not_ok="sum(n_rows - n_obs)"),
+        *named(n_records="sum(n_rows)", n_not_ok="sum(n_rows - n_obs)", volume="sum(volume_1h)"),
         *named(first_ts="min(first_ts)", last_ts="max(last_ts)"),
     )
 

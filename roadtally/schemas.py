@@ -105,6 +105,7 @@ STATION_DAYS: Schema = {
     "obs_date": "date",
     "n_records": "bigint",
     "n_not_ok": "bigint",
+    "volume": "bigint",
     "first_ts": "timestamp_ntz",
     "last_ts": "timestamp_ntz",
 }

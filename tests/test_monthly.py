@@ -70,6 +70,8 @@ def published(spark, feeds_dir, tmp_path_factory):
 
 def test_each_month_gets_its_own_folder(published):
     assert_rows(monthly.published_summary(published), SUMMARY)
+    in_files = "SELECT year_month, 'counts', source, count(*), sum(volume) FROM counts GROUP BY year_month, source"
+    assert_rows(publish.run_sql(published, in_files), [row for row in SUMMARY if row[1] == "counts"])
     assert {path.name for path in (local_path(published.months) / "year_month=202601").iterdir()} == {
         "dataset=counts",
         "dataset=counts_unified_1h",
