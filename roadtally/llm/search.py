@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,22 @@ def quantize(rows: DataFrame, id_column: str, vector_column: str, scale: int = 1
     )
 
 
+class Postings(NamedTuple):
+    """The ascending ``rows`` that have a term, and their ``weights``. A term that every row has needs no list."""
+
+    rows: np.ndarray | slice
+    weights: np.ndarray
+
+    def probe(self, rows: np.ndarray) -> np.ndarray:
+        """The term's weight in each of ``rows``; 0 where it is absent."""
+        if isinstance(self.rows, slice):
+            return self.weights[rows]
+        at = np.minimum(self.rows.searchsorted(rows), len(self.rows) - 1)
+        return np.where(self.rows[at] == rows, self.weights[at], 0)
+
+
 class Segment:
-    """The postings of some vectors: for each term, the ascending rows that have it and their weights."""
+    """The inverted index of some vectors, with the lowest and highest weight of each term."""
 
     def __init__(self, vectors: pa.RecordBatch, number: type):
         self.ids = vectors["id"].to_numpy()
@@ -51,10 +66,13 @@ class Segment:
         order = np.argsort(terms, kind="stable")
         terms, rows = terms[order], rows[order]
         firsts = np.flatnonzero((np.diff(terms, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0))
-        self.rows, self.weights = rows[firsts], np.add.reduceat(weights[order].astype(number), firsts)
+        rows, weights = rows[firsts], np.add.reduceat(weights[order].astype(number), firsts)
         self.terms, starts = np.unique(terms[firsts], return_index=True)
-        self.postings = list(map(slice, starts.tolist(), [*starts[1:].tolist(), len(firsts)]))
-        self.lowest, self.highest = (extreme.reduceat(self.weights, starts) for extreme in (np.minimum, np.maximum))
+        self.lowest, self.highest = (extreme.reduceat(weights, starts) for extreme in (np.minimum, np.maximum))
+        self.postings = [
+            Postings(listed if len(listed) < len(self.ids) else slice(None), theirs)
+            for listed, theirs in zip(np.split(rows, starts[1:]), np.split(weights, starts[1:]))
+        ]
 
     def rivals(self, terms: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the vectors that score at least ``least`` with a query."""
@@ -67,18 +85,16 @@ class Segment:
         reach = [0, *np.cumsum(bounds[order]).tolist()]
         n_optional = sum(total < least for total in reach[1:])
 
-        partial = np.zeros(len(self.ids), self.weights.dtype)
-        for posting, weight in by_bound[n_optional:]:
-            np.add.at(partial, self.rows[posting], weight * self.weights[posting])
+        partial = np.zeros(len(self.ids), self.lowest.dtype)
+        for postings, weight in by_bound[n_optional:]:
+            partial[postings.rows] += weight * postings.weights
         rows = np.flatnonzero(partial + reach[n_optional] >= least)
         scores = partial[rows]
         for left in reversed(range(n_optional)):
             if not len(rows):
                 break
-            posting, weight = by_bound[left]
-            listed = self.rows[posting]
-            at = np.minimum(listed.searchsorted(rows), len(listed) - 1)
-            scores += np.where(listed[at] == rows, weight * self.weights[posting][at], 0)
+            postings, weight = by_bound[left]
+            scores += weight * postings.probe(rows)
             competitive = scores + reach[left] >= least
             rows, scores = rows[competitive], scores[competitive]
         return self.ids[rows], scores
