@@ -131,34 +131,39 @@ def starter_labels(spark: SparkSession) -> DataFrame:
 
 
 def train_url_model(
-    labelled: DataFrame, max_urls: int = 20_000, n_buckets: int = 1 << 14, passes: int = 14, penalty: float = 1e-4
+    labelled: DataFrame,
+    max_urls: int = 20_000,
+    n_buckets: int = 1 << 14,
+    passes: int = 14,
+    penalty: float = 1e-4,
+    prior: float = 0.2,
 ) -> UrlModel:
     """Fit the regression to a balanced sample of at most ``max_urls`` rows of ``url`` and ``verdict``.
 
-    Each of the ``passes`` is one aggregation of loss and slopes, which returns a row per bucket. Rows with any
-    other verdict than allow or block are ignored; without examples the model allows everything.
+    Each of the ``passes`` is one aggregation of loss and slopes, which returns a row per bucket. The shares of a
+    hand-picked table say nothing about a crawl, so the bias is not fitted: a URL without known n-grams gets the
+    block probability ``prior``. Rows with any other verdict than allow or block are ignored.
     """
     sample = balanced_sample(labelled.where(F.col("verdict").isin(ALLOW, BLOCK)), "verdict", "url", max_urls)
     blocked = (F.col("verdict") == BLOCK).cast("double")
     examples = split_urls(sample).select(blocked.alias("blocked"), hashed_grams(n_buckets).alias("url_features"))
+    bias = float(np.log(prior / (1 - prior)))
 
-    def as_model(point: np.ndarray) -> UrlModel:
-        return UrlModel(point[:-1].tolist(), float(point[-1]))
-
-    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
-        # The bias is one more bucket, which every URL has with the value 1.
-        terms = examples.withColumns({"log_odds": _log_odds(as_model(point)), "scale": _scale()})
-        terms = terms.withColumn("bucket", F.explode(F.array_append("url_features", n_buckets)))
-        error = (_probability(F.col("log_odds")) - F.col("blocked")) * F.expr(f"if(bucket = {n_buckets}, 1, scale)")
+    def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_loss = F.expr("greatest(log_odds, 0) - log_odds * blocked + log1p(exp(-abs(log_odds)))")
-        means = np.zeros((len(point), 2))
-        for bucket, *sums in terms.groupBy("bucket").agg(F.sum(log_loss), F.sum(error)).collect():
-            means[bucket] = np.divide(sums, n_examples)
-        return means[-1, 0] + penalty / 2 * point @ point, means[:, 1] + penalty * point
+        error = _probability(F.col("log_odds")) - F.col("blocked")
+        shares = {"loss": log_loss * _scale() ** 2 / n_examples, "slope": error * _scale() / n_examples}
+        scored = examples.withColumn("log_odds", _log_odds(UrlModel(weights.tolist(), bias))).withColumns(shares)
+        by_bucket = scored.withColumn("bucket", F.explode("url_features")).groupBy("bucket").sum(*shares)
+        loss, slopes = penalty / 2 * weights @ weights, penalty * weights
+        for bucket, its_loss, its_slope in by_bucket.collect():
+            loss += its_loss
+            slopes[bucket] += its_slope
+        return loss, slopes
 
     with cached(examples):
-        n_examples = examples.count()
-        return as_model(_minimise(evaluate, n_buckets + 1, passes))
+        n_examples = max(1, examples.count())
+        return UrlModel(_minimise(evaluate, n_buckets, passes).tolist(), bias)
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
