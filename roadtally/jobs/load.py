@@ -38,6 +38,8 @@ from roadtally.sinks.tables import Table, in_partitions
 from roadtally.sources import archives, coordinate_files, responses
 from roadtally.storage import Partition
 
+_KEPT_CELLS = (*DESCRIBING_CELLS, "published_at")
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -126,14 +128,16 @@ def parsed_police_counts(rows: DataFrame, *keep: Column | str) -> DataFrame:
 def _store_police_rows(lake: Lake, raw: DataFrame, selection: Selection) -> DataFrame:
     """Parse the raw text once, into the pending units' counts and the unusable rows, and read both back.
 
-    These counts keep the cells that describe their station, which repeat and so take next to no space.
+    All rows keep the cells that describe their station, which repeat and so take next to no space. An unusable
+    row has its other cells in ``original``.
     """
+    other_cells = [name for name in raw.columns if name not in _KEPT_CELLS]
     due, usable = _awaits_quarantine(lake, "police_raw", selection), F.isnull("verdict")
     needed = raw.where((in_police_month(selection.month) & selection.covers_row(["region_key"])) | due)
     judged = with_month(validation.with_verdict(needed, validation.POLICE))
     filed = judged.where(F.when(usable, selection.is_pending(lake.police)).otherwise(due)).withColumns(
         {
-            "original": F.when(~usable, F.struct(*raw.columns, "verdict")),
+            "original": F.when(~usable, F.struct(*other_cells, "verdict")),
             "dataset": F.when(usable, "counts").otherwise("unusable"),
             **{column: F.when(usable, F.col(column)).otherwise(ALL_MONTHS) for column in lake.police.unit},
         }
@@ -153,10 +157,11 @@ def load_police(
         return []
     stored = _store_police_rows(lake, raw, selection)
     counts = stored.where("dataset = 'counts' AND station_no IS NOT NULL").where(selection.is_pending(feed))
+    unusable = stored.where("dataset = 'unusable'").select(*_KEPT_CELLS, "original.*").select(*raw.columns, "verdict")
     variants, _ = run_together(
         lake.spark,
         partial(materialize, police_variants(counts, ["year_month"])),
-        partial(_set_aside, lake, "police_raw", stored.where("dataset = 'unusable'").select("original.*")),
+        partial(_set_aside, lake, "police_raw", unusable),
     )
     built, _ = run_together(
         lake.spark,

@@ -208,6 +208,10 @@ STEPS: dict[str, Callable[[Run], None]] = {
     "verify": verify,
 }
 
+# A whole run. The steps of one phase read nothing of each other's, so they share the cluster.
+_INTAKE = (("fetch-police",), ("fetch-mlit",), ("parse-police", "ingest-mlit"))
+_PUBLICATION = (("stations", "unify"), ("export", "export-viewer", "verify"))
+
 
 def _names(asked: str | Sequence[str], known: Sequence[str], what: str) -> list[str]:
     names = [name.strip() for name in asked.split(",")] if isinstance(asked, str) else list(asked)
@@ -218,7 +222,7 @@ def _names(asked: str | Sequence[str], known: Sequence[str], what: str) -> list[
 
 
 def _perform(run: Run, *names: str) -> None:
-    """Run one step, or several that read nothing of each other's, and remove the snapshots made on the way."""
+    """Run one step, or those of one phase, and remove the snapshots made on the way."""
     log.info("step %s for %s", ", ".join(names), run.period)
     with scratch_scope(run.lake.spark):
         run_together(run.lake.spark, *(partial(STEPS[name], run) for name in names))
@@ -236,14 +240,15 @@ def run_steps(
 ) -> Run:
     """Run ``steps`` in the order given, after checking every name. Lists may also be comma-separated text.
 
-    With ``rebuild``, finished region-months are parsed again, as after a late or reissued delivery.
+    With ``all``, each step runs after those it needs. With ``rebuild``, finished region-months are parsed again,
+    as after a late or reissued delivery.
     """
-    names = list(STEPS) if steps == "all" else _names(steps, list(STEPS), "steps")
+    phases = _INTAKE + _PUBLICATION if steps == "all" else [(name,) for name in _names(steps, list(STEPS), "steps")]
     month = None if month is None else normalise_month(month)
     region_keys = None if regions is None else _names(regions, feeds.region_keys, "regions")
     run = Run(feeds, lake, load.Selection(month, region_keys, rebuild), settings, fetcher)
-    for name in names:
-        _perform(run, name)
+    for phase in phases:
+        _perform(run, *phase)
     return run
 
 
@@ -271,8 +276,8 @@ def publish_downloads(
         partial(load.load_responses, lake, selection, needs_counts=False),
     )
     if collate.has_month(lake, selection.month):
-        _perform(run, "stations", "unify")
-        _perform(run, "export", "export-viewer", "verify")
+        for phase in _PUBLICATION:
+            _perform(run, *phase)
     else:
         log.warning("nothing is published, since no download for %s holds a usable count", run.period)
 
