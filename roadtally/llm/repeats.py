@@ -28,6 +28,7 @@ from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -157,15 +158,23 @@ def _united(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Tab
 
 def _without_copies(run: Run) -> tuple[Run, pa.Table]:
     """Keep the earliest of suffixes that agree in every byte they cover; the others are repeated spans."""
+    # Arrow's and NumPy's allocators would each keep what the sort or merge has just freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     sizes = pc.binary_length(run.keys).to_numpy()
     is_copy = run.shared == sizes
-    ranked = run.payload.append_column("key", pa.array(np.cumsum(~is_copy)))
-    payload = ranked.sort_by([(name, "ascending") for name in ("key", "before", "doc_id", "start")]).drop_columns("key")
-    is_copy[1:] &= pc.equal(payload["before"][1:], payload["before"][:-1]).to_numpy()
-    starts = payload["start"].to_numpy()
-    ends = starts + pc.binary_length(payload["before"]).to_numpy() + sizes - _BUCKET_BYTES
-    spans = _united(payload["doc_id"].to_numpy()[is_copy], starts[is_copy], ends[is_copy])
-    return Run(run.keys.filter(~is_copy), run.shared[~is_copy], payload.filter(~is_copy)), spans
+    rows = np.flatnonzero(is_copy | np.roll(is_copy, -1))
+    tied = run.payload.take(rows).append_column("key", pa.array(np.cumsum(~is_copy[rows])))
+    earliest_first = pc.sort_indices(tied, [(name, "ascending") for name in ("key", "before", "doc_id", "start")])
+    tied = tied.take(earliest_first)
+    is_copy[rows[1:]] &= pc.equal(tied["before"][1:], tied["before"][:-1]).to_numpy()
+    copies = tied.filter(is_copy[rows])
+    starts = copies["start"].to_numpy()
+    ends = starts + pc.binary_length(copies["before"]).to_numpy() + sizes[is_copy] - _BUCKET_BYTES
+    order = np.arange(len(sizes))
+    order[rows] = rows[earliest_first]
+    kept = Run(run.keys.filter(~is_copy), run.shared[~is_copy], run.payload.take(order[~is_copy]))
+    return kept, _united(copies["doc_id"].to_numpy(), starts, ends)
 
 
 def _message(slot: int, is_run: bool, block: bytes) -> pa.RecordBatch:
@@ -236,25 +245,28 @@ def _repeated_windows(run: Run, layout: _Layout) -> pa.Table:
     length, shared = layout.length, run.shared - _BUCKET_BYTES
     follows = shared >= layout.seed
     rows = np.flatnonzero(follows | np.roll(follows, -1))
-    depths = pc.binary_length(run.keys).to_numpy() - _BUCKET_BYTES
     payload = run.payload.take(rows)
-    columns = (np.maximum(shared[rows], 0), depths[rows], payload["before"], payload["doc_id"], payload["start"])
-    members = list(zip(*(np.asarray(column).tolist() for column in columns)))
-    spans = []
-    for first, stop in pairwise([*np.flatnonzero(~follows[rows]).tolist(), len(rows)]):
-        # For each depth, the member that opens the current stretch of suffixes agreeing to that depth.
-        opener = [first] * (length + 1)
-        group = []
-        for number, (prefix, depth, before, doc_id, start) in enumerate(members[first:stop], first):
-            opener[prefix + 1 :] = [number] * (length - prefix)
-            group.append((doc_id, start, before, opener[length - len(before) : depth + 1]))
-        seen = set()
-        for doc_id, start, before, openers in sorted(group):
-            windows = [(before[skip:], stretch) for skip, stretch in enumerate(openers)]
-            if skips := [skip for skip, window in enumerate(windows) if window in seen]:
-                spans.append((doc_id, start + skips[0], start + skips[-1] + length))
-            seen.update(windows)
-    return _united(*np.array(spans, np.int64).reshape(-1, 3).T)
+    earliest_first = np.lexsort((payload["start"], payload["doc_id"]))
+    payload = payload.take(earliest_first)
+    depths = pc.binary_length(run.keys).to_numpy()[rows[earliest_first]] - _BUCKET_BYTES
+    befores, before_starts, before_ends = unpacked(payload["before"].combine_chunks())
+    leads = before_ends - before_starts
+
+    # Equal windows have the same lead before their anchor, so the windows of each lead are judged together.
+    same_before = np.zeros(len(rows), np.int64)
+    longest, shortest = np.full(len(rows), -1), np.full(len(rows), length)
+    for lead in range(leads.max(initial=-1) + 1):
+        members = np.flatnonzero(leads >= lead)
+        if lead:
+            same_before[members] = pd.factorize(same_before[members] << 8 | befores[before_ends[members] - lead])[0]
+        members = members[depths[members] >= length - lead]
+        stretch = np.cumsum(shared[rows] < length - lead)[earliest_first[members]]
+        repeated = members[pd.Index(stretch << 32 | same_before[members]).duplicated()]
+        longest[repeated], shortest[repeated] = lead, np.minimum(shortest[repeated], lead)
+
+    found = longest >= 0
+    anchors = (payload["start"].to_numpy() + leads)[found]
+    return _united(payload["doc_id"].to_numpy()[found], anchors - longest[found], anchors - shortest[found] + length)
 
 
 def _relay(messages: DataFrame, layout: _Layout, level: int) -> DataFrame:

@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
 
-from roadtally.llm.corpus import offsets_of
+from roadtally.llm.corpus import offsets_of, slices_by_size
 
 _EXHAUSTED = -1
 _NO_ROW = -1
+_BYTES_AT_ONCE = 1 << 18
 
 
 class Run(NamedTuple):
@@ -35,17 +36,20 @@ def unpacked(strings: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges[:-1] - edges[0], edges[1:] - edges[0]
 
 
-def _rows_from(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    return sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
+def _windows(data: np.ndarray, width: int) -> np.ndarray:
+    """A view whose row ``n`` is the ``width`` bytes from ``n`` on, with zeros beyond the end."""
+    return sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
 
 
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
     """Short pieces of ``data``, which may overlap."""
     sizes = (ends - starts).astype(np.int32)
-    width = int(sizes.max(initial=1))
-    content = _rows_from(data, starts, width)[np.arange(width, dtype=np.int32) < sizes[:, None]]
-    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    edges, columns = offsets_of(sizes).astype(np.int32), np.arange(sizes.max(initial=1), dtype=np.int32)
+    windows, content = _windows(data, len(columns)), pa.allocate_buffer(edges[-1])
+    for part in slices_by_size(sizes, _BYTES_AT_ONCE):
+        pieces = windows[starts[part]][columns < sizes[part, None]]
+        np.frombuffer(content, np.uint8)[edges[part.start] : edges[part.stop]] = pieces
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(edges), content])
 
 
 def to_block(table: pa.Table) -> bytes:
@@ -79,10 +83,11 @@ def sort(keys: pa.BinaryArray, payload: pa.Table) -> Run:
     keys = keys.take(order)
     data, starts, ends = unpacked(keys)
     sizes = ends - starts
-    matrix = _rows_from(data, starts, int(sizes.max()) + 1)
-    differs = matrix[1:] != matrix[:-1]
-    differs[:, -1] = True
-    shared = np.minimum(differs.argmax(axis=1), np.minimum(sizes[1:], sizes[:-1]))
+    windows, shared = _windows(data, int(sizes.max()) + 1), np.minimum(sizes[1:], sizes[:-1])
+    for part in slices_by_size(shared, _BYTES_AT_ONCE):
+        differs = windows[starts[1:][part]] != windows[starts[part]]
+        differs[:, -1] = True
+        shared[part] = np.minimum(shared[part], differs.argmax(axis=1))
     return Run(keys, np.concatenate([[0], shared]), payload.take(order))
 
 
@@ -94,14 +99,13 @@ def front_code(run: Run, start: int, stop: int) -> bytes:
     return to_block(rows.append_column("tail", substrings(data, starts + shared, ends)))
 
 
-def merge(blocks: Sequence[bytes]) -> Run:
-    """Merge one or more front-coded blocks with a loser tree.
+def _tournament(tables: Sequence[pa.Table]) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+    """Merge front-coded keys with a loser tree; return them whole, with shared prefixes and their rows of origin.
 
     Each node holds the run that lost its last game there, and the prefix ``known`` to be shared with the key
     that won. All nodes on the path of the key just written refer to that key, as does the front coding of its
     successor. So the longer known prefix wins a game outright, and a tie is compared from that prefix onwards.
     """
-    tables = [from_block(block) for block in blocks]
     ways = len(tables)
     firsts = offsets_of([len(table) for table in tables]).tolist()
     readers = [
@@ -144,6 +148,11 @@ def merge(blocks: Sequence[bytes]) -> Run:
                 known[node] = at
                 if beaten:
                     losers[node], winner = winner, losers[node]
+    return pa.array(keys, pa.binary()), np.array(shared), np.array(order)
+
 
-    payload = pa.concat_tables(tables).drop_columns(["shared", "tail"])
-    return Run(pa.array(keys, pa.binary()), np.array(shared), payload.take(np.array(order)))
+def merge(blocks: Sequence[bytes]) -> Run:
+    """Merge one or more front-coded blocks."""
+    tables = [from_block(block) for block in blocks]
+    keys, shared, order = _tournament(tables)
+    return Run(keys, shared, pa.concat_tables(tables).drop_columns(["shared", "tail"]).take(order))
