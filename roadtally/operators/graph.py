@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.columns import named
-from roadtally.runtime import BROADCAST_MAX_ROWS, join_summary, materialize, scratch_folder, snapshot
+from roadtally.runtime import BROADCAST_MAX_ROWS, broadcast_if_small, materialize, scratch_folder, snapshot
 
 _BLOCK_EDGES = 1_000_000
 
@@ -59,30 +59,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for draw in count():
         lots = edges.select("a", "b", *named(lot_a=f"xxhash64(a, {draw})", lot_b=f"xxhash64(b, {draw})"))
-        stars = materialize(lots.hint("rebalance", "a").mapInPandas(_stars_per_block, "a string, b string"))
-        merged = stars.groupBy(F.col("a").alias("node")).agg(
-            *named(component=f"min(struct(xxhash64(b, {draw}), b)).b")
-        )
-        merges.append(merged)
+        stars = snapshot(lots.hint("rebalance", "a").mapInPandas(_stars_per_block, "a string, b string"))
+        best = named(component=f"min(struct(xxhash64(b, {draw}), b)).b")
+        merges.append(snapshot(stars.groupBy(F.col("a").alias("node")).agg(*best)))
+        merged = broadcast_if_small(merges[-1])
         edges = snapshot(
-            join_summary(stars.join(merged.toDF("a", "new_a"), "a"), merged.toDF("b", "new_b"), "b")
+            stars.join(merged.toDF("a", "new_a"), "a")
+            .join(merged.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .select(*named(a="least(new_a, new_b)", b="greatest(new_a, new_b)"))
-            .distinct()
         )
         if edges.isEmpty():
             break
 
     components = merges.pop()
     for merged in reversed(merges):
-        joined = join_summary(merged, components.toDF("component", "final"), "component", "left")
-        components = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
+        joined = merged.join(broadcast_if_small(components.toDF("component", "final")), "component", "left")
+        components = snapshot(joined.select("node", F.coalesce("final", "component").alias("component")))
     return components
 
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add to ``rows`` the ``component`` of their ``node`` column; a node without edges is its own."""
-    labelled = join_summary(rows, connected_components(edges).toDF(node, "component"), node, "left")
+    labelled = rows.join(broadcast_if_small(connected_components(edges).toDF(node, "component")), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
