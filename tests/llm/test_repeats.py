@@ -67,7 +67,9 @@ def test_very_long_texts_repeat_themselves_and_each_other(spark):
     assert_rows(repeats.find_repeats(documents(spark, rows)), plain_spans(rows, 100))
 
 
-def test_cutting_keeps_whole_characters_repeated_rows_and_other_columns(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_cutting_keeps_whole_characters_repeated_rows_and_other_columns(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("roadtally.runtime.BROADCAST_MAX_ROWS", broadcast_limit)
     passage = prose(40, "passage")
     first, second = f"ä{passage}é", f"<Ĥ{passage}è>"
     rows = [(1, first), (1, first), (2, second), (None, second), *enumerate(ODD_TEXTS, 10)]
