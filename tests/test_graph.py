@@ -14,7 +14,9 @@ def edge_table(spark, edges):
     return frame(spark, edges, a="string", b="string")
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, many_partitions):
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, many_partitions, monkeypatch):
+    # The first pass is too large to broadcast, and the later ones are not.
+    monkeypatch.setattr("roadtally.runtime.BROADCAST_MAX_ROWS", 500)
     draw = random.Random(1)
     edges = [(f"chain{index}", f"chain{index + 1}") for index in range(400)]
     edges += [("hub", f"leaf{index}") for index in range(400)] + [("loop", "loop"), ("x", "y"), ("y", "x")]
