@@ -42,7 +42,7 @@ from roadtally.runtime import is_small, snapshot
 
 _BUCKET_BYTES = 4
 _WINDOWS_AT_ONCE = 1 << 16
-_SURVEY_TICKS_PER_RUN = 256
+_TICKS_PER_RUN = 256
 _SEED_SLOTS = 1 << 22
 _MESSAGES = "slot int, is_run boolean, block binary"
 
@@ -124,10 +124,13 @@ def _deal(strings: pa.BinaryArray, n_bytes: int, n_places: int) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.int64) % n_places
 
 
-def _survey(texts: DataFrame, length: int, run_size: int, fan_out: int) -> tuple[_Layout, np.ndarray]:
-    """Size the exchange, and find the seeds that would fill a good part of a bucket, as slots of a fixed table."""
+def _plan_exchange(texts: DataFrame, length: int, run_size: int, fan_out: int) -> tuple[_Layout, np.ndarray]:
+    """Size the exchange, and find the seeds that would fill a good part of a bucket, as slots of a fixed table.
+
+    Suffixes are counted in ticks, one for every ``stride`` of them. The counts shape the work, never the result.
+    """
     cutting = _Layout(length, run_size)
-    stride = max(1, run_size // _SURVEY_TICKS_PER_RUN)
+    stride = max(1, run_size // _TICKS_PER_RUN)
 
     def ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds, passed = [], 0
@@ -292,7 +295,7 @@ def find_repeats(docs: DataFrame, length: int = 100, run_size: int = 200_000, fa
         raise InvalidRequest("length and run_size must be positive, and fan_out at least 2")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     texts = spread(one_row_per_document(texts))
-    layout, crowded_slots = _survey(texts, length, run_size, fan_out)
+    layout, crowded_slots = _plan_exchange(texts, length, run_size, fan_out)
     crowded = docs.sparkSession.sparkContext.broadcast(crowded_slots)
 
     def sort_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,7 @@ def test_a_line_in_every_document_is_spread_over_the_buckets_and_still_exact(spa
     line = prose(14, "line")[:80]
     rows = [(n, f"{prose(15, n % 170)} {line} {prose(15, -n % 190 + 1000)}") for n in range(200)]
     docs = documents(spark, rows)
-    _, crowded = repeats._survey(docs.selectExpr("doc_id", "binary(text) AS text"), 100, 250, 256)
+    _, crowded = repeats._plan_exchange(docs.selectExpr("doc_id", "binary(text) AS text"), 100, 250, 256)
     assert len(crowded) > 0
     assert_rows(repeats.find_repeats(docs, run_size=250), plain_spans(rows, 100))
 
