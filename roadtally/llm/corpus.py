@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadtally.errors import InvalidRequest
+from roadtally.runtime import broadcast_if_small, snapshot
 
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -20,6 +21,8 @@ WORD = f"{NOT_SPACE}+"
 
 BATCH_BYTES = 2 << 20
 MAX_LABELS = 1000
+# The usual size of a Parquet row group, which is the least that one task reads.
+SPLIT_BYTES = 128 << 20
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,17 +30,58 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    return unused_name(rows, f"{name}_") if name in map(str.lower, rows.columns) else name
+
+
+def _splits(spark: SparkSession, uri: str) -> int:
+    """How many tasks can share a file. Its size is asked of Spark's file system, which can open any input."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.getFileStatus(path).getLen() // SPLIT_BYTES + 1
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal ``rows`` out to all cores if they come from so few files that most cores would stay idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) <= cores // 2 else rows
+    """Deal ``rows`` out to all cores if their files are so few and so small that most cores would stay idle."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    busy = accumulate(_splits(spark, uri) for uri in files)
+    is_narrow = 0 < len(files) <= cores // 2 and all(tasks <= cores // 2 for tasks in busy)
+    return rows.repartition(cores) if is_narrow else rows
+
+
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
 
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
-    """One row for each non-null ``doc_id``. Texts are shuffled only if some id is in fact repeated."""
+    """One row for each non-null ``doc_id``: that whose ``text``, and then whose other columns, sort last.
+
+    The choice depends on content alone, so every pass and every retry of a task makes the same one. The rows of
+    a repeated id are reduced in each task before they move.
+    """
     docs = docs.where("doc_id IS NOT NULL")
-    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return docs if unique else docs.dropDuplicates(["doc_id"])
+    if _repeated_ids(docs).isEmpty():
+        return docs
+    repeated = broadcast_if_small(snapshot(_repeated_ids(docs)))
+    single, several = (docs.join(repeated, docs["doc_id"] == repeated["doc_id"], how) for how in ("anti", "semi"))
+    last = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
+    return single.union(several.groupBy("doc_id").agg(last.alias("row")).select("row.*"))
+
+
+def number_documents(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column that tells distinct documents apart in the order of their ids, and return its unused name.
+
+    Different texts under one id follow each other by their SHA-256. A row without an id gets no number.
+    """
+    name, doc_id = unused_name(docs, "number"), F.col("doc_id").cast("long")
+    if _repeated_ids(docs).isEmpty():
+        return docs.withColumn(name, doc_id), name
+    docs = docs.withColumn(name, F.struct(doc_id.alias("id"), F.sha2("text", 256).alias("digest")))
+    ordered = docs.where("doc_id IS NOT NULL").select(name).distinct().orderBy(name)
+    numbers = broadcast_if_small(snapshot(ordered.toDF("identity").withColumn(name, F.monotonically_increasing_id())))
+    return docs.join(numbers, docs[name] == numbers["identity"], "left").drop(docs[name], numbers["identity"]), name
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
