@@ -36,7 +36,15 @@ from pyspark.sql import functions as F
 
 from roadtally.errors import InvalidRequest
 from roadtally.llm import sorted_runs
-from roadtally.llm.corpus import annotate, offsets_of, one_row_per_document, slices_by_size, spread, utf8
+from roadtally.llm.corpus import (
+    annotate,
+    number_documents,
+    offsets_of,
+    one_row_per_document,
+    slices_by_size,
+    spread,
+    utf8,
+)
 from roadtally.llm.sorted_runs import Run, substrings, unpacked
 from roadtally.runtime import is_small, snapshot
 
@@ -288,8 +296,9 @@ def find_repeats(docs: DataFrame, length: int = 100, run_size: int = 200_000, fa
     """The maximal spans (``doc_id``, ``start``, ``end``, in UTF-8 bytes) covered by repeated windows.
 
     Windows never cross documents, may overlap their earlier occurrence, and are judged on the input. Null,
-    empty and short texts have none. Rows that share a ``doc_id`` are one document, and rows without one take
-    no part. A task holds about ``run_size`` suffixes from about ``fan_out`` runs; neither changes the result.
+    empty and short texts have none. Of rows that share a ``doc_id``, the last text in byte order stands for it, and
+    rows without one take no part. A task holds about ``run_size`` suffixes from about ``fan_out`` runs; neither
+    changes the result.
     """
     if length < 1 or run_size < 1 or fan_out < 2:
         raise InvalidRequest("length and run_size must be positive, and fan_out at least 2")
@@ -327,9 +336,11 @@ def find_repeats(docs: DataFrame, length: int = 100, run_size: int = 200_000, fa
 def remove_repeats(docs: DataFrame, length: int = 100, as_bytes: bool = False) -> DataFrame:
     """Cut the spans of ``find_repeats`` out of ``text``, and add them as ``removed`` with the original ``n_bytes``.
 
-    Every row is returned, repeated rows alike, and other columns pass through unless they have one of the
-    added names. A span may begin or end inside a character. With ``as_bytes``, ``text`` becomes the exact
-    remaining bytes (empty for null); otherwise such a character goes as a whole, and null stays null.
+    Every row is returned, repeated rows alike. Different texts under one id are separate documents, in the order
+    of ``number_documents``. Other columns pass through unless they have one of the added names.
+
+    A span may begin or end inside a character. With ``as_bytes``, ``text`` becomes the exact remaining bytes
+    (empty for null); otherwise such a character goes as a whole, and null stays null.
     """
 
     def cut(texts: pa.Array, removed: pa.Array) -> list[pa.Array]:
@@ -341,9 +352,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_bytes: bool = False) -
         nulls = None if as_bytes else texts.is_null().to_numpy(zero_copy_only=False)
         return [pa.array(kept, pa.binary() if as_bytes else pa.string(), mask=nulls)]
 
-    spans = snapshot(find_repeats(docs, length))
-    removed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-    marked = spread(docs.drop("removed")).join(F.broadcast(removed) if is_small(spans) else removed, "doc_id", "left")
+    docs, number = number_documents(docs.drop("removed"))
+    spans = snapshot(find_repeats(docs.select(F.col(number).alias("doc_id"), "text"), length))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    removed = spans.groupBy(F.col("doc_id").alias(number)).agg(in_order.alias("removed"))
+    marked = spread(docs).join(F.broadcast(removed) if is_small(spans) else removed, number, "left").drop(number)
     marked = marked.withColumns(
         {
             "removed": F.coalesce("removed", F.array()),

@@ -78,6 +78,16 @@ def test_cutting_keeps_whole_characters_repeated_rows_and_other_columns(spark, m
     assert_rows(cut.select("doc_id", "text", "start"), [(*row, "extra") for row in expected])
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_different_texts_under_one_id_are_each_cut_by_their_own_repeats(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("roadtally.runtime.BROADCAST_MAX_ROWS", broadcast_limit)
+    old, new, other = (prose(40, seed) for seed in ("old", "new", "other"))
+    rows = [(1, old), (2, f"<{old}>{new}"), (2, other), (2, other), (2, None), (3, f"({new})"), (4, f"[{other}]")]
+    cut = repeats.remove_repeats(documents(spark, [*rows, (None, old)], "Number"))
+    expected = [(1, old), (2, f"<>{new}"), (2, other), (2, other), (2, None), (3, "()"), (4, "[]"), (None, old)]
+    assert_rows(cut.select("doc_id", "text", "Number"), [(*row, "extra") for row in expected])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(repeats.remove_repeats(documents(spark, [])), [])
 
