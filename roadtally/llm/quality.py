@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.llm.corpus import NOT_SPACE, WORD, let, spread
+from roadtally.llm.corpus import NOT_SPACE, WORD, let, spread, unused_name
 from roadtally.runtime import broadcast_if_small, snapshot
 
 GROUPS = ("lang", "source")
@@ -166,6 +166,12 @@ def judge_quality(docs: DataFrame, groups: Sequence[str] = GROUPS, signals: Sequ
 
 
 def filter_quality(docs: DataFrame, groups: Sequence[str] = GROUPS, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is kept by ``judge_quality``."""
-    kept = snapshot(judge_quality(docs, groups, signals).where("kept").select("doc_id"))
-    return docs.join(broadcast_if_small(kept), "doc_id", "left_semi")
+    """The rows, with all their columns, that ``judge_quality`` keeps.
+
+    Verdicts find their rows by a digest of what was judged, so ids may be null or shared by different texts.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct("doc_id", F.sha2("text", 256), *groups)), 256))
+    judged = judge_quality(docs.withColumn("doc_id", digest), groups, signals)
+    name = unused_name(docs, "rejected")
+    rejected = snapshot(judged.where("NOT kept").select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(broadcast_if_small(rejected), digest == F.col(name), "left_anti")

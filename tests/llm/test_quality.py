@@ -41,6 +41,13 @@ def test_the_same_text_is_normal_in_one_source_and_an_outlier_in_another(spark):
     assert_rows(kept, [(-2, "extra"), (-3, "extra"), (-3, "extra")])
 
 
+def test_every_row_is_filtered_by_its_own_verdict_whatever_its_id(spark):
+    clean = prose(100, "clean")
+    rows = [(1, clean), (1, clean), (1, "too short"), (1, None), (None, clean), (None, "")]
+    kept = quality.filter_quality(documents(spark, rows, "rejected"))
+    assert_rows(kept.select("doc_id", "text"), [(1, clean), (1, clean), (None, clean)])
+
+
 def test_a_value_exactly_on_a_fence_is_kept(spark):
     signals = [quality.Signal("height", "value", 1.0, two_sided=True)]
     values = [10.0] * 60 + [6.9, 7.0, 13.0, 13.1]
