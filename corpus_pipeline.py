@@ -25,10 +25,15 @@ def _with_current_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit no labelled language; fill in ``lang`` where it is null."""
+    """Drop texts that are null, have no letter or fit no labelled language; fill in ``lang`` where it is null.
+
+    A corpus without any label teaches no language to hold a text against, so all its texts with a letter stay.
+    """
     docs = docs.select(*COLUMNS)
-    identified = language.identify_language(docs, language.train_language_model(docs))
-    accepted = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    accepted = language.identify_language(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

@@ -28,6 +28,12 @@ def test_texts_without_a_language_go_and_missing_labels_are_filled(spark):
     assert_rows(kept.select("doc_id", "text", "lang"), [*rows, rows[0], (None, BOOK, "ka")])
 
 
+def test_a_corpus_without_any_language_label_loses_only_its_texts_without_letters(spark):
+    rows = [(1, prose(50, 1)), (2, prose(50, 2, "ру")), (3, None), (4, "1 + 1")]
+    kept = apply(spark, corpus_pipeline.keep_known_languages, rows)
+    assert_rows(kept.select("doc_id", "lang"), [(1, None), (2, None)])
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, BOOK), (2, BOOK + " end"), (2, BOOK + " end"), (5, None), (4, ""), (6, "kata"), (None, "nami")]
     assert_rows(apply(spark, corpus_pipeline.drop_near_copies, rows).select("doc_id"), zip([2, 4, 6]))
