@@ -32,6 +32,9 @@ from roadtally.llm.bpe import SPLIT_PATTERN
 from roadtally.llm.corpus import strings
 
 INDEX_FOLDER = "index"
+# What a row weighs in a shard; empty texts take room too.
+_ROW_BYTES = "(coalesce(octet_length(text), 0) + 16)"
+_PORTIONS_PER_SHARD = 16
 _INDEX = """
     shard int, row int, n_tokens int, doc_ids array<bigint>, doc_offsets array<bigint>, cu_seqlens array<int>,
     ids_sha256 string
@@ -124,6 +127,29 @@ def _pack(
     return PackedShard(matrix, cu_seqlens, np.packbits(resets, axis=1), n_tokens), rows
 
 
+def _in_portions(texts: DataFrame, portion_bytes: int) -> DataFrame:
+    """Identical rows as portions of about ``portion_bytes``, each of some ``copies`` from the ``first`` on."""
+    most = f"greatest(1, {portion_bytes} DIV {_ROW_BYTES})"
+    counted = texts.groupBy("doc_id", "text").count()
+    portions = counted.withColumn("first", F.expr(f"explode(sequence(0, count - 1, {most}))"))
+    return portions.withColumn("copies", F.expr(f"least({most}, count - first)"))
+
+
+def _deal(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """A partition for each ``shard``, whose rows stand for their ``copies``. No much-repeated row fills one alone."""
+    by_id = texts.groupBy("doc_id").agg(F.expr(f"sum{_ROW_BYTES} AS size"), F.expr("count(*) > 1 AS repeated"))
+    total_bytes, crowd_bytes = by_id.selectExpr("sum(size)", "max(size) FILTER (WHERE repeated)").fillna(1).first()
+    # A small corpus gets a shard per core, as long as each has enough documents to fill its sequences well.
+    per_core = min(texts.sparkSession.sparkContext.defaultParallelism, total_bytes // (512 * length))
+    n_shards = max(math.ceil(total_bytes / shard_bytes), per_core)
+    if crowd_bytes > shard_bytes:
+        rows, lot = _in_portions(texts, shard_bytes // _PORTIONS_PER_SHARD), F.xxhash64("doc_id", "text", "first")
+    else:
+        rows, lot = texts.withColumn("copies", F.lit(1)), F.xxhash64("doc_id", "text")
+    shard = F.pmod(lot, F.lit(n_shards)).cast("int")
+    return rows.select("doc_id", "text", "copies", shard.alias("shard")).repartitionById(n_shards, "shard")
+
+
 def _file(folder: str, shard: int, name: str) -> str:
     return f"{folder}/shard-{shard:06d}/{name}.npy"
 
@@ -158,11 +184,6 @@ def write_packed(
     folder = storage.qualify(spark, folder)
     if length < 1 or storage.exists(f"{folder}/{INDEX_FOLDER}"):
         raise InvalidRequest(f"packing needs a positive length and a folder without an index: {folder}")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 1
-    # A small corpus gets a shard per core, as long as each has enough documents to fill its sequences well.
-    per_core = min(spark.sparkContext.defaultParallelism, total_bytes // (512 * length))
-    n_shards = max(math.ceil(total_bytes / shard_bytes), per_core)
     shared_ranks, end_of_text = spark.sparkContext.broadcast(ranks), max(ranks.values()) + 1
     id_type = "<u2" if end_of_text < 1 << 16 else "<u4"
     schema = StructType.fromDDL(_INDEX)
@@ -172,13 +193,14 @@ def write_packed(
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         encoding = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=shared_ranks.value, special_tokens={})
         tokens = [np.array([*encoding.encode_ordinary(text), end_of_text], id_type) for text in strings(rows["text"])]
-        packed, index = _pack(rows["doc_id"].to_pylist(), tokens, length, end_of_text)
+        each = np.repeat(np.arange(len(rows)), rows["copies"].to_numpy())
+        packed, index = _pack(rows["doc_id"].take(each).to_pylist(), [tokens[row] for row in each], length, end_of_text)
         for name, array in packed._asdict().items():
             with storage.create_file(_file(folder, shard, name)) as stream:
                 np.lib.format.write_array(stream, array)
         return pa.Table.from_pylist([{"shard": shard, **row} for row in index], to_arrow_schema(schema))
 
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int"))
-    index = dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(write_shard, schema)
+    dealt = _deal(docs.select(F.col("doc_id").cast("long"), "text"), length, shard_bytes)
+    index = dealt.groupBy("shard").applyInArrow(write_shard, schema)
     index.write.parquet(f"{folder}/{INDEX_FOLDER}")
     return spark.read.schema(schema).parquet(f"{folder}/{INDEX_FOLDER}")

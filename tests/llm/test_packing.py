@@ -86,3 +86,11 @@ def test_the_query_packs_the_corpus_with_little_padding(spark, data_dir, tmp_pat
 
 def test_an_empty_table_gives_an_empty_index(spark, tmp_path):
     assert_rows(packing.write_packed(documents(spark, []), str(tmp_path), bpe.read_ranks()), [])
+
+
+def test_a_row_that_is_most_of_the_corpus_is_split_over_the_shards(spark, tmp_path):
+    rows = [(None, prose(30, "crowd"))] * 1001 + [(n, prose(30, n)) for n in range(200)] + [(7, None)] * 2
+    index = packing.write_packed(documents(spark, rows), str(tmp_path), bpe.read_ranks(), 256, shard_bytes=40_000)
+    segments = index.selectExpr("shard", "explode(doc_ids) AS doc_id")
+    assert_rows(segments.select("doc_id"), [(doc_id,) for doc_id, _ in rows])
+    assert segments.groupBy("shard").count().where(f"count > {len(rows) / 3}").isEmpty()
