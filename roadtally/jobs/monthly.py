@@ -177,13 +177,17 @@ def export_viewer(run: Run) -> None:
     master, months = lake.read_master(run.month), lake.master_months(run.month)
     _require_unified(run)
     hourly, police = lake.hourly.read_month(run.month), collate.police_counts(lake, run.month)
-    index = viewer.monthly_index(hourly, viewer.five_minute_histogram(police))
+
+    def export_index() -> None:
+        index = viewer.monthly_index(hourly, viewer.five_minute_histogram(police))
+        export.export_viewer_index(lake, index, run.settings.attribution)
+
     run_together(
         lake.spark,
         partial(export.export_five_minute_frames, lake, police),
         partial(export.export_hourly_frames, lake, hourly, months),
         partial(export.export_station_layer, lake, master, months),
-        partial(export.export_viewer_index, lake, index, run.settings.attribution),
+        export_index,
     )
 
 

@@ -80,23 +80,25 @@ def verify(days: DataFrame, hourly: DataFrame, stations: DataFrame) -> Verificat
         )
     )
     daily = days.groupBy(*_MONTH_SOURCE, "obs_date").agg(F.sum("n_records").alias("n_records"))
-    low_days = low_coverage_days(daily, _MONTH_SOURCE)
-    health = station_health(hourly, _MONTH)
-    sources = (
-        records.join(source_summary(hourly, _MONTH), _MONTH_SOURCE, "left")
-        .join(zero_share(health, _MONTH), _MONTH_SOURCE, "left")
-        .join(low_days.groupBy(_MONTH_SOURCE).agg(F.count("*").alias("n_low_days")), _MONTH_SOURCE, "left")
-        .fillna(0, ["station_hours", "n_ok_stations", "n_zero_stations", "n_low_days"])
-    )
-    sections = {
-        "sources": sources.select(*_MONTH_SOURCE, *SOURCE_FIGURES),
-        "networks": inventory(stations, *_MONTH),
-        "low_days": low_days,
-        "zero_stations": health.where("always_zero").select(*_MONTH, "station_uid"),
-        "pairs": pair_correlation(near_pairs(stations, _MONTH), hourly, _MONTH),
-    }
-    computed = run_together(days.sparkSession, *(partial(materialize, rows) for rows in sections.values()))
-    return Verification(**dict(zip(sections, computed)))
+
+    def stored(*frames: DataFrame) -> list[DataFrame]:
+        return run_together(days.sparkSession, *(partial(materialize, rows) for rows in frames))
+
+    def check_sources() -> tuple[DataFrame, DataFrame, DataFrame]:
+        low_days, health = stored(low_coverage_days(daily, _MONTH_SOURCE), station_health(hourly, _MONTH))
+        sources = (
+            records.join(source_summary(hourly, _MONTH), _MONTH_SOURCE, "left")
+            .join(zero_share(health, _MONTH), _MONTH_SOURCE, "left")
+            .join(low_days.groupBy(_MONTH_SOURCE).agg(F.count("*").alias("n_low_days")), _MONTH_SOURCE, "left")
+            .fillna(0, ["station_hours", "n_ok_stations", "n_zero_stations", "n_low_days"])
+        )
+        return materialize(sources.select(*_MONTH_SOURCE, *SOURCE_FIGURES)), low_days, health
+
+    def check_networks() -> list[DataFrame]:
+        return stored(inventory(stations, *_MONTH), pair_correlation(near_pairs(stations, _MONTH), hourly, _MONTH))
+
+    (sources, low_days, health), (networks, pairs) = run_together(days.sparkSession, check_sources, check_networks)
+    return Verification(sources, networks, low_days, health.where("always_zero").select(*_MONTH, "station_uid"), pairs)
 
 
 def verify_rows(police_rows: DataFrame, highway_rows: DataFrame, positions: DataFrame | None) -> Verification:

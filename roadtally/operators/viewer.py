@@ -19,6 +19,7 @@ from roadtally.operators.quantiles import exact_quantiles
 from roadtally.operators.ranking import timeline
 from roadtally.operators.slots import current_slots
 from roadtally.operators.stations import located
+from roadtally.runtime import materialize
 
 LAYER_PROPERTIES = ("station_uid", "source", "name", "direction_hint", "observer_type", "location_source")
 
@@ -76,10 +77,6 @@ def frames(parts: DataFrame) -> DataFrame:
     return parts.groupBy("ts").agg(*joined).withColumn("step", step_code("ts"))
 
 
-def _scale_max(default: int) -> Column:
-    return F.expr(f"coalesce(CAST(nullif(p{SCALE_PERCENTILE}, 0) AS BIGINT), {default})")
-
-
 def five_minute_histogram(police_counts: DataFrame) -> DataFrame:
     """How often (``n``) each police volume occurs per ``year_month`` and day: all that the index needs."""
     return (
@@ -89,20 +86,39 @@ def five_minute_histogram(police_counts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_index(hourly: DataFrame, histogram: DataFrame) -> DataFrame:
-    """Per ``year_month``: the steps, days, dead stations, station numbers and scale limits of the viewer."""
-    month = ["year_month"]
+def _steps_and_scales(hourly: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Per ``year_month``: the hours and days that have values, and the percentile at which each scale ends.
 
-    def listed(rows: DataFrame, column: str, item: Column, name: str) -> DataFrame:
-        distinct = rows.select(*month, column).distinct()
-        return distinct.groupBy(month).agg(F.sort_array(F.collect_list(item)).alias(name))
+    One pass tallies the values both by time and by volume. The tallies are small and all else is read from them.
+    """
+    keys = ["year_month", "is_hourly"]
+    hours = ok_hours(hourly).select("year_month", *named(is_hourly="true", ts="ts_hour", volume="volume_1h", n="1L"))
+    days = histogram.select("year_month", *named(is_hourly="false", ts="to_timestamp_ntz(obs_date)"), "volume", "n")
+    both_ways = hours.union(days).groupingSets([[*keys, "ts"], [*keys, "volume"]], *keys, "ts", "volume")
+    tallies = materialize(both_ways.agg(*named(n="sum(n)")))
+    scales = exact_quantiles(tallies, keys, "volume", [SCALE_PERCENTILE], "n")
+    is_hourly, scale = F.col("is_hourly"), F.expr(f"CAST(nullif(p{SCALE_PERCENTILE}, 0) AS BIGINT)")
+    return (
+        tallies.unionByName(scales, allowMissingColumns=True)
+        .groupBy("year_month")
+        .agg(
+            F.sort_array(F.collect_list(F.when(is_hourly, step_code("ts")))).alias("hours"),
+            F.sort_array(F.collect_list(F.when(~is_hourly, day_code("ts")))).alias("days_5m"),
+            F.max(F.when(is_hourly, scale)).alias("scale_max_1h"),
+            F.max(F.when(~is_hourly, scale)).alias("scale_max_5m"),
+        )
+    )
 
-    def scale(rows: DataFrame, volume: str, weight: str, default: int, name: str) -> DataFrame:
-        quantiles = exact_quantiles(rows, month, volume, [SCALE_PERCENTILE], weight)
-        return quantiles.select(*month, _scale_max(default).alias(name))
 
-    stations = hourly.groupBy(*month, "station_uid").agg(
-        *named(police="any(source = 'police')", tracan="any(source = 'mlit_tracan')", cctv="any(source = 'mlit_cctv')")
+def monthly_index(hourly: DataFrame, histogram: DataFrame) -> DataFrame:
+    """Per ``year_month``: the steps, days, dead stations, station numbers and scale limits of the viewer."""
+    stations = hourly.groupBy("year_month", "station_uid").agg(
+        *named(
+            police="any(source = 'police')",
+            tracan="any(source = 'mlit_tracan')",
+            cctv="any(source = 'mlit_cctv')",
+            peak="max(volume_1h) FILTER (WHERE quality = 'ok')",
+        )
     )
     numbers = {
         "police_stations": "count_if(police)",
@@ -110,19 +126,13 @@ def monthly_index(hourly: DataFrame, histogram: DataFrame) -> DataFrame:
         "tracan_stations": "count_if(tracan)",
         "cctv_stations": "count_if(cctv)",
     }
-    index = stations.groupBy(month).agg(*named(**numbers))
-    for part in (
-        listed(ok_hours(hourly), "ts_hour", step_code("ts_hour"), "hours"),
-        listed(histogram, "obs_date", day_code("obs_date"), "days_5m"),
-        listed(zero_stations(hourly, month), "station_uid", F.col("station_uid"), "zero_stations"),
-        scale(ok_hours(hourly), "volume_1h", "1L", DEFAULT_SCALE_1H, "scale_max_1h"),
-        scale(histogram, "volume", "n", DEFAULT_SCALE_5M, "scale_max_5m"),
-    ):
-        index = index.join(part, month, "left")
-    return index.select(
+    always_zero = "sort_array(collect_list(station_uid) FILTER (WHERE peak = 0))"
+    index = stations.groupBy("year_month").agg(*named(zero_stations=always_zero, **numbers))
+    return index.join(_steps_and_scales(hourly, histogram), "year_month", "left").select(
         F.col("year_month").alias("target_month"),
         month_label("year_month").alias("target_month_label"),
-        *named(**{name: f"coalesce({name}, array())" for name in ("hours", "days_5m", "zero_stations")}),
+        *named(hours="coalesce(hours, array())", days_5m="coalesce(days_5m, array())"),
+        "zero_stations",
         *numbers,
         *named(
             scale_max_1h=f"coalesce(scale_max_1h, {DEFAULT_SCALE_1H})",
