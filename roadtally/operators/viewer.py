@@ -86,6 +86,11 @@ def five_minute_histogram(police_counts: DataFrame) -> DataFrame:
     )
 
 
+def _scale_end() -> Column:
+    """Where the colour scale ends by a row of ``exact_quantiles``; null if the percentile is absent or zero."""
+    return F.expr(f"CAST(nullif(p{SCALE_PERCENTILE}, 0) AS BIGINT)")
+
+
 def _steps_and_scales(hourly: DataFrame, histogram: DataFrame) -> DataFrame:
     """Per ``year_month``: the hours and days that have values, and the percentile at which each scale ends.
 
@@ -97,7 +102,7 @@ def _steps_and_scales(hourly: DataFrame, histogram: DataFrame) -> DataFrame:
     both_ways = hours.union(days).groupingSets([[*keys, "ts"], [*keys, "volume"]], *keys, "ts", "volume")
     tallies = materialize(both_ways.agg(*named(n="sum(n)")))
     scales = exact_quantiles(tallies, keys, "volume", [SCALE_PERCENTILE], "n")
-    is_hourly, scale = F.col("is_hourly"), F.expr(f"CAST(nullif(p{SCALE_PERCENTILE}, 0) AS BIGINT)")
+    is_hourly, scale = F.col("is_hourly"), _scale_end()
     return (
         tallies.unionByName(scales, allowMissingColumns=True)
         .groupBy("year_month")
@@ -174,7 +179,7 @@ def intensity_bands(stations: DataFrame, hourly: DataFrame) -> DataFrame:
     """
     complete = ok_hours(hourly)
     quantiles = exact_quantiles(complete, [], "volume_1h", [SCALE_PERCENTILE])
-    (scale_max,) = quantiles.select(_scale_max(DEFAULT_SCALE_1H)).first()
+    (scale_max,) = quantiles.select(F.coalesce(_scale_end(), F.lit(DEFAULT_SCALE_1H))).first()
     band = " + ".join(f"CAST(100 * volume_1h >= {stop * scale_max}L AS INT)" for stop in COLOUR_STOPS)
 
     shown = located(stations).select("station_uid", display_source().alias("display_source"))

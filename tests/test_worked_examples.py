@@ -135,3 +135,8 @@ def test_a_move_is_measured_from_the_most_frequent_position(spark, tmp_path):
     moves = stations.highway_station_moves(spark, write_tables(tmp_path, tracan_raw=rows))
     found = moves.selectExpr("lat", "n_rows", "first_ts", "last_ts", "round(dist_m)")
     assert_rows(found, [(35.7101, 2, hour(3), hour(7), 1112.0)])
+
+
+def test_bands_use_the_default_scale_when_every_volume_is_zero(spark, tmp_path):
+    data_dir = write_tables(tmp_path, tracan_raw=highway_series({0: 0}))
+    assert_rows(viewer.intensity_bands(spark, data_dir), [(hour(0), "mlit_tracan", 0, 1, 1000)])
