@@ -140,3 +140,9 @@ def test_a_move_is_measured_from_the_most_frequent_position(spark, tmp_path):
 def test_bands_use_the_default_scale_when_every_volume_is_zero(spark, tmp_path):
     data_dir = write_tables(tmp_path, tracan_raw=highway_series({0: 0}))
     assert_rows(viewer.intensity_bands(spark, data_dir), [(hour(0), "mlit_tracan", 0, 1, 1000)])
+
+
+def test_bands_use_the_whole_part_of_an_interpolated_percentile(spark, tmp_path):
+    data_dir = write_tables(tmp_path, tracan_raw=highway_series({0: 0, 1: 50}))
+    expected = [(hour(0), "mlit_tracan", 0, 1, 49), (hour(1), "mlit_tracan", 6, 1, 49)]
+    assert_rows(viewer.intensity_bands(spark, data_dir), expected)
