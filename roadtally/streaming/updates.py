@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadtally.functions.columns import named
-from roadtally.functions.quality import completeness
-from roadtally.functions.times import day_code
+from roadtally.functions.quality import completeness, police_quality
+from roadtally.functions.times import day_code, hour_start
 from roadtally.lake import Lake
 from roadtally.operators import validation
 from roadtally.operators.counts import (
@@ -36,7 +36,15 @@ from roadtally.operators.highway import FAULT_KINDS, faulty_times, join_episodes
 from roadtally.operators.hourly import add_up, count_shares, wide_shares
 from roadtally.operators.pairs import paired_hours, paired_stations
 from roadtally.operators.ranking import first_per_key
-from roadtally.runtime import broadcast_if_small, cached, materialize
+from roadtally.runtime import (
+    broadcast_if_small,
+    cached,
+    materialize,
+    scratch_scope,
+    snapshot,
+    split_by_keys,
+    task_count,
+)
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.sources import responses
 from roadtally.streaming import tables
@@ -47,6 +55,9 @@ STUCK_AFTER = "INTERVAL 6 HOURS"
 
 _STATION_HOUR = ("station_uid", "ts_hour")
 
+# Half a megabyte, which tells about half a million station-days or station-hours from all others.
+_PERIOD_FILTER_WORDS = 1 << 16
+
 
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     # The checkpoint lies inside the table, so batch numbers and rows are kept or dropped together.
@@ -85,15 +96,31 @@ def roll_up_hours(lake: Lake, police: DataFrame, interval: str | None = None) ->
 
 
 def dedupe_readings(lake: Lake, police: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append each police reading (station, time and volume) the first time it arrives."""
+    """Append each police reading (station, time and volume) the first time it arrives.
+
+    A batch is shuffled once, together with the stored readings of just the station-hours that it may touch.
+    """
     table = tables.police_readings(lake)
+    reading = ("station_uid", "ts", "volume")
 
     def apply(counts: DataFrame, batch_id: int) -> None:
-        readings = _with_day(counts.select("station_uid", "ts", "volume", "quality").distinct(), "ts")
-        if table.partitions():
-            readings = materialize(readings)
-            readings = readings.subtract(table.read(table.partitions_of(readings)))
-        table.append(readings, batch_id)
+        with scratch_scope(lake.spark):
+            arrived = snapshot(counts.select(*reading, F.lit(False).alias("is_stored")))
+            rivals = arrived
+            if table.partitions():
+                stored = table.read(table.partitions_of(_with_day(arrived.select("ts").distinct(), "ts")))
+                # The hours of a large batch fill the filter up, whereas its days do not.
+                for period in (F.to_date("ts"), hour_start("ts")):
+                    stored, _ = split_by_keys(stored, arrived, ["station_uid", period], _PERIOD_FILTER_WORDS)
+                rivals = arrived.union(snapshot(stored.select(*reading, F.lit(True).alias("is_stored"))))
+            fresh = (
+                rivals.withColumn("ts_hour", hour_start("ts"))
+                .repartition(task_count(rivals), "station_uid", "ts_hour")
+                .groupBy("ts_hour", *reading)
+                .agg(*named(is_stored="bool_or(is_stored)"))
+                .where("NOT is_stored")
+            )
+            table.append(_with_day(fresh, "ts").withColumn("quality", police_quality()), batch_id)
 
     return _feed(table, police_counts(police_rows(police)), apply, interval)
 
