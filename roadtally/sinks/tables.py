@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally import storage
-from roadtally.runtime import empty_frame
+from roadtally.runtime import empty_frame, writing
 from roadtally.schemas import Schema, ddl, text
 from roadtally.storage import Partition
 
@@ -26,7 +26,8 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     Rows are not shuffled by partition first, so a partition with most of the rows is written by many tasks.
     """
     writer = rows.write.options(compression="zstd", partitionOverwriteMode="dynamic")
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    with writing(rows.sparkSession):
+        writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 class Table:

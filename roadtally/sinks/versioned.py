@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadtally import storage
 from roadtally.errors import ConcurrentWrite
-from roadtally.runtime import empty_frame, is_small
+from roadtally.runtime import empty_frame, is_small, writing
 from roadtally.schemas import Schema, ddl, text
 from roadtally.storage import Partition
 
@@ -123,7 +123,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> Contents:
         write = uuid.uuid4().hex
         folder = f"{self.path}/write={write}"
-        rows.select(*self.schema).write.parquet(folder, partitionBy=list(self.partition_by), compression="zstd")
+        with writing(rows.sparkSession):
+            rows.select(*self.schema).write.parquet(folder, partitionBy=list(self.partition_by), compression="zstd")
         return {partition: [write] for partition in storage.list_partitions(folder, self.partition_by)}
 
     def _latest(self) -> _Version:

@@ -1,13 +1,17 @@
 """What keeps the memory, shuffles and tasks of large runs bounded. All stations here are made up."""
 
+import time
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from roadtally.jobs import load
+from roadtally.lake import Lake
+from roadtally.operators.counts import with_month
 from roadtally.runtime import split_by_keys
 from roadtally.streaming import queries, tables
-from tests.builders import arrow_table, police_hour, police_row
+from tests.builders import arrow_table, local_path, police_hour, police_row
 from tests.compare import assert_rows
 
 MONDAY = datetime(2026, 1, 5)
@@ -40,3 +44,37 @@ def test_a_key_filter_of_any_size_loses_no_row(spark, n_words, most):
     maybe, others = (part.toArrow()["id"].to_pylist() for part in parts)
     assert set(range(500)) <= set(maybe) and len(maybe) <= most
     assert sorted(maybe + others) == list(range(5000))
+
+
+def many_police_rows(session):
+    """Typed rows of one task, in which twenty regions take turns."""
+    return session.range(0, 50_000, numPartitions=1).selectExpr(
+        "concat('police:9001:', id) AS station_uid",
+        "TIMESTAMP_NTZ'2026-01-05' AS ts",
+        "int(id % 100) AS volume",
+        "TIMESTAMP_NTZ'2026-03-01' AS published_at",
+        "string(id % 20) AS region_key",
+    )
+
+
+def ending_only_once_written(rows, lake, n_files):
+    """``rows`` that fail unless ``n_files`` are begun before they end, as they cannot be behind a sort."""
+    folder = local_path(lake.root)
+
+    def watch(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while len(list(folder.rglob("*.parquet"))) < n_files:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the rows are held back")
+            time.sleep(0.05)
+
+    return rows.mapInArrow(watch, rows.schema)
+
+
+def test_parsed_counts_go_straight_to_their_files_and_the_session_stays_as_it_was(session, tmp_path):
+    lake, before = Lake(session, str(tmp_path)), session.conf.getAll
+    rows = ending_only_once_written(many_police_rows(session), lake, 20)
+    lake.police.store_counts(load.parsed_police_counts(with_month(rows)))
+    assert lake.police.counts.read().count() == 50_000
+    assert session.conf.getAll == before
