@@ -23,7 +23,7 @@ from roadtally.operators.counts import union_present, with_month
 from roadtally.operators.report import SOURCE_FIGURES, Verification
 from roadtally.operators.stations import located
 from roadtally.operators.tiles import ZOOMS, tile_points
-from roadtally.runtime import materialize, run_together
+from roadtally.runtime import run_together, snapshot
 from roadtally.sinks.documents import json_entry, json_value, write_feature_collections, write_json_objects
 from roadtally.sinks.files import write_files
 from roadtally.sinks.geoparquet import write_geoparquet
@@ -107,29 +107,29 @@ def export_station_layer(lake: Lake, master: DataFrame, months: Sequence[str]) -
     write_feature_collections(viewer.station_layer(located(master)), months, path, F.col("feature"))
 
 
-def _export_frames(lake: Lake, parts: DataFrame, name: Column) -> list[str]:
+def _export_frames(lake: Lake, values: DataFrame, name: Column) -> list[str]:
     member = F.concat(F.lit('"'), step_code("ts"), F.lit('":{'))
     entries = F.expr("btrim(to_json(map_from_entries(entries)), '{}')")
-    return write_json_objects(with_month(parts), ["ts", "part"], lake.viewer_file(name), member, entries)
+    return write_json_objects(with_month(viewer.frame_parts(values)), None, lake.viewer_file(name), member, entries)
 
 
 def export_hourly_frames(lake: Lake, hourly: DataFrame, months: Sequence[str] = ()) -> DataFrame:
-    """Write each month's complete hours as gzip JSON from step to station to volume; return the frame parts.
+    """Write each month's complete hours as gzip JSON from step to station to volume; return their values.
 
     The viewer always loads this file, so each of ``months`` gets one even if it has no complete hour.
     """
-    parts = materialize(viewer.frame_parts(viewer.hourly_values(hourly)))
-    written = _export_frames(lake, parts, F.lit(HOURLY_FRAMES))
+    values = snapshot(viewer.hourly_values(hourly))
+    written = _export_frames(lake, values, F.lit(HOURLY_FRAMES))
     for path in {f"{lake.viewer}/{month}/{HOURLY_FRAMES}" for month in months} - set(written):
         storage.write_bytes(path, gzip.compress(b"{}"))
-    return parts
+    return values
 
 
 def export_five_minute_frames(lake: Lake, police_rows: DataFrame) -> DataFrame:
-    """Write each day's police slots as gzip JSON from step to station to volume; return the frame parts."""
-    parts = materialize(viewer.frame_parts(viewer.five_minute_values(police_rows)))
-    _export_frames(lake, parts, F.concat(F.lit("traffic_5m/"), day_code("ts"), F.lit(".json.gz")))
-    return parts
+    """Write each day's police slots as gzip JSON from step to station to volume; return their values."""
+    values = snapshot(viewer.five_minute_values(police_rows))
+    _export_frames(lake, values, F.concat(F.lit("traffic_5m/"), day_code("ts"), F.lit(".json.gz")))
+    return values
 
 
 def export_viewer_index(lake: Lake, index: DataFrame, attribution: Sequence[str]) -> None:

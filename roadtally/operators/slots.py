@@ -80,6 +80,11 @@ def current_slots(rows: DataFrame) -> DataFrame:
     )
 
 
+def current_series(rows: DataFrame) -> DataFrame:
+    """The volumes of ``current_slots`` an hour to a row: twelve ``volumes``, one slot apart from ``ts`` on."""
+    return _slot_grid(rows).select("station_uid", *named(ts="ts_hour + make_dt_interval(0, 0, phase)"), "volumes")
+
+
 def police_five_minute(rows: DataFrame) -> DataFrame:
     """The current police slots as five-minute cross-section totals."""
     totals = current_slots(rows).select("*", *named(volume_total_5m="CAST(volume AS BIGINT)", source="'police'"))

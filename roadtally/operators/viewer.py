@@ -5,6 +5,7 @@ A step is a time at which any station has a complete hour; steps need not be con
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,9 @@ from roadtally.operators.faults import zero_stations
 from roadtally.operators.hourly import ok_hours
 from roadtally.operators.quantiles import exact_quantiles
 from roadtally.operators.ranking import timeline
-from roadtally.operators.slots import current_slots
+from roadtally.operators.slots import SLOT_MINUTES, current_series
 from roadtally.operators.stations import located
-from roadtally.runtime import materialize
+from roadtally.runtime import materialize, task_count
 
 LAYER_PROPERTIES = ("station_uid", "source", "name", "direction_hint", "observer_type", "location_source")
 
@@ -52,29 +53,40 @@ def station_layer(stations: DataFrame) -> DataFrame:
 
 
 def hourly_values(hourly: DataFrame) -> DataFrame:
-    """``ts``, ``station_uid`` and ``volume`` of everything that the hourly map draws."""
-    return ok_hours(hourly).selectExpr("ts_hour AS ts", "station_uid", "volume_1h AS volume")
+    """Everything that the hourly map draws, shaped like ``five_minute_values`` with one volume to a row."""
+    return ok_hours(hourly).selectExpr("station_uid", "ts_hour AS ts", "array(volume_1h) AS volumes")
 
 
 def five_minute_values(police_rows: DataFrame) -> DataFrame:
-    """``ts``, ``station_uid`` and ``volume`` of the latest known value in each police slot."""
-    slots = current_slots(police_rows.where("volume IS NOT NULL"))
-    return slots.select("ts", "station_uid", F.col("volume").cast("bigint"))
+    """The latest known value in each police slot: per ``station_uid``, the ``volumes`` from ``ts`` on."""
+    return current_series(police_rows.where("volume IS NOT NULL"))
 
 
-def frame_parts(values: DataFrame) -> DataFrame:
-    """Pack the values of each time into one ``part`` per partition that they lie in.
+def frame_parts(values: DataFrame, n_parts: int | None = None) -> DataFrame:
+    """Pack the stored values of each time into ``n_parts`` lists of ``entries``, each in station order.
 
-    A part is so never larger than a partition, however many stations there are, and is packed before it moves.
+    By default there are enough parts for a single day to occupy all tasks. Values move an hour to a row and are
+    taken apart by time only where they end up, so a station's id is not shuffled with every slot.
     """
-    located_in = values.withColumn("part", F.spark_partition_id())
-    return located_in.groupBy("ts", "part").agg(*named(entries="sort_array(collect_list(struct(station_uid, volume)))"))
+    n_tasks = task_count(values)
+    entries = """transform(
+        filter(stations, s -> s.volumes[slot] IS NOT NULL),
+        s -> named_struct('station_uid', s.station_uid, 'volume', bigint(s.volumes[slot])))"""
+    return (
+        values.withColumn("part", F.pmod(F.xxhash64("station_uid"), F.lit(n_parts or math.ceil(n_tasks / 24))))
+        .repartition(n_tasks, "ts", "part")
+        .groupBy("ts", "part")
+        .agg(*named(stations="sort_array(collect_list(struct(station_uid, volumes)))"))
+        .withColumn("slot", F.expr("explode(sequence(0, size(stations[0].volumes) - 1))"))
+        .where("exists(stations, s -> s.volumes[slot] IS NOT NULL)")
+        .select(*named(ts=f"ts + make_dt_interval(0, 0, {SLOT_MINUTES} * slot)", entries=entries))
+    )
 
 
-def frames(parts: DataFrame) -> DataFrame:
-    """Join ``frame_parts`` into one row per ``step``, whose ``frame`` lists each station once, in order."""
-    joined = named(n_stations="sum(size(entries))", frame="sort_array(flatten(collect_list(entries)))")
-    return parts.groupBy("ts").agg(*joined).withColumn("step", step_code("ts"))
+def frames(values: DataFrame) -> DataFrame:
+    """One row per ``step`` of the stored values, whose ``frame`` lists each station once, in order."""
+    whole = frame_parts(values, n_parts=1).withColumn("step", step_code("ts"))
+    return whole.select("ts", *named(n_stations="bigint(size(entries))", frame="entries"), "step")
 
 
 def five_minute_histogram(police_counts: DataFrame) -> DataFrame:

@@ -30,14 +30,14 @@ def export_viewer_stations(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def export_frames_1h(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the hourly frames: at each step, the volume of every station with a complete hour."""
-    parts = export.export_hourly_frames(Lake(spark, out_dir), Feeds(spark, data_dir).hourly)
-    return viewer.frames(parts).select("step", step_label("ts").alias("step_label"), "n_stations", "frame")
+    values = export.export_hourly_frames(Lake(spark, out_dir), Feeds(spark, data_dir).hourly)
+    return viewer.frames(values).select("step", step_label("ts").alias("step_label"), "n_stations", "frame")
 
 
 def export_frames_5m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five-minute police frames, one file per day, and return them."""
-    parts = export.export_five_minute_frames(Lake(spark, out_dir), Feeds(spark, data_dir).police_rows)
-    return viewer.frames(parts).select("step", day_code("ts").alias("ymd"), "n_stations", "frame")
+    values = export.export_five_minute_frames(Lake(spark, out_dir), Feeds(spark, data_dir).police_rows)
+    return viewer.frames(values).select("step", day_code("ts").alias("ymd"), "n_stations", "frame")
 
 
 def export_viewer_meta(

@@ -1,6 +1,6 @@
 """Single JSON files made from any number of rows, for readers that cannot take a folder of parts.
 
-Spark sorts the rows by range, and every task renders and compresses its own share. What is left to do in
+Spark sorts the rows by range if need be, and every task renders and compresses its own share. What is left to do in
 sequence is to copy those bytes into each file, a bounded segment at a time and each file in its own task.
 """
 
@@ -96,7 +96,7 @@ def _render(folder: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 
 
 def _chunks(path: str, segments: pd.DataFrame) -> Iterator[_Chunk]:
-    in_order = segments.sort_values(["task", "place"]).itertuples()
+    in_order = segments.sort_values(["member_order", "task", "place"]).itertuples()
     punctuation = "{"
     for member, parts in groupby(in_order, lambda segment: segment.member):
         punctuation += member
@@ -129,17 +129,20 @@ def _assemble(segments: pd.DataFrame) -> pd.DataFrame:
 
 
 def write_json_objects(
-    rows: DataFrame, order: Sequence[Column | str], path: Column, member: Column, item: Column
+    rows: DataFrame, order: Sequence[Column | str] | None, path: Column, member: Column, item: Column
 ) -> list[str]:
     """Write one UTF-8 JSON object per ``path``, gzipped if that ends in ``.gz``, and return the paths.
 
     ``member`` is the text that opens a member of the object, such as ``"features":[``, and ``item`` is the
     JSON text of one of its elements. A null item adds nothing but still brings its member and file into
-    being. ``order`` must be total and keep the rows of a member together.
+    being. ``order`` must be total and keep the rows of a member together. Without one no row is shuffled:
+    members ascend by their text, and their elements come in any order.
     """
-    pieces = rows.orderBy(*order).select(path.alias("path"), member.alias("member"), item.alias("item"))
+    placed = rows.orderBy(*order) if order else rows
+    pieces = placed.select(path.alias("path"), member.alias("member"), item.alias("item"))
     with storage.working_folder(shared_folder(rows.sparkSession)) as folder:
         segments = pieces.mapInPandas(partial(_render, folder), _SEGMENT)
+        segments = segments.withColumn("member_order", F.lit("") if order else F.col("member"))
         # Segment lists are tiny, so Spark would gather all files in one task unless told how many to use.
         by_file = segments.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path").groupBy("path")
         return sorted(row.path for row in by_file.applyInPandas(_assemble, "path string").collect())

@@ -6,12 +6,12 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from roadtally.jobs import load
+from roadtally.jobs import export, load
 from roadtally.lake import Lake
-from roadtally.operators.counts import with_month
+from roadtally.operators.counts import police_counts, police_rows, with_month
 from roadtally.runtime import split_by_keys
 from roadtally.streaming import queries, tables
-from tests.builders import arrow_table, local_path, police_hour, police_row
+from tests.builders import arrow_table, input_frame, local_path, police_hour, police_row, read_json
 from tests.compare import assert_rows
 
 MONDAY = datetime(2026, 1, 5)
@@ -78,3 +78,22 @@ def test_parsed_counts_go_straight_to_their_files_and_the_session_stays_as_it_wa
     lake.police.store_counts(load.parsed_police_counts(with_month(rows)))
     assert lake.police.counts.read().count() == 50_000
     assert session.conf.getAll == before
+
+
+def test_published_counts_go_straight_to_their_files(session, tmp_path):
+    lake = Lake(session, str(tmp_path))
+    lake.counts.replace(with_month(police_counts(ending_only_once_written(many_police_rows(session), lake, 1))))
+    assert lake.counts.read().count() == 50_000
+
+
+def test_frames_rendered_in_many_parts_are_whole_and_ascend(spark, lake, monkeypatch):
+    monkeypatch.setattr("roadtally.operators.viewer.task_count", lambda rows: 25)
+    starts = {str(no): MONDAY + timedelta(minutes=no % 2 * 32) for no in range(8)}
+    raw = [row for no, start in starts.items() for row in police_hour(start, int(no), no)]
+    export.export_five_minute_frames(lake, police_rows(input_frame(spark, "police_raw", raw)))
+    expected = {}
+    for row in raw:
+        step = "".join(filter(str.isdigit, row["obs_time"]))
+        expected.setdefault(step, {})[f"police:9001:{row['station_no']}"] = int(row["volume"])
+    written = read_json(f"{lake.viewer}/202601/traffic_5m/20260105.json.gz")
+    assert list(written.items()) == sorted(expected.items())
