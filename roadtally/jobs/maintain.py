@@ -89,9 +89,8 @@ def merge_publications(lake: Lake, rows: DataFrame) -> None:
     with scratch_scope(lake.spark):
         staged = Table(lake.spark, scratch_folder(lake.spark, "publications"), dict(slots.dtypes), ["publication"])
         staged.replace(slots)
-        by_publication = staged.read()
-        for (publication,) in sorted(staged.partitions()):
-            merge_publication(lake, by_publication.where(F.col("publication") == publication))
+        for publication in sorted(staged.partitions()):
+            merge_publication(lake, staged.read_partition(publication))
 
 
 def highway_archive(lake: Lake) -> VersionedTable:

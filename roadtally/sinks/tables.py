@@ -62,6 +62,11 @@ class Table:
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         return reader.parquet(*self._scan_paths(partitions)).select(*self.schema).fillna("", self.partition_by)
 
+    def read_partition(self, partition: Partition) -> DataFrame:
+        """The rows of one stored partition, without listing the files of any other."""
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(self.folder(partition)).select(*self.schema).fillna("", self.partition_by)
+
     def mark_complete(self, partitions: Iterable[Partition]) -> None:
         """Record inside each partition that all its files are there. Replacing it drops the mark."""
         for partition in partitions:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadtally import storage
 from roadtally.errors import ConcurrentWrite
-from roadtally.runtime import empty_frame, is_small, writing
+from roadtally.runtime import empty_frame, is_small, scratch_scope, snapshot, split_by_keys, writing
 from roadtally.schemas import Schema, ddl, text
 from roadtally.storage import Partition
 
@@ -87,20 +87,16 @@ class VersionedTable:
     def merge(self, rows: DataFrame, key: Sequence[str], reduce: Reducer, batch_id: int | None = None) -> None:
         """Add ``rows``, letting ``reduce`` combine them with the stored rows of the same non-null ``key``.
 
-        ``rows`` must be reduced already. Only the partitions that both sides have are written again, and if
-        the new keys are few enough to broadcast, the stored rows of other keys are copied without a shuffle.
+        ``rows`` must be reduced already. Only the partitions that both sides have are written again, and rows
+        whose key is known to be on one side alone are copied without a shuffle.
         """
         base = self._latest()
         changes = self._write(rows)
         shared = [partition for partition in changes if partition in base.contents]
         if shared:
-            stored, new = self._scan(base.contents, shared), self._scan(changes, shared)
-            if is_small(new):
-                keys = F.broadcast(new.select(*key))
-                touched, others = (stored.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
-                changes |= self._write(others.unionByName(reduce(touched.unionByName(new)).select(*self.schema)))
-            else:
-                changes |= self._write(reduce(stored.unionByName(new)))
+            rivals, others = self._rivals(base.contents, changes, shared, key)
+            with scratch_scope(self.spark):
+                changes |= self._write(others.unionByName(reduce(snapshot(rivals)).select(*self.schema)))
         self._commit(base, changes, batch_id)
 
     def unused_folders(self) -> list[str]:
@@ -109,6 +105,27 @@ class VersionedTable:
         names = storage.children(self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in in_use]
 
+    def _rivals(
+        self, stored: Contents, new: Contents, shared: Sequence[Partition], key: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of both sides in the ``shared`` partitions: those that may have to be combined, and the others."""
+        few = self._scan(new, shared)
+        if is_small(few):
+            many, keys = self._scan(stored, shared), F.broadcast(few.select(*key))
+            touched, others = (many.join(keys, list(key), how) for how in ("left_semi", "left_anti"))
+        else:
+            # A whole month may meet a few stray stored rows, so each partition's smaller side gives the keys.
+            n_stored, n_new = self._sizes(stored, shared), self._sizes(new, shared)
+            swapped = [partition for partition in shared if n_stored.get(partition, 0) < n_new.get(partition, 0)]
+            few = self._scan(new | {partition: stored[partition] for partition in swapped}, shared)
+            many = self._scan(stored | {partition: new[partition] for partition in swapped}, shared)
+            touched, others = split_by_keys(many, few, key)
+        return touched.unionByName(few), others
+
+    def _sizes(self, contents: Contents, partitions: Iterable[Partition]) -> dict[Partition, int]:
+        counted = self._scan(contents, partitions).groupBy(*self.partition_by).count()
+        return {tuple(partition): n for *partition, n in counted.collect()}
+
     def _scan(self, contents: Contents, partitions: Iterable[Partition]) -> DataFrame:
         folders = [
             storage.partition_folder(f"{self.path}/write={write}", self.partition_by, partition)

@@ -97,3 +97,17 @@ def test_frames_rendered_in_many_parts_are_whole_and_ascend(spark, lake, monkeyp
         expected.setdefault(step, {})[f"police:9001:{row['station_no']}"] = int(row["volume"])
     written = read_json(f"{lake.viewer}/202601/traffic_5m/20260105.json.gz")
     assert list(written.items()) == sorted(expected.items())
+
+
+def test_a_merge_too_large_to_broadcast_reduces_only_rows_that_may_have_a_rival(spark, lake, monkeypatch):
+    monkeypatch.setattr("roadtally.runtime.BROADCAST_MAX_ROWS", 0)
+    table, reduced = lake.current("t", {"id": "bigint", "n": "bigint"}, ["part"]), []
+
+    def add(both):
+        reduced.append(both.count())
+        return both.groupBy("id", "part").sum("n").withColumnRenamed("sum(n)", "n")
+
+    for first, last in ((0, 1005), (995, 2000)):
+        table.merge(spark.range(first, last).selectExpr("id", "1L AS n", "string(id DIV 1000) AS part"), ["id"], add)
+    assert_rows(table.read().select("id", "n"), [(n, 2 if 995 <= n < 1005 else 1) for n in range(2000)])
+    assert reduced == [20]
