@@ -1,7 +1,7 @@
 """Police archives: ZIP files that each hold one Shift_JIS CSV.
 
-A ZIP cannot be split, so one task inflates it, once and a block of whole lines at a time. The blocks are then
-spread over the cluster, and decoding, splitting and typing run in parallel even for a single archive.
+A ZIP cannot be split, so one task inflates and decodes it, once and a block of whole lines at a time. The blocks
+are then spread over the cluster, and splitting and typing run in parallel even for a single archive.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from roadtally.operators import validation
 from roadtally.operators.counts import typed_police_cells
 from roadtally.runtime import broadcast_if_small, join_summary
 from roadtally.schemas import text
-from roadtally.sources.files import from_shift_jis, scan_files, shift_jis_text
+from roadtally.sources.files import scan_files, shift_jis_text
 
 # The columns of a police CSV: our name for each, and the name in the file's header.
 HEADER = {
@@ -49,7 +49,7 @@ FOLDERS = ("region_key", "year_month")
 IDENTITY = ("archive_id", *FOLDERS)
 
 BLOCK_BYTES = 64 * 1024
-_BLOCKS_PER_BATCH = 256
+_BLOCKS_PER_BATCH = 64
 
 # Neighbouring lines, and small archives of one region and month, stay in one task up to these numbers. That
 # makes fewer files, and keeps the slots of an hour together so that they are added up before any shuffle.
@@ -67,7 +67,7 @@ _BLOCK = pa.schema(
         "width": pa.int32(),
         "positions": pa.list_(pa.int32()),
         "first_line_no": pa.int64(),
-        "content": pa.binary(),
+        "text": pa.string(),
     }
 )
 
@@ -132,7 +132,9 @@ def _blocks(zip_bytes: bytes | None, block_bytes: int) -> Iterator[dict]:
                 yield layout
                 # A line feed is never the second byte of a Shift_JIS character, so each block decodes alone.
                 while block := member.read(block_bytes) + member.readline():
-                    yield {**layout, "first_line_no": line_no, "content": block}
+                    decoded = shift_jis_text(block)
+                    outcome = {"problem": "bad_encoding"} if decoded is None else {"text": decoded}
+                    yield {**layout, "first_line_no": line_no, **outcome}
                     line_no += block.count(b"\n")
     except _UNREADABLE:
         yield {"problem": "bad_zip" if zip_bytes else "empty"}
@@ -159,9 +161,6 @@ def unpack(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         archives.select(*_ORIGIN, "zip_bytes")
         .mapInArrow(inflate, columns)
         .repartition(*FOLDERS, *map(F.expr, neighbourhood))
-        .withColumn("text", from_shift_jis("content"))
-        .withColumn("problem", F.expr("if(content IS NOT NULL AND text IS NULL, 'bad_encoding', problem)"))
-        .drop("content")
     )
 
 

@@ -10,9 +10,11 @@ from roadtally.jobs import export, load
 from roadtally.lake import Lake
 from roadtally.operators.counts import police_counts, police_rows, with_month
 from roadtally.runtime import split_by_keys
+from roadtally.sources import archives
 from roadtally.streaming import queries, tables
-from tests.builders import arrow_table, input_frame, local_path, police_hour, police_row, read_json
+from tests.builders import arrow_table, input_frame, local_path, police_archive, police_hour, police_row, read_json
 from tests.compare import assert_rows
+from tests.test_physical_plans import plan_of
 
 MONDAY = datetime(2026, 1, 5)
 
@@ -111,3 +113,11 @@ def test_a_merge_too_large_to_broadcast_reduces_only_rows_that_may_have_a_rival(
         table.merge(spark.range(first, last).selectExpr("id", "1L AS n", "string(id DIV 1000) AS part"), ["id"], add)
     assert_rows(table.read().select("id", "n"), [(n, 2 if 995 <= n < 1005 else 1) for n in range(2000)])
     assert reduced == [20]
+
+
+def test_inflated_text_never_returns_to_python(spark):
+    download = {"archive_id": 1, "zip_bytes": police_archive(police_row())}
+    blocks = archives.unpack(input_frame(spark, "police_archives", [download]))
+    steps, _ = plan_of(blocks)
+    assert [step for step in steps if "Arrow" in step or "Python" in step] == ["MapInArrow"]
+    assert blocks.where("text LIKE '%試験町%'").count() == 1
