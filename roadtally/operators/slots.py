@@ -11,6 +11,7 @@ from roadtally.functions.times import epoch_minute, from_epoch_minute, hour_star
 from roadtally.operators.counts import with_section_total
 from roadtally.operators.hourly import SLOTS_PER_HOUR
 from roadtally.operators.ranking import first_per_key
+from roadtally.runtime import task_count
 from roadtally.schemas import CLASS_CELLS, FIVE_MINUTE
 
 SLOT_MINUTES = 5
@@ -31,6 +32,9 @@ def _slot_grid(rows: DataFrame) -> DataFrame:
     The arrays give each slot's winning volume, when it was last and first published (null if never) and
     whether its rows disagree. The latest publication wins, even with a null; within it, the largest volume.
     Side by side, slots are resolved by plain maxima without sorting, and a twelfth as many rows are shuffled.
+
+    The rows grow wide only after their last shuffle, in a number of tasks that grows with the input. Each station's
+    ``obs_date`` lies in one task, so work within a day or an hour that names it needs no further shuffle.
     """
 
     def per_slot(template: str) -> str:
@@ -49,7 +53,9 @@ def _slot_grid(rows: DataFrame) -> DataFrame:
         .agg(*named(n_rows="count(*)", n_values="count(volume)", delivered="sum(volume)", **extremes))
     )
     has_slot = "FILTER (WHERE max_{0} IS NOT NULL)"
-    return publications.groupBy("station_uid", "ts_hour", "phase").agg(
+    dated = publications.withColumn("obs_date", F.expr("date(ts_hour)"))
+    days = dated.repartition(task_count(rows), "station_uid", "obs_date")
+    return days.groupBy("station_uid", "obs_date", "ts_hour", "phase").agg(
         *named(
             volumes=per_slot(f"try_cast(max_by(max_{{0}}, last) {has_slot} AS INT)"),
             last_published=per_slot(f"max(last) {has_slot}"),
@@ -164,7 +170,6 @@ def daily_peak_hour(rows: DataFrame) -> DataFrame:
     windows = (
         _slot_grid(rows)
         .where("phase = 0")
-        .withColumn("obs_date", F.expr("date(ts_hour)"))
         .withColumn("volumes", F.concat("volumes", F.coalesce(next_hour, F.array())))
         .withColumn("offset", F.expr(f"explode(sequence(0, {SLOTS_PER_HOUR - 1}))"))
         .select(

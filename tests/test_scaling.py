@@ -6,13 +6,15 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from roadtally.feeds import Feeds
 from roadtally.jobs import export, load
 from roadtally.lake import Lake
+from roadtally.operators import slots
 from roadtally.operators.counts import police_counts, police_rows, with_month
 from roadtally.runtime import split_by_keys
 from roadtally.sources import archives
 from roadtally.streaming import queries, tables
-from tests.builders import arrow_table, input_frame, local_path, police_archive, police_hour, police_row, read_json
+from tests.builders import arrow_table, input_frame, local_path, police_archive, police_hour, police_row, read_json, write_tables
 from tests.compare import assert_rows
 from tests.test_physical_plans import plan_of
 
@@ -121,3 +123,21 @@ def test_inflated_text_never_returns_to_python(spark):
     steps, _ = plan_of(blocks)
     assert [step for step in steps if "Arrow" in step or "Python" in step] == ["MapInArrow"]
     assert blocks.where("text LIKE '%試験町%'").count() == 1
+
+
+@pytest.fixture
+def three_hours(spark, tmp_path, monkeypatch):
+    """Stored rows, each delivered twice, whose file is taken to need more tasks than there are cores."""
+    data_dir = write_tables(tmp_path / "a folder", police_raw=police_hour(MONDAY, 5, slots=36) * 2)
+    size = (tmp_path / "a folder" / "police_raw.parquet").stat().st_size
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr("roadtally.runtime.STORED_BYTES_PER_TASK", size / (n_tasks - 0.5))
+    return Feeds(spark, data_dir).police_rows, n_tasks
+
+
+def test_peak_hours_are_found_in_tasks_that_grow_in_number_with_the_input(three_hours):
+    rows, n_tasks = three_hours
+    peaks = slots.daily_peak_hour(rows)
+    assert plan_of(peaks)[0].count("Exchange") == 2
+    assert peaks.rdd.getNumPartitions() == n_tasks
+    assert_rows(peaks.select("peak_start", "peak_volume"), [(MONDAY, 60)])
