@@ -9,9 +9,9 @@ import pytest
 from roadtally.feeds import Feeds
 from roadtally.jobs import export, load
 from roadtally.lake import Lake
-from roadtally.operators import slots
+from roadtally.operators import slots, viewer
 from roadtally.operators.counts import police_counts, police_rows, with_month
-from roadtally.runtime import split_by_keys
+from roadtally.runtime import snapshot, split_by_keys
 from roadtally.sources import archives
 from roadtally.streaming import queries, tables
 from tests.builders import arrow_table, input_frame, local_path, police_archive, police_hour, police_row, read_json, write_tables
@@ -141,3 +141,12 @@ def test_peak_hours_are_found_in_tasks_that_grow_in_number_with_the_input(three_
     assert plan_of(peaks)[0].count("Exchange") == 2
     assert peaks.rdd.getNumPartitions() == n_tasks
     assert_rows(peaks.select("peak_start", "peak_volume"), [(MONDAY, 60)])
+
+
+def test_frames_are_taken_apart_by_slot_only_after_their_one_shuffle(spark):
+    rows = police_rows(input_frame(spark, "police_raw", police_hour(MONDAY, 5, slots=11)))
+    values = snapshot(viewer.five_minute_values(rows))
+    frames = viewer.frames(values)
+    assert values.count() == 1
+    assert [step for step in plan_of(frames)[0] if step in ("Exchange", "Generate")] == ["Exchange", "Generate"]
+    assert_rows(frames.selectExpr("minute(ts)", "frame"), [(5 * n, [("police:9001:1", 5)]) for n in range(11)])
