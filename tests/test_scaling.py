@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadtally.feeds import Feeds
-from roadtally.jobs import export, load
+from roadtally.jobs import export, load, maintain
 from roadtally.lake import Lake
 from roadtally.operators import slots, viewer
 from roadtally.operators.counts import police_counts, police_rows, with_month
@@ -150,3 +150,9 @@ def test_frames_are_taken_apart_by_slot_only_after_their_one_shuffle(spark):
     assert values.count() == 1
     assert [step for step in plan_of(frames)[0] if step in ("Exchange", "Generate")] == ["Exchange", "Generate"]
     assert_rows(frames.selectExpr("minute(ts)", "frame"), [(5 * n, [("police:9001:1", 5)]) for n in range(11)])
+
+
+def test_regional_counts_go_straight_to_their_files(session, tmp_path):
+    lake = Lake(session, str(tmp_path))
+    maintain.store_police_counts(lake, ending_only_once_written(many_police_rows(session), lake, 20))
+    assert maintain.regional_counts(lake).read().count() == 50_000
