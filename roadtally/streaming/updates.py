@@ -36,15 +36,7 @@ from roadtally.operators.highway import FAULT_KINDS, faulty_times, join_episodes
 from roadtally.operators.hourly import add_up, count_shares, wide_shares
 from roadtally.operators.pairs import paired_hours, paired_stations
 from roadtally.operators.ranking import first_per_key
-from roadtally.runtime import (
-    broadcast_if_small,
-    cached,
-    materialize,
-    scratch_scope,
-    snapshot,
-    split_by_keys,
-    task_count,
-)
+from roadtally.runtime import broadcast_if_small, materialize, scratch_scope, snapshot, split_by_keys, task_count
 from roadtally.sinks.versioned import VersionedTable
 from roadtally.sources import responses
 from roadtally.streaming import tables
@@ -191,9 +183,11 @@ def track_station_status(lake: Lake, police: DataFrame, interval: str | None = N
 
     # A replayed batch is applied again: that changes no row, and the state store needs the batch to be read.
     def apply(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            others = table.read().drop("status").join(changed, "station_uid", "left_anti")
-            stations = materialize(others.unionByName(changed))
+        stored = table.read().drop("status")
+        # Every task reports to the driver, so their number follows the table's size, not the state's partitions.
+        n_tasks = task_count(stored)
+        both = stored.withColumn("age", F.lit(1)).unionByName(changed.coalesce(n_tasks).withColumn("age", F.lit(0)))
+        stations = materialize(first_per_key(both.repartition(n_tasks, "station_uid"), ["station_uid"], ["age"]))
         dated = stations.withColumn("newest", stations.agg(F.max("last_ts")).scalar())
         table.replace(dated.withColumn("status", F.expr(status)), batch_id)
 

@@ -156,3 +156,12 @@ def test_regional_counts_go_straight_to_their_files(session, tmp_path):
     lake = Lake(session, str(tmp_path))
     maintain.store_police_counts(lake, ending_only_once_written(many_police_rows(session), lake, 20))
     assert maintain.regional_counts(lake).read().count() == 50_000
+
+
+def test_the_status_table_is_not_written_by_a_task_per_state_partition(session, tmp_path):
+    cores = session.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    deliver(tmp_path, "all", [police_row(no=str(no)) for no in range(30 * cores)])
+    status = queries.stream_station_status(session, str(tmp_path), str(tmp_path / "lake"))
+    assert status.count() == 30 * cores
+    assert len(status.inputFiles()) <= cores
