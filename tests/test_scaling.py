@@ -165,3 +165,10 @@ def test_the_status_table_is_not_written_by_a_task_per_state_partition(session,
     status = queries.stream_station_status(session, str(tmp_path), str(tmp_path / "lake"))
     assert status.count() == 30 * cores
     assert len(status.inputFiles()) <= cores
+
+
+def test_partial_hours_are_expanded_in_tasks_that_grow_in_number_with_the_input(three_hours):
+    rows, n_tasks = three_hours
+    hours = slots.expand_partial_hours(rows)
+    assert hours.rdd.getNumPartitions() == n_tasks
+    assert_rows(hours.select("observed_minutes", "expanded_volume"), [(60, 60.0)] * 3)
