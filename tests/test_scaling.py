@@ -172,3 +172,10 @@ def test_partial_hours_are_expanded_in_tasks_that_grow_in_number_with_the_input(
     hours = slots.expand_partial_hours(rows)
     assert hours.rdd.getNumPartitions() == n_tasks
     assert_rows(hours.select("observed_minutes", "expanded_volume"), [(60, 60.0)] * 3)
+
+
+def test_stuck_hours_are_picked_in_tasks_that_grow_in_number_with_the_input(three_hours):
+    rows, n_tasks = three_hours
+    stuck = slots.stuck_readings(rows)
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_of(stuck)[1]
+    assert_rows(stuck.select("first_hour", "n_hours", "volume"), [(MONDAY, 3, 5)])
