@@ -145,7 +145,7 @@ def repeated_slot_audit(rows: DataFrame) -> DataFrame:
     """The police hours in which a slot came more than once, totalled as delivered and as corrected."""
     hours = (
         _slot_grid(rows)
-        .groupBy("station_uid", "ts_hour")
+        .groupBy("station_uid", "obs_date", "ts_hour")
         .agg(
             *named(
                 n_rows="sum(n_rows)",
@@ -158,7 +158,7 @@ def repeated_slot_audit(rows: DataFrame) -> DataFrame:
             completeness(f"sum({_sum_of('volumes[{}] IS NOT NULL')})", SLOTS_PER_HOUR).alias("clean_quality"),
         )
     )
-    return hours.where("n_rows > n_times")
+    return hours.where("n_rows > n_times").drop("obs_date")
 
 
 def daily_peak_hour(rows: DataFrame) -> DataFrame:

@@ -179,3 +179,11 @@ def test_stuck_hours_are_picked_in_tasks_that_grow_in_number_with_the_input(thre
     stuck = slots.stuck_readings(rows)
     assert f", {n_tasks}), REPARTITION_BY_NUM" in plan_of(stuck)[1]
     assert_rows(stuck.select("first_hour", "n_hours", "volume"), [(MONDAY, 3, 5)])
+
+
+def test_the_audit_totals_its_hours_where_their_slots_are_resolved(three_hours):
+    rows, n_tasks = three_hours
+    audit = slots.repeated_slot_audit(rows)
+    assert plan_of(audit)[0].count("Exchange") == 2
+    assert audit.rdd.getNumPartitions() == n_tasks
+    assert_rows(audit.select("n_rows", "n_times", "clean_volume"), [(24, 12, 60)] * 3)
