@@ -1,7 +1,7 @@
 """Each stream run over what lies in ``data_dir`` now, returning the table it maintains.
 
 Run again with the same ``out_dir``, a query takes only the files that have been added since. A backlog is
-taken in batches of a bounded number of files, each committed on its own.
+taken in a bounded number of batches, each committed on its own.
 """
 
 from __future__ import annotations

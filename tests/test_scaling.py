@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadtally.feeds import Feeds
-from roadtally.jobs import export, load, maintain
+from roadtally.jobs import export, load, maintain, publish
 from roadtally.lake import Lake
 from roadtally.operators import slots, viewer
 from roadtally.operators.counts import police_counts, police_rows, with_month
-from roadtally.runtime import snapshot, split_by_keys
+from roadtally.operators.hourly import police_hourly
+from roadtally.runtime import snapshot, split_by_keys, writing
 from roadtally.sources import archives
 from roadtally.streaming import queries, tables
 from tests.builders import arrow_table, input_frame, local_path, police_archive, police_hour, police_row, read_json, write_tables
@@ -187,3 +188,19 @@ def test_the_audit_totals_its_hours_where_their_slots_are_resolved(three_hours):
     assert plan_of(audit)[0].count("Exchange") == 2
     assert audit.rdd.getNumPartitions() == n_tasks
     assert_rows(audit.select("n_rows", "n_times", "clean_volume"), [(24, 12, 60)] * 3)
+
+
+def test_hourly_totals_go_straight_to_their_files(session, tmp_path):
+    lake = Lake(session, str(tmp_path))
+    hours = ending_only_once_written(police_hourly(many_police_rows(session)).coalesce(1), lake, 1)
+    publish.publish_hourly(lake, with_month(hours, "ts_hour"))
+    assert lake.hourly.read().count() == 50_000
+
+
+def test_a_write_bounds_the_share_of_a_task_unless_the_caller_has(session):
+    scanned, shuffled = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session.conf.set(scanned, "1g")
+    with writing(session):
+        snapshot(session.range(1))
+        assert (session.conf.get(scanned), session.conf.get(shuffled)) == ("1g", "16m")
+    assert (session.conf.get(scanned), session.conf.get(shuffled, None)) == ("1g", None)
