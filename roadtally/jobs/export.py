@@ -23,7 +23,7 @@ from roadtally.operators.counts import union_present, with_month
 from roadtally.operators.report import SOURCE_FIGURES, Verification
 from roadtally.operators.stations import located
 from roadtally.operators.tiles import ZOOMS, tile_points
-from roadtally.runtime import run_together, snapshot
+from roadtally.runtime import bounded_snapshot, run_together, snapshot
 from roadtally.sinks.documents import json_entry, json_value, write_feature_collections, write_json_objects
 from roadtally.sinks.files import write_files
 from roadtally.sinks.geoparquet import write_geoparquet
@@ -127,7 +127,7 @@ def export_hourly_frames(lake: Lake, hourly: DataFrame, months: Sequence[str] =
 
 def export_five_minute_frames(lake: Lake, police_rows: DataFrame) -> DataFrame:
     """Write each day's police slots as gzip JSON from step to station to volume; return their values."""
-    values = snapshot(viewer.five_minute_values(police_rows))
+    values = bounded_snapshot(viewer.five_minute_values(police_rows))
     _export_frames(lake, values, F.concat(F.lit("traffic_5m/"), day_code("ts"), F.lit(".json.gz")))
     return values
 

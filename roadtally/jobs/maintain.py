@@ -15,7 +15,15 @@ from roadtally.operators.coordinates import latest_positions, locate, orphans
 from roadtally.operators.counts import highway_counts, police_counts, with_month
 from roadtally.operators.highway import ARCHIVE_KEY, latest_counts, newer_counts
 from roadtally.operators.slots import current_slots
-from roadtally.runtime import broadcast_if_small, materialize, run_together, scratch_folder, scratch_scope
+from roadtally.runtime import (
+    broadcast_if_small,
+    materialize,
+    run_together,
+    scratch_folder,
+    scratch_scope,
+    task_count,
+    writing,
+)
 from roadtally.schemas import COUNTS
 from roadtally.sinks.tables import Table, in_partitions
 from roadtally.sinks.versioned import VersionedTable
@@ -77,7 +85,8 @@ def merge_publication(lake: Lake, rows: DataFrame) -> None:
     def resolve(candidates: DataFrame) -> DataFrame:
         return current_slots(candidates).withColumn("ymd", day_code("ts"))
 
-    slot_table(lake).merge(resolve(rows), ("station_uid", "ts"), resolve)
+    with writing(lake.spark, task_count(rows)):
+        slot_table(lake).merge(resolve(rows), ("station_uid", "ts"), resolve)
 
 
 def merge_publications(lake: Lake, rows: DataFrame) -> None:

@@ -14,7 +14,7 @@ from roadtally.lake import Lake, for_all_months
 from roadtally.operators import slots
 from roadtally.operators.coordinates import latest_positions, locate
 from roadtally.operators.counts import highway_rows, summarise_counts, union_present, with_month
-from roadtally.runtime import run_together
+from roadtally.runtime import run_together, task_count, writing
 from roadtally.schemas import COUNTS, FIVE_MINUTE, HIGHWAY_STATIONS, HOURLY, MASTER, POLICE_STATIONS
 from roadtally.settings import Settings
 
@@ -129,7 +129,8 @@ def unified_5m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Publish one current five-minute cross-section total per station of either network."""
     feeds, lake = Feeds(spark, data_dir), Lake(spark, out_dir)
     highway = slots.highway_five_minute(highway_rows(feeds.table("mlit_5m_raw")))
-    lake.five_minute.replace(with_month(slots.police_five_minute(feeds.police_rows).unionByName(highway)))
+    with writing(spark, task_count(feeds.police_rows)):
+        lake.five_minute.replace(with_month(slots.police_five_minute(feeds.police_rows).unionByName(highway)))
     return lake.five_minute.read().select(*FIVE_MINUTE)
 
 

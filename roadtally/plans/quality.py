@@ -13,7 +13,7 @@ from roadtally.lake import Lake
 from roadtally.operators import coverage, faults, highway, report, slots, validation
 from roadtally.operators.counts import highway_rows, union_present, with_month
 from roadtally.operators.hourly import highway_hourly_with_flags
-from roadtally.runtime import run_together
+from roadtally.runtime import bounded_snapshot, run_together
 
 
 def verify_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def police_slot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_slot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the police hours whose total and completeness are distorted by slots delivered more than once."""
-    return slots.repeated_slot_audit(Feeds(spark, data_dir).police_rows)
+    return bounded_snapshot(slots.repeated_slot_audit(Feeds(spark, data_dir).police_rows))
 
 
 def reconcile_hourly_with_5m(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from roadtally.lake import Lake
 from roadtally.operators import areas, highway, networks, road_network, slots
 from roadtally.operators.counts import with_month
 from roadtally.operators.stations import station_master
-from roadtally.runtime import materialize, run_together, scratch_scope, snapshot_together
+from roadtally.runtime import bounded_snapshot, materialize, run_together, scratch_scope, snapshot_together
 from roadtally.sinks.tables import replace_partitions
 from roadtally.sources.tables import check_schema
 
@@ -31,12 +31,12 @@ def census_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_partial_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover incomplete police hours: scale up those observed for 45 minutes, call the rest missing."""
-    return slots.expand_partial_hours(Feeds(spark, data_dir).police_rows)
+    return bounded_snapshot(slots.expand_partial_hours(Feeds(spark, data_dir).police_rows))
 
 
 def daily_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each police station's busiest sliding 60 minutes of every day."""
-    return slots.daily_peak_hour(Feeds(spark, data_dir).police_rows)
+    return bounded_snapshot(slots.daily_peak_hour(Feeds(spark, data_dir).police_rows))
 
 
 def two_way_sections(spark: SparkSession, data_dir: str) -> DataFrame:

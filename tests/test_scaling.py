@@ -1,6 +1,8 @@
 """What keeps the memory, shuffles and tasks of large runs bounded. All stations here are made up."""
 
 import time
+import uuid
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from roadtally.lake import Lake
 from roadtally.operators import slots, viewer
 from roadtally.operators.counts import police_counts, police_rows, with_month
 from roadtally.operators.hourly import police_hourly
+from roadtally.plans import quality, traffic
 from roadtally.runtime import snapshot, split_by_keys, writing
 from roadtally.sources import archives
 from roadtally.streaming import queries, tables
@@ -204,3 +207,76 @@ def test_a_write_bounds_the_share_of_a_task_unless_the_caller_has(session):
         snapshot(session.range(1))
         assert (session.conf.get(scanned), session.conf.get(shuffled)) == ("1g", "16m")
     assert (session.conf.get(scanned), session.conf.get(shuffled, None)) == ("1g", None)
+
+
+@pytest.fixture
+def narrow_session(session, tmp_path, monkeypatch):
+    """A session with two shuffle partitions, none of which is merged, and 300 stations that need more tasks."""
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    rows = [row for no in range(300) for row in police_hour(MONDAY, 5, str(no), slots=24)]
+    data_dir = write_tables(tmp_path / "input", police_raw=rows * 2)
+    size = (tmp_path / "input" / "police_raw.parquet").stat().st_size
+    monkeypatch.setattr("roadtally.runtime.STORED_BYTES_PER_TASK", size / 10)
+    return session, data_dir
+
+
+@contextmanager
+def slots_in_many_tasks(session):
+    """Fail unless both stages that resolve slots, after the scan of the one file, run in more than two tasks."""
+    context, group = session.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = sorted({stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds})
+    scan, *later = (stage.numTasks for stage in map(tracker.getStageInfo, ids) if stage and stage.numCompletedTasks)
+    assert scan == 1 and len(later) >= 2 and min(later[:2]) > 2, later
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "n_rows"),
+    [
+        (traffic.expand_partial_hours, "observed_volume", 600),
+        (traffic.daily_peak_hour, "peak_volume", 300),
+        (quality.repeated_slot_audit, "clean_volume", 600),
+    ],
+)
+def test_publications_are_gathered_in_more_tasks_than_the_session_has_partitions(narrow_session, query, column, n_rows):
+    session, data_dir = narrow_session
+    before = session.conf.getAll
+    with slots_in_many_tasks(session):
+        assert_rows(query(session, data_dir).select(column), [(60,)] * n_rows)
+    assert session.conf.getAll == before
+
+
+def test_a_publication_is_merged_in_more_tasks_than_the_session_has_partitions(narrow_session, tmp_path):
+    session, data_dir = narrow_session
+    lake = Lake(session, str(tmp_path / "lake"))
+    with slots_in_many_tasks(session):
+        maintain.merge_publication(lake, Feeds(session, data_dir).police_rows)
+    assert maintain.slot_table(lake).read().count() == 300 * 24
+
+
+def test_overlapping_writes_get_the_widest_shuffle_unless_the_caller_has_chosen(session):
+    width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with writing(session, 300), writing(session, 500), writing(session, 400):
+        assert session.conf.get(width) == "500"
+    assert session.conf.get(width, None) is None
+    session.conf.set(width, 7)
+    with writing(session, 500):
+        assert session.conf.get(width) == "7"
+    assert session.conf.get(width) == "7"
+
+
+def test_frame_values_are_gathered_in_more_tasks_than_the_session_has_partitions(narrow_session, tmp_path):
+    session, data_dir = narrow_session
+    lake = Lake(session, str(tmp_path / "lake"))
+    with slots_in_many_tasks(session):
+        export.export_five_minute_frames(lake, Feeds(session, data_dir).police_rows)
+    written = read_json(f"{lake.viewer}/202601/traffic_5m/20260105.json.gz")
+    assert list(written.values()) == [{f"police:9001:{no}": 5 for no in range(300)}] * 24
