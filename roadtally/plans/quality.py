@@ -91,7 +91,7 @@ def zero_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find police detectors that repeat one non-zero value for hours, which passes every completeness check."""
-    return slots.stuck_readings(Feeds(spark, data_dir).police_rows)
+    return bounded_snapshot(slots.stuck_readings(Feeds(spark, data_dir).police_rows))
 
 
 def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

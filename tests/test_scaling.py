@@ -280,3 +280,10 @@ def test_frame_values_are_gathered_in_more_tasks_than_the_session_has_partitions
         export.export_five_minute_frames(lake, Feeds(session, data_dir).police_rows)
     written = read_json(f"{lake.viewer}/202601/traffic_5m/20260105.json.gz")
     assert list(written.values()) == [{f"police:9001:{no}": 5 for no in range(300)}] * 24
+
+
+def test_stuck_readings_are_gathered_in_more_tasks_than_the_session_has_partitions(narrow_session):
+    session, data_dir = narrow_session
+    with slots_in_many_tasks(session):
+        stuck = quality.stuck_readings(session, data_dir)
+        assert_rows(stuck.select("first_hour", "n_hours", "volume"), [(MONDAY, 2, 5)] * 300)
